@@ -1,0 +1,80 @@
+"""Storing tables and reading them back."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbwatch.operators.runs import on_dates, report_dates
+from kerbwatch.plans.findings import RunFindings
+from kerbwatch.plans.results import ResultWriter, result_inventory
+from kerbwatch.queries.inputs import REPORT_DATE, DataFolder, empty_store, with_doubles
+from kerbwatch.runtime import run_together
+from kerbwatch.sinks.tables import FILE_FORMATS
+
+
+def write_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily pulls archived as JSON and read back, after a rerun of the latest date."""
+    pulls = DataFolder(spark, data_dir).table("daily_pulls")
+    archive = empty_store(spark, "archive").raw
+    archive.overwrite(pulls)
+    latest = report_dates(pulls)[-1:]
+    archive.overwrite(pulls.where(on_dates(latest)), latest)
+    image = {f"image_{part}": F.col("summons_image")[part] for part in ("url", "caption")}
+    return archive.read().withColumns(image).drop("position", "summons_image")
+
+
+def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full pull's snapshot written as dated and latest copies; both latest ones read back."""
+    store, dates = empty_store(spark, "snapshot"), [REPORT_DATE]
+    store.snapshots.overwrite(DataFolder(spark, data_dir).snapshot(), dates)
+    run_together(
+        spark,
+        lambda: store.snapshots.export_csv(dates),
+        lambda: store.latest_snapshot.overwrite(store.snapshots.read(dates)),
+    )
+    copies = [
+        store.latest_snapshot.read(file_format).select(F.lit(file_format).alias("file_format"), "*")
+        for file_format in FILE_FORMATS
+    ]
+    return with_doubles(reduce(DataFrame.union, copies))
+
+
+def write_by_issue_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history by issue day once the latest daily pull is applied to what the others left."""
+    data, history = DataFolder(spark, data_dir), empty_store(spark, "issue-days").issue_days
+    snapshots, dates = data.daily_snapshots(), report_dates(data.table("daily_pulls"))
+    history.apply_runs(snapshots.where(on_dates(dates[:-1])), dates[:-1])
+    history.replace_days(snapshots.where(on_dates(dates[-1:])))
+    return with_doubles(history.read())
+
+
+def write_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full pull's summary and nine analytics tables, written and counted in both formats."""
+    data, store = DataFolder(spark, data_dir), empty_store(spark, "results")
+    store.snapshots.overwrite(data.snapshot(), [REPORT_DATE])
+    snapshot, results = store.snapshots.read([REPORT_DATE]), ResultWriter(store)
+
+    def summarise() -> None:
+        previous, history = data.table("stored_snapshot"), data.stored_metrics()
+        run = RunFindings.from_snapshot(snapshot, REPORT_DATE, previous, history)
+        run_together(spark, lambda: results.summary(run.summary), lambda: results.history(run.history))
+
+    run_together(spark, summarise, lambda: results.trends(snapshot))
+    return with_doubles(result_inventory(store))
+
+
+def upsert_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored run history after each daily pull's metrics were added or replaced their date."""
+    data, history = DataFolder(spark, data_dir), empty_store(spark, "run-metrics").run_metrics
+    history.publish(data.stored_metrics())
+    history.upsert(data.daily_metrics())
+    return with_doubles(history.read())
+
+
+def merge_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last known state of every summons: the stored snapshot with the daily pulls merged in."""
+    data, state = DataFolder(spark, data_dir), empty_store(spark, "current-state").current_state
+    state.start_from(data.table("stored_snapshot"))
+    state.merge(data.daily_records())
+    return with_doubles(state.read())

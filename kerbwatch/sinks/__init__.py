@@ -1,0 +1,4 @@
+"""Stored tables: plain Parquet, CSV and JSON folders on any file system that Spark can reach.
+
+Every write can be repeated with the same outcome. Each table expects one writer at a time.
+"""

@@ -1,0 +1,62 @@
+"""The raw archive: every record as it arrived, so that any run can be replayed."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from kerbwatch.operators.cleaning import arrival_order
+from kerbwatch.schemas import DATE, INT, LONG, RAW_RECORD, TEXT, schema_of
+from kerbwatch.sinks import folders
+from kerbwatch.sinks.tables import Table, empty_frame
+
+
+class RawArchive:
+    """JSON Lines in one folder per report date.
+
+    A line reads ``{"report_date": ..., "ingest_seq": ..., "record": {...}}``. The record keeps all
+    its fields, known or not, and cannot clash with the bookkeeping around it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, by: tuple[str, ...] = ()) -> None:
+        self._spark = spark
+        self._path = path
+        self._by = by
+
+    def overwrite(self, pulls: DataFrame, partitions: Sequence = ()) -> None:
+        """Replace the folders that ``pulls`` has records for, and those of ``partitions``."""
+        self._write(pulls, (*self._by, "report_date"), partitions)
+
+    def add_delivery(self, pulls: DataFrame, delivery: int) -> None:
+        """Add records to their dates. Adding the same ``delivery`` again replaces it."""
+        numbered = pulls.withColumns({"record_json": self._record(pulls), "delivery": F.lit(delivery)})
+        self._write(numbered, (*self._by, "report_date", "delivery"), ())
+
+    def read(
+        self, dates: Sequence[date] | None = None, record: StructType = RAW_RECORD
+    ) -> DataFrame:
+        """The pulls of ``dates`` (by default all), with the fields that ``record`` declares."""
+        line = schema_of(ingest_seq=LONG, position=INT, report_date=DATE, record=record)
+        wanted = [self._path] if dates is None else [f"{self._path}/report_date={d}" for d in dates]
+        paths = folders.existing(self._spark, wanted)
+        if paths:
+            lines = self._spark.read.json(paths, line, recursiveFileLookup=True)
+        else:
+            lines = empty_frame(self._spark, line)
+        return lines.select("ingest_seq", "position", "report_date", "record.*")
+
+    def _record(self, pulls: DataFrame) -> Column:
+        """The record's own JSON text if it came with one, else all columns that describe it."""
+        if "record_json" in pulls.columns:
+            return F.col("record_json")
+        bookkeeping = {*self._by, "report_date", *arrival_order(pulls)}
+        return F.to_json(F.struct(*(f"`{c}`" for c in pulls.columns if c not in bookkeeping)))
+
+    def _write(self, pulls: DataFrame, levels: tuple[str, ...], partitions: Sequence) -> None:
+        header = F.to_json(F.struct("report_date", *arrival_order(pulls)))
+        opening = F.replace(header, F.lit("}"), F.lit(',"record":'))
+        lines = pulls.select(*levels, F.concat(opening, self._record(pulls), F.lit("}")).alias("line"))
+        schema = schema_of(**{level: pulls.schema[level].dataType for level in levels}, line=TEXT)
+        Table(self._spark, self._path, schema, "text", levels).overwrite(lines, partitions)

@@ -1,0 +1,47 @@
+"""Looking at folders through Hadoop's file system layer, with the session's own credentials."""
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file rather than a folder or nothing."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names inside the folder ``path``; none if it does not exist."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def existing(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Those of ``paths``, all on one file system, that exist."""
+    if not paths:
+        return []
+    file_system, _ = _resolve(spark, paths[0])
+    hadoop_path = _path_class(spark)
+    return [path for path in paths if file_system.exists(hadoop_path(path))]
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file. It is an error if ``path`` exists."""
+    file_system, location = _resolve(spark, path)
+    file_system.create(location, False).close()
+
+
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = _path_class(spark)(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,58 @@
+"""The small tables that grow by a few rows with every run."""
+
+from collections.abc import Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbwatch.operators.alerts import alert_log_rows
+from kerbwatch.operators.runs import on_dates, upsert_runs
+from kerbwatch.runtime import checkpointed
+from kerbwatch.schemas import ALERT_LOG
+from kerbwatch.sinks.tables import Export, VersionedTable
+
+ALERT_IDENTITY = ["report_date", "alert_type", "message"]
+
+
+class RunLedger(VersionedTable):
+    """A table that is keyed by report date. Each change takes effect whole or not at all."""
+
+    def upsert(self, runs: DataFrame) -> None:
+        """Insert one row per date, replacing the stored row of that date."""
+        self.publish(upsert_runs(self.read(), runs.select(*self.schema.names)))
+
+    def replace(self, dates: Sequence[date], rows: DataFrame | None = None) -> None:
+        """Drop all rows of ``dates`` and add ``rows``, if there are any."""
+        kept = self.read().where(~on_dates(dates))
+        self.publish(kept if rows is None else kept.unionByName(rows).hint("rebalance"))
+
+
+class AlertLog:
+    """Every alert that was ever raised. The Parquet copy only grows; the CSV copy mirrors it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._copies = Export(spark, path, ALERT_LOG)
+
+    def read(self, file_format: str = "parquet") -> DataFrame:
+        """All logged alerts."""
+        return self._copies.read(file_format)
+
+    def start_from(self, history: DataFrame) -> None:
+        """Begin an empty log with the rows of an earlier one, repeats included."""
+        if self.read().isEmpty():
+            self._copies.parquet.append(history.coalesce(1))
+
+    def append(self, alerts: DataFrame, now: datetime | None = None) -> DataFrame:
+        """Log the ``alerts`` that are not in the log yet, and return them.
+
+        Without any, nothing is written, so a replay leaves the log as it was.
+        """
+        fresh = checkpointed(alerts.join(self.read(), ALERT_IDENTITY, "left_anti"))
+        if not fresh.isEmpty():
+            self._copies.parquet.append(alert_log_rows(fresh, now).coalesce(1))
+        return fresh
+
+    def export_csv(self) -> None:
+        """Bring the CSV copy up to date."""
+        if self._copies.parquet.exists():
+            self._copies.csv.overwrite(self.read())

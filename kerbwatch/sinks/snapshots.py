@@ -1,0 +1,92 @@
+"""The stored forms of snapshots: by report date, by issue day, and merged by summons."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbwatch.operators.lifecycle import last_known_state
+from kerbwatch.operators.runs import on_dates
+from kerbwatch.schemas import CURRENT_STATE, DATE, ISSUE_DAY_HISTORY, LONG, SNAPSHOT, schema_of
+from kerbwatch.sinks.tables import Table, VersionedTable
+
+
+class DatedSnapshots:
+    """One folder per report date. Jobs read the Parquet copy; the CSV copy is for people.
+
+    ``by`` names whole-number columns that get a level of folders above the dates.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, by: tuple[str, ...] = ()) -> None:
+        schema = schema_of(schema_of(**dict.fromkeys(by, LONG)), SNAPSHOT)
+        self.parquet = Table(spark, f"{path}/parquet", schema, "parquet", (*by, "report_date"))
+        # A partition column is left out of the files, but a CSV file should stand on its own.
+        self.csv = Table(
+            spark, f"{path}/csv", schema_of(schema, run_date=DATE), "csv", (*by, "run_date")
+        )
+
+    def read(self, partitions: Sequence | None = None) -> DataFrame:
+        """The snapshots in ``partitions``, by default all."""
+        return self.parquet.read(partitions)
+
+    def overwrite(self, snapshots: DataFrame, partitions: Sequence = ()) -> None:
+        """Replace the Parquet folders of the snapshots; named ``partitions`` may end up empty."""
+        if len(partitions) != 1:
+            # Otherwise every task would write a small file into every folder.
+            snapshots = snapshots.hint("rebalance", *self.parquet.partition_by)
+        self.parquet.overwrite(snapshots, partitions)
+
+    def export_csv(self, partitions: Sequence) -> None:
+        """Copy stored snapshots to CSV."""
+        stored = self.read(partitions)
+        self.csv.overwrite(stored.withColumn("run_date", F.col("report_date")), partitions)
+
+
+class IssueDayHistory:
+    """One Parquet folder per issue day, which holds the tickets of the last run that had any."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = Table(spark, path, ISSUE_DAY_HISTORY, partition_by=("issue_day",))
+
+    def read(self) -> DataFrame:
+        """All stored tickets. A filter on ``issue_day`` prunes folders."""
+        return self._table.read()
+
+    def replace_days(self, snapshot: DataFrame) -> None:
+        """Replace whole each day that ``snapshot`` has tickets on. Undated ones are skipped.
+
+        Rebalancing gathers a day into few files, yet splits a very large day over many tasks.
+        """
+        self._table.overwrite(_with_day(snapshot).hint("rebalance", "issue_day"))
+
+    def apply_runs(self, snapshots: DataFrame, dates: Sequence[date]) -> None:
+        """Write the runs of ``dates`` as if one by one, oldest first, but each day only once.
+
+        ``snapshots`` may also hold later runs that are already written. Their days are left alone.
+        """
+        tickets = _with_day(snapshots)
+        newest = tickets.groupBy("issue_day").agg(F.max("report_date").alias("report_date"))
+        one_row_per_day = F.broadcast(newest.where(on_dates(dates)))
+        self.replace_days(tickets.join(one_row_per_day, newest.columns, "left_semi"))
+
+
+class CurrentState(VersionedTable):
+    """The last known state of every summons, for sources whose pulls hold only part of them."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, CURRENT_STATE)
+
+    def start_from(self, snapshot: DataFrame) -> None:
+        """Begin with the rows of a stored snapshot."""
+        self.publish(snapshot.withColumn("in_latest_pull", F.lit(False)))
+
+    def merge(self, records: DataFrame) -> None:
+        """Upsert typed records by key. The old table stays readable if the merge stops."""
+        latest_pull = records.agg(F.max("report_date")).first()[0]
+        self.publish(last_known_state(self.read(), records, latest_pull))
+
+
+def _with_day(snapshot: DataFrame) -> DataFrame:
+    dated = snapshot.where(F.col("issue_date").isNotNull())
+    return dated.withColumn("issue_day", F.col("issue_date").cast("date"))

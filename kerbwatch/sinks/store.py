@@ -1,0 +1,74 @@
+"""The layout of an output folder."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbwatch import schemas
+from kerbwatch.operators.runs import report_dates
+from kerbwatch.runtime import run_together
+from kerbwatch.sinks.archive import RawArchive
+from kerbwatch.sinks.ledgers import AlertLog, RunLedger
+from kerbwatch.sinks.snapshots import CurrentState, DatedSnapshots, IssueDayHistory
+from kerbwatch.sinks.tables import Export
+
+
+class RunOutputs:
+    """What any run publishes, with or without a history.
+
+    ``by`` names whole-number columns that tell unrelated runs apart. Each table then has a folder
+    of its own for every such run, and one Spark job writes them all.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, by: tuple[str, ...] = ()) -> None:
+        scope = schemas.schema_of(**dict.fromkeys(by, schemas.LONG))
+        self.spark = spark
+        self.root = root
+        self.by = by
+        self.raw = RawArchive(spark, f"{root}/raw", by)
+        self.snapshots = DatedSnapshots(spark, f"{root}/snapshots", by)
+        self.latest_snapshot = Export(
+            spark, f"{root}/latest_snapshot", schemas.schema_of(scope, schemas.SNAPSHOT), by
+        )
+        self.results = {
+            name: Export(spark, f"{root}/results/{name}", schemas.schema_of(scope, schema), by)
+            for name, schema in schemas.RESULT_TABLES.items()
+        }
+
+
+class ReportStore(RunOutputs):
+    """The outputs of a sequence of daily runs, and all the state that passes between them.
+
+    A run is *finished* exactly when ``finished_runs`` has its row, which is written last.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self.issue_days = IssueDayHistory(spark, f"{root}/issue_days")
+        self.current_state = CurrentState(spark, f"{root}/current_state")
+        self.run_metrics = RunLedger(spark, f"{root}/run_metrics", schemas.RUN_METRICS)
+        self.finished_runs = RunLedger(spark, f"{root}/finished_runs", schemas.FINISHED_RUNS)
+        self.invalid_files = RunLedger(spark, f"{root}/invalid_files", schemas.INVALID_FILES)
+        self.alert_log = AlertLog(spark, f"{root}/alert_log")
+
+    def adopt(self, run_metrics: DataFrame, alert_history: DataFrame) -> None:
+        """Take over the run metrics and alerts of an earlier system, unless the store has any."""
+
+        def adopt_metrics() -> None:
+            if not self.run_metrics.exists():
+                self.run_metrics.publish(run_metrics)
+
+        run_together(self.spark, adopt_metrics, lambda: self.alert_log.start_from(alert_history))
+
+    def finished_dates(self) -> list[date]:
+        """The report dates of the finished runs, oldest first."""
+        return report_dates(self.finished_runs.read()) if self.finished_runs.exists() else []
+
+    def summaries(self) -> DataFrame:
+        """The summary of every finished run."""
+        return self.finished_runs.read().select(*schemas.SUMMARY.names)
+
+    def quality_checks(self) -> DataFrame:
+        """The six checks of every finished run."""
+        return self.finished_runs.read().select("report_date", F.inline("checks"))

@@ -1,0 +1,158 @@
+"""Tables with a declared schema. One that has never been written reads as empty."""
+
+import re
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
+
+from kerbwatch.operators.ordering import Order
+from kerbwatch.runtime import checkpointed, run_together
+from kerbwatch.sinks import folders
+
+FILE_FORMATS = ("csv", "parquet")
+
+_OPTIONS = {
+    # RFC 4180 quoting. Spark's defaults would lose backslashes, line breaks and microseconds.
+    "csv": {
+        "header": "true",
+        "escape": '"',
+        "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    }
+}
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows that Catalyst knows to be empty."""
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
+@dataclass(frozen=True)
+class Table:
+    """A folder of files, with a level of subfolders for each column of ``partition_by``."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    file_format: str = "parquet"
+    partition_by: tuple[str, ...] = ()
+
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return folders.exists(self.spark, self.path)
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """All rows, or those with the given values of the first partition column.
+
+        Naming the partitions saves listing the files of a long history.
+        """
+        wanted = [self.path] if partitions is None else [*map(self.partition_path, partitions)]
+        paths = folders.existing(self.spark, wanted)
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.options(**_OPTIONS.get(self.file_format, {}))
+        if partitions is not None:
+            reader = reader.option("basePath", self.path)
+        return reader.load(paths, self.file_format, self.schema).select(*self.schema.names)
+
+    def overwrite(self, frame: DataFrame, partitions: Iterable = ()) -> None:
+        """Replace the table or, if it is partitioned, the partitions that ``frame`` has rows for.
+
+        Spark leaves a partition alone when it gets no rows. ``partitions`` names those that must
+        end up empty in that case, such as the date of a rerun that found nothing.
+        """
+        stored = set(folders.existing(self.spark, [*map(self.partition_path, partitions)]))
+        self._writer(frame, self.partition_by).option("partitionOverwriteMode", "dynamic").save(
+            self.path, mode="overwrite"
+        )
+        if stored:
+            first, *deeper = self.partition_by
+            filled = {self.partition_path(row[0]) for row in frame.select(first).distinct().collect()}
+            for path in stored - filled:
+                nothing = empty_frame(self.spark, self.schema).drop(first)
+                nothing.write.save(path, self.file_format, "overwrite", deeper or None)
+
+    def append(self, frame: DataFrame) -> None:
+        """Add the rows of ``frame``; no stored file is touched."""
+        self._writer(frame, self.partition_by).save(self.path, mode="append")
+
+    def partition_path(self, value: object) -> str:
+        """The folder for a date or number in the first partition column."""
+        return f"{self.path}/{self.partition_by[0]}={value}"
+
+    def _writer(self, frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+        writer = frame.to(self.schema).write.format(self.file_format)
+        writer = writer.options(**_OPTIONS.get(self.file_format, {}))
+        return writer.partitionBy(*partition_by) if partition_by else writer
+
+
+class Export:
+    """A table that is published twice, under ``<path>/csv`` and ``<path>/parquet``."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: tuple[str, ...] = ()
+    ) -> None:
+        self._spark = spark
+        self.csv = Table(spark, f"{path}/csv", schema, "csv", partition_by)
+        self.parquet = Table(spark, f"{path}/parquet", schema, "parquet", partition_by)
+
+    def read(self, file_format: str = "parquet") -> DataFrame:
+        """The copy in ``file_format``."""
+        return {"csv": self.csv, "parquet": self.parquet}[file_format].read()
+
+    def overwrite(self, frame: DataFrame, partitions: Sequence = ()) -> None:
+        """Write both copies at once. ``frame`` is read twice, so it should be a stored table."""
+        copies = (self.csv, self.parquet)
+        run_together(self._spark, *(partial(copy.overwrite, frame, partitions) for copy in copies))
+
+    def overwrite_sorted(self, frame: DataFrame, order: Order, partitions: Sequence = ()) -> None:
+        """Compute an aggregate with a few rows per day once, and write each copy as a sorted file."""
+        order = [*self.parquet.partition_by, *order]
+        self.overwrite(checkpointed(frame.repartition(1).sortWithinPartitions(*order)), partitions)
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A Parquet table that is replaced in one step, and may be computed from its own last state.
+
+    Each write goes to a new numbered folder, which counts once its marker file exists. A write that
+    stops halfway leaves the previous version in force. Earlier versions are never removed.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def exists(self) -> bool:
+        """Whether a version has been completed."""
+        return self._current() is not None
+
+    def read(self) -> DataFrame:
+        """The newest complete version."""
+        current = self._current()
+        return current.read() if current else empty_frame(self.spark, self.schema)
+
+    def publish(self, frame: DataFrame) -> None:
+        """Make ``frame`` the newest version."""
+        version = self._version(max(self._numbers(), default=0) + 1)
+        version.append(frame)
+        folders.create_marker(self.spark, f"{version.path}/_COMPLETE")
+
+    def _numbers(self) -> list[int]:
+        names = folders.children(self.spark, self.path)
+        return [int(name[1:]) for name in names if re.fullmatch(r"v\d+", name)]
+
+    def _version(self, number: int) -> Table:
+        return Table(self.spark, f"{self.path}/v{number:06d}", self.schema)
+
+    def _current(self) -> Table | None:
+        for version in map(self._version, sorted(self._numbers(), reverse=True)):
+            if folders.exists(self.spark, f"{version.path}/_COMPLETE"):
+                return version
+        return None
