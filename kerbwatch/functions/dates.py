@@ -1,13 +1,13 @@
 """Reading dates whose format varies from row to row.
 
 Each accepted form is rewritten as ISO text and cast to a timestamp without zone. No step passes
-through the session's time zone, and none throws on a bad value.
+through the session's time zone, and none fails on a bad value.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.text import padded
+from kerbwatch.functions.text import padded, strip
 
 # English month abbreviations and weekday names, in calendar order.
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
@@ -16,18 +16,19 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
 _ISO_CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?)?"
-_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
-_SLASHED = rf"(\d\d?)/(\d\d?)/({_YEAR})"
 _PLAIN_ISO = rf"^{_ISO_DAY}(?:{_ISO_CLOCK})?\z"
-_MONTH_NAME = padded(rf"([A-Za-z]{{3}}) (\d\d?), ({_YEAR})")
-
-# Numeric forms in order of preference, each with the replacement that makes it ISO text.
-_NUMERIC_FORMS = (
-    (rf"({_ISO_DAY})(?:({_ISO_CLOCK}){_OFFSET}?)?", "$1$2"),
-    (rf"{_SLASHED}( \d\d?:\d\d(?::\d\d)?)?", "$3-$1-$2$4"),
-    (_SLASHED, "$3-$2-$1"),
-    (rf"({_YEAR})(\d\d)(\d\d)", "$1-$2-$3"),
+_PLAIN_MONTH_FIRST = rf"^(?:0\d|1[0-2])/\d\d/{_YEAR}\z"
+_MONTH_NAME = padded(rf"[A-Za-z]{{3}} \d\d?, {_YEAR}")
+
+# The numeric forms share one pattern, in which each names its own year, month, day and time. The
+# day comes first only where the first number cannot be a month.
+_NUMERIC = padded(
+    rf"(?<y1>{_YEAR})-(?<m1>\d\d)-(?<d1>\d\d)(?:(?<t1>{_ISO_CLOCK})(?:Z|[+-]\d\d:\d\d)?)?"
+    rf"|(?<m2>0?\d|1[0-2])/(?<d2>\d\d?)/(?<y2>{_YEAR})(?<t2> \d\d?:\d\d(?::\d\d)?)?"
+    rf"|(?<d3>\d\d)/(?<m3>\d\d?)/(?<y3>{_YEAR})"
+    rf"|(?<y4>{_YEAR})(?<m4>\d\d)(?<d4>\d\d)"
 )
+_NUMERIC_AS_ISO = "${y1}${y2}${y3}${y4}-${m1}${m2}${m3}${m4}-${d1}${d2}${d3}${d4}${t1}${t2}"
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -35,33 +36,30 @@ def parse_timestamp(text: Column) -> Column:
 
     The forms are ISO 8601 (an offset is dropped without shifting the clock), ``M/d/yyyy`` with an
     optional time, ``d/M/yyyy``, ``yyyyMMdd`` and ``MMM d, yyyy``. So ``05/04/2025`` is 4 May and
-    ``13/04/2025`` is 13 April.
+    ``13/04/2025`` is 13 April. The two spellings that make up most of a pull have cheap shortcuts.
     """
-    return F.coalesce(
-        F.when(text.rlike(_PLAIN_ISO), text).try_cast("timestamp_ntz"),
-        *(_rewritten(text, form, iso) for form, iso in _NUMERIC_FORMS),
-        _with_month_name(text),
+    month_first = F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), text.substr(4, 2))
+    iso_text = (
+        F.when(text.rlike(_PLAIN_ISO), text)
+        .when(text.rlike(_PLAIN_MONTH_FIRST), month_first)
+        .when(text.rlike(_NUMERIC), F.regexp_replace(text, _NUMERIC, _NUMERIC_AS_ISO))
+        .when(text.rlike(_MONTH_NAME), _month_name_as_iso(strip(text)))
     )
+    return iso_text.try_cast("timestamp_ntz")
 
 
 def parse_stored_timestamp(text: Column) -> Column:
     """``yyyy-MM-dd`` with an optional ``HH:mm:ss``, as CSV snapshots hold it; otherwise null."""
-    return _rewritten(text, rf"({_ISO_DAY}(?: \d\d:\d\d:\d\d)?)", "$1")
+    fits = text.rlike(padded(rf"{_ISO_DAY}(?: \d\d:\d\d:\d\d)?"))
+    return F.when(fits, strip(text)).try_cast("timestamp_ntz")
 
 
 def parse_stored_date(text: Column) -> Column:
     """``yyyy-MM-dd`` as a date; otherwise null."""
-    return _rewritten(text, f"({_ISO_DAY})", "$1").cast("date")
-
-
-def _rewritten(text: Column, form: str, iso: str) -> Column:
-    pattern = padded(form)
-    iso_text = F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso))
-    return iso_text.try_cast("timestamp_ntz")
+    return F.when(text.rlike(padded(_ISO_DAY)), strip(text)).try_cast("date")
 
 
-def _with_month_name(text: Column) -> Column:
-    name, day, year = (F.regexp_extract(text, _MONTH_NAME, group) for group in (1, 2, 3))
-    month = F.find_in_set(F.lower(name), F.lit(",".join(MONTHS))).cast("string")
-    iso_text = F.when(text.rlike(_MONTH_NAME), F.concat_ws("-", year, month, day))
-    return iso_text.try_cast("timestamp_ntz")
+def _month_name_as_iso(text: Column) -> Column:
+    month = F.find_in_set(F.lower(F.substring(text, 1, 3)), F.lit(",".join(MONTHS)))
+    day = F.substring_index(F.substring(text, 5, 2), ",", 1)
+    return F.concat_ws("-", F.substring(text, -4, 4), month.cast("string"), day)

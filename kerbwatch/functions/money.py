@@ -8,29 +8,31 @@ from kerbwatch.schemas import MONEY
 
 _DIGITS_ONLY = r"^[0-9.]++\z"
 _MANTISSA = r"[+-]?(?:\d++\.?+\d*+|\.\d++)"
+# Longer exponents are kept from the cast, which would expand 1e-999999999 to a billion digits.
 _NUMBER = padded(rf"{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?")
-# Numbers that are worth 0.00 but that the cast would refuse (0e50) or expand to a billion digits
-# (1e-999999999).
-_ROUNDS_TO_ZERO = padded(
-    rf"[+-]?(?:0++\.?+0*+|\.0++)[eE][+-]?\d++|{_MANTISSA}[eE]-0*+\d{{5,}}",
-)
+# Numbers that are worth 0.00 although the cast gives them no value, such as that one or 0e50.
+_ROUNDS_TO_ZERO = padded(rf"[+-]?(?:0++\.?+0*+|\.0++)[eE][+-]?\d++|{_MANTISSA}[eE]-0*+\d{{5,}}")
 
 
 def parse_amount(text: Column) -> Column:
     """A plain decimal number as money, rounded to cents with halves away from zero.
 
     A sign, an exponent and surrounding white space are allowed. Anything else gives null: currency
-    signs, thousands separators, ``NaN``, digits of other scripts, and sizes from 10^16. The
-    commonest spellings are tried first because they are the cheapest to recognise.
+    signs, thousands separators, ``NaN``, digits of other scripts, and sizes from 10^16.
     """
-    number = (
-        F.when(text.rlike(_DIGITS_ONLY), text)
-        .when(text.rlike(_ROUNDS_TO_ZERO), "0")
-        .when(text.rlike(_NUMBER), strip(text))
-    )
-    return F.when(text == "0", F.lit(0).cast(MONEY)).otherwise(number.try_cast(MONEY))
+    return F.coalesce(_as_money(text), F.when(text.rlike(_ROUNDS_TO_ZERO), _zero()))
 
 
 def amount_or_zero(text: Column) -> Column:
     """As :func:`parse_amount`, with 0 for anything unreadable."""
-    return F.coalesce(parse_amount(text), F.lit(0).cast(MONEY))
+    return F.coalesce(F.when(text != "0", _as_money(text)), _zero())
+
+
+def _as_money(text: Column) -> Column:
+    """The commonest spelling is tried first, because it is the cheapest to recognise."""
+    number = F.when(text.rlike(_DIGITS_ONLY), text).when(text.rlike(_NUMBER), strip(text))
+    return number.try_cast(MONEY)
+
+
+def _zero() -> Column:
+    return F.lit(0).cast(MONEY)

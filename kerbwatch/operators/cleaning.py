@@ -6,6 +6,7 @@ record, a file or a page) and ``position``, where present, numbers the records i
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,7 @@ def conform(raw: DataFrame) -> DataFrame:
     return raw.withColumns(repairs) if repairs else raw
 
 
+@cache
 def typed_field(field: str) -> Column:
     """The cleaned value of a required text field.
 
@@ -66,7 +68,7 @@ def typed_records(
 
 def keep_first(records: DataFrame, by: Sequence[str] = ("report_date",)) -> DataFrame:
     """The first typed record to arrive for each summons. All null keys count as one key."""
-    return first_row(records, [*by, KEY], arrival_order(records))
+    return first_row(records, [KEY, *by], arrival_order(records))
 
 
 def clean_snapshots(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.operators.ordering import number_rows, top_rows_in_two_steps
-from kerbwatch.operators.skew import salt, salt_count
+from kerbwatch.operators.skew import salt, shuffle_width
 from kerbwatch.operators.tallies import tally
 from kerbwatch.schemas import KEY
 
@@ -54,7 +54,7 @@ def match_selections(
     if _estimated_bytes(index) <= broadcast_bytes:
         candidates = lookups.join(F.broadcast(index), keys)
     else:
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(salt_count(tickets) - 1)))
+        every_salt = F.explode(F.sequence(F.lit(0), F.lit(shuffle_width(tickets) - 1)))
         candidates = lookups.withColumn("_salt", salt(tickets, *tickets.columns)).join(
             index.withColumn("_salt", every_salt).hint("merge"), [*keys, "_salt"]
         )

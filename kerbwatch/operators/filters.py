@@ -1,13 +1,14 @@
 """Choosing the records of a pull: open balances, camera types, issue dates and the newest N."""
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbwatch.functions.evaluation import evaluated_once
 from kerbwatch.operators.cleaning import arrival_order, conform, typed_field
 from kerbwatch.operators.ordering import number_rows, top_rows
 from kerbwatch.runtime import checkpointed
@@ -21,8 +22,9 @@ TOP_K_MERGE_ROWS = 500_000
 def filter_records(
     records: DataFrame, choice: PullFilter, camera_violations: Sequence[str] = CAMERA_VIOLATIONS
 ) -> DataFrame:
-    """The typed records that pass the filters of ``choice``, which reach a Parquet scan."""
-    return records.where(_passes(choice, camera_violations, F.col))
+    """The rows of a stored snapshot that pass the filters of ``choice``, pushed into its scan."""
+    values = map(F.col, ("violation", "amount_due", "issue_date"))
+    return records.where(_passes(choice, camera_violations, *values))
 
 
 def select_pull(
@@ -32,7 +34,11 @@ def select_pull(
 
     A filtering server sees records before anyone removes repeats, so the same order holds here.
     """
-    pull = conform(source).where(_passes(choice, camera_violations, typed_field))
+    pull = conform(source)
+    if choice.start_date or choice.end_date:
+        pull = pull.withColumn("_issued", evaluated_once(typed_field("issue_date")))
+    values = typed_field("violation"), typed_field("amount_due"), F.col("_issued")
+    pull = pull.where(_passes(choice, camera_violations, *values)).drop("_issued")
     if choice.limit is None:
         return pull
     return checkpointed(latest_issued(pull, choice.limit, "_place").drop("_place"))
@@ -68,18 +74,17 @@ def latest_issued(
 
 
 def _passes(
-    choice: PullFilter, camera_violations: Sequence[str], value_of: Callable[[str], Column]
+    choice: PullFilter, cameras: Sequence[str], violation: Column, balance: Column, issued: Column
 ) -> Column:
-    """All chosen conditions together, cheapest first."""
     conditions = []
     if choice.camera_only:
-        conditions.append(value_of("violation").isin(*camera_violations))
+        conditions.append(violation.isin(*cameras))
     if choice.open_only:
-        conditions.append(value_of("amount_due") > 0)
+        conditions.append(balance > 0)
     if choice.start_date:
-        conditions.append(value_of("issue_date") >= _at(choice.start_date, "00:00:00"))
+        conditions.append(issued >= _at(choice.start_date, "00:00:00"))
     if choice.end_date:
-        conditions.append(value_of("issue_date") <= _at(choice.end_date, "23:59:59.999999"))
+        conditions.append(issued <= _at(choice.end_date, "23:59:59.999999"))
     return reduce(operator.and_, conditions, F.lit(True))
 
 

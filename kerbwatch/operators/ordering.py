@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbwatch.operators.skew import salt_count
+from kerbwatch.operators.skew import shuffle_width
 from kerbwatch.runtime import checkpointed
 
 Order = Sequence[Column | str]
@@ -38,7 +38,7 @@ def top_rows_in_two_steps(
     Even ``limit`` rows from each of a million tasks are too many for one reducer, so the tasks'
     candidates are first thinned out in many lanes.
     """
-    laned = frame.withColumn("_lane", F.spark_partition_id() % salt_count(frame))
+    laned = frame.withColumn("_lane", F.spark_partition_id() % shuffle_width(frame))
     finalists = top_rows(laned, [*by, "_lane"], order, limit, number).drop("_lane", number)
     return top_rows(finalists, by, order, limit, number)
 

@@ -72,29 +72,23 @@ def raw_quality_profile(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per required field, how many raw values are missing, unreadable or padded.
 
     The checks see a snapshot after cleaning, when an unreadable balance has already become 0. This
-    profile shows such repairs. All thirty counts come from one aggregation.
+    profile shows such repairs.
     """
-    parsers = {"issue_date": parse_timestamp, **dict.fromkeys(AMOUNTS, parse_amount)}
-    profiles = []
-    for field in REQUIRED_FIELDS:
-        value = F.col(f"stripped_{field}")
-        unreadable = parsers[field](value).isNull() if field in parsers else F.lit(False)
-        profiles.append(
-            F.struct(
-                F.lit(field).alias("field_name"),
-                F.count("*").alias("raw_rows"),
-                F.count_if(value.isNull()).alias("missing_rows"),
-                F.count_if(value.isNotNull() & unreadable).alias("invalid_rows"),
-                F.count_if(value != F.col(field)).alias("padded_rows"),
-            )
-        )
-    stripped = {f"stripped_{field}": strip_to_null(F.col(field)) for field in REQUIRED_FIELDS}
+    field, text = F.col("field_name"), F.col("text")
+    unreadable = F.when(field.isin(*AMOUNTS), parse_amount(text).isNull()).when(
+        field == "issue_date", parse_timestamp(text).isNull()
+    )
     return (
         conform(raw)
-        .withColumns(stripped)
-        .groupBy(*by)
-        .agg(F.array(*profiles).alias("profiles"))
-        .select(*by, F.inline("profiles"))
+        .unpivot(list(by), list(REQUIRED_FIELDS), "field_name", "raw_text")
+        .withColumn("text", strip_to_null(F.col("raw_text")))
+        .groupBy(*by, "field_name")
+        .agg(
+            F.count("*").alias("raw_rows"),
+            F.count_if(text.isNull()).alias("missing_rows"),
+            F.count_if(text.isNotNull() & unreadable).alias("invalid_rows"),
+            F.count_if(text != F.col("raw_text")).alias("padded_rows"),
+        )
     )
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbwatch.operators.skew import salt_count
+from kerbwatch.operators.skew import shuffle_width
 from kerbwatch.schemas import KEY
 
 # Sketches of 2^15 entries have a standard error of about 0.6%.
@@ -62,7 +62,7 @@ def snapshot_churn(records: DataFrame) -> DataFrame:
             F.col("sketch").alias(own),
             F.col("band").alias(f"{own}_band"),
             F.explode(other_bands).alias(f"{other}_band"),
-        ).repartition(salt_count(records), *tile)
+        ).repartition(shuffle_width(records), *tile)
 
     tile = ["earlier_band", "later_band"]
     earlier = side("earlier", "later", F.sequence("band", "last_band"))

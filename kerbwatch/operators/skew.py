@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def salt_count(frame: DataFrame) -> int:
-    """How many ways a hot group is split: once for each shuffle partition of the session."""
+def shuffle_width(frame: DataFrame) -> int:
+    """The session's number of shuffle partitions, which is how many ways a hot group is split."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def salt(frame: DataFrame, *columns: str) -> Column:
-    """A number below :func:`salt_count` that depends only on the row, so retries agree on it."""
-    return F.pmod(F.xxhash64(*columns), F.lit(salt_count(frame))).cast("int")
+    """A number below :func:`shuffle_width` that depends only on the row, so retries agree on it."""
+    return F.pmod(F.xxhash64(*columns), F.lit(shuffle_width(frame))).cast("int")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch.operators import cleaning
-from kerbwatch.operators.filters import filter_records
+from kerbwatch.operators.filters import select_pull
 from kerbwatch.queries.inputs import DataFolder, with_doubles
 from kerbwatch.schemas import AMOUNTS, KEY, NAMES, REQUIRED_FIELDS
 from kerbwatch.settings import PullFilter
@@ -60,5 +60,5 @@ def filter_combined(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _filtered(spark: SparkSession, data_dir: str, choice: PullFilter) -> DataFrame:
-    passing = filter_records(DataFolder(spark, data_dir).records(), choice)
-    return with_doubles(passing.select("ingest_seq", *REQUIRED_FIELDS))
+    passing = select_pull(DataFolder(spark, data_dir).table("violation_records"), choice)
+    return with_doubles(cleaning.typed_records(passing).select("ingest_seq", *REQUIRED_FIELDS))

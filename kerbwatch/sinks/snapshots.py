@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from kerbwatch.operators.lifecycle import last_known_state
 from kerbwatch.operators.runs import on_dates
-from kerbwatch.schemas import CURRENT_STATE, DATE, ISSUE_DAY_HISTORY, LONG, SNAPSHOT, schema_of
+from kerbwatch.operators.skew import shuffle_width
+from kerbwatch.schemas import CURRENT_STATE, DATE, ISSUE_DAY_HISTORY, KEY, LONG, SNAPSHOT, schema_of
 from kerbwatch.sinks.tables import Table, VersionedTable
 
 
@@ -56,9 +57,11 @@ class IssueDayHistory:
     def replace_days(self, snapshot: DataFrame) -> None:
         """Replace whole each day that ``snapshot`` has tickets on. Undated ones are skipped.
 
-        Rebalancing gathers a day into few files, yet splits a very large day over many tasks.
+        Ranges of day and key gather a day into few files, yet spread a huge day over many tasks.
+        Their number is fixed because opening hundreds of files is slow even when they are small.
         """
-        self._table.overwrite(_with_day(snapshot).hint("rebalance", "issue_day"))
+        tickets = _with_day(snapshot)
+        self._table.overwrite(tickets.repartitionByRange(shuffle_width(tickets), "issue_day", KEY))
 
     def apply_runs(self, snapshots: DataFrame, dates: Sequence[date]) -> None:
         """Write the runs of ``dates`` as if one by one, oldest first, but each day only once.

@@ -14,17 +14,17 @@ from kerbwatch.sinks import folders
 
 FILE_FORMATS = ("csv", "parquet")
 
-_OPTIONS = {
-    # RFC 4180 quoting. Spark's defaults would lose backslashes, line breaks and microseconds.
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-    }
+# RFC 4180 quoting. Spark's defaults would lose backslashes, line breaks and microseconds.
+_CSV_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
+_WRITE_OPTIONS = {"csv": _CSV_DIALECT}
+# An empty field is null either way; a null marker that no text equals keeps "" an empty text.
+_READ_OPTIONS = {"csv": _CSV_DIALECT | {"multiLine": "true", "nullValue": "\t(null)\t"}}
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -56,7 +56,7 @@ class Table:
         paths = folders.existing(self.spark, wanted)
         if not paths:
             return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.options(**_OPTIONS.get(self.file_format, {}))
+        reader = self.spark.read.options(**_READ_OPTIONS.get(self.file_format, {}))
         if partitions is not None:
             reader = reader.option("basePath", self.path)
         return reader.load(paths, self.file_format, self.schema).select(*self.schema.names)
@@ -88,7 +88,7 @@ class Table:
 
     def _writer(self, frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
         writer = frame.to(self.schema).write.format(self.file_format)
-        writer = writer.options(**_OPTIONS.get(self.file_format, {}))
+        writer = writer.options(**_WRITE_OPTIONS.get(self.file_format, {}))
         return writer.partitionBy(*partition_by) if partition_by else writer
 
 

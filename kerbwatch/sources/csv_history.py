@@ -10,6 +10,7 @@ from kerbwatch.operators.ordering import first_row
 from kerbwatch.schemas import (
     AMOUNTS,
     KEY,
+    NAMES,
     RUN_METRIC_NAMES,
     RUN_METRICS,
     SNAPSHOT,
@@ -21,6 +22,8 @@ from kerbwatch.sinks.tables import Table
 # One field as RFC 4180 has it: quoted with doubled quotes inside, or free of quotes and separators.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
 _RECORD = rf"^(?:{_FIELD})(?:,(?:{_FIELD})){{{len(SNAPSHOT) - 1}}}(?:\r?\n|\r)?\z"
+# A comma and the field after it, capturing the field without its enclosing quotes.
+_CONTENT = r',"?((?<=")(?:[^"]++|"")*+|[^",\r\n]*+)"?'
 
 
 def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
@@ -30,11 +33,18 @@ def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
     pad a cut-off line with nulls and accept an unclosed quote, so the fields are matched strictly.
     """
     line = F.col("csv_line")
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CONTENT)).alias("fields")
     is_header = line.startswith(f"{KEY},") | line.startswith(f'"{KEY}",')
-    records = lines.where(line.rlike(_RECORD) & ~is_header).select("line_id", fields.alias("fields"))
-    texts = [_unquoted(F.col("fields")[i]).alias(name) for i, name in enumerate(SNAPSHOT.names)]
-    return _typed_snapshot(records.select("line_id", *texts))
+    unescaped = {
+        name: F.when(F.col(name) != "", F.replace(name, F.lit('""'), F.lit('"')))
+        for name in (KEY, *NAMES)
+    }
+    texts = (
+        lines.where(line.rlike(_RECORD) & ~is_header)
+        .select("line_id", fields)
+        .select("line_id", *(F.get("fields", i).alias(n) for i, n in enumerate(SNAPSHOT.names)))
+    )
+    return _typed_snapshot(texts.withColumns(unescaped))
 
 
 def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -69,11 +79,6 @@ def read_run_history_csv(spark: SparkSession, path: str) -> DataFrame:
     return parse_run_history(lines.withColumn("line_no", F.monotonically_increasing_id()))
 
 
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
-
-
 def _typed_snapshot(texts: DataFrame) -> DataFrame:
     flag = F.lower(strip(F.col("is_camera_violation")))
     return texts.withColumns(

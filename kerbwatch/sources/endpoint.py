@@ -22,7 +22,8 @@ from kerbwatch.runtime import fresh_folder, ship_with_tasks
 from kerbwatch.schemas import INT, PAGE_LOG, schema_of
 from kerbwatch.settings import CAMERA_VIOLATIONS, DEFAULT_PAGE_SIZE, PullFilter
 from kerbwatch.sinks.tables import Table
-from kerbwatch.sources.pages import final_answers
+from kerbwatch.sources.errors import refuse_errors
+from kerbwatch.sources.pages import PageWalk, final_answers
 
 ship_with_tasks(__name__)
 
@@ -87,6 +88,20 @@ def query_parameters(
     return {"$order": "issue_date DESC, summons_number"} | ({"$where": where} if where else {})
 
 
+def read_endpoint(
+    spark: SparkSession,
+    endpoint: Endpoint,
+    report_date: date,
+    choice: PullFilter = PullFilter(),
+    camera_violations: Sequence[str] = CAMERA_VIOLATIONS,
+) -> DataFrame:
+    """The raw records of one pull. Raises ``BrokenDelivery`` if a page of it fails for good."""
+    log = fetch_pages(spark, endpoint, report_date, choice, camera_violations)
+    walk = PageWalk(log, endpoint.page_size)
+    refuse_errors(walk.failures(), "failed-pulls")
+    return walk.records()
+
+
 def fetch_pages(
     spark: SparkSession,
     endpoint: Endpoint,

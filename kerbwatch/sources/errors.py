@@ -32,5 +32,5 @@ def _describe(errors: DataFrame, label: str) -> str | None:
     spark = errors.sparkSession
     table = Table(spark, fresh_folder(spark, label), errors.schema, "json")
     table.overwrite(errors)
-    examples = [str(row.asDict()) for row in table.read().take(_QUOTED_ERRORS)]
+    examples = [row.value for row in spark.read.text(table.path).take(_QUOTED_ERRORS)]
     return f"{label}: {', '.join(examples)}; the full list is in {table.path}" if examples else None

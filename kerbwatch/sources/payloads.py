@@ -9,10 +9,19 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbwatch.functions.evaluation import evaluated_once
 from kerbwatch.functions.json_arrays import element_texts, parse_objects
 from kerbwatch.functions.text import strip_to_null
 from kerbwatch.operators.cleaning import stamp
 from kerbwatch.schemas import PAYLOAD_FILES
+from kerbwatch.sources.errors import refuse_errors
+
+
+def read_json_pull(spark: SparkSession, paths: Sequence[str], report_date: date) -> DataFrame:
+    """The raw records of the files at ``paths``. Raises ``BrokenDelivery`` if any is invalid."""
+    files = read_payload_files(spark, paths, report_date)
+    refuse_errors(invalid_files(files), "invalid-files")
+    return payload_records(files)
 
 
 def read_payload_files(spark: SparkSession, paths: Sequence[str], report_date: date) -> DataFrame:
@@ -61,8 +70,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
         .when(~text.rlike(r"^\s*\["), "the file is not a JSON array")
         .otherwise("the array is malformed or holds something other than objects")
     )
-    # As a generator's output the count is computed once, even where a filter also asks for it.
-    counted = F.explode(F.array(F.array_size(parse_objects(text))))
+    counted = evaluated_once(F.array_size(parse_objects(text)))
     return files.withColumn("record_count", counted).withColumn("error", error)
 
 

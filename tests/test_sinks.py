@@ -1,0 +1,117 @@
+import json
+from datetime import UTC, datetime
+from decimal import Decimal
+
+import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
+
+from kerbwatch.operators.cleaning import typed_records
+from kerbwatch.schemas import ALERT_LOG, ALERTS, DATED_PULLS, KEY, RUN_METRICS, SNAPSHOT
+from kerbwatch.sinks.tables import FILE_FORMATS
+from tests.support import (
+    MAY_6,
+    day,
+    files_under,
+    frame,
+    on,
+    pulls,
+    raw,
+    rows,
+    snapshot_of,
+    ticket,
+    values,
+)
+
+# Made up to break careless CSV and JSON handling.
+AWKWARD_TEXTS = ["007", "NA", "null", "a,b", '"', '""', 'say "no"', "\\", 'a\\"', "a\nb", "a\r\nb"]
+AWKWARD_TEXTS += ["a\rb", "#1", "é😀", "\ufeffx", "a\x00b", " padded ", "", "}", "x" * 20_000]
+
+
+@pytest.mark.parametrize("file_format", FILE_FORMATS)
+def test_snapshots_come_back_unchanged(spark, store, file_format):
+    moments = [None, datetime(1, 1, 1), datetime(2026, 3, 8, 2, 30, 0, 120), datetime.max]
+    tickets = [ticket(text, "-0.01", violation=text, county=text) for text in AWKWARD_TEXTS]
+    tickets += [ticket(None, "9999999999999999.99", moment) for moment in moments]
+    snapshot = snapshot_of(spark, tickets)
+    store.latest_snapshot.overwrite(snapshot.repartition(3))
+    assert rows(store.latest_snapshot.read(file_format)) == rows(snapshot)
+
+
+def test_tables_that_were_never_written_are_empty(store):
+    tables = [store.raw, store.snapshots, store.issue_days, store.run_metrics, store.alert_log]
+    assert all(table.read().isEmpty() for table in [*tables, *store.results.values()])
+    assert store.latest_snapshot.read("csv").columns == SNAPSHOT.names
+
+
+def test_the_archive_keeps_every_value_and_a_rerun_replaces_only_its_date(spark, store):
+    records = [raw(text, None, text, summons_image={"url": text}) for text in AWKWARD_TEXTS]
+    records += [raw(None, summons_image={}), *on(1, raw("old")), *on(2, raw("gone"))]
+    everything, rerun = pulls(spark, records), pulls(spark, on(1, raw("new"), raw("new")))
+    store.raw.overwrite(everything)
+    store.raw.overwrite(rerun, [day(1), day(2)])
+    expected = everything.where(everything.report_date == MAY_6).union(rerun)
+    assert rows(store.raw.read(), *DATED_PULLS.names) == rows(expected)
+
+
+def test_the_archive_keeps_fields_that_no_schema_declares(spark, store, tmp_path):
+    pull = pulls(spark, [{KEY: "1"}]).withColumns({"delivery": F.lit("van"), "a.b": F.lit([1])})
+    for _ in range(2):
+        store.raw.add_delivery(pull, 4)
+    (line,) = "".join(path.read_text() for path in tmp_path.rglob("part-*")).splitlines()
+    assert json.loads(line) == {
+        "report_date": "2026-05-06",
+        "ingest_seq": 1,
+        "record": {KEY: "1", "delivery": "van", "a.b": [1]},
+    }
+
+
+def test_a_rerun_replaces_its_report_date_even_with_nothing(spark, store):
+    dates = [day(1), day(2), day(3)]
+    first = [ticket(key, report_date=report_date) for key in "ab" for report_date in dates]
+    for tickets, rerun in ((first, dates), ([ticket("c", report_date=day(2))], dates[:2])):
+        store.snapshots.overwrite(snapshot_of(spark, tickets), rerun)
+        store.snapshots.export_csv(rerun)
+    for copy in (store.snapshots.parquet, store.snapshots.csv):
+        assert rows(copy.read(), "report_date", KEY) == [(day(2), "c"), (day(3), "a"), (day(3), "b")]
+    assert store.snapshots.read([day(1)]).isEmpty()
+
+
+def test_a_run_replaces_the_issue_days_it_has_and_leaves_the_rest(spark, store):
+    ancient = datetime(1, 1, 1, 9)
+    first = [ticket("a", 0, ancient), ticket("b", 0, day(2)), ticket("c", 0, day(2))]
+    store.issue_days.replace_days(snapshot_of(spark, first))
+    store.issue_days.replace_days(snapshot_of(spark, [ticket("a", 0, day(2)), ticket("d", 0, None)]))
+    store.issue_days.replace_days(snapshot_of(spark, []))
+    assert rows(store.issue_days.read(), "issue_day", KEY) == [(ancient.date(), "a"), (day(2), "a")]
+
+
+def test_a_merge_that_stops_leaves_the_old_state_readable(spark, store):
+    state = store.current_state
+    state.start_from(snapshot_of(spark, [ticket("a", 1), ticket("b", 2)]))
+    records = typed_records(pulls(spark, [raw("b", "5"), raw("c", "6")])).repartition(2)
+    failing = F.when(F.col(KEY) == "c", F.raise_error("stopped")).otherwise(F.col("county"))
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        state.merge(records.withColumn("county", failing))
+    assert rows(state.read(), KEY, "amount_due") == [("a", 1), ("b", 2)]
+    for _ in range(2):
+        state.merge(records)
+        assert rows(state.read(), KEY, "amount_due") == [("a", 1), ("b", 5), ("c", 6)]
+
+
+def test_the_newest_run_metrics_of_a_date_win(spark, store):
+    for runs in ([(1, 10), (2, 20)], [(2, 5), (3, 30)]):
+        metrics = [(day(n), size, Decimal(0), 0) for n, size in runs]
+        store.run_metrics.upsert(frame(spark, RUN_METRICS, metrics))
+    assert [row[1] for row in rows(store.run_metrics.read())] == [10, 5, 30]
+
+
+def test_the_alert_log_only_grows_and_a_replay_writes_nothing(spark, store):
+    earlier = ("2026-05-01T06:00:00Z", day(1), "type", "HIGH", "known")
+    store.alert_log.start_from(frame(spark, ALERT_LOG, [earlier, earlier]))
+    alerts = frame(spark, ALERTS, [(day(1), 1, "type", "MEDIUM", text) for text in ("known", "new")])
+    store.alert_log.append(alerts, datetime(2026, 5, 2, tzinfo=UTC))
+    written = files_under(store.root)
+    assert store.alert_log.append(alerts).isEmpty()
+    assert files_under(store.root) == written
+    assert values(store.alert_log.read(), "message") == ["known", "known", "new"]
