@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbwatch.operators.alerts import alert_digest, change_alerts
+from kerbwatch.operators.alerts import alert_digest, alert_rows
 from kerbwatch.plans import daily, history
 from kerbwatch.plans.dashboard import refresh_dashboard
 from kerbwatch.plans.findings import RunFindings
@@ -26,9 +26,9 @@ from kerbwatch.settings import (
     PullFilter,
     RunSettings,
 )
-from kerbwatch.sinks.store import ReportStore
-from kerbwatch.sinks.tables import Table
-from kerbwatch.sinks.webhook import post_digests
+from kerbwatch.storage.store import ReportStore
+from kerbwatch.storage.tables import Table
+from kerbwatch.storage.webhook import post_digests
 from kerbwatch.sources.csv_history import read_run_history_csv, read_snapshot_csv
 from kerbwatch.sources.endpoint import Endpoint, read_endpoint
 from kerbwatch.sources.payloads import read_json_pull
@@ -57,12 +57,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _daily(runner: Runner, options: argparse.Namespace) -> None:
     """Pull, clean, check, compare, analyse and alert, then publish the report."""
     store, choice = runner.store, _choice(options)
-    previous = options.previous_snapshot and read_snapshot_csv(store.spark, options.previous_snapshot)
+    previous = None
+    if options.previous_snapshot:
+        previous = read_snapshot_csv(store.spark, options.previous_snapshot)
     daily.run_daily(runner, _source(runner, options, choice), options.report_date, choice, previous)
     run = RunFindings.from_store(store, options.report_date, previous)
-    publish_report(store, report_sections(run, runner.settings), options.report_date)
+    publish_report(store, report_sections(run, runner.settings.anomaly_rule), options.report_date)
     if webhook := os.environ.get(WEBHOOK_VARIABLE, "").strip():
-        post_digests(webhook, alert_digest(change_alerts(run.summary, runner.settings.thresholds)))
+        post_digests(webhook, alert_digest(alert_rows(run.summary)))
     print(status_note(run.summary, store.results["daily_metric_anomalies"].read()).first().note)
 
 
@@ -144,9 +146,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--previous-snapshot", help="CSV snapshot to compare the first run with")
     command("backfill", _backfill, _pull_options()).set_defaults(paginate=True)
     command("replay", _replay)
-    command("catch-up", _catch_up).add_argument(
-        "--pulls", required=True, help="Parquet table of raw records with report_date and ingest_seq"
-    )
+    catch_up = command("catch-up", _catch_up)
+    catch_up.add_argument("--pulls", required=True, help="Parquet table of dated raw records")
     watch = command("watch", _watch)
     watch.add_argument("--landing", required=True, help="folder in which Parquet pulls land")
     watch.add_argument("--interval", help="such as '5 minutes'; without it, stop when caught up")

@@ -57,22 +57,22 @@ def fit_settlement_model(examples: DataFrame, penalty: float = WEIGHT_PENALTY) -
     Balances and ages repeat endlessly, so equal examples are first merged into weighted ones. The
     optimum is the same, and the solver's many passes read that small table instead of the history.
     """
-    weighted = checkpointed(examples.groupBy(*_TRAITS, "settled").agg(F.count("*").alias("weight")))
-    total, settled = weighted.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("settled"))).first()
+    weighted = checkpointed(examples.groupBy(*_TRAITS, "settled").count())
+    total, settled = weighted.agg(F.sum("count"), F.sum(F.col("count") * F.col("settled"))).first()
     if not total:
         return SettlementModel(None)
     if settled in (0, total):
         return SettlementModel(settled / total)
     solver = LogisticRegression(
         labelCol="settled",
-        weightCol="weight",
+        weightCol="count",
         regParam=2 * penalty,
         standardization=False,
         tol=1e-14,
         maxIter=500,
     )
     fitted = solver.fit(weighted.withColumn("features", array_to_vector(F.array(*_features()))))
-    return SettlementModel(settled / total, fitted.intercept, tuple(map(float, fitted.coefficients)))
+    return SettlementModel(settled / total, fitted.intercept, tuple(fitted.coefficients.tolist()))
 
 
 def score_open_tickets(snapshot: DataFrame, model: SettlementModel) -> DataFrame:

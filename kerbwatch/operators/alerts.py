@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbwatch.functions.printing import count_text, dollar_text
 from kerbwatch.functions.ratios import Ratio, exact
 from kerbwatch.operators.runs import in_previous_run
-from kerbwatch.schemas import ALERT_LOG, ALERTS, TOTAL
+from kerbwatch.schemas import ALERT_LOG, TOTAL
 from kerbwatch.settings import AlertThresholds
 
 # A percentage alert is HIGH from twice its threshold, but never below these percentages.
@@ -91,25 +92,25 @@ def run_changes(run_metrics: DataFrame) -> DataFrame:
     )
 
 
+def with_alerts(summaries: DataFrame, thresholds: AlertThresholds = AlertThresholds()) -> DataFrame:
+    """Add the array ``alerts`` of the rules that fire. A null or absent figure counts as 0.
+
+    The four rules watch the record count and the amount due, each in percent and absolutely.
+    """
+    alerts = _fired(thresholds).alias("alerts")
+    return _with_figures(summaries).select(*summaries.columns, alerts)
+
+
 def change_alerts(
     summaries: DataFrame, thresholds: AlertThresholds = AlertThresholds()
 ) -> DataFrame:
-    """One row per run and rule that fires. A figure that is null or absent counts as 0.
+    """One row per run and rule that fires; see :func:`with_alerts`."""
+    return alert_rows(with_alerts(summaries, thresholds))
 
-    The four rules watch the record count and the amount due, each in percent and absolutely.
-    """
-    verdicts = [
-        F.struct(
-            rule.fires.alias("fires"),
-            F.lit(number).alias("rule_no"),
-            F.lit(rule.alert_type).alias("alert_type"),
-            F.when(rule.is_high, "HIGH").otherwise("MEDIUM").alias("severity"),
-            rule.message.alias("message"),
-        )
-        for number, rule in enumerate(_rules(thresholds), start=1)
-    ]
-    judged = _figures(summaries).select("report_date", F.inline(F.array(*verdicts)))
-    return judged.where("fires").select(*ALERTS.names)
+
+def alert_rows(summaries: DataFrame) -> DataFrame:
+    """One row for each of the ``alerts`` that summaries carry."""
+    return summaries.select("report_date", F.inline("alerts"))
 
 
 def alert_backtest(
@@ -128,7 +129,8 @@ def alert_backtest(
         for setting, factor in BACKTEST_SETTINGS.items()
         for rule in _rules(thresholds.scaled(factor))
     ]
-    return _figures(summaries).agg(F.array(*trials).alias("trials")).select(F.inline("trials"))
+    outcomes = _with_figures(summaries).agg(F.array(*trials).alias("trials"))
+    return outcomes.select(F.inline("trials"))
 
 
 def alert_log_rows(alerts: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -152,19 +154,31 @@ def alert_digest(alerts: DataFrame) -> DataFrame:
     )
 
 
-def _figures(summaries: DataFrame) -> DataFrame:
-    figures = [
-        (F.zeroifnull(name) if name in summaries.columns else F.lit(0)).cast(TOTAL).alias(name)
-        for name in _FIGURES
-    ]
-    return summaries.select("report_date", *figures)
+def _with_figures(summaries: DataFrame) -> DataFrame:
+    present = {name: F.zeroifnull(name) for name in _FIGURES if name in summaries.columns}
+    figures = {f"_{name}": present.get(name, F.lit(0)).cast(TOTAL) for name in _FIGURES}
+    return summaries.withColumns(figures)
+
+
+@cache
+def _fired(thresholds: AlertThresholds) -> Column:
+    def alert(number: int, rule: _Rule) -> Column:
+        return F.struct(
+            F.lit(number).alias("rule_no"),
+            F.lit(rule.alert_type).alias("alert_type"),
+            F.when(rule.is_high, "HIGH").otherwise("MEDIUM").alias("severity"),
+            rule.message.alias("message"),
+        )
+
+    rules = enumerate(_rules(thresholds), start=1)
+    return F.array_compact(F.array(*(F.when(rule.fires, alert(n, rule)) for n, rule in rules)))
 
 
 def _rules(thresholds: AlertThresholds) -> list[_Rule]:
     count = _Measure(
         "record_count",
-        F.col("total_records_pulled"),
-        F.col("previous_record_count"),
+        F.col("_total_records_pulled"),
+        F.col("_previous_record_count"),
         HIGH_COUNT_PCT_FLOOR,
         printed=count_text,
         subject="Record count",
@@ -172,8 +186,8 @@ def _rules(thresholds: AlertThresholds) -> list[_Rule]:
     )
     amount = _Measure(
         "amount_due",
-        F.col("total_open_amount_due"),
-        F.col("previous_open_amount_due"),
+        F.col("_total_open_amount_due"),
+        F.col("_previous_open_amount_due"),
         HIGH_AMOUNT_PCT_FLOOR,
         printed=dollar_text,
         subject="Open amount due",

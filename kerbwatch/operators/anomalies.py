@@ -8,6 +8,7 @@ aggregates with one row per run or per day.
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,8 +87,9 @@ def flag(scored: DataFrame, rule: AnomalyRule) -> DataFrame:
 def metric_series(run_metrics: DataFrame, keys: Sequence[str] = ("report_date",)) -> DataFrame:
     """One row per run and metric. An absent metric is skipped; an unreadable value is 0."""
     metrics = [name for name in RUN_METRIC_NAMES if name in run_metrics.columns]
-    values = [F.zeroifnull(F.col(name).try_cast(TOTAL)).alias(name) for name in metrics]
-    return run_metrics.select(*keys, *values).unpivot(list(keys), metrics, "metric", "value")
+    values = F.array(*(F.zeroifnull(F.col(name).try_cast(TOTAL)) for name in metrics))
+    figures = F.map_from_arrays(F.lit(metrics).cast("array<string>"), values)
+    return run_metrics.select(*keys, F.explode(figures).alias("metric", "value"))
 
 
 def metric_baselines(run_metrics: DataFrame, rule: AnomalyRule = AnomalyRule()) -> DataFrame:
@@ -183,6 +185,7 @@ def _z_score(scale: int = 1) -> Column:
     return F.when(F.col("_spread") > 0, gap / F.col("_spread")).otherwise(0.0)
 
 
+@cache
 def _percent_change() -> Ratio:
     defined = F.col("_total") != 0
     return Ratio(
@@ -191,6 +194,7 @@ def _percent_change() -> Ratio:
     )
 
 
+@cache
 def _reason() -> Column:
     # Scaling before the division keeps a z-score that ends in exactly half a hundredth a true tie.
     z_size = F.abs(F.rint(_z_score(100))).cast("decimal(34,0)") * F.lit(Decimal("0.01"))

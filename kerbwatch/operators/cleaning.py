@@ -8,14 +8,14 @@ from collections.abc import Sequence
 from datetime import date
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.dates import parse_timestamp
 from kerbwatch.functions.money import amount_or_zero
 from kerbwatch.functions.text import strip_to_null
 from kerbwatch.operators.ordering import first_row
-from kerbwatch.operators.skew import salt
+from kerbwatch.operators.skew import HOT_GROUP_ROWS, every_salt, salt, with_ways
 from kerbwatch.schemas import AMOUNTS, KEY, NAMES, REQUIRED_FIELDS, SNAPSHOT, TICKET_FIELDS
 from kerbwatch.settings import CAMERA_VIOLATIONS
 
@@ -86,38 +86,29 @@ def clean_snapshot(
     return clean_snapshots(stamp(pull, report_date), camera_violations)
 
 
-def duplicate_audit(records: DataFrame) -> DataFrame:
+def duplicate_audit(records: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """The typed records that :func:`keep_first` drops, and whether each differs from the kept one.
 
-    A placeholder key can hold much of a pull, so the join is salted. The kept record is copied
-    only to the salts that its own repeats have, which keeps that side smaller than the repeats.
+    A placeholder key can hold much of a pull. A key with more than ``hot_rows`` copies is split
+    into parts, and each part is handed the kept record to compare with.
     """
-    order = arrival_order(records)
-    copies = records.select(
-        "report_date",
-        F.coalesce(KEY, F.lit("")).alias("key"),
-        salt(records, *order).alias("salt"),
-        F.struct(*order).alias("arrival"),
-        F.struct(*TICKET_FIELDS).alias("ticket"),
-    )
-    kept = (
-        copies.groupBy("report_date", "key")
-        .agg(
-            F.count("*").alias("copies"),
-            F.min(F.struct("arrival", "ticket")).alias("kept"),
-            F.collect_set("salt").alias("salts"),
-        )
-        .where(F.col("copies") > 1)
-        .select("report_date", "key", F.explode("salts").alias("salt"), "kept")
+    group, order = [KEY, "report_date"], arrival_order(records)
+    copies = with_ways(records, group, hot_rows).select(*group, *order, *TICKET_FIELDS, "ways")
+    ways = F.col("ways")
+    parts = copies.withColumn("salt", salt(order, ways)).unionByName(
+        first_row(copies.where(ways.isNotNull()), group, order).withColumn("salt", every_salt(ways))
     )
+    in_part = Window.partitionBy(*group, "salt").orderBy(*order)
+    record = F.struct(F.struct(*order).alias("arrival"), F.struct(*TICKET_FIELDS).alias("ticket"))
     return (
-        copies.join(kept, ["report_date", "key", "salt"])
-        .where(F.col("arrival") != F.col("kept.arrival"))
+        parts.withColumn("own", record)
+        .withColumn("kept", F.first("own").over(in_part.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.col("own.arrival") != F.col("kept.arrival"))
         .select(
-            "arrival.*",
+            "own.arrival.*",
             "report_date",
-            F.nullif("key", F.lit("")).alias(KEY),
+            KEY,
             *(F.col(f"kept.arrival.{name}").alias(f"kept_{name}") for name in order),
-            (F.col("ticket") != F.col("kept.ticket")).alias("differs"),
+            (F.col("own.ticket") != F.col("kept.ticket")).alias("differs"),
         )
     )

@@ -4,8 +4,6 @@ Every row is counted twice: as *current* in its own run and as *previous* in the
 aggregation then sets all pairs of runs side by side, with no self-join and no loop over dates.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

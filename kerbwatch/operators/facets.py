@@ -9,16 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbwatch.operators import skew
 from kerbwatch.operators.ordering import number_rows, top_rows_in_two_steps
-from kerbwatch.operators.skew import salt, shuffle_width
 from kerbwatch.operators.tallies import tally
 from kerbwatch.schemas import KEY
 
 FACETS = ("violation", "county")
 PREVIEW_ROWS = 500
-BROADCAST_BYTES = 8 * 1024 * 1024
-
-_BYTES_PER_ROW = 64
 
 
 def facet_values(tickets: DataFrame) -> DataFrame:
@@ -38,7 +35,7 @@ def filter_facets(
 
 
 def match_selections(
-    tickets: DataFrame, selections: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+    tickets: DataFrame, selections: DataFrame, broadcast_bytes: int = skew.BROADCAST_BYTES
 ) -> DataFrame:
     """Each row once for every selection it matches, with that ``selection_id``, in one pass.
 
@@ -51,12 +48,12 @@ def match_selections(
     entries = [_entry(facet, F.col(facet)) for facet in FACETS] + [_entry("any", F.lit(""))]
     lookups = tickets.select("*", F.inline(F.array(*entries)))
     keys = ["_facet", "_name"]
-    if _estimated_bytes(index) <= broadcast_bytes:
+    if skew.fits_broadcast(index, broadcast_bytes):
         candidates = lookups.join(F.broadcast(index), keys)
     else:
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(shuffle_width(tickets) - 1)))
-        candidates = lookups.withColumn("_salt", salt(tickets, *tickets.columns)).join(
-            index.withColumn("_salt", every_salt).hint("merge"), [*keys, "_salt"]
+        ways = skew.shuffle_width(tickets)
+        candidates = lookups.withColumn("_salt", skew.salt(tickets.columns, ways)).join(
+            index.withColumn("_salt", skew.every_salt(ways)).hint("merge"), [*keys, "_salt"]
         )
     county_fits = F.col("_counties").isNull() | F.array_contains("_counties", F.col("county"))
     return candidates.where(county_fits).select("selection_id", *tickets.columns)
@@ -106,8 +103,3 @@ def _selection_index(selections: DataFrame) -> DataFrame:
         F.explode(F.array_distinct(names.otherwise(F.lit([""])))).alias("_name"),
         F.when(by_violation & by_county, F.col("counties")).alias("_counties"),
     )
-
-
-def _estimated_bytes(index: DataFrame) -> int:
-    row_bytes = F.octet_length(F.to_json(F.struct("_name", "_counties"))) + _BYTES_PER_ROW
-    return index.agg(F.sum(row_bytes)).first()[0] or 0

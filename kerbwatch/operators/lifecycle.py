@@ -4,6 +4,7 @@ A snapshot holds a key once, so a window over one key has at most one row per ru
 """
 
 import operator
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -112,6 +113,50 @@ def summons_versions(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
     return versions.select(KEY, "version_no", "valid_from", "valid_to", *TICKET_FIELDS)
 
 
+def missing_key_reasons(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Split each run's "resolved or missing" summonses, with their last balances, by ``reason``.
+
+    A summons ``returns`` in a later run, so the pull was incomplete; or it was ``settled`` when
+    last seen; or it left while still ``open``, which lowers the amount due without any payment.
+    """
+    seen_again = F.lead("report_date").over(Window.partitionBy(KEY).orderBy("report_date"))
+    reason = (
+        F.when(F.col("seen_again").isNotNull(), "returns")
+        .when(F.col("amount_due") <= 0, "settled")
+        .otherwise("open")
+    )
+    return (
+        with_calendar(snapshots.where(F.col(KEY).isNotNull()), calendar)
+        .withColumn("seen_again", seen_again)
+        .where(F.col("next_date").isNotNull() & ~F.col("seen_again").eqNullSafe(F.col("next_date")))
+        .groupBy(F.col("next_date").alias("report_date"), reason.alias("reason"))
+        .agg(F.count("*").alias("summonses"), F.sum("amount_due").alias("amount_due"))
+    )
+
+
+def reporting_lag(
+    records: DataFrame, calendar: DataFrame, by: Sequence[str] = ("issuing_agency",)
+) -> DataFrame:
+    """How many days after their issue day summonses first appear in a pull.
+
+    ``share_seen`` is the share that has appeared within ``lag_days``, so it says how long the end
+    of a trend stays too low. Summonses of the first run may be of any age and are left out, as are
+    those without a date or with one in the future.
+    """
+    keyed = records.where(F.col(KEY).isNotNull())
+    first_seen = first_row(keyed, [KEY], ["report_date", *arrival_order(records)])
+    lag = F.datediff("report_date", F.col("issue_date").cast("date"))
+    group = Window.partitionBy(*by)
+    share = F.sum("summonses").over(group.orderBy("lag_days")) / F.sum("summonses").over(group)
+    return (
+        with_calendar(first_seen, calendar)
+        .where((F.col("run_no") > 1) & (lag >= 0))
+        .groupBy(*by, lag.alias("lag_days"))
+        .agg(F.count("*").alias("summonses"))
+        .withColumn("share_seen", share)
+    )
+
+
 def last_known_state(target: DataFrame, records: DataFrame, latest_pull: date | None) -> DataFrame:
     """Upsert typed ``records`` into ``target`` by key; rows without a key are left out.
 

@@ -20,8 +20,8 @@ def table(rows: DataFrame, if_empty: str) -> DataFrame:
     """As :func:`lines`, for a table that is sorted by its first column."""
     titles = " | ".join(name.replace("_", " ").capitalize() for name in rows.columns)
     heading = f"| {titles} |\n|{' --- |' * len(rows.columns)}"
-    cells = F.concat_ws(" | ", *map(_cell, rows.schema))
-    return lines(rows, F.concat(F.lit("| "), cells, F.lit(" |")), rows.columns[0], if_empty, heading)
+    line = F.format_string("| %s |", F.concat_ws(" | ", *map(_cell, rows.schema)))
+    return lines(rows, line, rows.columns[0], if_empty, heading)
 
 
 def figure(row: DataFrame, column: str, label: str) -> Column:

@@ -8,11 +8,12 @@ from pyspark.sql.types import NumericType, StructType
 
 from kerbwatch.functions.dates import parse_timestamp
 from kerbwatch.functions.json_arrays import FIELD_MAP, parse_objects
-from kerbwatch.functions.money import parse_amount
+from kerbwatch.functions.money import amount_or_zero, parse_amount
 from kerbwatch.functions.text import strip_to_null
 from kerbwatch.operators.cleaning import conform
+from kerbwatch.operators.ordering import first_row
 from kerbwatch.runtime import checkpointed
-from kerbwatch.schemas import AMOUNTS, KEY, REQUIRED_FIELDS
+from kerbwatch.schemas import AMOUNTS, KEY, NAMES, REQUIRED_FIELDS
 
 
 def check_aggregates(frame: DataFrame) -> list[Column]:
@@ -104,12 +105,11 @@ def payload_schema_drift(files: DataFrame) -> DataFrame:
     layouts = records.groupBy("report_date", F.map_keys("record").alias("names")).count()
     candidates = F.explode(F.array_union("names", F.lit(list(REQUIRED_FIELDS))))
     carriers = F.when(F.array_contains("names", F.col("field_name")), F.col("count")).otherwise(0)
-    fields = (
+    fields = checkpointed(
         layouts.withColumn("field_name", candidates)
         .groupBy("report_date", "field_name")
         .agg(F.sum("count").alias("asked"), F.sum(carriers).alias("records_with_field"))
     )
-    fields = checkpointed(fields)
     # Every record is asked for the key, so that row holds the date's total: one row per date.
     totals = fields.where(F.col("field_name") == KEY).select(
         "report_date", F.col("asked").alias("total_records")
@@ -123,6 +123,41 @@ def payload_schema_drift(files: DataFrame) -> DataFrame:
     )
 
 
+def unreconciled_balances(records: DataFrame) -> DataFrame:
+    """The typed records whose balance is not their charges less reductions and payments.
+
+    No check looks at the size of a balance, so a mistyped or unreadable one passes unnoticed into
+    every total. ``records`` must still have the extra text field ``reduction_amount``.
+    """
+    charges = F.col("fine_amount") + F.col("penalty_amount") + F.col("interest_amount")
+    expected = charges - amount_or_zero(F.col("reduction_amount")) - F.col("payment_amount")
+    return (
+        records.select(KEY, "violation", "amount_due", expected.alias("expected_due"))
+        .withColumn("difference", F.col("amount_due") - F.col("expected_due"))
+        .where(F.col("difference") != 0)
+    )
+
+
+def name_variants(snapshot: DataFrame) -> DataFrame:
+    """Names that differ from a more common one only in case, spacing or punctuation.
+
+    Cleaning never merges names, so each variant takes its tickets out of the ``usual_name`` in
+    every ranking. Spellings are counted before they are compared, and never compared in pairs.
+    """
+    letters = F.regexp_replace(F.lower("name"), r"[^\p{L}\p{M}\p{N}]+", "")
+    spellings = checkpointed(
+        snapshot.unpivot([], list(NAMES), "field_name", "name")
+        .groupBy("field_name", "name")
+        .agg(F.count("*").alias("records"))
+        .withColumn("letters", letters)
+    )
+    alike = ["field_name", "letters"]
+    usual = first_row(spellings, alike, [F.desc("records"), "name"]).withColumnsRenamed(
+        {"name": "usual_name", "records": "usual_records"}
+    )
+    return spellings.join(usual, alike).where(F.col("name") != F.col("usual_name")).drop("letters")
+
+
 def _checked(frame: DataFrame, by: Sequence[str]) -> DataFrame:
     return with_checks(frame.groupBy(*by).agg(*check_aggregates(frame)), frame.schema)
 

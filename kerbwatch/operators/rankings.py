@@ -23,7 +23,7 @@ CHARTS = {
 def top_groups(
     tickets: DataFrame, name: str, measures: Sequence[str], limit: int, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The tally of the ``limit`` values of ``name`` with the largest ``measures``, with ``rank``."""
+    """The ranked tally of the ``limit`` values of ``name`` with the largest ``measures``."""
     order = [*map(F.desc, measures), name]
     return top_rows(tally(tickets, *by, name), by, order, limit)
 

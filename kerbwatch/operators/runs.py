@@ -7,6 +7,7 @@ tables are the only ones that this package orders in a single window or broadcas
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,17 @@ def on_dates(dates: Iterable[date]) -> Column:
     return F.expr(f"report_date IN ({literals})") if literals else F.lit(False)
 
 
+def with_following_runs(dates: Iterable[date], history: Sequence[date]) -> list[date]:
+    """``dates`` and the run after each in the sorted ``history``, which is compared with it."""
+    chosen = set(dates)
+    return sorted(chosen | {second for first, second in pairwise(history) if first in chosen})
+
+
+def with_preceding_runs(dates: Iterable[date], history: Sequence[date]) -> list[date]:
+    """``dates`` and the run before each in the sorted ``history``, which it is compared with."""
+    return with_following_runs(dates, history[::-1])
+
+
 def run_calendar(frame: DataFrame) -> DataFrame:
     """One row per report date of ``frame``, with ``run_no``, ``run_count`` and ``next_date``.
 
@@ -77,7 +89,7 @@ def upsert_runs(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 def counts_per_run(**tables: DataFrame) -> DataFrame:
     """Per report date, the number of rows in each of ``tables``, under the name it is passed by."""
-    tagged = [table.select("report_date", F.lit(name).alias("of")) for name, table in tables.items()]
+    tagged = [tables[name].select("report_date", F.lit(name).alias("of")) for name in tables]
     counts = [F.count_if(F.col("of") == name).alias(name) for name in tables]
     return reduce(DataFrame.union, tagged).groupBy("report_date").agg(*counts)
 

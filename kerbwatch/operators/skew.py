@@ -1,14 +1,54 @@
-"""Spreading a hot group over many tasks."""
+"""Spreading hot groups over many tasks, and broadcasting only what has been measured."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbwatch.runtime import checkpointed
+
+BROADCAST_BYTES = 32 * 1024 * 1024
+HOT_GROUP_ROWS = 10_000
+
+_MOST_HOT_GROUPS = 200_000
+_ROW_OVERHEAD_BYTES = 32
+
 
 def shuffle_width(frame: DataFrame) -> int:
-    """The session's number of shuffle partitions, which is how many ways a hot group is split."""
+    """The session's number of shuffle partitions: the most ways that a hot group is split."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def salt(frame: DataFrame, *columns: str) -> Column:
-    """A number below :func:`shuffle_width` that depends only on the row, so retries agree on it."""
-    return F.pmod(F.xxhash64(*columns), F.lit(shuffle_width(frame))).cast("int")
+def salt(columns: Sequence[str], ways: Column | int) -> Column:
+    """A number below ``ways`` that depends only on the row, so a retried task gives the same."""
+    return F.pmod(F.xxhash64(*columns), F.lit(ways)).cast("int")
+
+
+def every_salt(ways: Column | int) -> Column:
+    """Repeats a row once for each value that :func:`salt` can take."""
+    return F.explode(F.sequence(F.lit(0), F.lit(ways) - 1))
+
+
+def with_ways(frame: DataFrame, by: Sequence[str], hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Add ``ways``: into how many parts to split the row's group, or null if it is not hot.
+
+    Only hashes are counted, and only a fixed number of the largest groups are broadcast. A group
+    outside that number holds under 1/200,000 of the rows and needs no splitting.
+    """
+    marked = frame.withColumn("_group", F.xxhash64(*by))
+    ways = F.least(F.ceil(F.col("count") / hot_rows), F.lit(shuffle_width(frame))).cast("int")
+    hot = checkpointed(
+        marked.groupBy("_group")
+        .count()
+        .where(F.col("count") > hot_rows)
+        .orderBy(F.desc("count"))
+        .limit(_MOST_HOT_GROUPS)
+        .select("_group", ways.alias("ways"))
+    )
+    return marked.join(F.broadcast(hot), "_group", "left").drop("_group")
+
+
+def fits_broadcast(frame: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether the rows of ``frame`` measure at most ``limit_bytes``. Runs a job to find out."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit_bytes

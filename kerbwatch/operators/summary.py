@@ -9,7 +9,7 @@ from kerbwatch.operators.comparison import key_churn
 from kerbwatch.operators.quality import check_aggregates, with_checks
 from kerbwatch.operators.runs import in_previous_run
 from kerbwatch.operators.totals import kpi_aggregates
-from kerbwatch.schemas import FINISHED_RUNS, TOTAL
+from kerbwatch.schemas import SUMMARY, TOTAL
 
 
 def run_summaries(
@@ -53,4 +53,4 @@ def _compared(totals: DataFrame, by: Sequence[str]) -> DataFrame:
             "previous_open_amount_due": previous_due,
             "open_amount_due_change": (due - previous_due).cast(TOTAL),
         }
-    ).select(*by, *FINISHED_RUNS.names)
+    ).select(*by, *SUMMARY.names, "checks")

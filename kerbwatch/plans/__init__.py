@@ -1 +1 @@
-"""Batch jobs: they join sources, operators and sinks into the work of a day or of a history."""
+"""Batch jobs: they join sources, operators and storage into the work of a day or of a history."""

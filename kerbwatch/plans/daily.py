@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.operators.alerts import change_alerts
 from kerbwatch.operators.cleaning import clean_snapshot, stamp
 from kerbwatch.operators.filters import select_pull
 from kerbwatch.operators.runs import counts_per_run, on_dates
 from kerbwatch.plans.runner import Runner
+from kerbwatch.schemas import SUMMARY
 from kerbwatch.settings import PullFilter
-from kerbwatch.sinks.ledgers import ALERT_IDENTITY
+from kerbwatch.storage.store import ReportStore
 
 
 def run_daily(
@@ -29,19 +29,19 @@ def run_daily(
     report_date = report_date or date.today()
     pull = select_pull(source, choice, runner.settings.camera_violations)
     runner.run(stamp(pull, report_date), [report_date], previous)
-    return run_outcome(runner, report_date)
-
-
-def run_outcome(runner: Runner, report_date: date) -> DataFrame:
-    """The stored summary of a run, with the numbers of its logged alerts and its anomalies."""
-    store = runner.store
-    summary = store.summaries().where(on_dates([report_date]))
-    raised = change_alerts(summary, runner.settings.thresholds)
-    counts = counts_per_run(
-        alert_count=raised.join(store.alert_log.read(), ALERT_IDENTITY, "left_semi"),
-        anomaly_count=store.results["daily_metric_anomalies"].read(),
+    return run_outcome(runner.store, report_date)
+
+
+def run_outcome(store: ReportStore, report_date: date) -> DataFrame:
+    """The stored summary of a run, with the numbers of its alerts and its anomalies."""
+    anomalies = counts_per_run(anomaly_count=store.results["daily_metric_anomalies"].read())
+    return (
+        store.finished_runs.read()
+        .where(on_dates([report_date]))
+        .select(*SUMMARY.names, F.size("alerts").cast("long").alias("alert_count"))
+        .join(anomalies, "report_date", "left")
+        .fillna(0, subset="anomaly_count")
     )
-    return summary.join(counts, "report_date", "left").fillna(0)
 
 
 def backfill(

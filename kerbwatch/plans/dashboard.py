@@ -8,8 +8,8 @@ from kerbwatch.operators import facets, rankings
 from kerbwatch.operators.anomalies import recent_anomalies
 from kerbwatch.operators.trends import series_matrix
 from kerbwatch.runtime import checkpointed, run_together
-from kerbwatch.sinks.store import ReportStore
-from kerbwatch.sinks.tables import Table
+from kerbwatch.storage.store import ReportStore
+from kerbwatch.storage.tables import Table
 
 TOP_TABLE_ROWS = 10
 
@@ -26,22 +26,20 @@ def dashboard_panels(
         snapshot = store.latest_snapshot.read()
     selected = checkpointed(facets.selection_tally(snapshot, selections))
     by = ["selection_id"]
-
-    def stored(table: str) -> DataFrame:
-        return store.results[table].read()
-
+    stored = {name: table.read() for name, table in store.results.items()}
+    violations, agencies = stored["violation_time_series"], stored["agency_daily_trend"]
     return {
         "overview": facets.overview_cards(selected, selections),
         "filter_lists": facets.facet_values(snapshot),
         "top_violations": rankings.top_violations(selected, TOP_TABLE_ROWS, by),
         "top_counties": rankings.top_counties(selected, TOP_TABLE_ROWS, by),
         "preview": facets.snapshot_preview(snapshot, selections),
-        "daily_trend": stored("daily_issue_trend"),
-        "weekday_trend": stored("weekday_trend"),
-        "hourly_trend": stored("hourly_issue_trend"),
-        "violation_matrix": series_matrix(stored("violation_time_series"), "violation", "violation"),
-        "agency_matrix": series_matrix(stored("agency_daily_trend"), "issuing_agency", "agency"),
-        "anomalies": recent_anomalies(stored("daily_metric_anomalies")),
+        "daily_trend": stored["daily_issue_trend"],
+        "weekday_trend": stored["weekday_trend"],
+        "hourly_trend": stored["hourly_issue_trend"],
+        "violation_matrix": series_matrix(violations, "violation", "violation"),
+        "agency_matrix": series_matrix(agencies, "issuing_agency", "agency"),
+        "anomalies": recent_anomalies(stored["daily_metric_anomalies"]),
     }
 
 

@@ -16,8 +16,8 @@ from kerbwatch.plans.runner import Runner
 from kerbwatch.runtime import checkpointed, run_together
 from kerbwatch.schemas import KPIS, PULL_OUTCOMES
 from kerbwatch.settings import DEFAULT_PAGE_SIZE, RunSettings
-from kerbwatch.sinks.store import RunOutputs
-from kerbwatch.sinks.tables import Table
+from kerbwatch.storage.store import RunOutputs
+from kerbwatch.storage.tables import Table
 from kerbwatch.sources.pages import PageWalk
 from kerbwatch.sources.payloads import invalid_files, payload_records
 

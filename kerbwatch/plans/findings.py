@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from kerbwatch.operators.alerts import with_alerts
 from kerbwatch.operators.cleaning import stamp
 from kerbwatch.operators.comparison import key_churn
 from kerbwatch.operators.runs import calendar_of, on_dates, upsert_runs
@@ -13,7 +14,8 @@ from kerbwatch.operators.summary import run_summaries
 from kerbwatch.operators.totals import run_metrics
 from kerbwatch.runtime import checkpointed
 from kerbwatch.schemas import SNAPSHOT
-from kerbwatch.sinks.store import ReportStore
+from kerbwatch.settings import AlertThresholds
+from kerbwatch.storage.store import ReportStore
 
 
 @dataclass(frozen=True)
@@ -21,8 +23,8 @@ class RunFindings:
     """The inputs of a run's report.
 
     ``dates`` ends with the run's own date, after the previous run's if there is one. ``snapshots``
-    holds the tickets of both. ``summary`` is the run's row with its ``checks``, and ``history``
-    the run metrics with this run's among them.
+    holds the tickets of both. ``summary`` is the run's row with its ``checks`` and ``alerts``,
+    and ``history`` the run metrics with this run's among them.
     """
 
     dates: list[date]
@@ -46,19 +48,28 @@ class RunFindings:
 
     @classmethod
     def from_snapshot(
-        cls, snapshot: DataFrame, report_date: date, previous: DataFrame, history: DataFrame
+        cls,
+        snapshot: DataFrame,
+        report_date: date,
+        previous: DataFrame,
+        history: DataFrame,
+        thresholds: AlertThresholds = AlertThresholds(),
     ) -> "RunFindings":
         """Work out what a run on a stored ``snapshot`` finds, without recording it as a run."""
         snapshots, dates = preceded_by(previous, snapshot, [report_date])
-        summary = summarise(snapshots, dates, [report_date])
-        return cls(dates, snapshots, summary, upsert_runs(history, run_metrics(summary)))
+        summary = summarise(snapshots, dates, [report_date], thresholds)
+        with_this_run = checkpointed(upsert_runs(history, run_metrics(summary)))
+        return cls(dates, snapshots, summary, with_this_run)
 
 
-def summarise(snapshots: DataFrame, dates: Sequence[date], wanted: Sequence[date]) -> DataFrame:
-    """Compute the summaries of the ``wanted`` runs among the stored snapshots of ``dates``."""
+def summarise(
+    snapshots: DataFrame, dates: Sequence[date], wanted: Sequence[date], thresholds: AlertThresholds
+) -> DataFrame:
+    """Compute summary, checks and alerts of the ``wanted`` runs among the stored ``dates``."""
     calendar = calendar_of(snapshots.sparkSession, dates)
     churn = key_churn(snapshots, calendar).where(on_dates(wanted))
-    return checkpointed(run_summaries(snapshots, calendar, churn).where(on_dates(wanted)))
+    summaries = run_summaries(snapshots, calendar, churn).where(on_dates(wanted))
+    return checkpointed(with_alerts(summaries, thresholds))
 
 
 def preceded_by(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from kerbwatch.operators.runs import counts_per_run, on_dates, report_dates
 from kerbwatch.plans.runner import Runner
-from kerbwatch.sinks.store import ReportStore
+from kerbwatch.storage.store import ReportStore
 
 
 def replay(runner: Runner, pulls: DataFrame) -> None:

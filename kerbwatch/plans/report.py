@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.operators import markdown, rankings, trends
-from kerbwatch.operators.alerts import alert_line, change_alerts
+from kerbwatch.operators.alerts import alert_line, alert_rows
 from kerbwatch.operators.anomalies import current_anomalies, metric_anomalies, recent_anomalies
 from kerbwatch.operators.cleaning import stamp
 from kerbwatch.operators.comparison import biggest_movers
@@ -19,9 +19,9 @@ from kerbwatch.operators.runs import calendar_of, on_dates
 from kerbwatch.operators.tallies import tally
 from kerbwatch.plans.findings import RunFindings
 from kerbwatch.runtime import checkpointed, run_together
-from kerbwatch.settings import RunSettings
-from kerbwatch.sinks.store import ReportStore
-from kerbwatch.sinks.tables import Table
+from kerbwatch.settings import AnomalyRule
+from kerbwatch.storage.store import ReportStore
+from kerbwatch.storage.tables import Table
 
 _NO_DATA = "_No data._"
 
@@ -54,10 +54,10 @@ _STATUS_FIGURES = (
 )
 
 
-def report_sections(run: RunFindings, settings: RunSettings = RunSettings()) -> DataFrame:
+def report_sections(run: RunFindings, rule: AnomalyRule = AnomalyRule()) -> DataFrame:
     """One row per section: ``report_date``, ``section_no``, ``section`` and its ``markdown``."""
     spark = run.snapshots.sparkSession
-    sections = _sections(run, settings)
+    sections = _sections(run, rule)
 
     def finished(number: int, title: str) -> DataFrame:
         heading = [F.lit(number).alias("section_no"), F.lit(title).alias("section")]
@@ -69,7 +69,7 @@ def report_sections(run: RunFindings, settings: RunSettings = RunSettings()) ->
 
 
 def publish_report(store: ReportStore, sections: DataFrame, report_date: date) -> None:
-    """Write the report under ``reports/dated`` and, unless a later run exists, ``reports/latest``."""
+    """Write to ``reports/dated`` and, unless there is a later run, to ``reports/latest``."""
     chapter = F.concat(F.lit("\n## "), "section", F.lit("\n\n"), "markdown")
     title = f"# Parking and camera tickets: report of {report_date}"
     document = markdown.lines(sections, chapter, "section_no", _NO_DATA, heading=title)
@@ -102,7 +102,7 @@ def status_note(summary: DataFrame, anomalies: DataFrame) -> DataFrame:
     return summary.join(findings, "report_date", "left").select("report_date", note.alias("note"))
 
 
-def _sections(run: RunFindings, settings: RunSettings) -> dict[str, DataFrame]:
+def _sections(run: RunFindings, rule: AnomalyRule) -> dict[str, DataFrame]:
     """Each section's title, in order, with the one row that holds its text."""
     spark, report_date, summary = run.snapshots.sparkSession, run.dates[-1], run.summary
     reported = on_dates([report_date])
@@ -115,8 +115,7 @@ def _sections(run: RunFindings, settings: RunSettings) -> dict[str, DataFrame]:
     )
     movers = biggest_movers(violations, calendar_of(spark, run.dates))
     so_far = run.history.where(F.col("report_date") <= report_date.isoformat())
-    anomalies = recent_anomalies(metric_anomalies(so_far, settings.anomaly_rule), shown=10)
-    alerts = change_alerts(summary, settings.thresholds)
+    anomalies = recent_anomalies(metric_anomalies(so_far, rule), shown=10)
     figures = [markdown.figure(summary, name, label) for name, label in _FIGURES.items()]
     quality_note = F.when(F.col("checks_failed") == 0, "All quality checks passed.").otherwise(
         "At least one quality check failed. Read its details before passing these figures on."
@@ -134,6 +133,6 @@ def _sections(run: RunFindings, settings: RunSettings) -> dict[str, DataFrame]:
         "Recent anomalies": markdown.table(anomalies.drop("in_report"), "_No anomalies._"),
         "Biggest changes": table(movers.where(reported).drop("report_date")),
         "Quality checks": table(summary.select(F.inline("checks"))),
-        "Alerts": markdown.lines(alerts, alert_line(), "rule_no", "_No alerts._"),
+        "Alerts": markdown.lines(alert_rows(summary), alert_line(), "rule_no", "_No alerts._"),
         "Quality note": summary.select(quality_note.alias("markdown")),
     }

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from kerbwatch.operators import trends
 from kerbwatch.operators.anomalies import listing_order, metric_anomalies
 from kerbwatch.operators.ordering import Order
+from kerbwatch.operators.skew import shuffle_width
 from kerbwatch.operators.tallies import dated, tally
 from kerbwatch.runtime import checkpointed, run_together
 from kerbwatch.settings import AnomalyRule
-from kerbwatch.sinks.store import RunOutputs
-from kerbwatch.sinks.tables import FILE_FORMATS
+from kerbwatch.storage.store import RunOutputs
+from kerbwatch.storage.tables import FILE_FORMATS
 
 # The tables that roll up the hourly tally, each with its operator and its sort column.
 _TIME_TRENDS = {
@@ -41,7 +42,7 @@ class ResultWriter:
         by = self._outputs.by
 
         def time_trends() -> None:
-            hours = checkpointed(tally(dated(snapshot), *by, "issue_day", "issue_hour"))
+            hours = self._gathered(tally(dated(snapshot), *by, "issue_day", "issue_hour"))
             writes = [
                 partial(self._write, table, trend(hours, by), [column])
                 for table, (trend, column) in _TIME_TRENDS.items()
@@ -50,26 +51,37 @@ class ResultWriter:
 
         def top_series(table: str, name: str) -> None:
             order = [F.asc_nulls_last("issue_day"), F.desc("violations_count"), name]
-            self._write(table, trends.top_series(snapshot, name, by=by), order)
+            self._write(table, self._gathered(trends.top_series(snapshot, name, by=by)), order)
 
         series = [partial(top_series, table, name) for table, name in _TOP_SERIES.items()]
         run_together(self._outputs.spark, time_trends, *series)
 
     def history(self, run_metrics: DataFrame, rule: AnomalyRule = AnomalyRule()) -> None:
         """The run metrics and their anomalies, with the whole history scored afresh."""
-        anomalies = metric_anomalies(run_metrics, rule, self._outputs.by)
-        run_together(
-            self._outputs.spark,
-            lambda: self._write("daily_run_metrics", run_metrics, ["report_date"]),
-            lambda: self._write("daily_metric_anomalies", anomalies, listing_order()),
-        )
+        runs = self._per_run(run_metrics)
+
+        def anomalies() -> None:
+            found = self._gathered(metric_anomalies(runs, rule, self._outputs.by))
+            self._write("daily_metric_anomalies", found, listing_order())
+
+        metrics = partial(self._write, "daily_run_metrics", runs, ["report_date"])
+        run_together(self._outputs.spark, anomalies, metrics)
 
     def summary(self, latest_summary: DataFrame) -> None:
-        """The summary of the latest run."""
-        self._write("latest_summary", latest_summary, ["report_date"])
+        """The summary of the latest run, which has been computed already."""
+        self._write("latest_summary", self._per_run(latest_summary), ["report_date"])
+
+    def _gathered(self, aggregate: DataFrame) -> DataFrame:
+        return self._per_run(checkpointed(aggregate))
+
+    def _per_run(self, small: DataFrame) -> DataFrame:
+        """Bring a run's few rows per day together: roll-ups then need no shuffle, and one file."""
+        tasks = min(len(self._runs), shuffle_width(small))
+        return small.repartition(tasks, *self._outputs.by) if tasks > 1 else small.coalesce(1)
 
     def _write(self, table: str, frame: DataFrame, order: Order) -> None:
-        self._outputs.results[table].overwrite_sorted(frame, order, self._runs)
+        in_order = frame.sortWithinPartitions(*self._outputs.by, *order)
+        self._outputs.results[table].overwrite(in_order, self._runs)
 
 
 def result_inventory(outputs: RunOutputs) -> DataFrame:

@@ -7,19 +7,18 @@ over dates, so the number of Spark jobs is the same for one run as for a thousan
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from kerbwatch.operators.alerts import change_alerts
+from kerbwatch.operators.alerts import alert_rows
 from kerbwatch.operators.cleaning import clean_snapshots
-from kerbwatch.operators.runs import on_dates
+from kerbwatch.operators.runs import on_dates, with_following_runs, with_preceding_runs
 from kerbwatch.operators.totals import run_metrics
 from kerbwatch.plans.findings import preceded_by, summarise
 from kerbwatch.plans.results import ResultWriter
 from kerbwatch.runtime import run_together
 from kerbwatch.settings import RunSettings
-from kerbwatch.sinks.store import ReportStore
+from kerbwatch.storage.store import ReportStore
 
 
 @dataclass(frozen=True)
@@ -48,12 +47,11 @@ class Runner:
         store = self.store
         if set(dates) & set(store.finished_dates()):
             store.finished_runs.replace(dates)
-
-        def store_snapshots() -> None:
-            store.snapshots.overwrite(clean_snapshots(pulls, self.settings.camera_violations), dates)
-
-        archiving = [lambda: store.raw.overwrite(pulls, dates)] if archive else []
-        run_together(store.spark, store_snapshots, *archiving)
+        snapshots = clean_snapshots(pulls, self.settings.camera_violations)
+        steps = [lambda: store.snapshots.overwrite(snapshots, dates)]
+        if archive:
+            steps.append(lambda: store.raw.overwrite(pulls, dates))
+        run_together(store.spark, *steps)
 
     def publish(self, dates: Sequence[date], previous: DataFrame | None = None) -> None:
         """Check, compare, analyse and alert on the ingested ``dates``, and finish them.
@@ -65,8 +63,9 @@ class Runner:
             return
         store = self.store
         history = sorted({*store.finished_dates(), *dates})
+        affected = with_following_runs(dates, history)
         steps = [
-            lambda: self._summarise(dates, history, previous),
+            lambda: self._summarise(affected, history, previous),
             lambda: store.snapshots.export_csv(dates),
             lambda: self._store_issue_days(dates, history),
         ]
@@ -75,7 +74,7 @@ class Runner:
             steps.append(lambda: store.latest_snapshot.overwrite(latest))
             steps.append(lambda: ResultWriter(store).trends(latest))
         summaries, *_ = run_together(store.spark, *steps)
-        store.finished_runs.upsert(summaries)
+        store.finished_runs.replace(affected, summaries)
 
     def _store_issue_days(self, dates: Sequence[date], history: list[date]) -> None:
         contenders = history[history.index(min(dates)) :]
@@ -86,23 +85,22 @@ class Runner:
             self.store.issue_days.apply_runs(snapshots, dates)
 
     def _summarise(
-        self, dates: Sequence[date], history: list[date], previous: DataFrame | None
+        self, affected: list[date], history: list[date], previous: DataFrame | None
     ) -> DataFrame:
-        """Summarise ``dates`` and the runs right after them, and write all that follows from it."""
+        """Summarise the ``affected`` runs, and write their metrics, anomalies and alerts."""
         store, results = self.store, ResultWriter(self.store)
-        affected = with_following_runs(dates, history)
-        compared = sorted({*affected, *(a for a, b in pairwise(history) if b in affected)})
+        compared = with_preceding_runs(affected, history)
         snapshots = store.snapshots.read(compared)
         if previous is not None and history[0] in affected:
             snapshots, compared = preceded_by(previous, snapshots, compared)
-        summaries = summarise(snapshots, compared, affected)
+        summaries = summarise(snapshots, compared, affected, self.settings.thresholds)
 
         def update_history() -> None:
-            store.run_metrics.upsert(run_metrics(summaries))
+            store.run_metrics.replace(affected, run_metrics(summaries))
             results.history(store.run_metrics.read(), self.settings.anomaly_rule)
 
         def raise_alerts() -> None:
-            store.alert_log.append(change_alerts(summaries, self.settings.thresholds), self.now)
+            store.alert_log.append(alert_rows(summaries), self.now)
             store.alert_log.export_csv()
 
         steps = [update_history, raise_alerts]
@@ -110,9 +108,3 @@ class Runner:
             steps.append(lambda: results.summary(summaries.where(on_dates(history[-1:]))))
         run_together(store.spark, *steps)
         return summaries
-
-
-def with_following_runs(dates: Sequence[date], history: Sequence[date]) -> list[date]:
-    """``dates`` and the run of the sorted ``history`` after each, which is compared with it."""
-    changed = set(dates)
-    return sorted(changed | {later for earlier, later in pairwise(history) if earlier in changed})

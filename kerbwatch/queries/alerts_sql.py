@@ -8,7 +8,8 @@ def _changes(metrics: str) -> str:
     """Each run beside the one before. Money is in cents, percentages are in hundredths."""
     return f"""
     SELECT *, size - size_before AS size_change, due - due_before AS due_change,
-           if(size_before > 0, 10000 * size_change / size_before, if(size > 0, 10000, 0)) AS size_pct,
+           if(size_before > 0, 10000 * size_change / size_before, if(size > 0, 10000, 0))
+               AS size_pct,
            if(due_before > 0, 10000 * due_change / due_before, if(due > 0, 10000, 0)) AS due_pct
     FROM (
         SELECT *, lag(size, 1, 0) OVER (ORDER BY report_date) AS size_before,
@@ -27,7 +28,8 @@ def run_alerts(metrics: str) -> str:
          format('Record count changed by {{}}% (previous={{:,}}, current={{:,}}).',
                 {two_decimals("size_pct")}, size_before, size)),
         (2, 'record_count_absolute_change', abs(size_change) >= 5000, true,
-         format('Absolute net record change is {{:,}}, which exceeds threshold 5,000.', size_change)),
+         format('Absolute net record change is {{:,}}, which exceeds threshold 5,000.',
+                size_change)),
         (3, 'amount_due_pct_change', abs(due_pct) >= 3500, abs(due_pct) >= 7000,
          format('Open amount due changed by {{}}% (previous=${{}}, current=${{}}).',
                 {two_decimals("due_pct")}, {two_decimals("due_before", grouped=True)},
@@ -50,18 +52,23 @@ FROM ({CHANGE_ALERTS}) GROUP BY report_date
 """
 
 ALERT_BACKTEST = f"""
-SELECT alert_type, setting, (factor * base)::DOUBLE AS threshold,
-       count(*) FILTER (moved >= 100 * factor * base) AS alerts,
-       count(*) FILTER (moved >= 100 * greatest(high * factor * base, floor)) AS high_alerts,
-       max(report_date) FILTER (moved >= 100 * factor * base) AS last_alert_date
-FROM ({_changes(ALL_METRICS)}), LATERAL (VALUES
-    ('record_count_pct_change', abs(size_pct), 50, 2, 75),
-    ('record_count_absolute_change', abs(size_change) * 100, 5000, 1, 0),
-    ('amount_due_pct_change', abs(due_pct), 35, 2, 50),
-    ('amount_due_absolute_change', abs(due_change), 250000, 1, 0)
-) rules(alert_type, moved, base, high, floor), LATERAL (VALUES
-    ('half', 0.5), ('default', 1), ('double', 2)
-) settings(setting, factor)
+WITH moves AS (
+    SELECT report_date, unnest([size_pct, size_change * 100, due_pct, due_change]) AS moved,
+           unnest([1, 2, 3, 4]) AS rule_no
+    FROM ({_changes(ALL_METRICS)})
+), trials AS (
+    SELECT *, unnest(['half', 'default', 'double']) AS setting,
+           base * unnest([0.5, 1, 2])::DOUBLE AS threshold
+    FROM (VALUES (1, 'record_count_pct_change', 50, 2, 75),
+                 (2, 'record_count_absolute_change', 5000, 1, 0),
+                 (3, 'amount_due_pct_change', 35, 2, 50),
+                 (4, 'amount_due_absolute_change', 250000, 1, 0)
+    ) rules(rule_no, alert_type, base, high, floor)
+)
+SELECT alert_type, setting, threshold, count(moved) AS alerts,
+       count(*) FILTER (abs(moved) >= 100 * greatest(high * threshold, floor)) AS high_alerts,
+       max(report_date) AS last_alert_date
+FROM trials LEFT JOIN moves ON trials.rule_no = moves.rule_no AND abs(moved) >= 100 * threshold
 GROUP BY ALL
 """
 

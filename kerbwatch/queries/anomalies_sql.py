@@ -112,8 +112,8 @@ def daily_counts(name: str) -> str:
         SELECT {name}, issue_date::DATE AS issue_day, ingest_seq FROM ({SNAPSHOT})
         WHERE issue_day BETWEEN '2024-07-01' AND '2025-08-31'
     ), grid AS (
-        SELECT {name},
-               unnest(range(DATE '2024-07-01', DATE '2025-09-01', INTERVAL 1 DAY))::DATE AS issue_day
+        SELECT {name}, unnest(range(DATE '2024-07-01', DATE '2025-09-01', INTERVAL 1 DAY))::DATE
+            AS issue_day
         FROM (SELECT DISTINCT {name} FROM tickets)
     )
     SELECT {name}, issue_day, count(ingest_seq) AS value

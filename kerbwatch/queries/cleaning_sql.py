@@ -1,4 +1,4 @@
-"""The results of :mod:`kerbwatch.queries.cleaning` in SQL, and the snapshots that others build on."""
+"""The results of :mod:`kerbwatch.queries.cleaning` in SQL, with the parts that others use."""
 
 from kerbwatch.schemas import AMOUNTS, NAMES, TICKET_FIELDS
 from kerbwatch.settings import CAMERA_VIOLATIONS
@@ -25,7 +25,8 @@ def timestamp(text: str) -> str:
         WHEN regexp_full_match({text}, '{iso}')
             THEN try_cast(regexp_replace({text}, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
         WHEN regexp_full_match({text}, '\d\d?/\d\d?/\d{{4}}( \d\d?:\d\d(:\d\d)?)?')
-            THEN try_strptime({text}, ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M', '%m/%d/%Y', '%d/%m/%Y'])
+            THEN try_strptime({text},
+                ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M', '%m/%d/%Y', '%d/%m/%Y'])
         WHEN regexp_full_match({text}, '\d{{8}}') THEN try_strptime({text}, '%Y%m%d')
         WHEN regexp_full_match({text}, '[A-Za-z]{{3}} \d\d?, \d{{4}}')
             THEN try_strptime({text}, '%b %d, %Y')

@@ -68,3 +68,15 @@ def summons_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily snapshots condensed into versions of each summons, with their validity dates."""
     data = DataFolder(spark, data_dir)
     return with_doubles(lifecycle.summons_versions(data.daily_snapshots(), data.calendar()))
+
+
+def missing_key_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's vanished summonses by whether they return later, were settled, or were open."""
+    data = DataFolder(spark, data_dir)
+    return with_doubles(lifecycle.missing_key_reasons(data.daily_snapshots(), data.calendar()))
+
+
+def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agency, how many days its tickets take to appear: how long recent days stay too low."""
+    data = DataFolder(spark, data_dir)
+    return lifecycle.reporting_lag(data.daily_records(), data.calendar())

@@ -122,3 +122,25 @@ SELECT summons_number,
        valid_from, next_date AS valid_to, {TICKET_COLUMNS}
 FROM versions JOIN runs USING (run_no)
 """
+
+MISSING_KEY_REASONS = f"""{_runs()}, last_seen AS (
+    SELECT summons_number, max(report_date) AS last_date FROM cur GROUP BY ALL
+)
+SELECT report_date,
+       if(last_date > report_date, 'returns', if(amount_due <= 0, 'settled', 'open')) AS reason,
+       count(*) AS summonses, sum(amount_due)::DOUBLE AS amount_due
+FROM prev ANTI JOIN cur USING (report_date, summons_number) JOIN last_seen USING (summons_number)
+GROUP BY ALL
+"""
+
+REPORTING_LAG = f"""
+WITH first_seen AS (
+    SELECT *, (report_date - issue_date::DATE)::INT AS lag_days
+    FROM ({DAILY_SNAPSHOTS}) WHERE summons_number IS NOT NULL
+    QUALIFY report_date = min(report_date) OVER (PARTITION BY summons_number)
+)
+SELECT DISTINCT issuing_agency, lag_days,
+       count(*) OVER (PARTITION BY issuing_agency, lag_days) AS summonses,
+       cume_dist() OVER (PARTITION BY issuing_agency ORDER BY lag_days) AS share_seen
+FROM first_seen WHERE lag_days >= 0 AND report_date > (SELECT min(report_date) FROM daily_pulls)
+"""

@@ -10,8 +10,8 @@ from kerbwatch.operators.cleaning import clean_snapshot, clean_snapshots, typed_
 from kerbwatch.operators.runs import run_calendar, upsert_runs
 from kerbwatch.operators.totals import kpis, run_metrics
 from kerbwatch.runtime import fresh_folder
-from kerbwatch.sinks.store import ReportStore
-from kerbwatch.sinks.tables import Table
+from kerbwatch.storage.store import ReportStore
+from kerbwatch.storage.tables import Table
 from kerbwatch.sources.csv_history import parse_run_history
 from kerbwatch.streaming.landing import read_landed
 

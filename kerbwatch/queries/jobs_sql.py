@@ -39,7 +39,9 @@ def _run_outcome(records: str) -> str:
 
 FULL_RUN_OUTCOME = _run_outcome(RECORDS)
 BOUNDED_RUN_OUTCOME = _run_outcome(f"FROM ({RECORDS_NEWEST_FIRST}) WHERE position <= 50000")
-FILTERED_RUN_OUTCOME = _run_outcome(f"FROM ({RECORDS}) WHERE amount_due > 0 AND is_camera_violation")
+FILTERED_RUN_OUTCOME = _run_outcome(
+    f"FROM ({RECORDS}) WHERE amount_due > 0 AND is_camera_violation"
+)
 
 _FILE_VERDICTS = f"""
 SELECT report_date, if(count(records) = count(*), 'ok', 'failed') AS status

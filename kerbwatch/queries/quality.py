@@ -1,10 +1,11 @@
-"""The quality of each daily pull, before and after cleaning."""
+"""The quality of the pulls, before and after cleaning."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.operators import quality
-from kerbwatch.queries.inputs import PER_RUN, DataFolder
+from kerbwatch.operators.cleaning import keep_first
+from kerbwatch.queries.inputs import PER_RUN, DataFolder, with_doubles
 
 
 def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +31,14 @@ def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, how many JSON records carry each field, to catch dropped and renamed ones."""
     return quality.payload_schema_drift(DataFolder(spark, data_dir).table("payload_files"))
+
+
+def unreconciled_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickets of the full pull whose balance does not follow from their other amounts."""
+    tickets = keep_first(DataFolder(spark, data_dir).records(), by=())
+    return with_doubles(quality.unreconciled_balances(tickets))
+
+
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings in the full pull that split a violation, county or agency in two."""
+    return quality.name_variants(DataFolder(spark, data_dir).snapshot())

@@ -1,6 +1,6 @@
 """The results of :mod:`kerbwatch.queries.quality` in SQL."""
 
-from kerbwatch.queries.cleaning_sql import DAILY_SNAPSHOTS, amount, stripped, timestamp
+from kerbwatch.queries.cleaning_sql import DAILY_SNAPSHOTS, SNAPSHOT, amount, stripped, timestamp
 from kerbwatch.queries.sources_sql import PARSED_FILES
 from kerbwatch.schemas import AMOUNTS, REQUIRED_FIELDS
 
@@ -55,3 +55,24 @@ SELECT report_date, field_name, field_name IN {REQUIRED_FIELDS} AS is_required,
        count(*) FILTER (carried) AS records_with_field
 FROM mentions JOIN totals USING (report_date) GROUP BY ALL
 """
+
+UNRECONCILED_BALANCES = f"""
+SELECT summons_number, violation, amount_due::DOUBLE AS amount_due, owed::DOUBLE AS expected_due,
+       (amount_due - owed)::DOUBLE AS difference
+FROM (
+    SELECT *, fine_amount::DECIMAL(28, 2) + penalty_amount + interest_amount - payment_amount
+              - coalesce({amount(stripped("reduction_amount"))}, 0) AS owed
+    FROM ({SNAPSHOT})
+    JOIN (SELECT ingest_seq, reduction_amount FROM violation_records) USING (ingest_seq)
+) WHERE difference <> 0
+"""
+
+NAME_VARIANTS = rf"""
+SELECT *, first(name) OVER alike AS usual_name, first(records) OVER alike AS usual_records
+FROM (SELECT field_name, name, count(*) AS records
+      FROM ({SNAPSHOT}) UNPIVOT (name FOR field_name IN (violation, county, issuing_agency))
+      GROUP BY ALL)
+WINDOW alike AS (PARTITION BY field_name, regexp_replace(lower(name), '[^\pL\pM\pN]', '', 'g')
+                 ORDER BY records DESC, name)
+QUALIFY name <> usual_name
+"""

@@ -27,7 +27,7 @@ FROM (SELECT file_id, report_date, unnest(records) AS record,
 # One row per step of each pull's walk, taken one page after the other.
 WALKED_PAGES = f"""
 WITH RECURSIVE answers AS (
-    SELECT pull_id, page_offset,
+    SELECT pull_id, page_offset, request_id, http_status,
            CASE WHEN http_status < 400 THEN {objects("response_body")} END AS records
     FROM api_pages
     QUALIFY request_id = max(request_id) OVER (PARTITION BY pull_id, page_offset)
@@ -50,6 +50,21 @@ FROM (SELECT pull_id, page_offset, unnest(records) AS record,
       FROM ({WALKED_PAGES}) WHERE complete)
 """
 
+PULL_OUTCOMES = f"""
+SELECT pull_id, report_date, if(complete, 'ok', 'failed') AS status,
+       if(complete, count(*) OVER pull, NULL) AS pages_read,
+       if(complete, sum(len(records)) OVER pull, NULL)::BIGINT AS raw_records,
+       page_offset AS last_offset,
+       CASE WHEN complete THEN NULL WHEN request_id IS NULL THEN 'the page is missing'
+            WHEN http_status IS NULL THEN 'the request got no answer'
+            WHEN http_status >= 400 THEN 'HTTP status ' || http_status
+            ELSE 'the body is not a JSON array of objects' END AS error
+FROM ({WALKED_PAGES})
+JOIN (SELECT pull_id, min(report_date) AS report_date FROM api_pages GROUP BY ALL) USING (pull_id)
+WINDOW pull AS (PARTITION BY pull_id)
+QUALIFY page_offset = max(page_offset) OVER pull
+"""
+
 RECORDS_NEWEST_FIRST = f"""
 SELECT *, row_number() OVER (
     ORDER BY issue_date DESC NULLS LAST, summons_number NULLS LAST, ingest_seq)::INT AS position

@@ -10,7 +10,7 @@ from kerbwatch.plans.findings import RunFindings
 from kerbwatch.plans.results import ResultWriter, result_inventory
 from kerbwatch.queries.inputs import REPORT_DATE, DataFolder, empty_store, with_doubles
 from kerbwatch.runtime import run_together
-from kerbwatch.sinks.tables import FILE_FORMATS
+from kerbwatch.storage.tables import FILE_FORMATS
 
 
 def write_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,8 @@ def write_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     def summarise() -> None:
         previous, history = data.table("stored_snapshot"), data.stored_metrics()
         run = RunFindings.from_snapshot(snapshot, REPORT_DATE, previous, history)
-        run_together(spark, lambda: results.summary(run.summary), lambda: results.history(run.history))
+        results.summary(run.summary)
+        results.history(run.history)
 
     run_together(spark, summarise, lambda: results.trends(snapshot))
     return with_doubles(result_inventory(store))

@@ -1,4 +1,4 @@
-"""The results of :mod:`kerbwatch.queries.sinks` in SQL."""
+"""The results of :mod:`kerbwatch.queries.storage` in SQL."""
 
 from kerbwatch.queries import trends_sql
 from kerbwatch.queries.anomalies_sql import ALL_METRICS, run_anomalies, upserted
@@ -52,7 +52,8 @@ WITH pulled AS (
     SELECT * FROM ({DAILY_SNAPSHOTS}) WHERE summons_number IS NOT NULL
     QUALIFY report_date = max(report_date) OVER (PARTITION BY summons_number)
 )
-SELECT {SNAPSHOT_COLUMNS}, report_date = (SELECT max(report_date) FROM daily_pulls) AS in_latest_pull
+SELECT {SNAPSHOT_COLUMNS},
+       report_date = (SELECT max(report_date) FROM daily_pulls) AS in_latest_pull
 FROM pulled
 UNION ALL
 SELECT {SNAPSHOT_COLUMNS}, false FROM stored_snapshot ANTI JOIN pulled USING (summons_number)

@@ -35,14 +35,16 @@ SELECT * REPLACE (total_amount_due::DOUBLE AS total_amount_due) FROM ({DAILY_MET
 """
 
 CAMERA_SPLIT = f"""
-SELECT report_date, category, part AS records, round_even(1000 * part / records, 0) / 10 AS share_pct
+SELECT report_date, category, part AS records,
+       round_even(1000 * part / records, 0) / 10 AS share_pct
 FROM ({DAILY_METRICS}), LATERAL (VALUES
     ('Camera', camera_records), ('Non-Camera Parking', records - camera_records)
 ) parts(category, part)
 """
 
 KPI_CUBE = f"""
-SELECT violation, county, issuing_agency, count(*) AS records, sum(amount_due)::DOUBLE AS amount_due,
+SELECT violation, county, issuing_agency, count(*) AS records,
+       sum(amount_due)::DOUBLE AS amount_due,
        count(*) FILTER (is_camera_violation) AS camera_records
 FROM ({SNAPSHOT}) GROUP BY CUBE (violation, county, issuing_agency) HAVING count(*) > 0
 """

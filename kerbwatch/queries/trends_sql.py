@@ -23,7 +23,8 @@ FROM ({DAILY_TREND}) WINDOW week AS (ORDER BY issue_day ROWS 6 PRECEDING)
 """
 
 RECENT_DAILY_TREND = f"""
-SELECT report_date, row_number() OVER (PARTITION BY report_date ORDER BY issue_day)::INT AS position,
+SELECT report_date,
+       row_number() OVER (PARTITION BY report_date ORDER BY issue_day)::INT AS position,
        * EXCLUDE (report_date)
 FROM (
     SELECT * FROM (SELECT report_date, {_DAY} FROM ({DAILY_SNAPSHOTS})

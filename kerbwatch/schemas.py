@@ -105,13 +105,14 @@ SUMMARY = schema_of(
     schema_of(report_date=DATE), KPIS, COMPARISON, checks_passed=LONG, checks_failed=LONG
 )
 CHECK = schema_of(check_no=INT, check_name=TEXT, result=TEXT, details=TEXT)
-FINISHED_RUNS = schema_of(SUMMARY, checks=T.ArrayType(CHECK))
+ALERT = schema_of(rule_no=INT, alert_type=TEXT, severity=TEXT, message=TEXT)
+FINISHED_RUNS = schema_of(SUMMARY, checks=T.ArrayType(CHECK), alerts=T.ArrayType(ALERT))
 RUN_METRICS = schema_of(report_date=DATE, records=LONG, total_amount_due=TOTAL, camera_records=LONG)
 SCORE = schema_of(
     value=DOUBLE, baseline_mean=DOUBLE, baseline_std=DOUBLE, z_score=DOUBLE, pct_change=DOUBLE
 )
 ANOMALIES = schema_of(schema_of(report_date=DATE, metric=TEXT), SCORE, severity=TEXT, reason=TEXT)
-ALERTS = schema_of(report_date=DATE, rule_no=INT, alert_type=TEXT, severity=TEXT, message=TEXT)
+ALERTS = schema_of(schema_of(report_date=DATE), ALERT)
 ALERT_LOG = schema_of(
     timestamp_utc=TEXT, report_date=DATE, alert_type=TEXT, severity=TEXT, message=TEXT
 )

@@ -1,6 +1,6 @@
 """Snapshots and run metrics that were kept as CSV without declared types."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.dates import parse_stored_date, parse_stored_timestamp, parse_timestamp
@@ -17,7 +17,7 @@ from kerbwatch.schemas import (
     TEXT,
     schema_of,
 )
-from kerbwatch.sinks.tables import Table
+from kerbwatch.storage.tables import Table
 
 # One field as RFC 4180 has it: quoted with doubled quotes inside, or free of quotes and separators.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'

@@ -21,7 +21,7 @@ from kerbwatch.operators.cleaning import stamp
 from kerbwatch.runtime import fresh_folder, ship_with_tasks
 from kerbwatch.schemas import INT, PAGE_LOG, schema_of
 from kerbwatch.settings import CAMERA_VIOLATIONS, DEFAULT_PAGE_SIZE, PullFilter
-from kerbwatch.sinks.tables import Table
+from kerbwatch.storage.tables import Table
 from kerbwatch.sources.errors import refuse_errors
 from kerbwatch.sources.pages import PageWalk, final_answers
 
@@ -30,6 +30,8 @@ ship_with_tasks(__name__)
 # The HTTP status and the body. Both are None when no answer came.
 Answer = tuple[int | None, str | None]
 
+_ANSWERS = "page_offset long, http_status int, response_body string"
+
 
 def http_get(url: str, headers: dict[str, str], timeout: float) -> Answer:
     """One GET request. Failures are returned rather than raised, so that they can be logged."""
@@ -121,7 +123,7 @@ def fetch_pages(
     first_page, wave = 0, 0
     while True:
         pages = spark.range(first_page, 2 * first_page + lanes, numPartitions=lanes)
-        answers = pages.mapInPandas(fetch, "page_offset long, http_status int, response_body string")
+        answers = pages.mapInPandas(fetch, _ANSWERS)
         identity = {"request_id": F.col("page_offset"), "pull_id": F.lit(1), "wave": F.lit(wave)}
         log.overwrite(stamp(answers, report_date).withColumns(identity))
         is_last = F.zeroifnull("record_count") < endpoint.page_size

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from kerbwatch.runtime import fresh_folder
-from kerbwatch.sinks.tables import Table
+from kerbwatch.storage.tables import Table
 
 _LOG = logging.getLogger(__name__)
 _QUOTED_ERRORS = 3

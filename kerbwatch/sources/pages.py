@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.json_arrays import parse_objects
+from kerbwatch.operators.skew import fits_broadcast
 from kerbwatch.runtime import checkpointed
 from kerbwatch.schemas import PULL_OUTCOMES
 from kerbwatch.settings import DEFAULT_PAGE_SIZE
@@ -38,6 +39,7 @@ class PageWalk:
             .where(offset.between(0, F.col("last_offset")) & (offset % self._page_size == 0))
             .select("request_id", "report_date", offset.alias("ingest_seq"))
         )
+        walked = F.broadcast(walked) if fits_broadcast(self._answers) else walked.hint("merge")
         bodies = self._log.select("request_id", "pull_id", "page_offset", "response_body")
         return array_records(bodies.join(walked, "request_id"), "response_body")
 

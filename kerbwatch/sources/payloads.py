@@ -49,10 +49,11 @@ def array_records(texts: DataFrame, text_column: str) -> DataFrame:
     """
     others = [name for name in texts.columns if name != text_column]
     text = F.col(text_column)
+    record_json = F.get("_objects", "position").alias("record_json")
     return (
         texts.withColumn("_objects", element_texts(text))
         .select(*others, "_objects", F.posexplode(parse_objects(text)).alias("position", "_record"))
-        .select(*others, "position", "_record.*", F.get("_objects", "position").alias("record_json"))
+        .select(*others, "position", "_record.*", record_json)
     )
 
 

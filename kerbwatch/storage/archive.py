@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbwatch.operators.cleaning import arrival_order
-from kerbwatch.schemas import DATE, INT, LONG, RAW_RECORD, TEXT, schema_of
-from kerbwatch.sinks import folders
-from kerbwatch.sinks.tables import Table, empty_frame
+from kerbwatch.schemas import DATE, INT, LONG, RAW_RECORD, schema_of
+from kerbwatch.storage import folders
+from kerbwatch.storage.tables import Table, empty_frame
+
+# The fastest gzip level shrinks repetitive JSON about sevenfold, and any tool can read it.
+_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 class RawArchive:
-    """JSON Lines in one folder per report date.
+    """Compressed JSON Lines in one folder per report date.
 
     A line reads ``{"report_date": ..., "ingest_seq": ..., "record": {...}}``. The record keeps all
     its fields, known or not, and cannot clash with the bookkeeping around it.
@@ -31,8 +34,8 @@ class RawArchive:
 
     def add_delivery(self, pulls: DataFrame, delivery: int) -> None:
         """Add records to their dates. Adding the same ``delivery`` again replaces it."""
-        numbered = pulls.withColumns({"record_json": self._record(pulls), "delivery": F.lit(delivery)})
-        self._write(numbered, (*self._by, "report_date", "delivery"), ())
+        columns = {"record_json": self._record(pulls), "delivery": F.lit(delivery)}
+        self._write(pulls.withColumns(columns), (*self._by, "report_date", "delivery"), ())
 
     def read(
         self, dates: Sequence[date] | None = None, record: StructType = RAW_RECORD
@@ -57,6 +60,7 @@ class RawArchive:
     def _write(self, pulls: DataFrame, levels: tuple[str, ...], partitions: Sequence) -> None:
         header = F.to_json(F.struct("report_date", *arrival_order(pulls)))
         opening = F.replace(header, F.lit("}"), F.lit(',"record":'))
-        lines = pulls.select(*levels, F.concat(opening, self._record(pulls), F.lit("}")).alias("line"))
-        schema = schema_of(**{level: pulls.schema[level].dataType for level in levels}, line=TEXT)
-        Table(self._spark, self._path, schema, "text", levels).overwrite(lines, partitions)
+        line = F.concat(opening, self._record(pulls), F.lit("}"))
+        lines = pulls.select(*levels, line.alias("line"))
+        table = Table(self._spark, self._path, lines.schema, "text", levels, _COMPRESSION)
+        table.overwrite(lines, partitions)

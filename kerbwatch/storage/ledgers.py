@@ -9,9 +9,9 @@ from kerbwatch.operators.alerts import alert_log_rows
 from kerbwatch.operators.runs import on_dates, upsert_runs
 from kerbwatch.runtime import checkpointed
 from kerbwatch.schemas import ALERT_LOG
-from kerbwatch.sinks.tables import Export, VersionedTable
+from kerbwatch.storage.tables import Export, VersionedTable
 
-ALERT_IDENTITY = ["report_date", "alert_type", "message"]
+_ALERT_IDENTITY = ["report_date", "alert_type", "message"]
 
 
 class RunLedger(VersionedTable):
@@ -24,7 +24,7 @@ class RunLedger(VersionedTable):
     def replace(self, dates: Sequence[date], rows: DataFrame | None = None) -> None:
         """Drop all rows of ``dates`` and add ``rows``, if there are any."""
         kept = self.read().where(~on_dates(dates))
-        self.publish(kept if rows is None else kept.unionByName(rows).hint("rebalance"))
+        self.publish(kept if rows is None else kept.unionByName(rows).coalesce(1))
 
 
 class AlertLog:
@@ -40,14 +40,14 @@ class AlertLog:
     def start_from(self, history: DataFrame) -> None:
         """Begin an empty log with the rows of an earlier one, repeats included."""
         if self.read().isEmpty():
-            self._copies.parquet.append(history.coalesce(1))
+            self._copies.parquet.append(history)
 
     def append(self, alerts: DataFrame, now: datetime | None = None) -> DataFrame:
         """Log the ``alerts`` that are not in the log yet, and return them.
 
         Without any, nothing is written, so a replay leaves the log as it was.
         """
-        fresh = checkpointed(alerts.join(self.read(), ALERT_IDENTITY, "left_anti"))
+        fresh = checkpointed(alerts.join(self.read(), _ALERT_IDENTITY, "left_anti"))
         if not fresh.isEmpty():
             self._copies.parquet.append(alert_log_rows(fresh, now).coalesce(1))
         return fresh

@@ -9,8 +9,17 @@ from pyspark.sql import functions as F
 from kerbwatch.operators.lifecycle import last_known_state
 from kerbwatch.operators.runs import on_dates
 from kerbwatch.operators.skew import shuffle_width
-from kerbwatch.schemas import CURRENT_STATE, DATE, ISSUE_DAY_HISTORY, KEY, LONG, SNAPSHOT, schema_of
-from kerbwatch.sinks.tables import Table, VersionedTable
+from kerbwatch.schemas import (
+    CURRENT_STATE,
+    DATE,
+    ISSUE_DAY_HISTORY,
+    KEY,
+    LONG,
+    SNAPSHOT,
+    TICKET_FIELDS,
+    schema_of,
+)
+from kerbwatch.storage.tables import Table, VersionedTable
 
 
 class DatedSnapshots:
@@ -61,7 +70,9 @@ class IssueDayHistory:
         Their number is fixed because opening hundreds of files is slow even when they are small.
         """
         tickets = _with_day(snapshot)
-        self._table.overwrite(tickets.repartitionByRange(shuffle_width(tickets), "issue_day", KEY))
+        spread = F.coalesce(KEY, F.xxhash64(*TICKET_FIELDS).cast("string"))
+        ranges = tickets.repartitionByRange(shuffle_width(tickets), "issue_day", spread)
+        self._table.overwrite(ranges)
 
     def apply_runs(self, snapshots: DataFrame, dates: Sequence[date]) -> None:
         """Write the runs of ``dates`` as if one by one, oldest first, but each day only once.

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from kerbwatch import schemas
 from kerbwatch.operators.runs import report_dates
 from kerbwatch.runtime import run_together
-from kerbwatch.sinks.archive import RawArchive
-from kerbwatch.sinks.ledgers import AlertLog, RunLedger
-from kerbwatch.sinks.snapshots import CurrentState, DatedSnapshots, IssueDayHistory
-from kerbwatch.sinks.tables import Export
+from kerbwatch.storage.archive import RawArchive
+from kerbwatch.storage.ledgers import AlertLog, RunLedger
+from kerbwatch.storage.snapshots import CurrentState, DatedSnapshots, IssueDayHistory
+from kerbwatch.storage.tables import Export
 
 
 class RunOutputs:

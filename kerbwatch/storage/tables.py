@@ -1,16 +1,16 @@
 """Tables with a declared schema. One that has never been written reads as empty."""
 
 import re
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from kerbwatch.operators.ordering import Order
-from kerbwatch.runtime import checkpointed, run_together
-from kerbwatch.sinks import folders
+from kerbwatch.runtime import run_together
+from kerbwatch.storage import folders
 
 FILE_FORMATS = ("csv", "parquet")
 
@@ -29,7 +29,7 @@ _READ_OPTIONS = {"csv": _CSV_DIALECT | {"multiLine": "true", "nullValue": "\t(nu
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that Catalyst knows to be empty."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema]
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
@@ -42,6 +42,7 @@ class Table:
     schema: StructType
     file_format: str = "parquet"
     partition_by: tuple[str, ...] = ()
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -68,28 +69,29 @@ class Table:
         end up empty in that case, such as the date of a rerun that found nothing.
         """
         stored = set(folders.existing(self.spark, [*map(self.partition_path, partitions)]))
-        self._writer(frame, self.partition_by).option("partitionOverwriteMode", "dynamic").save(
-            self.path, mode="overwrite"
-        )
+        self._writer(frame).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
         if stored:
             first, *deeper = self.partition_by
-            filled = {self.partition_path(row[0]) for row in frame.select(first).distinct().collect()}
-            for path in stored - filled:
-                nothing = empty_frame(self.spark, self.schema).drop(first)
-                nothing.write.save(path, self.file_format, "overwrite", deeper or None)
+            filled = frame.select(first).distinct().collect()
+            nothing = empty_frame(self.spark, self.schema).drop(first)
+            for path in stored - {self.partition_path(row[first]) for row in filled}:
+                writer = nothing.write.option("partitionOverwriteMode", "static")
+                writer.save(path, self.file_format, "overwrite", deeper or None)
 
     def append(self, frame: DataFrame) -> None:
         """Add the rows of ``frame``; no stored file is touched."""
-        self._writer(frame, self.partition_by).save(self.path, mode="append")
+        self._writer(frame).save(self.path, mode="append")
 
-    def partition_path(self, value: object) -> str:
-        """The folder for a date or number in the first partition column."""
+    def partition_path(self, value: date | int) -> str:
+        """The folder for a value of the first partition column."""
+        if type(value) not in (date, int):
+            raise TypeError(f"a partition is named by a date or a whole number, not by {value!r}")
         return f"{self.path}/{self.partition_by[0]}={value}"
 
-    def _writer(self, frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    def _writer(self, frame: DataFrame) -> DataFrameWriter:
         writer = frame.to(self.schema).write.format(self.file_format)
-        writer = writer.options(**_WRITE_OPTIONS.get(self.file_format, {}))
-        return writer.partitionBy(*partition_by) if partition_by else writer
+        writer = writer.options(**_WRITE_OPTIONS.get(self.file_format, {}), **self.write_options)
+        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
 
 class Export:
@@ -107,15 +109,10 @@ class Export:
         return {"csv": self.csv, "parquet": self.parquet}[file_format].read()
 
     def overwrite(self, frame: DataFrame, partitions: Sequence = ()) -> None:
-        """Write both copies at once. ``frame`` is read twice, so it should be a stored table."""
+        """Write both copies at once. ``frame`` is read twice, so it should be cheap to read."""
         copies = (self.csv, self.parquet)
         run_together(self._spark, *(partial(copy.overwrite, frame, partitions) for copy in copies))
 
-    def overwrite_sorted(self, frame: DataFrame, order: Order, partitions: Sequence = ()) -> None:
-        """Compute an aggregate with a few rows per day once, and write each copy as a sorted file."""
-        order = [*self.parquet.partition_by, *order]
-        self.overwrite(checkpointed(frame.repartition(1).sortWithinPartitions(*order)), partitions)
-
 
 @dataclass(frozen=True)
 class VersionedTable:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from kerbwatch.sinks.folders import is_file
+from kerbwatch.storage.folders import is_file
 
 
 def read_landed(

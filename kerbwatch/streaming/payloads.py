@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.runtime import checkpointed, run_together
 from kerbwatch.schemas import DATE, INT, LONG, PAYLOAD_FILES, RAW_TICKET, TEXT, schema_of
-from kerbwatch.sinks.tables import Table
+from kerbwatch.storage.tables import Table
 from kerbwatch.sources.payloads import inspect_files, payload_records
 from kerbwatch.streaming.landing import StreamingJob
 
@@ -52,7 +52,8 @@ class PayloadIngest(StreamingJob):
             self.quarantine.overwrite(judged.where(rejected))
             self.receipts.overwrite(judged)
 
-        run_together(self._spark, judge_files, lambda: self.records.overwrite(payload_records(files)))
+        records = payload_records(files)
+        run_together(self._spark, judge_files, lambda: self.records.overwrite(records))
 
     def file_status(self) -> DataFrame:
         """Each file that has landed, with its status and the number of its stored records."""

@@ -14,9 +14,9 @@ from pyspark.sql.types import StructType
 from kerbwatch.operators.alerts import change_alerts, run_changes
 from kerbwatch.operators.anomalies import metric_anomalies
 from kerbwatch.operators.cleaning import keep_first, typed_records
-from kerbwatch.operators.runs import on_dates, report_dates
+from kerbwatch.operators.runs import on_dates, report_dates, with_following_runs
 from kerbwatch.operators.totals import kpis, run_metrics
-from kerbwatch.plans.runner import Runner, with_following_runs
+from kerbwatch.plans.runner import Runner
 from kerbwatch.runtime import run_together
 from kerbwatch.schemas import (
     ALERTS,
@@ -29,9 +29,9 @@ from kerbwatch.schemas import (
     schema_of,
 )
 from kerbwatch.settings import RunSettings
-from kerbwatch.sinks.ledgers import RunLedger
-from kerbwatch.sinks.snapshots import DatedSnapshots
-from kerbwatch.sinks.tables import Table, VersionedTable
+from kerbwatch.storage.ledgers import RunLedger
+from kerbwatch.storage.snapshots import DatedSnapshots
+from kerbwatch.storage.tables import Table, VersionedTable
 from kerbwatch.streaming.landing import StreamingJob
 
 _METRIC_COLUMNS = (KEY, "amount_due", "is_camera_violation", "report_date")
@@ -47,7 +47,9 @@ class IncrementalRuns(StreamingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         store = self._runner.store
         dates, _ = run_together(
-            store.spark, lambda: report_dates(batch), lambda: store.raw.add_delivery(batch, batch_id)
+            store.spark,
+            lambda: report_dates(batch),
+            lambda: store.raw.add_delivery(batch, batch_id),
         )
         self._runner.ingest(store.raw.read(dates, RAW_TICKET), dates, archive=False)
         self._runner.publish(dates)
@@ -63,7 +65,8 @@ class LandedRecords:
     def __init__(
         self, spark: SparkSession, path: str, columns: Sequence[str], settings: RunSettings
     ) -> None:
-        schema = schema_of(StructType([SNAPSHOT[c] for c in columns]), ingest_seq=LONG, batch_id=LONG)
+        fields = StructType([SNAPSHOT[name] for name in columns])
+        schema = schema_of(fields, ingest_seq=LONG, batch_id=LONG)
         self._table = Table(spark, path, schema, partition_by=("report_date", "batch_id"))
         self._settings = settings
 
@@ -111,7 +114,8 @@ class RunMetricsStream(StreamingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         dates = self._landed.add(batch, batch_id)
         if dates:
-            self.run_metrics.upsert(run_metrics(kpis(self._landed.snapshots(dates), ["report_date"])))
+            totals = kpis(self._landed.snapshots(dates), ["report_date"])
+            self.run_metrics.upsert(run_metrics(totals))
             self.metrics_changed(dates)
 
     def metrics_changed(self, dates: list[date]) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.operators.cleaning import keep_first, typed_records
 from kerbwatch.schemas import DAILY_TREND, DATE, KEY, LONG, MONEY, TEXT, schema_of
-from kerbwatch.sinks.tables import Table, VersionedTable
+from kerbwatch.storage.tables import Table, VersionedTable
 from kerbwatch.streaming.landing import StreamingJob
 
 _TICKET = schema_of(issue_day=DATE, amount_due=MONEY, payments=MONEY)
@@ -48,9 +48,10 @@ def _now_counting(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     candidates = keep_first(records, by=()).alias("new")
     same_key = F.col(f"new.{KEY}").eqNullSafe(F.col(f"old.{KEY}"))
     rivals = earlier.alias("old").join(records.alias("new"), same_key, "left_semi")
+    standing = F.col("old.ingest_seq")
     return (
         candidates.join(keep_first(rivals, by=()).alias("old"), same_key, "left")
-        .where(F.col("old.ingest_seq").isNull() | (F.col("new.ingest_seq") < F.col("old.ingest_seq")))
+        .where(standing.isNull() | (F.col("new.ingest_seq") < standing))
         .select("new.*", F.col("old.ticket").alias("displaced"))
     )
 

@@ -46,7 +46,8 @@ def write_awkward_folder(folder):
         )
         for n in range(40)
     ]
-    texts = {2: [payload(9), payload(0), payload(30)], 3: [payload(4), None], 4: ["[]"], 6: ["[{}]"]}
+    texts = {2: [payload(9), payload(0), payload(30)], 3: [payload(4), None]}
+    texts |= {4: ["[]"], 6: ["[{}]"]}
     files = [(september(number), text) for number in texts for text in texts[number]]
     pages = [(1, 0, 200, payload(25)), (1, 20, 200, payload(3)), (1, 40, None, None)]
     pages += [(2, 0, 200, "[]"), (3, 20, 200, "[]"), (-4, 0, 200, payload(20)), (-4, 20, 200, "[]")]
@@ -59,7 +60,11 @@ def write_awkward_folder(folder):
         ],
         "payload_files": [(seq, run, "f", text) for seq, (run, text) in zip(arrivals(9), files)],
         "api_pages": [(n, pull, september(9 - n), *page) for n, (pull, *page) in enumerate(pages)],
-        "facet_selections": [(1, None, None), (2, [None], []), (3, ["", "NA"], ["NA", " NA", None])],
+        "facet_selections": [
+            (1, None, None),
+            (2, [None], []),
+            (3, ["", "NA"], ["NA", " NA", None]),
+        ],
         "stored_snapshot": stored,
         "snapshot_lines": [],
         "run_history": [

@@ -3,9 +3,8 @@ import os
 import pytest
 
 from kerbwatch.runtime import session_builder
-from kerbwatch.sinks.store import ReportStore
-
-pytest.register_assert_rewrite("tests.support")
+from kerbwatch.storage.store import ReportStore
+from tests.awkward_data import write_awkward_folder
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +26,13 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    write_awkward_folder(folder)
+    return folder
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return ReportStore(spark, str(tmp_path / "store"))

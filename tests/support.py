@@ -64,8 +64,8 @@ def ticket(key, due=0, issued=datetime(2026, 5, 1), violation="METER", **fields)
     """A typed row of a snapshot."""
     if type(issued) is date:
         issued = datetime(issued.year, issued.month, issued.day)
-    row = dict.fromkeys(schemas.AMOUNTS, 0) | {"amount_due": due, "county": "N", "report_date": MAY_6}
-    row |= {"issuing_agency": "WARDENS", "is_camera_violation": False} | fields
+    row = dict.fromkeys(schemas.AMOUNTS, 0) | {"amount_due": due, "report_date": MAY_6}
+    row |= {"county": "N", "issuing_agency": "WARDENS", "is_camera_violation": False} | fields
     row |= {amount: Decimal(str(row[amount])) for amount in schemas.AMOUNTS}
     return row | {"summons_number": key, "issue_date": issued, "violation": violation}
 
@@ -102,7 +102,8 @@ def values(result, column):
 def apply_to_texts(spark, function, texts):
     """``function`` of a text column, evaluated on each of ``texts`` in order."""
     table = frame(spark, schemas.schema_of(n=schemas.LONG, text=schemas.TEXT), enumerate(texts))
-    return [row[1] for row in sorted(table.repartition(2).select("n", function(table.text)).collect())]
+    results = table.repartition(2).select("n", function(table.text))
+    return [result for _, result in sorted(results.collect())]
 
 
 def assert_same_rows(actual, expected):

@@ -10,7 +10,7 @@ import pytest
 from kerbwatch.operators import alerts
 from kerbwatch.schemas import RUN_METRICS
 from kerbwatch.settings import AlertThresholds
-from kerbwatch.sinks.webhook import post_digests
+from kerbwatch.storage.webhook import post_digests
 from tests.support import day, frame, rows, values
 
 
@@ -45,11 +45,11 @@ def test_messages_name_the_figures(spark):
         (2, "Absolute net record change is 49,995, which exceeds threshold 5,000."),
         (3, "Open amount due changed by 51.65% (previous=$420.00, current=$636.94)."),
     ]
-    assert rows(raised(spark, (800, 300_000), (1201, -5)), "rule_no", "message") == [
-        (1, "Record count changed by 50.12% (previous=800, current=1,201)."),
-        (3, "Open amount due changed by -100.00% (previous=$300,000.00, current=$-5.00)."),
-        (4, "Absolute open amount due change is $-300,005.00, which exceeds threshold $250,000.00."),
-    ]
+    assert dict(rows(raised(spark, (800, 300_000), (1201, -5)), "rule_no", "message")) == {
+        1: "Record count changed by 50.12% (previous=800, current=1,201).",
+        3: "Open amount due changed by -100.00% (previous=$300,000.00, current=$-5.00).",
+        4: "Absolute open amount due change is $-300,005.00, which exceeds threshold $250,000.00.",
+    }
 
 
 def test_low_thresholds_do_not_make_small_changes_high(spark):
@@ -88,7 +88,8 @@ def test_digests_are_posted_and_a_failed_post_stops_nothing(spark, monkeypatch):
         return io.BytesIO()
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    digests = alerts.alert_digest(alerts.change_alerts(changes(spark, (1200, 5), (1200, 5), (1, 5))))
+    runs = changes(spark, (1200, 5), (1200, 5), (1, 5))
+    digests = alerts.alert_digest(alerts.change_alerts(runs))
     # The address is made up for the test; nothing is sent.
     assert post_digests("https://chat.invalid/hook", digests) == 1
     assert posted == [

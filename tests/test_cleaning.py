@@ -82,9 +82,12 @@ def test_the_audit_lists_dropped_copies_and_compares_them_after_typing(spark):
     ]
 
 
-def test_the_audit_of_a_hot_key_is_complete(spark):
-    audit = duplicate_audit(typed_records(pulls(spark, [raw("VOID")] * 500)))
-    assert rows(audit, "ingest_seq", "kept_ingest_seq") == [(seq, 1) for seq in range(2, 501)]
+@pytest.mark.parametrize("hot_key", ["VOID", None])
+def test_the_audit_of_a_hot_key_is_complete(spark, hot_key):
+    records = [raw(hot_key)] * 499 + [raw(hot_key, "5"), raw("1"), raw("1")]
+    audit = duplicate_audit(typed_records(pulls(spark, records)), hot_rows=50)
+    expected = [(seq, 1, seq == 500) for seq in range(2, 501)] + [(502, 501, False)]
+    assert rows(audit, "ingest_seq", "kept_ingest_seq", "differs") == expected
 
 
 @pytest.mark.parametrize(

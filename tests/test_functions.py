@@ -125,7 +125,8 @@ def test_ratios_are_printed_with_halves_to_even_and_keep_their_sign(spark):
     chance = random.Random(2)
     pairs = [(n, d) for n in (0, 1, -1, 3, 107, 10**22 + 1) for d in (8, -8, 40, 1000, 10**20)]
     pairs += [(125 * 10**15 + 1, 10**18), (135 * 10**15 - 1, 10**18)]
-    pairs += [(Decimal(chance.randint(-9999, 9999)) / 100, chance.randint(1, 16)) for _ in range(500)]
+    for _ in range(500):
+        pairs.append((Decimal(chance.randint(-9999, 9999)) / 100, chance.randint(1, 16)))
     table = frame(spark, schema_of(n=TOTAL, d=TOTAL), [map(Decimal, pair) for pair in pairs])
     printed = table.withColumn("text", Ratio(table.n, table.d).text(grouped=True)).collect()
     assert [row.text for row in printed] == [expected(row.n, row.d) for row in printed]

@@ -14,8 +14,8 @@ from kerbwatch.plans.runner import Runner
 from kerbwatch.runtime import run_together
 from kerbwatch.schemas import KEY, PAGE_LOG, PAYLOAD_FILES, SELECTIONS
 from kerbwatch.settings import PullFilter
-from kerbwatch.sinks.ledgers import AlertLog
-from kerbwatch.sinks.store import ReportStore
+from kerbwatch.storage.ledgers import AlertLog
+from kerbwatch.storage.store import ReportStore
 from tests.support import BUS_LANE, day, files_under, frame, on, pulls, raw, rows, values
 
 NOW = datetime(2026, 5, 9, 6, tzinfo=UTC)
@@ -51,26 +51,27 @@ def day_by_day(spark, tmp_path_factory):
 
 
 def test_runs_leave_their_tables_although_checks_fail(day_by_day):
-    stored = contents(day_by_day)
-    assert rows(day_by_day.summaries(), "report_date", "previous_record_count", "checks_failed") == [
+    stored, summaries = contents(day_by_day), day_by_day.summaries()
+    assert rows(summaries, "report_date", "previous_record_count", "checks_failed") == [
         (day(1), 0, 0),
         (day(2), 2, 3),
         (day(4), 3, 0),
     ]
     assert day_by_day.quality_checks().count() == 18
-    assert [(row[1], row[-1]) for row in stored["days"]] == list(zip("abde", map(day, (1, 2, 4, 4))))
+    assert [(row[1], row[-1].day) for row in stored["days"]] == list(zip("abde", (1, 2, 4, 4)))
     assert [row[0] for row in stored["latest_snapshot", "csv"]] == ["d", "e"]
-    assert stored["latest_summary", "csv"] == rows(day_by_day.summaries())[-1:]
+    assert stored["latest_summary", "csv"] == rows(summaries)[-1:]
     assert stored["monthly_trend", "csv"] == [("2026-04", 2, 75)]
     assert all(stored[name, "csv"] == stored[name, "parquet"] for name in day_by_day.results)
 
 
 @pytest.mark.parametrize("n", [2, 4], ids=["an older date", "the latest date"])
 def test_running_a_date_again_changes_nothing(spark, day_by_day, n):
-    before = contents(day_by_day), rows(day_by_day.alert_log.read()), rows(day_by_day.raw.read())
+    log, archive = day_by_day.alert_log, day_by_day.raw
+    before = contents(day_by_day), rows(log.read()), rows(archive.read())
     outcome = daily.run_daily(Runner(day_by_day), pulls(spark, RUNS[n]), day(n))
     assert rows(outcome, "previous_record_count", "alert_count") == [{2: (2, 2), 4: (3, 0)}[n]]
-    after = contents(day_by_day), rows(day_by_day.alert_log.read("csv")), rows(day_by_day.raw.read())
+    after = contents(day_by_day), rows(log.read("csv")), rows(archive.read())
     assert after == before
 
 

@@ -65,8 +65,9 @@ def test_the_profile_tells_missing_from_invalid_from_padded(spark):
 
 
 def test_drift_shows_a_renamed_field(spark):
+    renamed = '[{"county": null, "county": "N"}, {"County": "S", "x": {"county": 1}}, {}]'
     files = [
-        (1, day(1), "a", '[{"county": null, "county": "N"}, {"County": "S", "x": {"county": 1}}, {}]'),
+        (1, day(1), "a", renamed),
         (2, day(1), "b", '[{"county": "N"}, 3]'),
         (3, day(2), "c", "[]"),
     ]

@@ -19,10 +19,10 @@ from kerbwatch.queries import (
     jobs_sql,
     quality,
     quality_sql,
-    sinks,
-    sinks_sql,
     sources,
     sources_sql,
+    storage,
+    storage_sql,
     streams,
     streams_sql,
     totals,
@@ -30,7 +30,6 @@ from kerbwatch.queries import (
     trends,
     trends_sql,
 )
-from tests.awkward_data import write_awkward_folder
 from tests.support import assert_matches_sql
 
 SQL = {
@@ -43,14 +42,15 @@ SQL = {
     jobs.replay_runs: comparison_sql.RUN_SUMMARY,
     sources.read_json_payload: sources_sql.PAYLOAD_RECORDS,
     sources.read_paged_api: sources_sql.PAGED_RECORDS,
+    sources.pull_outcomes: sources_sql.PULL_OUTCOMES,
     sources.read_latest_n: sources_sql.LATEST_RAW_RECORDS,
     sources.read_run_history: sources_sql.TYPED_RUN_HISTORY,
-    sinks.write_raw_archive: sinks_sql.ARCHIVED_RECORDS,
-    sinks.write_snapshot: sinks_sql.SNAPSHOT_COPIES,
-    sinks.write_by_issue_day: sinks_sql.ISSUE_DAY_HISTORY,
-    sinks.write_result_tables: sinks_sql.RESULT_TABLE_SIZES,
-    sinks.upsert_run_metrics: sinks_sql.UPSERTED_RUN_METRICS,
-    sinks.merge_current_state: sinks_sql.CURRENT_STATE,
+    storage.write_raw_archive: storage_sql.ARCHIVED_RECORDS,
+    storage.write_snapshot: storage_sql.SNAPSHOT_COPIES,
+    storage.write_by_issue_day: storage_sql.ISSUE_DAY_HISTORY,
+    storage.write_result_tables: storage_sql.RESULT_TABLE_SIZES,
+    storage.upsert_run_metrics: storage_sql.UPSERTED_RUN_METRICS,
+    storage.merge_current_state: storage_sql.CURRENT_STATE,
     cleaning.clean_snapshot: cleaning_sql.CLEAN_SNAPSHOT,
     cleaning.normalize_fields: cleaning_sql.NORMALIZED_FIELDS,
     cleaning.coerce_amounts: cleaning_sql.COERCED_AMOUNTS,
@@ -65,6 +65,8 @@ SQL = {
     quality.quality_verdict: quality_sql.QUALITY_VERDICT,
     quality.raw_quality_profile: quality_sql.RAW_QUALITY_PROFILE,
     quality.payload_schema_drift: quality_sql.PAYLOAD_FIELD_COUNTS,
+    quality.unreconciled_balances: quality_sql.UNRECONCILED_BALANCES,
+    quality.name_variants: quality_sql.NAME_VARIANTS,
     totals.kpis: totals_sql.KPIS,
     totals.run_metrics: totals_sql.RUN_METRICS,
     totals.camera_split: totals_sql.CAMERA_SPLIT,
@@ -101,6 +103,8 @@ SQL = {
     comparison.changed_records: comparison_sql.CHANGED_RECORDS,
     comparison.amount_due_bridge: comparison_sql.AMOUNT_DUE_BRIDGE,
     comparison.summons_versions: comparison_sql.SUMMONS_VERSIONS,
+    comparison.missing_key_reasons: comparison_sql.MISSING_KEY_REASONS,
+    comparison.reporting_lag: comparison_sql.REPORTING_LAG,
     anomalies.metric_baselines: anomalies_sql.METRIC_BASELINES,
     anomalies.metric_anomalies: anomalies_sql.METRIC_ANOMALIES,
     anomalies.recent_anomalies: anomalies_sql.RECENT_ANOMALIES,
@@ -123,13 +127,6 @@ SQL = {
 each_query = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("awkward"))
-    write_awkward_folder(folder)
-    return folder
-
-
 @each_query
 def test_on_the_sample_tables(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), SQL[query], data_dir)

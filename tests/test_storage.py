@@ -1,3 +1,4 @@
+import gzip
 import json
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.operators.cleaning import typed_records
 from kerbwatch.schemas import ALERT_LOG, ALERTS, DATED_PULLS, KEY, RUN_METRICS, SNAPSHOT
-from kerbwatch.sinks.tables import FILE_FORMATS
+from kerbwatch.storage.tables import FILE_FORMATS
 from tests.support import (
     MAY_6,
     day,
@@ -58,7 +59,8 @@ def test_the_archive_keeps_fields_that_no_schema_declares(spark, store, tmp_path
     pull = pulls(spark, [{KEY: "1"}]).withColumns({"delivery": F.lit("van"), "a.b": F.lit([1])})
     for _ in range(2):
         store.raw.add_delivery(pull, 4)
-    (line,) = "".join(path.read_text() for path in tmp_path.rglob("part-*")).splitlines()
+    files = (gzip.decompress(path.read_bytes()) for path in tmp_path.rglob("part-*"))
+    (line,) = b"".join(files).splitlines()
     assert json.loads(line) == {
         "report_date": "2026-05-06",
         "ingest_seq": 1,
@@ -73,16 +75,17 @@ def test_a_rerun_replaces_its_report_date_even_with_nothing(spark, store):
         store.snapshots.overwrite(snapshot_of(spark, tickets), rerun)
         store.snapshots.export_csv(rerun)
     for copy in (store.snapshots.parquet, store.snapshots.csv):
-        assert rows(copy.read(), "report_date", KEY) == [(day(2), "c"), (day(3), "a"), (day(3), "b")]
+        stored = rows(copy.read(), "report_date", KEY)
+        assert stored == [(day(2), "c"), (day(3), "a"), (day(3), "b")]
     assert store.snapshots.read([day(1)]).isEmpty()
 
 
 def test_a_run_replaces_the_issue_days_it_has_and_leaves_the_rest(spark, store):
     ancient = datetime(1, 1, 1, 9)
     first = [ticket("a", 0, ancient), ticket("b", 0, day(2)), ticket("c", 0, day(2))]
-    store.issue_days.replace_days(snapshot_of(spark, first))
-    store.issue_days.replace_days(snapshot_of(spark, [ticket("a", 0, day(2)), ticket("d", 0, None)]))
-    store.issue_days.replace_days(snapshot_of(spark, []))
+    second = [ticket("a", 0, day(2)), ticket("d", 0, None)]
+    for tickets in (first, second, []):
+        store.issue_days.replace_days(snapshot_of(spark, tickets))
     assert rows(store.issue_days.read(), "issue_day", KEY) == [(ancient.date(), "a"), (day(2), "a")]
 
 
@@ -109,7 +112,8 @@ def test_the_newest_run_metrics_of_a_date_win(spark, store):
 def test_the_alert_log_only_grows_and_a_replay_writes_nothing(spark, store):
     earlier = ("2026-05-01T06:00:00Z", day(1), "type", "HIGH", "known")
     store.alert_log.start_from(frame(spark, ALERT_LOG, [earlier, earlier]))
-    alerts = frame(spark, ALERTS, [(day(1), 1, "type", "MEDIUM", text) for text in ("known", "new")])
+    raised = [(day(1), 1, "type", "MEDIUM", text) for text in ("known", "new")]
+    alerts = frame(spark, ALERTS, raised)
     store.alert_log.append(alerts, datetime(2026, 5, 2, tzinfo=UTC))
     written = files_under(store.root)
     assert store.alert_log.append(alerts).isEmpty()

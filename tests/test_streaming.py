@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kerbwatch.operators.alerts import change_alerts, run_changes
+from kerbwatch.operators.alerts import change_alerts, run_changes, with_alerts
 from kerbwatch.operators.anomalies import metric_anomalies
 from kerbwatch.operators.cleaning import clean_snapshots
 from kerbwatch.operators.runs import run_calendar
@@ -22,7 +22,7 @@ from kerbwatch.streaming.runs import AlertStream, AnomalyStream, IncrementalRuns
 from kerbwatch.streaming.trend import DailyTrendStream
 from tests.support import day, frame, numbered, on, raw, rows, values, write_parquet
 
-# Day 2 lands last, day 3 lands in halves, and the first copy of "a" on day 1 lands after the second.
+# Day 2 lands last, day 3 in halves, and the first copy of "a" on day 1 after the second.
 RECORDS = numbered(
     [
         *on(1, raw("a", "10"), raw(" a", "900"), raw(None, "10")),
@@ -49,8 +49,11 @@ def stopping_after_its_writes(job):
     job.apply = apply
 
 
-def stream_through(spark, job, folder, deliveries, schema=DATED_PULLS, look=lambda: None):
-    """Land ``deliveries`` one per batch, with a crash in the second; returns an early ``look``."""
+def stream_through(spark, job, folder, deliveries, schema=DATED_PULLS, watched=None):
+    """Land ``deliveries`` one per batch, with a crash in the second.
+
+    Returns the rows that the table ``watched`` had after the first.
+    """
 
     def land(number):
         path = str(folder / "landing" / f"{number}.parquet")
@@ -62,7 +65,7 @@ def stream_through(spark, job, folder, deliveries, schema=DATED_PULLS, look=lamb
 
     land(0)
     drain()
-    early = look()
+    early = watched and rows(watched.read())
     for number in range(1, len(deliveries)):
         land(number)
     with stopping_after_its_writes(job):
@@ -83,7 +86,8 @@ def metrics(snapshots):
 
 def test_incremental_runs(spark, store, tmp_path, snapshots, metrics):
     stream_through(spark, IncrementalRuns(Runner(store)), tmp_path, DELIVERIES)
-    assert rows(store.finished_runs.read()) == rows(run_summaries(snapshots, run_calendar(snapshots)))
+    summaries = with_alerts(run_summaries(snapshots, run_calendar(snapshots)))
+    assert rows(store.finished_runs.read()) == rows(summaries)
     assert rows(store.snapshots.read()) == rows(snapshots)
     assert rows(store.run_metrics.read()) == rows(metrics)
     assert values(store.raw.read(), "ingest_seq") == [record["ingest_seq"] for record in RECORDS]
@@ -99,7 +103,7 @@ def test_snapshots(spark, tmp_path, snapshots):
 
 def test_alerts_on_incomplete_pulls_are_withdrawn(spark, tmp_path, metrics):
     job = AlertStream(spark, str(tmp_path / "job"))
-    early = stream_through(spark, job, tmp_path, DELIVERIES, look=lambda: rows(job.alerts.read()))
+    early = stream_through(spark, job, tmp_path, DELIVERIES, watched=job.alerts)
     assert rows(job.alerts.read()) == rows(change_alerts(run_changes(metrics)))
     assert day(5) in {row[0] for row in early} - set(values(job.alerts.read(), "report_date"))
 
@@ -107,7 +111,7 @@ def test_alerts_on_incomplete_pulls_are_withdrawn(spark, tmp_path, metrics):
 def test_a_late_run_rescores_later_ones(spark, tmp_path, metrics):
     rule = AnomalyRule(window=2, min_history=1)
     job = AnomalyStream(spark, str(tmp_path / "job"), RunSettings(anomaly_rule=rule))
-    early = stream_through(spark, job, tmp_path, DELIVERIES, look=lambda: rows(job.anomalies.read()))
+    early = stream_through(spark, job, tmp_path, DELIVERIES, watched=job.anomalies)
     assert rows(job.anomalies.read()) == rows(metric_anomalies(metrics, rule))
     assert day(5) in {row[0] for row in early} - set(values(job.anomalies.read(), "report_date"))
 

@@ -65,7 +65,8 @@ def test_age_bands_include_their_bounds(spark):
 
 
 def test_top_tables_of_the_sample(sample):
-    assert rows(rankings.top_violations(sample, 3), "rank", "amount_due") == [(1, 150), (2, 95), (3, 65)]
+    top_three = rankings.top_violations(sample, 3)
+    assert rows(top_three, "rank", "amount_due") == [(1, 150), (2, 95), (3, 65)]
     assert [row[1] for row in rows(rankings.top_counties(sample))] == ["W", "C", "S", "N", "E"]
     assert rows(rankings.top_agencies(sample)) == [
         (1, "ROADS", 2, 215),
@@ -102,7 +103,7 @@ def test_top_series_keeps_the_undated_ticket(sample):
 
 def test_rolling_and_recent_days_count_observed_days_not_calendar_days(spark):
     counts = dict(zip(range(2014, 2022), (99, 1, 1, 1, 1, 1, 1, 12)))
-    tickets = [ticket(f"{y}-{n}", 0, date(y, 1, 1)) for y, size in counts.items() for n in range(size)]
+    tickets = [ticket(f"{y}-{n}", 0, date(y, 1, 1)) for y in counts for n in range(counts[y])]
     snapshot = snapshot_of(spark, tickets)
     rolling = rows(trends.rolling_daily_metrics(snapshot), "issue_day", "rolling_7d_count")
     assert (rolling[0][1], rolling[-1][1]) == (99, 18 / 7)
