@@ -14,6 +14,7 @@ from kerbwatch.operators.alerts import alert_digest, alert_rows
 from kerbwatch.plans import daily, history
 from kerbwatch.plans.dashboard import refresh_dashboard
 from kerbwatch.plans.findings import RunFindings
+from kerbwatch.plans.notify import post_digests
 from kerbwatch.plans.report import publish_report, report_sections, status_note
 from kerbwatch.plans.runner import Runner
 from kerbwatch.runtime import session_builder
@@ -26,12 +27,11 @@ from kerbwatch.settings import (
     PullFilter,
     RunSettings,
 )
-from kerbwatch.storage.store import ReportStore
-from kerbwatch.storage.tables import Table
-from kerbwatch.storage.webhook import post_digests
 from kerbwatch.sources.csv_history import read_run_history_csv, read_snapshot_csv
 from kerbwatch.sources.endpoint import Endpoint, read_endpoint
 from kerbwatch.sources.payloads import read_json_pull
+from kerbwatch.storage.store import ReportStore
+from kerbwatch.storage.tables import Table
 from kerbwatch.streaming.landing import read_landed
 from kerbwatch.streaming.runs import IncrementalRuns
 
@@ -45,7 +45,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     thresholds = {f.name: getattr(options, f"alert_{f.name}") for f in fields(AlertThresholds)}
     cameras = tuple(options.camera_violation or CAMERA_VIOLATIONS)
-    store = ReportStore(spark or session_builder().getOrCreate(), options.output)
+    spark = spark or session_builder().config("spark.log.level", options.log_level).getOrCreate()
+    store = ReportStore(spark, options.output)
     try:
         options.command(Runner(store, RunSettings(cameras, AlertThresholds(**thresholds))), options)
     except ValueError as error:
@@ -165,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
 def _common() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     parser.add_argument("--output", required=True, help="folder of the store")
+    parser.add_argument("--log-level", default="ERROR", help="of Spark; default %(default)s")
     rules = parser.add_argument_group("rules")
     rules.add_argument("--camera-violation", action="append", help="replaces the default types")
     for threshold in fields(AlertThresholds):

@@ -4,13 +4,16 @@ Every row is counted twice: as *current* in its own run and as *previous* in the
 aggregation then sets all pairs of runs side by side, with no self-join and no loop over dates.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbwatch.operators.cleaning import arrival_order
 from kerbwatch.operators.ordering import top_rows
-from kerbwatch.operators.runs import with_calendar
+from kerbwatch.operators.runs import in_previous_run, with_calendar
 from kerbwatch.operators.tallies import dated, tally
-from kerbwatch.schemas import KEY, TOTAL
+from kerbwatch.schemas import COMPARISON, KEY, TOTAL
 
 
 def key_presence(records: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -51,6 +54,85 @@ def key_churn(records: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def balance_pairs(records: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per run and key, the snapshots' balances ``due`` and ``previous_due``; null where absent.
+
+    Each side takes the first copy among the typed ``records``, so removing repeats and pairing the
+    runs are one hash aggregation.
+    """
+    order = arrival_order(records)
+    arrival = F.struct(*order) if len(order) > 1 else F.col(*order)
+
+    def first_balance(on_side: Column) -> Column:
+        return F.min_by("amount_due", F.when(on_side, arrival))
+
+    return (
+        _on_both_sides(records.select("report_date", KEY, "amount_due", *order), calendar)
+        .groupBy("report_date", KEY)
+        .agg(
+            first_balance(F.col("is_current")).alias("due"),
+            first_balance(~F.col("is_current")).alias("previous_due"),
+        )
+    )
+
+
+def snapshot_diff(records: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per run, its new and missing summonses and the change in its rows and amount due."""
+    totals = (
+        balance_pairs(records, calendar)
+        .groupBy("report_date")
+        .agg(
+            F.count("due").alias("total_records_pulled"),
+            _total(F.col("due")).alias("total_open_amount_due"),
+            F.count_if(_keyed_without("previous_due")).alias("new_keys"),
+            F.count_if(_keyed_without("due")).alias("missing_keys"),
+        )
+    )
+    return with_comparison(totals).select("report_date", *COMPARISON.names)
+
+
+def with_comparison(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add the six comparison columns to each run's totals and :func:`key_churn`."""
+    rows, due = F.col("total_records_pulled"), F.col("total_open_amount_due")
+    previous_rows = in_previous_run("total_records_pulled", by)
+    previous_due = in_previous_run("total_open_amount_due", by)
+    # After an empty snapshot every row is new, even the one that has no key to compare.
+    new = F.when(previous_rows == 0, rows).otherwise(F.zeroifnull("new_keys"))
+    return totals.withColumns(
+        {
+            "new_records_pulled": new,
+            "resolved_or_missing_since_yesterday": F.zeroifnull("missing_keys").cast("long"),
+            "net_record_change": rows - previous_rows,
+            "previous_record_count": previous_rows,
+            "previous_open_amount_due": previous_due,
+            "open_amount_due_change": (due - previous_due).cast(TOTAL),
+        }
+    )
+
+
+def amount_due_bridge(records: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Explain each run's change in amount due.
+
+    ``current_due`` is ``previous_due + new_due - missing_due + increased_by - decreased_by +
+    keyless_change``, to the cent.
+    """
+    due, previous = F.col("due"), F.col("previous_due")
+    keyed, change = F.col(KEY).isNotNull(), F.zeroifnull(due) - F.zeroifnull(previous)
+    return (
+        balance_pairs(records, calendar)
+        .groupBy("report_date")
+        .agg(
+            _total(previous).alias("previous_due"),
+            _total(F.when(_keyed_without("previous_due"), due)).alias("new_due"),
+            _total(F.when(_keyed_without("due"), previous)).alias("missing_due"),
+            _total(F.when(keyed & (due > previous), change)).alias("increased_by"),
+            _total(F.when(keyed & (due < previous), -change)).alias("decreased_by"),
+            _total(F.when(~keyed, change)).alias("keyless_change"),
+            _total(due).alias("current_due"),
+        )
+    )
+
+
 def group_changes(tickets: DataFrame, calendar: DataFrame, name: str = "violation") -> DataFrame:
     """Tickets and amount due per run and value of ``name``, now and in the run before.
 
@@ -58,7 +140,7 @@ def group_changes(tickets: DataFrame, calendar: DataFrame, name: str = "violatio
     """
 
     def side(is_wanted: Column, measure: str) -> Column:
-        return F.sum(F.when(is_wanted, F.col(measure)).otherwise(0))
+        return _total(F.when(is_wanted, F.col(measure)))
 
     current = F.col("is_current")
     return (
@@ -103,6 +185,14 @@ def trend_restatements(tickets: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def _total(values: Column) -> Column:
+    return F.zeroifnull(F.sum(values))
+
+
+def _keyed_without(balance: str) -> Column:
+    return F.col(KEY).isNotNull() & F.col(balance).isNull()
+
+
 def _on_both_sides(frame: DataFrame, calendar: DataFrame) -> DataFrame:
     sides = F.posexplode(F.array("report_date", "next_date")).alias("side", "counted_on")
     others = [name for name in frame.columns if name != "report_date"]

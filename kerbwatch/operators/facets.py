@@ -82,7 +82,9 @@ def snapshot_preview(
     snapshot: DataFrame, selections: DataFrame, rows: int = PREVIEW_ROWS
 ) -> DataFrame:
     """The ``rows`` most recently issued tickets of each selection, numbered in ``position``."""
-    order = [F.desc_nulls_last("issue_date"), F.asc_nulls_last(KEY)]
+    # Rows without a key can still tie; their other columns make every refresh show the same.
+    rest = [name for name in snapshot.columns if name not in ("issue_date", KEY)]
+    order = [F.desc_nulls_last("issue_date"), F.asc_nulls_last(KEY), *rest]
     matches = match_selections(snapshot, selections)
     newest = top_rows_in_two_steps(matches, ["selection_id"], order, rows, "position")
     return newest.select("selection_id", "position", *snapshot.columns)

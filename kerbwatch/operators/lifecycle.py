@@ -8,36 +8,36 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbwatch.operators.cleaning import arrival_order
 from kerbwatch.operators.ordering import first_row
-from kerbwatch.operators.runs import in_previous_run, on_dates, with_calendar
+from kerbwatch.operators.runs import on_dates, with_calendar
 from kerbwatch.schemas import KEY, SNAPSHOT, TICKET_FIELDS
 
 
 def with_previous_values(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add the calendar, ``carried`` and a ``previous_<field>`` for each ticket field.
+    """The keyed rows with the calendar, ``carried`` and a ``previous_<field>`` per ticket field.
 
     ``carried`` says that the summons was in the directly preceding run; only then do the previous
-    values describe that run. The row without a key is never carried.
+    values describe that run.
     """
-    by_summons = Window.partitionBy(KEY).orderBy("run_no")
-    follows = F.lag("run_no").over(by_summons).eqNullSafe(F.col("run_no") - 1)
-    previous = {f"previous_{field}": F.lag(field).over(by_summons) for field in TICKET_FIELDS}
-    return with_calendar(snapshots, calendar).withColumns(
-        {"carried": F.col(KEY).isNotNull() & follows, **previous}
-    )
+    carried = F.lag("next_date").over(_by_summons()).eqNullSafe(F.col("report_date"))
+    previous = {f"previous_{field}": F.lag(field).over(_by_summons()) for field in TICKET_FIELDS}
+    return _keyed(snapshots, calendar).withColumns({"carried": carried, **previous})
 
 
 def with_next_balance(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The keyed rows with ``next_amount_due``, which is null if the next run lacks the summons."""
-    by_summons = Window.partitionBy(KEY).orderBy("report_date")
-    stays = F.lead("report_date").over(by_summons) == F.col("next_date")
-    return with_calendar(snapshots.where(F.col(KEY).isNotNull()), calendar).withColumn(
-        "next_amount_due", F.when(stays, F.lead("amount_due").over(by_summons))
-    )
+    """The keyed rows with the calendar, ``seen_again`` and ``next_amount_due``.
+
+    ``seen_again`` is the next report date that has the summons. The balance is null unless that is
+    the directly following run.
+    """
+    seen_again = F.lead("report_date").over(_by_summons())
+    balance = F.when(seen_again == F.col("next_date"), F.lead("amount_due").over(_by_summons()))
+    following = {"seen_again": seen_again, "next_amount_due": balance}
+    return _keyed(snapshots, calendar).withColumns(following)
 
 
 def changed_records(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -56,51 +56,14 @@ def changed_records(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def amount_due_bridge(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Explain each run's change in amount due.
-
-    ``current_due`` is ``previous_due + new_due - missing_due + increased_by - decreased_by +
-    keyless_change``, to the cent.
-    """
-
-    def total(amount: Column, condition: Column) -> Column:
-        return F.sum(F.when(condition, amount).otherwise(0))
-
-    due, change = F.col("amount_due"), _change("amount_due")
-    carried, keyless = F.col("carried"), F.col(KEY).isNull()
-    runs = (
-        with_previous_values(snapshots, calendar)
-        .groupBy("report_date")
-        .agg(
-            F.sum(due).alias("current_due"),
-            total(due, keyless).alias("keyless_due"),
-            total(due, ~keyless & ~carried).alias("new_due"),
-            total(F.col("previous_amount_due"), carried).alias("carried_due"),
-            total(change, carried & (change > 0)).alias("increased_by"),
-            total(-change, carried & (change < 0)).alias("decreased_by"),
-        )
-    )
-    previous_due, previous_keyless = in_previous_run("current_due"), in_previous_run("keyless_due")
-    return runs.select(
-        "report_date",
-        previous_due.alias("previous_due"),
-        "new_due",
-        (previous_due - previous_keyless - F.col("carried_due")).alias("missing_due"),
-        "increased_by",
-        "decreased_by",
-        (F.col("keyless_due") - previous_keyless).alias("keyless_change"),
-        "current_due",
-    )
-
-
 def summons_versions(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per stretch of consecutive runs in which a summons had the same values.
 
     ``valid_from`` is the stretch's first run and ``valid_to`` the run after its last, or null while
     it lasts. An absence ends a version.
     """
-    linked = with_previous_values(snapshots.where(F.col(KEY).isNotNull()), calendar)
-    so_far = Window.partitionBy(KEY).orderBy("run_no").rowsBetween(Window.unboundedPreceding, 0)
+    linked = with_previous_values(snapshots, calendar)
+    so_far = _by_summons().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     versions = (
         linked.withColumn("starts", ~(F.col("carried") & _unchanged()))
         .withColumn("version_no", F.count_if("starts").over(so_far).cast("int"))
@@ -119,16 +82,14 @@ def missing_key_reasons(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
     A summons ``returns`` in a later run, so the pull was incomplete; or it was ``settled`` when
     last seen; or it left while still ``open``, which lowers the amount due without any payment.
     """
-    seen_again = F.lead("report_date").over(Window.partitionBy(KEY).orderBy("report_date"))
     reason = (
         F.when(F.col("seen_again").isNotNull(), "returns")
         .when(F.col("amount_due") <= 0, "settled")
         .otherwise("open")
     )
     return (
-        with_calendar(snapshots.where(F.col(KEY).isNotNull()), calendar)
-        .withColumn("seen_again", seen_again)
-        .where(F.col("next_date").isNotNull() & ~F.col("seen_again").eqNullSafe(F.col("next_date")))
+        with_next_balance(snapshots, calendar)
+        .where(F.col("next_date").isNotNull() & F.col("next_amount_due").isNull())
         .groupBy(F.col("next_date").alias("report_date"), reason.alias("reason"))
         .agg(F.count("*").alias("summonses"), F.sum("amount_due").alias("amount_due"))
     )
@@ -172,6 +133,14 @@ def last_known_state(target: DataFrame, records: DataFrame, latest_pull: date |
     return winners.select(*SNAPSHOT.names, in_latest_pull.alias("in_latest_pull"))
 
 
+def _keyed(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
+    return with_calendar(snapshots.where(F.col(KEY).isNotNull()), calendar)
+
+
+def _by_summons() -> WindowSpec:
+    return Window.partitionBy(KEY).orderBy("report_date")
+
+
 def _same(field: str) -> Column:
     return F.col(field).eqNullSafe(F.col(f"previous_{field}"))
 

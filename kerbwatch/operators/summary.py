@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.operators.comparison import key_churn
+from kerbwatch.operators.comparison import key_churn, with_comparison
 from kerbwatch.operators.quality import check_aggregates, with_checks
-from kerbwatch.operators.runs import in_previous_run
 from kerbwatch.operators.totals import kpi_aggregates
-from kerbwatch.schemas import SUMMARY, TOTAL
+from kerbwatch.schemas import SUMMARY
 
 
 def run_summaries(
@@ -39,18 +38,4 @@ def _checked_totals(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _compared(totals: DataFrame, by: Sequence[str]) -> DataFrame:
-    rows, due = F.col("total_records_pulled"), F.col("total_open_amount_due")
-    previous_rows = in_previous_run("total_records_pulled", by)
-    previous_due = in_previous_run("total_open_amount_due", by)
-    # After an empty snapshot every row is new, even the one that has no key to compare.
-    new = F.when(previous_rows == 0, rows).otherwise(F.zeroifnull("new_keys"))
-    return totals.withColumns(
-        {
-            "new_records_pulled": new,
-            "resolved_or_missing_since_yesterday": F.zeroifnull("missing_keys").cast("long"),
-            "net_record_change": rows - previous_rows,
-            "previous_record_count": previous_rows,
-            "previous_open_amount_due": previous_due,
-            "open_amount_due_change": (due - previous_due).cast(TOTAL),
-        }
-    ).select(*by, *SUMMARY.names, "checks")
+    return with_comparison(totals, by).select(*by, *SUMMARY.names, "checks")

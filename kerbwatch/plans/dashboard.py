@@ -24,16 +24,21 @@ def dashboard_panels(
     """
     if snapshot is None:
         snapshot = store.latest_snapshot.read()
-    selected = checkpointed(facets.selection_tally(snapshot, selections))
+    selected, filter_lists, preview = run_together(
+        store.spark,
+        lambda: checkpointed(facets.selection_tally(snapshot, selections)),
+        lambda: facets.facet_values(snapshot),
+        lambda: facets.snapshot_preview(snapshot, selections),
+    )
     by = ["selection_id"]
     stored = {name: table.read() for name, table in store.results.items()}
     violations, agencies = stored["violation_time_series"], stored["agency_daily_trend"]
     return {
         "overview": facets.overview_cards(selected, selections),
-        "filter_lists": facets.facet_values(snapshot),
+        "filter_lists": filter_lists,
         "top_violations": rankings.top_violations(selected, TOP_TABLE_ROWS, by),
         "top_counties": rankings.top_counties(selected, TOP_TABLE_ROWS, by),
-        "preview": facets.snapshot_preview(snapshot, selections),
+        "preview": preview,
         "daily_trend": stored["daily_issue_trend"],
         "weekday_trend": stored["weekday_trend"],
         "hourly_trend": stored["hourly_issue_trend"],

@@ -16,10 +16,10 @@ from kerbwatch.plans.runner import Runner
 from kerbwatch.runtime import checkpointed, run_together
 from kerbwatch.schemas import KPIS, PULL_OUTCOMES
 from kerbwatch.settings import DEFAULT_PAGE_SIZE, RunSettings
-from kerbwatch.storage.store import RunOutputs
-from kerbwatch.storage.tables import Table
 from kerbwatch.sources.pages import PageWalk
 from kerbwatch.sources.payloads import invalid_files, payload_records
+from kerbwatch.storage.store import RunOutputs
+from kerbwatch.storage.tables import Table
 
 
 def run_payload_files(runner: Runner, files: DataFrame) -> DataFrame:
@@ -56,39 +56,44 @@ def run_paged_pulls(
     names the page on which each failed pull broke. Returns each pull with its ``status`` and, where
     that is ``ok``, its stored totals.
     """
-    spark, by = log.sparkSession, ("pull_id",)
-    outputs = RunOutputs(spark, root, by)
-    walk = PageWalk(log, page_size)
-    complete = walk.outcomes.where(F.col("status") == "ok").select("pull_id", "report_date")
-    pull_ids = [row.pull_id for row in complete.select("pull_id").collect()]
-    pulls = walk.records()
+    spark, walk = log.sparkSession, PageWalk(log, page_size)
+    outputs = RunOutputs(spark, root, by=("pull_id",))
+    outcomes = Table(spark, f"{root}/pull_outcomes", PULL_OUTCOMES)
+    run_together(
+        spark,
+        lambda: outcomes.overwrite(walk.outcomes()),
+        lambda: _run_separately(outputs, walk.complete(), walk.records(), settings),
+    )
+    summaries = outputs.results["latest_summary"].read().withColumn("status", F.lit("ok"))
+    totals = summaries.select("pull_id", "status", *KPIS.names, "checks_passed", "checks_failed")
+    verdicts = outcomes.read().drop("last_offset", "error")
+    joined = verdicts.join(totals, ["pull_id", "status"], "left")
+    return joined.select(*verdicts.columns, *totals.columns[2:])
+
+
+def _run_separately(
+    outputs: RunOutputs, runs: DataFrame, pulls: DataFrame, settings: RunSettings
+) -> None:
+    """Write the outputs of all ``runs`` at once. Only their ids, one per folder, are collected."""
+    spark, by = outputs.spark, outputs.by
+    ids = [row[0] for row in runs.select(*by).collect()]
+    cleaned = clean_snapshots(pulls, settings.camera_violations, by)
     run_together(
         spark,
-        lambda: Table(spark, f"{root}/pull_outcomes", PULL_OUTCOMES).overwrite(walk.outcomes),
-        lambda: outputs.raw.overwrite(pulls, pull_ids),
-        lambda: outputs.snapshots.overwrite(
-            clean_snapshots(pulls, settings.camera_violations, by), pull_ids
-        ),
+        lambda: outputs.raw.overwrite(pulls, ids),
+        lambda: outputs.snapshots.overwrite(cleaned, ids),
     )
-    snapshots = outputs.snapshots.read(pull_ids)
-    results = ResultWriter(outputs, pull_ids)
+    snapshots, results = outputs.snapshots.read(ids), ResultWriter(outputs, ids)
 
     def summarise() -> None:
-        summaries = checkpointed(first_run_summaries(snapshots, complete, by))
-        run_together(
-            spark,
-            lambda: results.summary(summaries),
-            lambda: results.history(run_metrics(summaries, by), settings.anomaly_rule),
-        )
+        summaries = checkpointed(first_run_summaries(snapshots, runs, by))
+        results.summary(summaries)
+        results.history(run_metrics(summaries, by), settings.anomaly_rule)
 
     run_together(
         spark,
         summarise,
         lambda: results.trends(snapshots),
-        lambda: outputs.snapshots.export_csv(pull_ids),
-        lambda: outputs.latest_snapshot.overwrite(snapshots, pull_ids),
-    )
-    totals = outputs.results["latest_summary"].parquet.read(pull_ids)
-    return walk.outcomes.drop("last_offset", "error").join(
-        totals.select("pull_id", *KPIS.names, "checks_passed", "checks_failed"), "pull_id", "left"
+        lambda: outputs.snapshots.export_csv(ids),
+        lambda: outputs.latest_snapshot.overwrite(snapshots, ids),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbwatch.operators import comparison, lifecycle
 from kerbwatch.operators.summary import run_summaries
 from kerbwatch.queries.inputs import DataFolder, with_doubles
-from kerbwatch.schemas import COMPARISON, SUMMARY
+from kerbwatch.schemas import SUMMARY
 
 
 def new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,8 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's new and missing summonses, and its change in rows and amount due."""
-    return run_summary(spark, data_dir).select("report_date", *COMPARISON.names)
+    data = DataFolder(spark, data_dir)
+    return with_doubles(comparison.snapshot_diff(data.daily_records(), data.calendar()))
 
 
 def group_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def changed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_due_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's change in amount due, split into new, vanished, grown and reduced balances."""
     data = DataFolder(spark, data_dir)
-    return with_doubles(lifecycle.amount_due_bridge(data.daily_snapshots(), data.calendar()))
+    return with_doubles(comparison.amount_due_bridge(data.daily_records(), data.calendar()))
 
 
 def summons_versions(spark: SparkSession, data_dir: str) -> DataFrame:

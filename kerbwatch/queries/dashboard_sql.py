@@ -28,7 +28,8 @@ QUALIFY row_number() OVER (PARTITION BY selection_id ORDER BY {MOST_OWED}, count
 SNAPSHOT_PREVIEW = f"""
 SELECT selection_id,
        row_number() OVER (PARTITION BY selection_id
-           ORDER BY issue_date DESC NULLS LAST, summons_number NULLS LAST)::INT AS position,
+           ORDER BY issue_date DESC NULLS LAST, summons_number NULLS LAST, stored_snapshot
+       )::INT AS position,
        {SNAPSHOT_COLUMNS}
 FROM {_MATCHES} QUALIFY position <= 500
 """

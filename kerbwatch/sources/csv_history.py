@@ -1,6 +1,8 @@
 """Snapshots and run metrics that were kept as CSV without declared types."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.dates import parse_stored_date, parse_stored_timestamp, parse_timestamp
@@ -44,7 +46,7 @@ def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
         .select("line_id", fields)
         .select("line_id", *(F.get("fields", i).alias(n) for i, n in enumerate(SNAPSHOT.names)))
     )
-    return _typed_snapshot(texts.withColumns(unescaped))
+    return _typed_snapshot(texts.withColumns(unescaped), parse_stored_timestamp)
 
 
 def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -53,7 +55,7 @@ def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
     Keys stay text, so leading zeros survive. A field that does not fit its type is null.
     """
     as_text = schema_of(**dict.fromkeys(SNAPSHOT.names, TEXT))
-    return _typed_snapshot(Table(spark, path, as_text, "csv").read())
+    return _typed_snapshot(Table(spark, path, as_text, "csv").read(), parse_timestamp)
 
 
 def parse_run_history(lines: DataFrame) -> DataFrame:
@@ -79,11 +81,11 @@ def read_run_history_csv(spark: SparkSession, path: str) -> DataFrame:
     return parse_run_history(lines.withColumn("line_no", F.monotonically_increasing_id()))
 
 
-def _typed_snapshot(texts: DataFrame) -> DataFrame:
+def _typed_snapshot(texts: DataFrame, parse_issue_date: Callable[[Column], Column]) -> DataFrame:
     flag = F.lower(strip(F.col("is_camera_violation")))
     return texts.withColumns(
         {
-            "issue_date": parse_stored_timestamp(F.col("issue_date")),
+            "issue_date": parse_issue_date(F.col("issue_date")),
             **{amount: parse_amount(F.col(amount)) for amount in AMOUNTS},
             "is_camera_violation": F.when(flag.isin("true", "false"), flag == "true"),
             "report_date": parse_stored_date(F.col("report_date")),

@@ -2,7 +2,8 @@
 
 A pull walks the offsets 0, one page size, two page sizes and so on, and ends after the first short
 page. Pages are fetched in parallel and some are retried, so a log also holds superseded answers and
-pages beyond the end. The walk is rebuilt here from page sizes alone; no body is shuffled for it.
+pages beyond the end. The walk is rebuilt here from record counts alone, by aggregation, so neither
+the bodies nor all pages of a pull ever meet in one task.
 """
 
 from pyspark.sql import DataFrame
@@ -25,28 +26,40 @@ class PageWalk:
         self._log = log
         self._page_size = page_size
         self._answers = checkpointed(final_answers(log))
-        self.outcomes = checkpointed(pull_outcomes(self._answers, page_size))
+        self._ends = checkpointed(_walk_ends(self._answers, page_size))
+
+    def complete(self) -> DataFrame:
+        """Each complete pull, with its first report date and the offset of its last page."""
+        return self._ends.where(F.col("error").isNull()).drop("error")
+
+    def failures(self) -> DataFrame:
+        """Each failed pull, with the offset of the page on which it broke and the ``error``."""
+        failed = self._ends.where(F.col("error").isNotNull())
+        return failed.select("pull_id", F.col("last_offset").alias("page_offset"), "error")
+
+    def outcomes(self) -> DataFrame:
+        """Every pull with its ``status``; an ``ok`` one has ``pages_read`` and ``raw_records``."""
+        sizes = [F.count("*").alias("pages_read"), F.sum("record_count").alias("raw_records")]
+        return (
+            self._ends.join(self._walked().groupBy("pull_id").agg(*sizes), "pull_id", "left")
+            .withColumn("status", F.when(F.col("error").isNull(), "ok").otherwise("failed"))
+            .select(*PULL_OUTCOMES.names)
+        )
 
     def records(self) -> DataFrame:
         """The raw records of the complete pulls, arriving by offset. A failed pull gives none.
 
         All records of a pull have its first report date, even if it ran past midnight.
         """
-        offset = F.col("page_offset")
-        walked = (
-            self._answers.drop("report_date")
-            .join(self.outcomes.where(F.col("status") == "ok"), "pull_id")
-            .where(offset.between(0, F.col("last_offset")) & (offset % self._page_size == 0))
-            .select("request_id", "report_date", offset.alias("ingest_seq"))
-        )
+        walked = self._walked().select("request_id", "report_date")
         walked = F.broadcast(walked) if fits_broadcast(self._answers) else walked.hint("merge")
-        bodies = self._log.select("request_id", "pull_id", "page_offset", "response_body")
-        return array_records(bodies.join(walked, "request_id"), "response_body")
+        pages = self._log.drop("report_date").join(walked, "request_id")
+        return array_records(pages.withColumn("ingest_seq", F.col("page_offset")), "response_body")
 
-    def failures(self) -> DataFrame:
-        """Each failed pull, with the offset of the page on which it broke and the ``error``."""
-        failed = self.outcomes.where(F.col("status") == "failed")
-        return failed.select("pull_id", F.col("last_offset").alias("page_offset"), "error")
+    def _walked(self) -> DataFrame:
+        offset = F.col("page_offset")
+        on_walk = offset.between(0, F.col("last_offset")) & (offset % self._page_size == 0)
+        return self._answers.drop("report_date").join(self.complete(), "pull_id").where(on_walk)
 
 
 def final_answers(log: DataFrame) -> DataFrame:
@@ -61,40 +74,37 @@ def final_answers(log: DataFrame) -> DataFrame:
     )
 
 
-def pull_outcomes(answers: DataFrame, page_size: int) -> DataFrame:
-    """One row per pull of :func:`final_answers`, with ``status`` and the walk's ``last_offset``.
+def _walk_ends(answers: DataFrame, page_size: int) -> DataFrame:
+    """One row per pull with the ``last_offset`` of its walk and the ``error`` there, if any.
 
-    An ``ok`` pull has ``pages_read`` and ``raw_records``. A ``failed`` one has the ``error`` of the
-    page at its last offset. Every pull asks for offset 0 and every full page for the next one, so
-    the walk stops at the lowest offset that is asked for and has no full page.
+    The page at offset 0 is needed, and so is the one after each full page. The walk stops at the
+    lowest needed offset that has no full page.
     """
-    offset, count = F.col("page_offset"), F.col("record_count")
-    pulls = answers.groupBy("pull_id").agg(F.min("report_date").alias("report_date"))
-    pages = answers.where((offset >= 0) & (offset % page_size == 0)).drop("report_date")
-    asked = pulls.select("pull_id", F.lit(0).alias("page_offset")).union(
-        pages.where(count >= page_size).select("pull_id", offset + page_size)
-    )
+    offset, count, status = map(F.col, ("page_offset", "record_count", "http_status"))
+    is_full = count >= page_size
+    leads_on = is_full & (offset >= 0) & (offset % page_size == 0)
+    needs = answers.select(
+        "pull_id",
+        F.explode(F.array(F.lit(0), F.when(leads_on, offset + page_size))).alias("page_offset"),
+        F.lit(True).alias("needed"),
+    ).dropna()
+    # An offset has at most one answer, so max merely merges it with the rows that need it.
+    merged = ("needed", "report_date", "request_id", "http_status", "record_count")
+    stop = F.when(F.col("needed") & (count.isNull() | ~is_full), offset)
     error = (
         F.when(F.col("request_id").isNull(), "the page is missing")
-        .when(F.col("http_status").isNull(), "the request got no answer")
-        .when(F.col("http_status") >= 400, F.format_string("HTTP status %d", "http_status"))
+        .when(status.isNull(), "the request got no answer")
+        .when(status >= 400, F.format_string("HTTP status %d", status))
         .when(count.isNull(), "the body is not a JSON array of objects")
     )
-    ends = (
-        asked.join(pages, ["pull_id", "page_offset"], "left")
-        .where(count.isNull() | (count < page_size))
-        .groupBy("pull_id")
-        .agg(F.min(offset).alias("last_offset"), F.min_by(error, offset).alias("error"))
-    )
-    walked = F.col("error").isNull() & (offset <= F.col("last_offset"))
     return (
-        pulls.join(ends, "pull_id")
-        .join(pages, "pull_id", "left")
-        .groupBy("pull_id", "report_date", "last_offset", "error")
+        answers.unionByName(needs, allowMissingColumns=True)
+        .groupBy("pull_id", "page_offset")
+        .agg(*(F.max(name).alias(name) for name in merged))
+        .groupBy("pull_id")
         .agg(
-            F.sum(F.when(walked, 1)).alias("pages_read"),
-            F.sum(F.when(walked, count)).alias("raw_records"),
+            F.min("report_date").alias("report_date"),
+            F.min(stop).alias("last_offset"),
+            F.min_by(error, stop).alias("error"),
         )
-        .withColumn("status", F.when(F.col("error").isNull(), "ok").otherwise("failed"))
-        .select(*PULL_OUTCOMES.names)
     )

@@ -32,6 +32,15 @@ def existing(spark: SparkSession, paths: list[str]) -> list[str]:
     return [path for path in paths if file_system.exists(hadoop_path(path))]
 
 
+def files_below(spark: SparkSession, path: str) -> set[str]:
+    """The paths of all files in the existing folder ``path`` and its subfolders."""
+    file_system, location = _resolve(spark, path)
+    listing, files = file_system.listFiles(location, True), set()
+    while listing.hasNext():
+        files.add(listing.next().getPath().toString())
+    return files
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It is an error if ``path`` exists."""
     file_system, location = _resolve(spark, path)

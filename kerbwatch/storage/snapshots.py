@@ -21,6 +21,10 @@ from kerbwatch.schemas import (
 )
 from kerbwatch.storage.tables import Table, VersionedTable
 
+# Cleaning leaves every task with rows of every date. Beyond this many dates the resulting files get
+# so small that another shuffle is the lesser cost.
+_MOST_FOLDERS_PER_TASK = 32
+
 
 class DatedSnapshots:
     """One folder per report date. Jobs read the Parquet copy; the CSV copy is for people.
@@ -40,10 +44,9 @@ class DatedSnapshots:
         """The snapshots in ``partitions``, by default all."""
         return self.parquet.read(partitions)
 
-    def overwrite(self, snapshots: DataFrame, partitions: Sequence = ()) -> None:
-        """Replace the Parquet folders of the snapshots; named ``partitions`` may end up empty."""
-        if len(partitions) != 1:
-            # Otherwise every task would write a small file into every folder.
+    def overwrite(self, snapshots: DataFrame, partitions: Sequence) -> None:
+        """Replace the Parquet folders of ``partitions``; one without rows ends up empty."""
+        if len(partitions) > _MOST_FOLDERS_PER_TASK:
             snapshots = snapshots.hint("rebalance", *self.parquet.partition_by)
         self.parquet.overwrite(snapshots, partitions)
 
@@ -81,8 +84,8 @@ class IssueDayHistory:
         """
         tickets = _with_day(snapshots)
         newest = tickets.groupBy("issue_day").agg(F.max("report_date").alias("report_date"))
-        one_row_per_day = F.broadcast(newest.where(on_dates(dates)))
-        self.replace_days(tickets.join(one_row_per_day, newest.columns, "left_semi"))
+        fresh, one_row_per_day = tickets.where(on_dates(dates)), F.broadcast(newest)
+        self.replace_days(fresh.join(one_row_per_day, newest.columns, "left_semi"))
 
 
 class CurrentState(VersionedTable):

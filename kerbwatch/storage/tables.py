@@ -20,9 +20,8 @@ _CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
-_WRITE_OPTIONS = {"csv": _CSV_DIALECT}
+_WRITE_OPTIONS = {"csv": _CSV_DIALECT | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}}
 # An empty field is null either way; a null marker that no text equals keeps "" an empty text.
 _READ_OPTIONS = {"csv": _CSV_DIALECT | {"multiLine": "true", "nullValue": "\t(null)\t"}}
 
@@ -68,15 +67,13 @@ class Table:
         Spark leaves a partition alone when it gets no rows. ``partitions`` names those that must
         end up empty in that case, such as the date of a rerun that found nothing.
         """
-        stored = set(folders.existing(self.spark, [*map(self.partition_path, partitions)]))
-        self._writer(frame).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
-        if stored:
-            first, *deeper = self.partition_by
-            filled = frame.select(first).distinct().collect()
-            nothing = empty_frame(self.spark, self.schema).drop(first)
-            for path in stored - {self.partition_path(row[first]) for row in filled}:
-                writer = nothing.write.option("partitionOverwriteMode", "static")
-                writer.save(path, self.file_format, "overwrite", deeper or None)
+        stored = folders.existing(self.spark, [*map(self.partition_path, partitions)])
+        before = {path: folders.files_below(self.spark, path) for path in stored}
+        self._writer(frame).save(self.path, mode="overwrite", partitionOverwriteMode="DYNAMIC")
+        for path, files in before.items():
+            # Every write names its files afresh, so the same names mean that no row came.
+            if folders.files_below(self.spark, path) == files:
+                self._overwrite_with_nothing(path)
 
     def append(self, frame: DataFrame) -> None:
         """Add the rows of ``frame``; no stored file is touched."""
@@ -88,6 +85,12 @@ class Table:
             raise TypeError(f"a partition is named by a date or a whole number, not by {value!r}")
         return f"{self.path}/{self.partition_by[0]}={value}"
 
+    def _overwrite_with_nothing(self, partition_path: str) -> None:
+        first, *deeper = self.partition_by
+        writer = empty_frame(self.spark, self.schema).drop(first).write
+        writer = writer.option("partitionOverwriteMode", "STATIC")
+        writer.save(partition_path, self.file_format, "overwrite", deeper or None)
+
     def _writer(self, frame: DataFrame) -> DataFrameWriter:
         writer = frame.to(self.schema).write.format(self.file_format)
         writer = writer.options(**_WRITE_OPTIONS.get(self.file_format, {}), **self.write_options)

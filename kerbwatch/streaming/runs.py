@@ -45,13 +45,11 @@ class IncrementalRuns(StreamingJob):
         self._runner = runner
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        store = self._runner.store
-        dates, _ = run_together(
-            store.spark,
-            lambda: report_dates(batch),
-            lambda: store.raw.add_delivery(batch, batch_id),
-        )
-        self._runner.ingest(store.raw.read(dates, RAW_TICKET), dates, archive=False)
+        archive, dates = self._runner.store.raw, report_dates(batch)
+        # After a stop the archive may hold this batch already; its records are then mere repeats.
+        so_far = archive.read(dates, RAW_TICKET).unionByName(batch, allowMissingColumns=True)
+        self._runner.ingest(so_far, dates, archive=False)
+        archive.add_delivery(batch, batch_id)
         self._runner.publish(dates)
 
 
@@ -97,7 +95,7 @@ class SnapshotStream(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         dates = self._landed.add(batch, batch_id)
-        self.snapshots.overwrite(self._landed.snapshots(dates))
+        self.snapshots.overwrite(self._landed.snapshots(dates), dates)
 
 
 class RunMetricsStream(StreamingJob):

@@ -9,9 +9,11 @@ from tests.awkward_data import write_awkward_folder
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session that refuses cross joins and gives each task a second attempt."""
     session = (
         session_builder("kerbwatch-tests")
-        .master("local[*]")
+        .master("local[*,2]")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")

@@ -8,9 +8,9 @@ from decimal import Decimal
 import pytest
 
 from kerbwatch.operators import alerts
+from kerbwatch.plans.notify import post_digests
 from kerbwatch.schemas import RUN_METRICS
 from kerbwatch.settings import AlertThresholds
-from kerbwatch.storage.webhook import post_digests
 from tests.support import day, frame, rows, values
 
 

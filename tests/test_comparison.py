@@ -24,6 +24,13 @@ def runs(spark):
     return clean_snapshots(history), run_calendar(history)
 
 
+@pytest.fixture(scope="module")
+def records(spark):
+    """The same runs before deduplication, with a stale later copy of every record."""
+    history = pulls(spark, HISTORY + [record | {"amount_due": "999"} for record in HISTORY])
+    return typed_records(history), run_calendar(history)
+
+
 def test_a_calendar_of_known_dates_equals_the_one_found_in_the_data(spark, runs):
     assert rows(calendar_of(spark, map(day, (5, 1, 4, 3)))) == rows(runs[1])
 
@@ -38,8 +45,10 @@ def test_a_key_that_returns_is_new_again_and_a_null_key_is_never_listed(runs):
     assert rows(comparison.missing_keys(*runs)) == [(day(3), "b"), (day(5), "b"), (day(5), "c")]
 
 
-def test_summaries_compare_each_run_with_the_one_before(runs):
-    assert rows(run_summaries(*runs), "report_date", *COMPARISON.names) == [
+def test_summaries_compare_each_run_with_the_one_before(runs, records):
+    diff = rows(comparison.snapshot_diff(*records))
+    assert diff == rows(run_summaries(*runs), "report_date", *COMPARISON.names)
+    assert diff == [
         (day(1), 3, 0, 3, 0, 0, 31),
         (day(3), 1, 1, 0, 3, 31, -12),
         (day(4), 1, 0, 0, 3, 19, 9),
@@ -79,8 +88,8 @@ def test_another_spelling_of_the_same_value_is_no_change(runs):
     ]
 
 
-def test_the_bridge_explains_every_cent(runs):
-    assert rows(lifecycle.amount_due_bridge(*runs)) == [
+def test_the_bridge_explains_every_cent(records):
+    assert rows(comparison.amount_due_bridge(*records)) == [
         (day(1), 0, 30, 0, 0, 0, 1, 31),
         (day(3), 31, 5, 20, 0, 0, 3, 19),
         (day(4), 19, 20, 0, 3, 10, -4, 28),
@@ -101,6 +110,20 @@ def test_a_change_or_an_absence_ends_a_version(runs):
     ]
 
 
+def test_a_missing_summons_that_returns_is_told_from_one_that_left(runs):
+    assert rows(lifecycle.missing_key_reasons(*runs)) == [
+        (day(3), "returns", 1, 20),
+        (day(5), "open", 2, 28),
+    ]
+
+
+def test_the_reporting_lag_counts_only_first_appearances_after_the_first_run(spark):
+    late = [raw("b"), raw("c", issued="2026-05-03"), raw("future", issued="2094-01-01")]
+    history = pulls(spark, on(1, raw("a")) + on(3, raw("a"), *late) + on(9, *late))
+    lags = lifecycle.reporting_lag(typed_records(history), run_calendar(history), by=())
+    assert rows(lags) == [(0, 1, 0.5), (2, 1, 1.0)]
+
+
 def test_a_pulled_row_replaces_the_stored_one_whatever_its_date(spark):
     stored = [ticket("b", 99, report_date=day(9)), ticket("z", 7, report_date=day(5)), ticket(None)]
     records = typed_records(pulls(spark, HISTORY + on(5, raw("a", "77"))))

@@ -80,6 +80,7 @@ def test_dates_are_read_as_written_in_any_time_zone(spark, zone):
         "2011-12-30": datetime(2011, 12, 30),
         "2025-05-04 23:15-05:00": datetime(2025, 5, 4, 23, 15),
         "\t2025-05-04T01:02:03.12345678Z\n": datetime(2025, 5, 4, 1, 2, 3, 123456),
+        "2025-05-04T01:02:03." + "9" * 30: datetime(2025, 5, 4, 1, 2, 3, 999999),
         "05/04/2025": datetime(2025, 5, 4),
         "5/4/2025 7:05:09": datetime(2025, 5, 4, 7, 5, 9),
         "13/04/2025": datetime(2025, 4, 13),

@@ -4,6 +4,7 @@ import json
 from datetime import UTC, datetime
 
 import pytest
+from pyspark import TaskContext
 
 from kerbwatch.plans import daily, history
 from kerbwatch.plans.dashboard import refresh_dashboard
@@ -81,6 +82,32 @@ def test_a_replay_of_the_archive_equals_running_day_by_day(day_by_day, store):
     assert rows(store.alert_log.read()) == rows(day_by_day.alert_log.read())
 
 
+def test_tasks_that_die_halfway_lose_and_repeat_nothing(spark, day_by_day, store):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    everything = all_pulls(spark).coalesce(2)
+    flaky = everything.mapInArrow(die_on_the_first_attempt, everything.schema)
+    Runner(store).run(flaky, [day(n) for n in RUNS])
+    assert contents(store) == contents(day_by_day)
+    assert rows(history.audit(store)) == rows(history.audit(day_by_day))
+
+
+def test_a_long_replay_takes_hardly_more_spark_jobs_than_a_short_one(spark, tmp_path):
+    def spark_jobs(run_count):
+        group, store = f"replay of {run_count}", ReportStore(spark, str(tmp_path / str(run_count)))
+        spark.sparkContext.setJobGroup(group, group)
+        records = [record for n in range(run_count) for record in on(n, raw(str(n)))]
+        history.replay(Runner(store), pulls(spark, records))
+        assert values(store.summaries(), "new_records_pulled") == [1] * run_count
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    short, long = run_together(spark, lambda: spark_jobs(3), lambda: spark_jobs(60))
+    assert 0 < long < short + 12
+
+
 def test_a_half_written_run_is_never_compared_with_and_is_completed_later(
     spark, day_by_day, store, monkeypatch
 ):

@@ -1,5 +1,5 @@
 from kerbwatch.operators import quality
-from kerbwatch.operators.cleaning import clean_snapshot
+from kerbwatch.operators.cleaning import clean_snapshot, typed_records
 from kerbwatch.schemas import PAYLOAD_FILES
 from tests.support import (
     MAY_6,
@@ -78,3 +78,19 @@ def test_drift_shows_a_renamed_field(spark):
         (day(1), "county", True, 3, 1),
         (day(1), "x", False, 3, 1),
     ]
+
+
+def test_a_balance_must_follow_from_charges_reductions_and_payments(spark):
+    charged = {"fine_amount": "65", "penalty_amount": "10", "payment_amount": "20"}
+    records = [raw("a", "50", reduction_amount="5", **charged), raw("b", "550055", **charged)]
+    found = quality.unreconciled_balances(typed_records(pulls(spark, records)))
+    assert rows(found) == [("b", "METER", 550055, 55, 550000)]
+
+
+def test_a_stray_spelling_points_to_the_commonest_one(spark):
+    names = ["PAY BAY", "PAY BAY", "Pay  Bay", "PAY-BAY", "PAY BAYS"]
+    snapshot = snapshot_of(spark, [ticket("1", violation=name) for name in names])
+    assert rows(quality.name_variants(snapshot)) == [
+        ("violation", "PAY-BAY", 1, "PAY BAY", 2),
+        ("violation", "Pay  Bay", 1, "PAY BAY", 2),
+    ]

@@ -30,6 +30,7 @@ from kerbwatch.queries import (
     trends,
     trends_sql,
 )
+from kerbwatch.runtime import run_together
 from tests.support import assert_matches_sql
 
 SQL = {
@@ -124,14 +125,14 @@ SQL = {
     estimates.daily_volume_forecast: estimates_sql.DAILY_VOLUME_FORECAST,
 }
 
-each_query = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
 
+@pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
+def test_on_sample_and_awkward_tables(spark, data_dir, awkward_dir, query):
+    def check(folder):
+        assert_matches_sql(query(spark, folder), SQL[query], folder)
 
-@each_query
-def test_on_the_sample_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), SQL[query], data_dir)
-
-
-@each_query
-def test_on_awkward_tables(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), SQL[query], awkward_dir)
+    run_together(
+        spark,
+        lambda: check(data_dir),
+        lambda: check(awkward_dir),
+    )

@@ -10,7 +10,7 @@ from kerbwatch.schemas import KEY, PAGE_LOG, RUN_METRICS, SNAPSHOT, SNAPSHOT_LIN
 from kerbwatch.sources import csv_history, payloads
 from kerbwatch.sources.errors import BrokenDelivery, report_errors
 from kerbwatch.sources.pages import PageWalk
-from tests.support import MAY_6, day, frame, rows, values
+from tests.support import MAY_6, day, frame, rows, snapshot_of, ticket, values
 
 
 def page(*keys):
@@ -60,12 +60,12 @@ def test_a_pull_is_walked_to_its_first_short_page_or_fails_whole(spark):
     requests = [(n, answer) for n, (answers, _) in enumerate(WALKS.values()) for answer in answers]
     log = [(seq, pull, day(seq), *answer) for seq, (pull, answer) in enumerate(requests)]
     walk = PageWalk(frame(spark, PAGE_LOG, log), page_size=2)
-    found = dict.fromkeys(values(walk.outcomes.where("status = 'ok'"), "pull_id"), "")
+    found = dict.fromkeys(values(walk.complete(), "pull_id"), "")
     for pull, *_, key in rows(walk.records(), "pull_id", "ingest_seq", "position", KEY):
         found[pull] += key
     found |= {row[0]: row[1:] for row in rows(walk.failures())}
     assert found == {pull: outcome for pull, (_, outcome) in enumerate(WALKS.values())}
-    assert rows(walk.outcomes)[0] == (0, day(0), "ok", 2, 3, 2, None)
+    assert rows(walk.outcomes())[0] == (0, day(0), "ok", 2, 3, 2, None)
     assert set(values(walk.records().where("pull_id = 0"), "report_date")) == {day(0)}
 
 
@@ -99,6 +99,13 @@ def test_a_csv_snapshot_keeps_keys_as_text(spark, tmp_path):
     ]
 
 
+def test_the_csv_copy_of_one_store_can_seed_another(spark, store):
+    snapshot = snapshot_of(spark, [ticket("007", "1.50", datetime(2026, 5, 1, 8, 30, 0, 250))])
+    store.latest_snapshot.overwrite(snapshot)
+    seed = csv_history.read_snapshot_csv(spark, store.latest_snapshot.csv.path)
+    assert rows(seed) == rows(snapshot)
+
+
 def test_the_last_line_of_a_date_wins_in_the_run_history(spark, tmp_path):
     lines = [
         ",".join(RUN_METRICS.names),
