@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.operators.alerts import alert_digest, alert_rows
+from kerbwatch.operators.cleaning import typed_records
 from kerbwatch.plans import daily, history
 from kerbwatch.plans.dashboard import refresh_dashboard
 from kerbwatch.plans.findings import RunFindings
@@ -86,6 +87,12 @@ def _catch_up(runner: Runner, options: argparse.Namespace) -> None:
     print(f"Finished {len(finished)} run(s).")
 
 
+def _merge(runner: Runner, options: argparse.Namespace) -> None:
+    """Upsert a table of pulls into the last known state of every summons."""
+    pulls = runner.store.spark.read.parquet(options.pulls)
+    runner.store.current_state.merge(typed_records(pulls, runner.settings.camera_violations))
+
+
 def _watch(runner: Runner, options: argparse.Namespace) -> None:
     """Run the daily job on pulls as they land in a folder."""
     stream = read_landed(runner.store.spark, options.landing, DATED_PULLS, options.files_per_batch)
@@ -147,8 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--previous-snapshot", help="CSV snapshot to compare the first run with")
     command("backfill", _backfill, _pull_options()).set_defaults(paginate=True)
     command("replay", _replay)
-    catch_up = command("catch-up", _catch_up)
-    catch_up.add_argument("--pulls", required=True, help="Parquet table of dated raw records")
+    for on_pulls in (command("catch-up", _catch_up), command("merge", _merge)):
+        on_pulls.add_argument("--pulls", required=True, help="Parquet table of dated raw records")
     watch = command("watch", _watch)
     watch.add_argument("--landing", required=True, help="folder in which Parquet pulls land")
     watch.add_argument("--interval", help="such as '5 minutes'; without it, stop when caught up")
@@ -186,7 +193,13 @@ def _pull_options() -> argparse.ArgumentParser:
     parser.add_argument("--camera-only", action="store_true", help="only camera tickets")
     parser.add_argument("--start-date", type=date.fromisoformat, help="first issue day")
     parser.add_argument("--end-date", type=date.fromisoformat, help="last issue day")
-    parser.add_argument("--limit", type=int, help="only this many of the newest records")
+    parser.add_argument(
+        "--limit",
+        type=int,
+        nargs="?",
+        const=DEFAULT_ROW_LIMIT,
+        help="only this many of the newest records; %(const)s if no number follows",
+    )
     parser.add_argument("--page-size", type=int, default=DEFAULT_PAGE_SIZE)
     parser.add_argument("--timeout", type=float, default=Endpoint.timeout, help="seconds")
     return parser

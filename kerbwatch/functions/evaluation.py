@@ -1,5 +1,9 @@
-"""Keeping Catalyst from repeating a costly expression."""
+"""Not paying twice for a costly expression."""
 
+from collections.abc import Callable, Hashable
+from functools import cache, wraps
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +15,20 @@ def evaluated_once(value: Column) -> Column:
     a condition below the generator that produces its column.
     """
     return F.explode(F.array(value))
+
+
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember a large expression, which takes hundreds of calls into the JVM to build.
+
+    It lives in that JVM, so it is remembered per Spark context.
+    """
+
+    @cache
+    def remembered(_: SparkContext, *arguments: Hashable) -> Column:
+        return build(*arguments)
+
+    @wraps(build)
+    def expression(*arguments: Hashable) -> Column:
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return expression

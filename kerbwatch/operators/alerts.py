@@ -3,17 +3,26 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbwatch.functions.evaluation import built_once
 from kerbwatch.functions.printing import count_text, dollar_text
 from kerbwatch.functions.ratios import Ratio, exact
 from kerbwatch.operators.runs import in_previous_run
 from kerbwatch.schemas import ALERT_LOG, TOTAL
 from kerbwatch.settings import AlertThresholds
 
+# The published type of each rule, in rule order, with the text of its message.
+MESSAGES = {
+    "record_count_pct_change": "Record count changed by %s%% (previous=%s, current=%s).",
+    "record_count_absolute_change": "Absolute net record change is %s, which exceeds threshold %s.",
+    "amount_due_pct_change": "Open amount due changed by %s%% (previous=%s, current=%s).",
+    "amount_due_absolute_change": (
+        "Absolute open amount due change is %s, which exceeds threshold %s."
+    ),
+}
 # A percentage alert is HIGH from twice its threshold, but never below these percentages.
 HIGH_COUNT_PCT_FLOOR = 75
 HIGH_AMOUNT_PCT_FLOOR = 50
@@ -42,15 +51,11 @@ class _Rule:
 class _Measure:
     """A figure that is watched by a percentage rule and by an absolute rule."""
 
-    name: str
     current: Column
     previous: Column
-    high_floor: int
     printed: Callable[[Column], Column]
-    subject: str
-    change_subject: str
 
-    def percent_rule(self, threshold: float) -> _Rule:
+    def percent_rule(self, alert_type: str, threshold: float, high_floor: float) -> _Rule:
         # Without a positive figure before it, any positive figure is a change of 100%.
         comparable = self.previous > 0
         change = F.when(comparable, (self.current - self.previous) * 100)
@@ -58,27 +63,21 @@ class _Measure:
             change.when(self.current > 0, 100).otherwise(0),
             F.when(comparable, self.previous).otherwise(1),
         )
-        text = f"{self.subject} changed by %s%% (previous=%s, current=%s)."
         figures = map(self.printed, (self.previous, self.current))
         return _Rule(
-            f"{self.name}_pct_change",
+            alert_type,
             threshold,
             fires=percent.reaches(threshold),
-            is_high=percent.reaches(max(2 * threshold, self.high_floor)),
-            message=F.format_string(text, percent.text(), *figures),
+            is_high=percent.reaches(max(2 * threshold, high_floor)),
+            message=F.format_string(MESSAGES[alert_type], percent.text(), *figures),
         )
 
-    def absolute_rule(self, threshold: float) -> _Rule:
+    def absolute_rule(self, alert_type: str, threshold: float) -> _Rule:
         change = self.current - self.previous
         fires = F.abs(change) >= exact(threshold)
-        text = f"Absolute {self.change_subject} is %s, which exceeds threshold %s."
-        return _Rule(
-            f"{self.name}_absolute_change",
-            threshold,
-            fires=fires,
-            is_high=fires,
-            message=F.format_string(text, self.printed(change), self.printed(exact(threshold))),
-        )
+        figures = map(self.printed, (change, exact(threshold)))
+        message = F.format_string(MESSAGES[alert_type], *figures)
+        return _Rule(alert_type, threshold, fires=fires, is_high=fires, message=message)
 
 
 def run_changes(run_metrics: DataFrame) -> DataFrame:
@@ -160,7 +159,7 @@ def _with_figures(summaries: DataFrame) -> DataFrame:
     return summaries.withColumns(figures)
 
 
-@cache
+@built_once
 def _fired(thresholds: AlertThresholds) -> Column:
     def alert(number: int, rule: _Rule) -> Column:
         return F.struct(
@@ -175,27 +174,12 @@ def _fired(thresholds: AlertThresholds) -> Column:
 
 
 def _rules(thresholds: AlertThresholds) -> list[_Rule]:
-    count = _Measure(
-        "record_count",
-        F.col("_total_records_pulled"),
-        F.col("_previous_record_count"),
-        HIGH_COUNT_PCT_FLOOR,
-        printed=count_text,
-        subject="Record count",
-        change_subject="net record change",
-    )
-    amount = _Measure(
-        "amount_due",
-        F.col("_total_open_amount_due"),
-        F.col("_previous_open_amount_due"),
-        HIGH_AMOUNT_PCT_FLOOR,
-        printed=dollar_text,
-        subject="Open amount due",
-        change_subject="open amount due change",
-    )
+    records, previous_records, due, previous_due = (F.col(f"_{name}") for name in _FIGURES)
+    count = _Measure(records, previous_records, count_text)
+    amount = _Measure(due, previous_due, dollar_text)
     return [
-        count.percent_rule(thresholds.count_pct),
-        count.absolute_rule(thresholds.count),
-        amount.percent_rule(thresholds.amount_pct),
-        amount.absolute_rule(thresholds.amount),
+        count.percent_rule("record_count_pct_change", thresholds.count_pct, HIGH_COUNT_PCT_FLOOR),
+        count.absolute_rule("record_count_absolute_change", thresholds.count),
+        amount.percent_rule("amount_due_pct_change", thresholds.amount_pct, HIGH_AMOUNT_PCT_FLOOR),
+        amount.absolute_rule("amount_due_absolute_change", thresholds.amount),
     ]

@@ -8,11 +8,11 @@ aggregates with one row per run or per day.
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbwatch.functions.evaluation import built_once
 from kerbwatch.functions.ratios import Ratio, signed_text
 from kerbwatch.operators.ordering import top_rows
 from kerbwatch.operators.runs import fill_steps, with_calendar
@@ -21,6 +21,8 @@ from kerbwatch.operators.volume import calendar_day, counts_in_range, day_count
 from kerbwatch.schemas import ANOMALIES, NAMES, RUN_METRIC_NAMES, SCORE, TOTAL
 from kerbwatch.settings import AnomalyRule
 
+# The published wording of an anomaly: metric, value, baseline mean, z-score and percentage.
+REASON = "%s moved to %s (baseline=%s, z=%s, pct_change=%s%%)."
 # An anomaly is HIGH from this multiple of either threshold.
 HIGH_MULTIPLE = Decimal("1.5")
 Z_SCORE_ONLY = AnomalyRule(pct_threshold=None)
@@ -185,7 +187,7 @@ def _z_score(scale: int = 1) -> Column:
     return F.when(F.col("_spread") > 0, gap / F.col("_spread")).otherwise(0.0)
 
 
-@cache
+@built_once
 def _percent_change() -> Ratio:
     defined = F.col("_total") != 0
     return Ratio(
@@ -194,12 +196,12 @@ def _percent_change() -> Ratio:
     )
 
 
-@cache
+@built_once
 def _reason() -> Column:
     # Scaling before the division keeps a z-score that ends in exactly half a hundredth a true tie.
     z_size = F.abs(F.rint(_z_score(100))).cast("decimal(34,0)") * F.lit(Decimal("0.01"))
     return F.format_string(
-        "%s moved to %s (baseline=%s, z=%s, pct_change=%s%%).",
+        REASON,
         "metric",
         F.format_number(F.col("_cents") / 100, 2),
         Ratio(F.col("_total"), F.col("_size") * 100).text(grouped=True),

@@ -6,12 +6,12 @@ record, a file or a page) and ``position``, where present, numbers the records i
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.dates import parse_timestamp
+from kerbwatch.functions.evaluation import built_once
 from kerbwatch.functions.money import amount_or_zero
 from kerbwatch.functions.text import strip_to_null
 from kerbwatch.operators.ordering import first_row
@@ -43,7 +43,7 @@ def conform(raw: DataFrame) -> DataFrame:
     return raw.withColumns(repairs) if repairs else raw
 
 
-@cache
+@built_once
 def typed_field(field: str) -> Column:
     """The cleaned value of a required text field.
 

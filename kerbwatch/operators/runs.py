@@ -1,7 +1,7 @@
 """The sequence of runs, and series that have one value per run or per day.
 
-A table with one row per date cannot outgrow the calendar, whatever the number of tickets. Such
-tables are the only ones that this package orders in a single window or broadcasts unchecked.
+A table with one row per date cannot outgrow the calendar, whatever the number of tickets. It is
+therefore safe to collect, to broadcast, and to order in a single window.
 """
 
 from collections.abc import Iterable, Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.operators.ordering import first_row
+from kerbwatch.operators.skew import shuffle_width
 
 
 def report_dates(frame: DataFrame) -> list[date]:
@@ -100,10 +101,11 @@ def fill_steps(
     """Give each series a row for every ``step`` from 1 to ``last``, with 0 where it had none.
 
     Each row generates the missing steps around it, so no grid of keys and steps is joined, and the
-    result stays partitioned by ``keys`` for the windows that follow.
+    result stays partitioned by ``keys`` for the windows that follow. The number of partitions is
+    fixed because Spark would size them by the few rows that go in, not by the many that come out.
     """
     in_order = Window.partitionBy(*keys).orderBy(step)
-    covering = series.select(
+    covering = series.repartition(shuffle_width(series), *keys).select(
         *keys,
         *measures,
         F.col(step).alias("_own"),

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.operators.skew import shuffle_width
+from kerbwatch.runtime import checkpointed
 from kerbwatch.schemas import KEY
 
 # Sketches of 2^15 entries have a standard error of about 0.6%.
@@ -16,7 +17,7 @@ LG_SKETCH_SIZE = 15
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 
-_TILE_RUNS = 8
+_RUNS_PER_BAND = 8
 
 
 def distinct_summonses(records: DataFrame, runs: int = 7) -> DataFrame:
@@ -40,42 +41,44 @@ def snapshot_churn(records: DataFrame) -> DataFrame:
     """For any two runs, about how many keys they share and how many only one of them has.
 
     The answer has a row per pair of dates, but tickets are never paired: they are read once into a
-    theta sketch per run. The triangle of date pairs is cut into tiles of a fixed size, and a sketch
-    is shuffled once per tile rather than once per pair.
+    theta sketch per run. Runs are grouped into bands of a fixed size and two bands meet in one
+    task, so a sketch is shuffled once per band rather than once per pair.
     """
     in_order = Window.orderBy("report_date")
     all_runs = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sketches = (
+    sketches = checkpointed(
         records.groupBy("report_date")
         .agg(F.theta_sketch_agg(KEY, LG_SKETCH_SIZE).alias("sketch"))
-        .withColumns(
-            {
-                "band": F.ceil(F.row_number().over(in_order) / _TILE_RUNS),
-                "last_band": F.ceil(F.count("*").over(all_runs) / _TILE_RUNS),
-            }
-        )
+        .withColumn("band", F.ceil(F.row_number().over(in_order) / _RUNS_PER_BAND))
+        .withColumn("last_band", F.max("band").over(all_runs))
     )
+    bands = ["earlier_band", "later_band"]
 
     def side(own: str, other: str, other_bands: Column) -> DataFrame:
         return sketches.select(
             F.col("report_date").alias(f"{own}_date"),
             F.col("sketch").alias(own),
+            F.theta_sketch_estimate("sketch").alias(f"{own}_keys"),
             F.col("band").alias(f"{own}_band"),
             F.explode(other_bands).alias(f"{other}_band"),
-        ).repartition(shuffle_width(records), *tile)
+        ).repartition(shuffle_width(records), *bands)
+
+    def only_in(own: str) -> Column:
+        return F.greatest(F.col(f"{own}_keys") - F.col("shared_keys"), F.lit(0))
 
-    tile = ["earlier_band", "later_band"]
     earlier = side("earlier", "later", F.sequence("band", "last_band"))
     later = side("later", "earlier", F.sequence(F.lit(1), "band"))
+    shared = F.theta_sketch_estimate(F.theta_intersection("earlier", "later"))
     return (
-        earlier.join(later.hint("merge"), tile)
+        earlier.join(later.hint("merge"), bands)
         .where(F.col("earlier_date") < F.col("later_date"))
+        .withColumn("shared_keys", shared)
         .select(
             "earlier_date",
             "later_date",
-            F.theta_sketch_estimate(F.theta_intersection("earlier", "later")).alias("shared_keys"),
-            F.theta_sketch_estimate(F.theta_difference("later", "earlier")).alias("new_keys"),
-            F.theta_sketch_estimate(F.theta_difference("earlier", "later")).alias("missing_keys"),
+            "shared_keys",
+            only_in("later").alias("new_keys"),
+            only_in("earlier").alias("missing_keys"),
         )
     )
 

@@ -12,7 +12,7 @@ from kerbwatch.plans.runner import Runner
 from kerbwatch.queries.inputs import REPORT_DATE, DataFolder, empty_store, with_doubles
 from kerbwatch.queries.sources import RECORDED_PAGE_SIZE
 from kerbwatch.runtime import fresh_folder
-from kerbwatch.settings import DEFAULT_ROW_LIMIT, PullFilter
+from kerbwatch.settings import PullFilter
 
 BACKFILL_RANGE = PullFilter(start_date=date(2025, 1, 1), end_date=date(2025, 3, 31))
 
@@ -24,7 +24,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bounded_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`daily_run` on only the 50,000 most recently issued records."""
-    return _run_after_stored_state(spark, data_dir, PullFilter(limit=DEFAULT_ROW_LIMIT))
+    return _run_after_stored_state(spark, data_dir, PullFilter().newest())
 
 
 def filtered_run(spark: SparkSession, data_dir: str) -> DataFrame:

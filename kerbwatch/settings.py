@@ -1,6 +1,6 @@
 """The choices a run can be given, with their defaults."""
 
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from datetime import date
 
 # The violation types that count as camera tickets.
@@ -33,6 +33,10 @@ class PullFilter:
         if self.limit is not None and self.limit < 0:
             raise ValueError(f"limit must not be negative, got {self.limit}")
 
+    def newest(self, limit: int = DEFAULT_ROW_LIMIT) -> "PullFilter":
+        """The same filters as a bounded pull of the ``limit`` most recently issued records."""
+        return replace(self, limit=limit)
+
 
 @dataclass(frozen=True)
 class AlertThresholds:

@@ -1,7 +1,6 @@
 """The raw archive: every record as it arrived, so that any run can be replayed."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,51 +13,57 @@ from kerbwatch.storage.tables import Table, empty_frame
 
 # The fastest gzip level shrinks repetitive JSON about sevenfold, and any tool can read it.
 _COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+_HEADER = schema_of(ingest_seq=LONG, position=INT, report_date=DATE)
 
 
 class RawArchive:
     """Compressed JSON Lines in one folder per report date.
 
     A line reads ``{"report_date": ..., "ingest_seq": ..., "record": {...}}``. The record keeps all
-    its fields, known or not, and cannot clash with the bookkeeping around it.
+    its fields, known or not, and cannot clash with the bookkeeping around it. ``by`` names
+    whole-number columns that get a level of folders above the dates.
     """
 
     def __init__(self, spark: SparkSession, path: str, by: tuple[str, ...] = ()) -> None:
         self._spark = spark
         self._path = path
         self._by = by
+        self._levels = (*by, "report_date")
 
     def overwrite(self, pulls: DataFrame, partitions: Sequence = ()) -> None:
         """Replace the folders that ``pulls`` has records for, and those of ``partitions``."""
-        self._write(pulls, (*self._by, "report_date"), partitions)
+        self._write(pulls, self._levels, partitions)
 
     def add_delivery(self, pulls: DataFrame, delivery: int) -> None:
         """Add records to their dates. Adding the same ``delivery`` again replaces it."""
         columns = {"record_json": self._record(pulls), "delivery": F.lit(delivery)}
-        self._write(pulls.withColumns(columns), (*self._by, "report_date", "delivery"), ())
+        self._write(pulls.withColumns(columns), (*self._levels, "delivery"), ())
 
     def read(
-        self, dates: Sequence[date] | None = None, record: StructType = RAW_RECORD
+        self, partitions: Sequence | None = None, record: StructType = RAW_RECORD
     ) -> DataFrame:
-        """The pulls of ``dates`` (by default all), with the fields that ``record`` declares."""
-        line = schema_of(ingest_seq=LONG, position=INT, report_date=DATE, record=record)
-        wanted = [self._path] if dates is None else [f"{self._path}/report_date={d}" for d in dates]
+        """The pulls in ``partitions``, by default all, with the fields that ``record`` declares."""
+        line = schema_of(schema_of(**dict.fromkeys(self._by, LONG)), _HEADER, record=record)
+        wanted = [self._path]
+        if partitions is not None:
+            wanted = [f"{self._path}/{self._levels[0]}={value}" for value in partitions]
         paths = folders.existing(self._spark, wanted)
         if paths:
+            # Dates that came in deliveries have one more level of folders than the others.
             lines = self._spark.read.json(paths, line, recursiveFileLookup=True)
         else:
             lines = empty_frame(self._spark, line)
-        return lines.select("ingest_seq", "position", "report_date", "record.*")
+        return lines.select(*self._by, *_HEADER.names, "record.*")
 
     def _record(self, pulls: DataFrame) -> Column:
         """The record's own JSON text if it came with one, else all columns that describe it."""
         if "record_json" in pulls.columns:
             return F.col("record_json")
-        bookkeeping = {*self._by, "report_date", *arrival_order(pulls)}
+        bookkeeping = {*self._levels, *arrival_order(pulls)}
         return F.to_json(F.struct(*(f"`{c}`" for c in pulls.columns if c not in bookkeeping)))
 
     def _write(self, pulls: DataFrame, levels: tuple[str, ...], partitions: Sequence) -> None:
-        header = F.to_json(F.struct("report_date", *arrival_order(pulls)))
+        header = F.to_json(F.struct(*self._levels, *arrival_order(pulls)))
         opening = F.replace(header, F.lit("}"), F.lit(',"record":'))
         line = F.concat(opening, self._record(pulls), F.lit("}"))
         lines = pulls.select(*levels, line.alias("line"))

@@ -1,4 +1,4 @@
-"""The small tables that grow by a few rows with every run."""
+"""The tables that grow by a few rows with every run, and are small enough for one file."""
 
 from collections.abc import Sequence
 from datetime import date, datetime

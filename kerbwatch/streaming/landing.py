@@ -1,6 +1,7 @@
 """Reading a landing folder as a stream, and running a job on it."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,10 +23,14 @@ def read_landed(
 
 
 class StreamingJob(ABC):
-    """Applies each micro-batch to stored tables, and resumes from ``checkpoint`` after a stop."""
+    """Applies each micro-batch to stored tables, and resumes from ``checkpoint`` after a stop.
 
-    def __init__(self, checkpoint: str) -> None:
+    Spark cannot prune columns through ``foreachBatch``, so a job names the ``columns`` it reads.
+    """
+
+    def __init__(self, checkpoint: str, columns: Sequence[str] = ("*",)) -> None:
         self._checkpoint = checkpoint
+        self._columns = columns
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -34,8 +39,8 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new data every ``interval``; without one, take what has landed and end."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
-        return writer.option("checkpointLocation", self._checkpoint).start()
+        writer = stream.select(*self._columns).writeStream.foreachBatch(self.apply)
+        return writer.trigger(**trigger).option("checkpointLocation", self._checkpoint).start()
 
     def drain(self, stream: DataFrame) -> None:
         """Process all that has landed, then return."""

@@ -34,6 +34,8 @@ from kerbwatch.storage.snapshots import DatedSnapshots
 from kerbwatch.storage.tables import Table, VersionedTable
 from kerbwatch.streaming.landing import StreamingJob
 
+_ARRIVAL = ("ingest_seq", "report_date")
+_METRIC_FIELDS = (KEY, "amount_due", "violation")
 _METRIC_COLUMNS = (KEY, "amount_due", "is_camera_violation", "report_date")
 
 
@@ -89,7 +91,7 @@ class SnapshotStream(StreamingJob):
     def __init__(
         self, spark: SparkSession, root: str, settings: RunSettings = RunSettings()
     ) -> None:
-        super().__init__(f"{root}/checkpoint")
+        super().__init__(f"{root}/checkpoint", (*_ARRIVAL, *RAW_TICKET.names))
         self._landed = LandedRecords(spark, f"{root}/landed", SNAPSHOT.names, settings)
         self.snapshots = DatedSnapshots(spark, f"{root}/snapshots")
 
@@ -104,7 +106,7 @@ class RunMetricsStream(StreamingJob):
     def __init__(
         self, spark: SparkSession, root: str, settings: RunSettings = RunSettings()
     ) -> None:
-        super().__init__(f"{root}/checkpoint")
+        super().__init__(f"{root}/checkpoint", (*_ARRIVAL, *_METRIC_FIELDS))
         self._settings = settings
         self._landed = LandedRecords(spark, f"{root}/landed", _METRIC_COLUMNS, settings)
         self.run_metrics = RunLedger(spark, f"{root}/run_metrics", RUN_METRICS)

@@ -8,6 +8,7 @@ from kerbwatch.schemas import DAILY_TREND, DATE, KEY, LONG, MONEY, TEXT, schema_
 from kerbwatch.storage.tables import Table, VersionedTable
 from kerbwatch.streaming.landing import StreamingJob
 
+_RAW_COLUMNS = ("ingest_seq", KEY, "issue_date", "amount_due", "payment_amount")
 _TICKET = schema_of(issue_day=DATE, amount_due=MONEY, payments=MONEY)
 _COUNTED = schema_of(
     summons_number=TEXT, ingest_seq=LONG, ticket=_TICKET, displaced=_TICKET, batch_id=LONG
@@ -23,7 +24,7 @@ class DailyTrendStream(StreamingJob):
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(f"{root}/checkpoint")
+        super().__init__(f"{root}/checkpoint", _RAW_COLUMNS)
         self._counted = Table(spark, f"{root}/counted", _COUNTED, partition_by=("batch_id",))
         self._changes = Table(spark, f"{root}/changes", _CHANGES, partition_by=("batch_id",))
         self.trend = VersionedTable(spark, f"{root}/trend", DAILY_TREND)
@@ -47,7 +48,8 @@ def _now_counting(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     records = typed_records(batch).select(KEY, "ingest_seq", ticket.alias("ticket"))
     candidates = keep_first(records, by=()).alias("new")
     same_key = F.col(f"new.{KEY}").eqNullSafe(F.col(f"old.{KEY}"))
-    rivals = earlier.alias("old").join(records.alias("new"), same_key, "left_semi")
+    batch_keys = records.select(KEY).distinct().alias("new")
+    rivals = earlier.alias("old").join(batch_keys, same_key, "left_semi")
     standing = F.col("old.ingest_seq")
     return (
         candidates.join(keep_first(rivals, by=()).alias("old"), same_key, "left")

@@ -114,14 +114,19 @@ def assert_same_rows(actual, expected):
         assert len(got) == len(wanted) and all(map(_close, got, wanted)), (got, wanted)
 
 
-def assert_matches_sql(result, sql, data_dir):
-    """``result`` has the columns and rows that DuckDB gives for ``sql`` on the data folder."""
+def run_sql(sql, data_dir):
+    """The column names and rows that DuckDB gives for ``sql`` on a data folder."""
     with duckdb.connect() as database:
         for table in SOURCE_TABLES | STATE_TABLES:
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        expected = database.sql(sql)
-        assert result.columns == list(expected.columns)
-        assert_same_rows(result.collect(), expected.fetchall())
+        result = database.sql(sql)
+        return list(result.columns), result.fetchall()
+
+
+def assert_matches_sql(result, sql, data_dir):
+    columns, expected = run_sql(sql, data_dir)
+    assert result.columns == columns
+    assert_same_rows(result.collect(), expected)
 
 
 def files_under(folder):

@@ -61,6 +61,15 @@ def test_catching_up_and_replaying_under_other_camera_types(kerbwatch, store, tm
     assert values(store.summaries(), "total_camera_violations") == [1, 1]
 
 
+def test_watching_a_folder_and_merging_its_pulls(kerbwatch, store, tmp_path):
+    records = numbered(on(1, raw("a", "5"), raw("b", "5")) + on(2, raw("b", "0")))
+    write_parquet(str(tmp_path / "landing" / "first.parquet"), DATED_PULLS, records)
+    assert kerbwatch("watch", "--landing", tmp_path / "landing") == 0
+    assert store.finished_dates() == [day(1), day(2)]
+    assert kerbwatch("merge", "--pulls", tmp_path / "landing") == 0
+    assert rows(store.current_state.read(), KEY, "amount_due") == [("a", 5), ("b", 0)]
+
+
 def test_backfilling_from_a_table(kerbwatch, store, tmp_path):
     table = tmp_path / "pull.parquet"
     write_parquet(str(table), DATED_PULLS, numbered(sample_records()))

@@ -1,10 +1,7 @@
 """Each model against a brute-force version, or on outliers that the test plants."""
 
-import math
 import random
-import statistics
 from decimal import Decimal
-from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -17,6 +14,7 @@ from kerbwatch.models.isolation import isolation_anomalies
 from kerbwatch.models.shifts import level_shifts
 from kerbwatch.operators.runs import run_calendar
 from kerbwatch.schemas import DATE, LONG, RUN_METRICS, TEXT, TOTAL, schema_of
+from tests import brute_force
 from tests.support import assert_same_rows, day, frame, rows, snapshot_of, ticket, values
 
 
@@ -34,16 +32,6 @@ def noisy(chance, *levels):
 
 
 def test_sigma_clipping_agrees_with_a_plain_loop(spark):
-    def clipped(counts):
-        kept, removals = [Fraction(count) for count in counts if count], 0
-        observed = len(kept)
-        while True:
-            mean, variance = statistics.mean(kept), statistics.pvariance(kept)
-            usual = [count for count in kept if not variance or (count - mean) ** 2 < 9 * variance]
-            if usual == kept:
-                return observed, len(kept), removals, float(mean), math.sqrt(variance)
-            kept, removals = usual, removals + 1
-
     series = {
         "spikes": noisy(random.Random(5), (200, 20)) + [45, 90, 400, 5000],
         "exactly three deviations": [1] * 9 + [11],
@@ -51,21 +39,14 @@ def test_sigma_clipping_agrees_with_a_plain_loop(spark):
         "flat": [4] * 20,
         "single day": [0, 3],
     }
-    expected = [(name, *clipped(counts)) for name, counts in series.items()]
+    expected = [
+        (name, *brute_force.sigma_clipped([count for count in counts if count]))
+        for name, counts in series.items()
+    ]
     assert_same_rows(robust_baselines(tallies(spark, series)).collect(), expected)
 
 
 def test_level_shifts_agree_with_trying_every_cut(spark):
-    def error(counts):
-        return len(counts) * statistics.pvariance(map(Fraction, counts))
-
-    def cuts(counts, start=0):
-        options = [(error(counts[:k]) + error(counts[k:]), k) for k in range(14, len(counts) - 13)]
-        if not options or not error(counts) or min(options)[0] > error(counts) * Fraction(9, 10):
-            return []
-        k = min(options)[1]
-        return [*cuts(counts[:k], start), start + k, *cuts(counts[k:], start + k)]
-
     chance = random.Random(6)
     series = {
         "steps": noisy(chance, (30, 10), (25, 30), (35, 18)),
@@ -75,12 +56,11 @@ def test_level_shifts_agree_with_trying_every_cut(spark):
         "flat": [3] * 90,
         "huge": [10**12] * 45 + [10**12 + 1] * 45,
     }
-    expected = []
-    for name, counts in series.items():
-        bounds = [0, *cuts(counts), len(counts)]
-        for before, cut, after in zip(bounds, bounds[1:], bounds[2:]):
-            means = map(statistics.fmean, (counts[before:cut], counts[cut:after]))
-            expected.append((name, day(cut), *means))
+    expected = [
+        (name, day(cut), *means)
+        for name, counts in series.items()
+        for cut, *means in brute_force.shifts(counts)
+    ]
     series["flat"] += [500] * 30
     assert {"steps", "stops", "tie", "huge"} <= {row[0] for row in expected}
     assert_same_rows(level_shifts(tallies(spark, series), day(0), day(89)).collect(), expected)
@@ -112,7 +92,7 @@ def scored_tickets(spark, tickets):
 
 def test_settlement_probabilities_are_those_of_the_penalised_optimum(spark):
     chance = random.Random(8)
-    tickets, features, labels, still_open = [], [], [], {}
+    tickets, examples, still_open = [], [], {}
     for key in map(str, range(400)):
         camera, due = chance.random() < 0.3, chance.choice((5, 35, 65, 400))
         age = chance.choice((None, -3, 2, 40, 300))
@@ -120,20 +100,14 @@ def test_settlement_probabilities_are_those_of_the_penalised_optimum(spark):
         common = {"issued": age and day(1 - age), "is_camera_violation": camera}
         tickets.append(ticket(key, due, report_date=day(1), **common))
         tickets.append(ticket(key, -1 if settled else due, report_date=day(3), **common))
-        features.append([1, camera, math.log1p(due), math.log1p(max(age or 0, 0))])
-        labels.append(settled)
+        examples.append((camera, due, age, settled))
         if not settled:
-            still_open[key] = [*features[-1][:3], math.log1p(max(age + 2, 0) if age else 0)]
+            still_open[key] = (camera, due, age and age + 2)
     tickets += [ticket(key, 9, report_date=day(1)) for key in ("vanishes", None)]
     tickets += [ticket(None, 0, report_date=day(3))]
 
-    x, y, weights = np.array(features), np.array(labels), np.zeros(4)
-    penalty = np.diag([0, 0.001, 0.001, 0.001])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-x @ weights))
-        hessian = (x.T * p * (1 - p)) @ x / len(y) + penalty
-        weights -= np.linalg.solve(hessian, x.T @ (p - y) / len(y) + penalty @ weights)
-    expected = {key: 1 / (1 + math.exp(-weights @ row)) for key, row in still_open.items()}
+    predict = brute_force.settlement_model(examples)
+    expected = {key: predict(*traits) for key, traits in still_open.items()}
     scores = dict(rows(scored_tickets(spark, tickets), "summons_number", "settle_probability"))
     assert scores == pytest.approx(expected, abs=1e-7)
 

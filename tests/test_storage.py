@@ -8,7 +8,16 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from kerbwatch.operators.cleaning import typed_records
-from kerbwatch.schemas import ALERT_LOG, ALERTS, DATED_PULLS, KEY, RUN_METRICS, SNAPSHOT
+from kerbwatch.schemas import (
+    ALERT_LOG,
+    ALERTS,
+    DATED_PULLS,
+    KEY,
+    PAYLOAD_FILES,
+    RUN_METRICS,
+    SNAPSHOT,
+)
+from kerbwatch.sources.payloads import payload_records
 from kerbwatch.storage.tables import FILE_FORMATS
 from tests.support import (
     MAY_6,
@@ -68,6 +77,14 @@ def test_the_archive_keeps_fields_that_no_schema_declares(spark, store, tmp_path
     }
 
 
+def test_records_of_indented_json_files_are_archived_one_per_line(spark, store):
+    records = [{"summons_image": "not an object", KEY: text} for text in AWKWARD_TEXTS]
+    files = frame(spark, PAYLOAD_FILES, [(7, MAY_6, "pull.json", json.dumps(records, indent=2))])
+    store.raw.overwrite(payload_records(files))
+    expected = [(7, position, text) for position, text in enumerate(AWKWARD_TEXTS)]
+    assert rows(store.raw.read(), "ingest_seq", "position", KEY) == expected
+
+
 def test_a_rerun_replaces_its_report_date_even_with_nothing(spark, store):
     dates = [day(1), day(2), day(3)]
     first = [ticket(key, report_date=report_date) for key in "ab" for report_date in dates]
