@@ -21,7 +21,8 @@ PREVIEW_ROWS = 500
 def facet_values(tickets: DataFrame) -> DataFrame:
     """The names that each filter offers, numbered in alphabetical order."""
     names = tickets.unpivot([], list(FACETS), "facet", "value").dropna().distinct()
-    return number_rows(names, ["facet"], ["value"]).select("facet", "position", "value")
+    numbered = number_rows(names, ["facet"], ["value"])
+    return numbered.select("facet", F.col("position").cast("int"), "value")
 
 
 def filter_facets(

@@ -70,7 +70,7 @@ def latest_issued(
         newest = number_rows(dated, [], order, number).where(F.col(number) <= limit)
     else:
         newest = top_rows(dated, [], order, min(limit, merge_rows), number)
-    return newest.drop("_issued", "_key")
+    return newest.withColumn(number, F.col(number).cast("int")).drop("_issued", "_key")
 
 
 def _passes(

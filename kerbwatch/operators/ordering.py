@@ -62,5 +62,5 @@ def number_rows(
         .agg(F.count("*").alias("size"), F.max("_row").alias("last_row"))
         .select(*by, "_part", (F.sum("size").over(so_far) - F.col("last_row")).alias("_shift"))
     )
-    place = (F.col("_row") + F.col("_shift")).cast("int")
+    place = F.col("_row") + F.col("_shift")
     return placed.join(shifts, [*by, "_part"]).select(*frame.columns, place.alias(number))

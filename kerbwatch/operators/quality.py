@@ -50,6 +50,13 @@ def with_checks(counts: DataFrame, checked: StructType) -> DataFrame:
     )
 
 
+def failure_lines(layout: str) -> Column:
+    """For each failed one of ``checks``, its name and details printed into ``layout``."""
+    return F.transform(
+        _failures(), lambda check: F.format_string(layout, check["check_name"], check["details"])
+    )
+
+
 def quality_checks(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per check with ``PASS`` or ``FAIL`` and its details, from one aggregation."""
     return _checked(frame, by).select(*by, F.inline("checks"))
@@ -57,9 +64,7 @@ def quality_checks(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def quality_verdict(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Whether all checks passed, with one line of text for each that failed."""
-    lines = F.transform(
-        _failures(), lambda check: F.concat_ws(": ", check["check_name"], check["details"])
-    )
+    lines = failure_lines("%s: %s")
     return _checked(frame, by).select(
         *by,
         (F.col("checks_failed") == 0).alias("all_passed"),

@@ -15,6 +15,7 @@ from kerbwatch.operators.alerts import alert_line, alert_rows
 from kerbwatch.operators.anomalies import current_anomalies, metric_anomalies, recent_anomalies
 from kerbwatch.operators.cleaning import stamp
 from kerbwatch.operators.comparison import biggest_movers
+from kerbwatch.operators.quality import failure_lines
 from kerbwatch.operators.runs import calendar_of, on_dates
 from kerbwatch.operators.tallies import tally
 from kerbwatch.plans.findings import RunFindings
@@ -88,16 +89,12 @@ def status_note(summary: DataFrame, anomalies: DataFrame) -> DataFrame:
         .groupBy("report_date", "anomaly_count")
         .agg(F.sort_array(F.collect_list(finding))["line"].alias("findings"))
     )
-    failures = F.transform(
-        F.filter("checks", lambda check: check["result"] == "FAIL"),
-        lambda check: F.format_string("- [FAIL] %s: %s", check["check_name"], check["details"]),
-    )
     note = F.concat_ws(
         "\n",
         *(markdown.figure(summary, name, _FIGURES[name]) for name in _STATUS_FIGURES),
         F.format_string("- Anomalies: %d", F.zeroifnull("anomaly_count")),
         "findings",
-        failures,
+        failure_lines("- [FAIL] %s: %s"),
     )
     return summary.join(findings, "report_date", "left").select("report_date", note.alias("note"))
 

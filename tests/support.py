@@ -1,5 +1,6 @@
 """Building small tables and comparing results. All tickets in the tests are made up."""
 
+import csv
 import math
 import os
 from contextlib import contextmanager
@@ -19,6 +20,16 @@ SPEEDING = "PHTO SCHOOL ZN SPEED VIOLATION"
 RED_LIGHT = "FAILURE TO STOP AT RED LIGHT"
 BUS_LANE = "BUS LANE VIOLATION"
 
+# The sample pull with known results: five summonses, one of them twice and one without a date.
+SAMPLE_PULL = """\
+1000000001,2026-05-05T00:00:00.000,PHTO SCHOOL ZN SPEED VIOLATION,50,10,0,0,60,NY,DEP
+1000000002,2026-05-05T00:00:00.000,NO PARKING-STREET CLEANING,65,0,5,20,50,K,NYPD
+1000000003,2026-05-04T00:00:00.000,FAILURE TO STOP AT RED LIGHT,50,15,0,0,65,Q,DOT
+1000000004,2026-05-04T00:00:00.000,BUS LANE VIOLATION,115,25,10,0,150,BX,DOT
+1000000004,2026-05-04T00:00:00.000,BUS LANE VIOLATION,115,25,10,0,150,BX,DOT
+1000000005,invalid-date,DOUBLE PARKING,95,0,0,0,95,R,NYPD
+"""
+
 
 def day(number):
     """The date that is ``number`` days into May 2026."""
@@ -75,18 +86,8 @@ def snapshot_of(spark, tickets):
 
 
 def sample_records():
-    """Six records of five summonses, three of them camera tickets and one without a valid date."""
-    fields = ("summons_number", "issue_date", "violation", *schemas.AMOUNTS, "county")
-    records = [
-        ("0041", "2026-05-05T00:00:00.000", SPEEDING, "50", "10", "0", "0", "60", "N"),
-        ("0042", "2026-05-05T00:00:00.000", "SWEEPER ROUTE", "65", "0", "5", "20", "50", "E"),
-        ("0043", "2026-05-04T00:00:00.000", RED_LIGHT, "50", "15", "0", "0", "65", "S"),
-        ("0044", "2026-05-04T00:00:00.000", BUS_LANE, "115", "25", "10", "0", "150", "W"),
-        ("0044", "2026-05-04T00:00:00.000", BUS_LANE, "115", "25", "10", "0", "150", "W"),
-        ("0045", "not recorded", "DOUBLE PARKING", "95", "0", "0", "0", "95", "C"),
-    ]
-    agencies = ("PARKS", "WARDENS", "ROADS", "ROADS", "ROADS", "WARDENS")
-    return [dict(zip(fields, r), issuing_agency=a) for r, a in zip(records, agencies)]
+    """The sample pull as raw records."""
+    return list(csv.DictReader(SAMPLE_PULL.splitlines(), schemas.REQUIRED_FIELDS))
 
 
 def rows(result, *columns):

@@ -18,11 +18,11 @@ def test_the_sample_becomes_five_typed_rows(spark):
     snapshot = clean_snapshot(pulls(spark, sample_records()), MAY_6)
     assert snapshot.dtypes == [(field.name, field.dataType.simpleString()) for field in SNAPSHOT]
     assert rows(snapshot, KEY, "issue_date", "amount_due", "is_camera_violation") == [
-        ("0041", datetime(2026, 5, 5), 60, True),
-        ("0042", datetime(2026, 5, 5), 50, False),
-        ("0043", datetime(2026, 5, 4), 65, True),
-        ("0044", datetime(2026, 5, 4), 150, True),
-        ("0045", None, 95, False),
+        ("1000000001", datetime(2026, 5, 5), 60, True),
+        ("1000000002", datetime(2026, 5, 5), 50, False),
+        ("1000000003", datetime(2026, 5, 4), 65, True),
+        ("1000000004", datetime(2026, 5, 4), 150, True),
+        ("1000000005", None, 95, False),
     ]
 
 

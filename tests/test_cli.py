@@ -20,7 +20,8 @@ def kerbwatch(spark, store, monkeypatch):
 def test_moving_over_from_csv_files(kerbwatch, store, tmp_path, capsys):
     files = {
         "pull.json": json.dumps(sample_records()),
-        "snapshot.csv": ",".join(SNAPSHOT.names) + "\n0041,,A,0,0,0,0,400,N,X,False,2026-05-05",
+        "snapshot.csv": ",".join(SNAPSHOT.names)
+        + "\n1000000001,,A,0,0,0,0,400,N,X,False,2026-05-05",
         "alerts.csv": "timestamp_utc,report_date,type,severity,message\nthen,2026-05-01,a,HIGH,old",
         "metrics.csv": "report_date,records,total_amount_due,camera_records\n"
         + "\n".join(f"{day(-n)},1,400,3" for n in range(7)),
@@ -48,7 +49,7 @@ def test_moving_over_from_csv_files(kerbwatch, store, tmp_path, capsys):
         "amount_due_absolute_change",
         "record_count_pct_change",
     ]
-    assert kerbwatch("dashboard", "--county", "W", "--county", "S") == 0
+    assert kerbwatch("dashboard", "--county", "BX", "--county", "Q") == 0
     assert "215.00" in capsys.readouterr().out
 
 
@@ -74,7 +75,7 @@ def test_backfilling_from_a_table(kerbwatch, store, tmp_path):
     table = tmp_path / "pull.parquet"
     write_parquet(str(table), DATED_PULLS, numbered(sample_records()))
     assert kerbwatch("backfill", "--input-table", table, "--end-date", day(4)) == 0
-    assert rows(store.issue_days.read(), KEY) == [("0043",), ("0044",)]
+    assert rows(store.issue_days.read(), KEY) == [("1000000003",), ("1000000004",)]
 
 
 @pytest.mark.parametrize(

@@ -67,11 +67,11 @@ def test_age_bands_include_their_bounds(spark):
 def test_top_tables_of_the_sample(sample):
     top_three = rankings.top_violations(sample, 3)
     assert rows(top_three, "rank", "amount_due") == [(1, 150), (2, 95), (3, 65)]
-    assert [row[1] for row in rows(rankings.top_counties(sample))] == ["W", "C", "S", "N", "E"]
+    assert [row[1] for row in rows(rankings.top_counties(sample))] == ["BX", "R", "Q", "NY", "K"]
     assert rows(rankings.top_agencies(sample)) == [
-        (1, "ROADS", 2, 215),
-        (2, "WARDENS", 2, 145),
-        (3, "PARKS", 1, 60),
+        (1, "DOT", 2, 215),
+        (2, "NYPD", 2, 145),
+        (3, "DEP", 1, 60),
     ]
 
 
@@ -95,9 +95,9 @@ def test_trends_of_the_sample_leave_out_the_undated_ticket(sample):
 
 def test_top_series_keeps_the_undated_ticket(sample):
     assert rows(trends.top_series(sample, "issuing_agency", limit=2)) == [
-        (day(4), "ROADS", 2, 215),
-        (day(5), "WARDENS", 1, 50),
-        (None, "WARDENS", 1, 95),
+        (day(4), "DOT", 2, 215),
+        (day(5), "NYPD", 1, 50),
+        (None, "NYPD", 1, 95),
     ]
 
 
@@ -114,9 +114,9 @@ def test_rolling_and_recent_days_count_observed_days_not_calendar_days(spark):
 def test_the_matrix_has_zeros_in_gaps_and_nulls_in_spare_slots(sample):
     series = trends.top_series(sample, "issuing_agency", limit=2)
     assert rows(trends.series_matrix(series, "issuing_agency", "agency", width=3)) == [
-        (day(4), "ROADS", 2, "WARDENS", 0, None, None),
-        (day(5), "ROADS", 0, "WARDENS", 1, None, None),
-        (None, "ROADS", 0, "WARDENS", 1, None, None),
+        (day(4), "DOT", 2, "NYPD", 0, None, None),
+        (day(5), "DOT", 0, "NYPD", 1, None, None),
+        (None, "DOT", 0, "NYPD", 1, None, None),
     ]
 
 
