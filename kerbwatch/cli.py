@@ -16,7 +16,7 @@ from kerbwatch.plans import daily, history
 from kerbwatch.plans.dashboard import refresh_dashboard
 from kerbwatch.plans.findings import RunFindings
 from kerbwatch.plans.notify import post_digests
-from kerbwatch.plans.report import publish_report, report_sections, status_note
+from kerbwatch.plans.report import report_on
 from kerbwatch.plans.runner import Runner
 from kerbwatch.runtime import session_builder
 from kerbwatch.schemas import ALERT_LOG, DATED_PULLS, SELECTIONS
@@ -31,8 +31,9 @@ from kerbwatch.settings import (
 from kerbwatch.sources.csv_history import read_run_history_csv, read_snapshot_csv
 from kerbwatch.sources.endpoint import Endpoint, read_endpoint
 from kerbwatch.sources.payloads import read_json_pull
+from kerbwatch.storage import folders
 from kerbwatch.storage.store import ReportStore
-from kerbwatch.storage.tables import Table
+from kerbwatch.storage.tables import Table, empty_frame
 from kerbwatch.streaming.landing import read_landed
 from kerbwatch.streaming.runs import IncrementalRuns
 
@@ -59,15 +60,17 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _daily(runner: Runner, options: argparse.Namespace) -> None:
     """Pull, clean, check, compare, analyse and alert, then publish the report."""
     store, choice = runner.store, _choice(options)
-    previous = None
-    if options.previous_snapshot:
-        previous = read_snapshot_csv(store.spark, options.previous_snapshot)
-    daily.run_daily(runner, _source(runner, options, choice), options.report_date, choice, previous)
-    run = RunFindings.from_store(store, options.report_date, previous)
-    publish_report(store, report_sections(run, runner.settings.anomaly_rule), options.report_date)
+    daily.run_daily(runner, _source(runner, options, choice), options.report_date, choice)
+    run = RunFindings.from_store(store, options.report_date)
     if webhook := os.environ.get(WEBHOOK_VARIABLE, "").strip():
         post_digests(webhook, alert_digest(alert_rows(run.summary)))
-    print(status_note(run.summary, store.results["daily_metric_anomalies"].read()).first().note)
+    print(report_on(store, run, runner.settings.anomaly_rule))
+
+
+def _report(runner: Runner, options: argparse.Namespace) -> None:
+    """Publish the report of a run that was finished by another command."""
+    run = RunFindings.from_store(runner.store, options.report_date)
+    print(report_on(runner.store, run, runner.settings.anomaly_rule))
 
 
 def _backfill(runner: Runner, options: argparse.Namespace) -> None:
@@ -111,10 +114,16 @@ def _dashboard(runner: Runner, options: argparse.Namespace) -> None:
 
 
 def _adopt(runner: Runner, options: argparse.Namespace) -> None:
-    """Start a new store from the run metrics and alert log that were kept as CSV files."""
+    """Start a new store from the CSV files in which an earlier system kept its state."""
     spark = runner.store.spark
-    alerts = Table(spark, options.alert_log, ALERT_LOG, "csv").read()
-    runner.store.adopt(read_run_history_csv(spark, options.run_metrics), alerts)
+    for path in (options.run_metrics, options.alert_log, options.snapshot):
+        if path and not folders.exists(spark, path):
+            raise ValueError(f"{path} does not exist")
+    alerts = empty_frame(spark, ALERT_LOG)
+    if options.alert_log:
+        alerts = Table(spark, options.alert_log, ALERT_LOG, "csv").read()
+    metrics = read_run_history_csv(spark, options.run_metrics)
+    runner.store.adopt(metrics, alerts, read_snapshot_csv(spark, options.snapshot))
 
 
 def _choice(options: argparse.Namespace) -> PullFilter:
@@ -151,9 +160,10 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("daily", _daily, _pull_options())
     run.add_argument("--paginate", action="store_true", help="read the endpoint to its end")
-    run.add_argument("--previous-snapshot", help="CSV snapshot to compare the first run with")
     command("backfill", _backfill, _pull_options()).set_defaults(paginate=True)
     command("replay", _replay)
+    report = command("report", _report)
+    report.add_argument("--report-date", type=date.fromisoformat, default=date.today())
     for on_pulls in (command("catch-up", _catch_up), command("merge", _merge)):
         on_pulls.add_argument("--pulls", required=True, help="Parquet table of dated raw records")
     watch = command("watch", _watch)
@@ -166,7 +176,8 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--county", action="append", default=[], help="may be repeated")
     adopt = command("adopt", _adopt)
     adopt.add_argument("--run-metrics", required=True, help="CSV file")
-    adopt.add_argument("--alert-log", required=True, help="CSV file")
+    adopt.add_argument("--snapshot", required=True, help="CSV file with the last snapshot")
+    adopt.add_argument("--alert-log", help="CSV file, if any alert was ever raised")
     return parser
 
 

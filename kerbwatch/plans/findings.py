@@ -33,14 +33,12 @@ class RunFindings:
     history: DataFrame
 
     @classmethod
-    def from_store(
-        cls, store: ReportStore, report_date: date, previous: DataFrame | None = None
-    ) -> "RunFindings":
-        """Load a finished run. ``previous`` stands in if the store has no earlier one."""
+    def from_store(cls, store: ReportStore, report_date: date) -> "RunFindings":
+        """Load a finished run."""
         dates = [day for day in store.finished_dates() if day <= report_date][-2:]
         if report_date not in dates:
             raise ValueError(f"the run of {report_date} has not finished")
-        snapshots = store.snapshots.read(dates)
+        snapshots, previous = store.snapshots.read(dates), store.adopted_snapshot()
         if previous is not None and len(dates) == 1:
             snapshots, dates = preceded_by(previous, snapshots, dates)
         summary = store.finished_runs.read().where(on_dates([report_date]))

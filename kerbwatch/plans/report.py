@@ -1,4 +1,4 @@
-"""The daily report and the short status note, as Markdown.
+"""The daily report and its short status note as Markdown, and the data behind its charts.
 
 Every section is a top-N table or a series per weekday or month, so the report stays a few pages
 long whatever the size of the snapshot. Its text is put together by Spark expressions.
@@ -18,6 +18,7 @@ from kerbwatch.operators.comparison import biggest_movers
 from kerbwatch.operators.quality import failure_lines
 from kerbwatch.operators.runs import calendar_of, on_dates
 from kerbwatch.operators.tallies import tally
+from kerbwatch.operators.totals import camera_split
 from kerbwatch.plans.findings import RunFindings
 from kerbwatch.runtime import checkpointed, run_together
 from kerbwatch.settings import AnomalyRule
@@ -55,6 +56,21 @@ _STATUS_FIGURES = (
 )
 
 
+def report_on(store: ReportStore, run: RunFindings, rule: AnomalyRule = AnomalyRule()) -> str:
+    """Publish a run's report, the data of its charts and its status note; returns the note."""
+    report_date = run.dates[-1]
+    snapshot = run.snapshots.where(on_dates([report_date]))
+    note = checkpointed(status_note(run.summary, metric_anomalies(run.history, rule)))
+    run_together(
+        store.spark,
+        lambda: publish_report(store, report_sections(run, rule), report_date),
+        lambda: _publish(store, report_date, "status", note.select("note"), "text"),
+        lambda: _publish(store, report_date, "bar_charts", rankings.chart_rankings(snapshot)),
+        lambda: _publish(store, report_date, "camera_split", camera_split(snapshot)),
+    )
+    return note.first().note
+
+
 def report_sections(run: RunFindings, rule: AnomalyRule = AnomalyRule()) -> DataFrame:
     """One row per section: ``report_date``, ``section_no``, ``section`` and its ``markdown``."""
     spark = run.snapshots.sparkSession
@@ -70,15 +86,11 @@ def report_sections(run: RunFindings, rule: AnomalyRule = AnomalyRule()) -> Data
 
 
 def publish_report(store: ReportStore, sections: DataFrame, report_date: date) -> None:
-    """Write to ``reports/dated`` and, unless there is a later run, to ``reports/latest``."""
+    """Write :func:`report_sections` as one document, dated and as the latest."""
     chapter = F.concat(F.lit("\n## "), "section", F.lit("\n\n"), "markdown")
     title = f"# Parking and camera tickets: report of {report_date}"
     document = markdown.lines(sections, chapter, "section_no", _NO_DATA, heading=title)
-    paths = [f"{store.root}/reports/dated/report_date={report_date}"]
-    if report_date >= max(store.finished_dates(), default=report_date):
-        paths.append(f"{store.root}/reports/latest")
-    copies = [Table(store.spark, path, document.schema, "text") for path in paths]
-    run_together(store.spark, *(partial(copy.overwrite, document) for copy in copies))
+    _publish(store, report_date, "report", document, "text")
 
 
 def status_note(summary: DataFrame, anomalies: DataFrame) -> DataFrame:
@@ -99,6 +111,19 @@ def status_note(summary: DataFrame, anomalies: DataFrame) -> DataFrame:
     return summary.join(findings, "report_date", "left").select("report_date", note.alias("note"))
 
 
+def _publish(
+    store: ReportStore, report_date: date, name: str, content: DataFrame, file_format: str = "csv"
+) -> None:
+    """Write to ``reports/<date>/<name>`` and, unless there is a later run, ``reports/latest``."""
+    editions = [report_date.isoformat()]
+    if report_date >= max(store.finished_dates(), default=report_date):
+        editions.append("latest")
+    content = checkpointed(content)
+    for edition in editions:
+        path = f"{store.root}/reports/{edition}/{name}"
+        Table(store.spark, path, content.schema, file_format).overwrite(content)
+
+
 def _sections(run: RunFindings, rule: AnomalyRule) -> dict[str, DataFrame]:
     """Each section's title, in order, with the one row that holds its text."""
     spark, report_date, summary = run.snapshots.sparkSession, run.dates[-1], run.summary

@@ -56,12 +56,14 @@ class Runner:
     def publish(self, dates: Sequence[date], previous: DataFrame | None = None) -> None:
         """Check, compare, analyse and alert on the ingested ``dates``, and finish them.
 
-        A date is compared with the finished run before it. ``previous`` is a snapshot from outside
-        the store that stands in where there is none. A failed quality check stops nothing.
+        A date is compared with the finished run before it. Where there is none, the snapshot
+        ``previous`` stands in, by default the adopted one. A failed quality check stops nothing.
         """
         if not dates:
             return
         store = self.store
+        if previous is None:
+            previous = store.adopted_snapshot()
         history = sorted({*store.finished_dates(), *dates})
         affected = with_following_runs(dates, history)
         steps = [

@@ -11,7 +11,7 @@ from kerbwatch.runtime import run_together
 from kerbwatch.storage.archive import RawArchive
 from kerbwatch.storage.ledgers import AlertLog, RunLedger
 from kerbwatch.storage.snapshots import CurrentState, DatedSnapshots, IssueDayHistory
-from kerbwatch.storage.tables import Export
+from kerbwatch.storage.tables import Export, VersionedTable
 
 
 class RunOutputs:
@@ -51,15 +51,30 @@ class ReportStore(RunOutputs):
         self.finished_runs = RunLedger(spark, f"{root}/finished_runs", schemas.FINISHED_RUNS)
         self.invalid_files = RunLedger(spark, f"{root}/invalid_files", schemas.INVALID_FILES)
         self.alert_log = AlertLog(spark, f"{root}/alert_log")
+        self._adopted_snapshot = VersionedTable(spark, f"{root}/adopted_snapshot", schemas.SNAPSHOT)
 
-    def adopt(self, run_metrics: DataFrame, alert_history: DataFrame) -> None:
-        """Take over the run metrics and alerts of an earlier system, unless the store has any."""
+    def adopt(
+        self, run_metrics: DataFrame, alert_history: DataFrame, snapshot: DataFrame | None = None
+    ) -> None:
+        """Take over the state of an earlier system. What the store already has is kept.
 
-        def adopt_metrics() -> None:
-            if not self.run_metrics.exists():
-                self.run_metrics.publish(run_metrics)
+        ``snapshot`` is that system's last one, which the store's first run is compared with.
+        """
 
-        run_together(self.spark, adopt_metrics, lambda: self.alert_log.start_from(alert_history))
+        def start(table: VersionedTable, rows: DataFrame | None) -> None:
+            if rows is not None and not table.exists():
+                table.publish(rows)
+
+        run_together(
+            self.spark,
+            lambda: start(self.run_metrics, run_metrics),
+            lambda: start(self._adopted_snapshot, snapshot),
+            lambda: self.alert_log.start_from(alert_history),
+        )
+
+    def adopted_snapshot(self) -> DataFrame | None:
+        """The snapshot that precedes the store's first run, if there is one."""
+        return self._adopted_snapshot.read() if self._adopted_snapshot.exists() else None
 
     def finished_dates(self) -> list[date]:
         """The report dates of the finished runs, oldest first."""

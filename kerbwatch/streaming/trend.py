@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.operators.cleaning import keep_first, typed_records
+from kerbwatch.operators.skew import fits_broadcast
 from kerbwatch.schemas import DAILY_TREND, DATE, KEY, LONG, MONEY, TEXT, schema_of
 from kerbwatch.storage.tables import Table, VersionedTable
 from kerbwatch.streaming.landing import StreamingJob
@@ -31,28 +32,41 @@ class DailyTrendStream(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         this_batch = F.lit(batch_id)
-        earlier = self._counted.read().where(F.col("batch_id") < batch_id)
-        self._counted.overwrite(_now_counting(batch, earlier).withColumn("batch_id", this_batch))
+        records = _typed(batch)
+        counting = _now_counting(records, self._rivals(records, batch_id))
+        self._counted.overwrite(counting.withColumn("batch_id", this_batch))
         changes = _day_changes(self._counted.read([batch_id]))
         self._changes.overwrite(changes.withColumn("batch_id", this_batch))
         self.trend.publish(_summed_by_day(self._changes.read()).where(F.col("records") > 0))
 
+    def _rivals(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches counted for the keys of ``records``.
 
-def _now_counting(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The records of ``batch`` that arrived before every other copy of their key so far."""
+        The keys of a small batch are broadcast, so the long history is scanned but not shuffled.
+        """
+        earlier = self._counted.read(range(batch_id))
+        if not batch_id:
+            return earlier
+        keys = records.select(F.col(KEY).alias("wanted")).distinct()
+        keys = F.broadcast(keys) if fits_broadcast(keys) else keys.hint("merge")
+        return earlier.join(keys, F.col(KEY).eqNullSafe(F.col("wanted")), "left_semi")
+
+
+def _typed(batch: DataFrame) -> DataFrame:
     ticket = F.struct(
         F.col("issue_date").cast("date").alias("issue_day"),
         "amount_due",
         F.col("payment_amount").alias("payments"),
     )
-    records = typed_records(batch).select(KEY, "ingest_seq", ticket.alias("ticket"))
-    candidates = keep_first(records, by=()).alias("new")
-    same_key = F.col(f"new.{KEY}").eqNullSafe(F.col(f"old.{KEY}"))
-    batch_keys = records.select(KEY).distinct().alias("new")
-    rivals = earlier.alias("old").join(batch_keys, same_key, "left_semi")
+    return typed_records(batch).select(KEY, "ingest_seq", ticket.alias("ticket"))
+
+
+def _now_counting(records: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The ``records`` that arrived before every other copy of their key so far."""
+    new, old = keep_first(records, by=()).alias("new"), keep_first(rivals, by=()).alias("old")
     standing = F.col("old.ingest_seq")
     return (
-        candidates.join(keep_first(rivals, by=()).alias("old"), same_key, "left")
+        new.join(old, F.col(f"new.{KEY}").eqNullSafe(F.col(f"old.{KEY}")), "left")
         .where(standing.isNull() | (F.col("new.ingest_seq") < standing))
         .select("new.*", F.col("old.ticket").alias("displaced"))
     )

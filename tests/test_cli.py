@@ -30,8 +30,10 @@ def test_moving_over_from_csv_files(kerbwatch, store, tmp_path, capsys):
         (tmp_path / name).write_text(text)
     pull, snapshot, alerts, metrics = (tmp_path / name for name in files)
 
-    assert kerbwatch("adopt", "--run-metrics", metrics, "--alert-log", alerts) == 0
-    options = ["--report-date", MAY_6, "--previous-snapshot", snapshot, "--alert-amount", 20]
+    state = ["--run-metrics", metrics, "--alert-log", alerts, "--snapshot"]
+    assert kerbwatch("adopt", *state, tmp_path / "mistyped.csv") == 1
+    assert kerbwatch("adopt", *state, snapshot) == 0
+    options = ["--report-date", MAY_6, "--alert-amount", 20]
     assert kerbwatch("daily", "--input-file", pull, *options) == 0
     assert capsys.readouterr().out.splitlines() == [
         "- Records pulled: 5",
@@ -61,6 +63,11 @@ def test_catching_up_and_replaying_under_other_camera_types(kerbwatch, store, tm
     assert kerbwatch("replay", "--camera-violation", "METER") == 0
     assert values(store.summaries(), "total_camera_violations") == [1, 1]
 
+    assert kerbwatch("report", "--report-date", day(3)) == 1
+    assert kerbwatch("report", "--report-date", day(1)) == 0
+    (split,) = (tmp_path / "store/reports").glob("*/camera_split/*.csv")
+    assert split.parts[-3] == "2026-05-01" and "Camera,1,100.0" in split.read_text()
+
 
 def test_watching_a_folder_and_merging_its_pulls(kerbwatch, store, tmp_path):
     records = numbered(on(1, raw("a", "5"), raw("b", "5")) + on(2, raw("b", "0")))

@@ -202,6 +202,6 @@ def test_the_report_has_every_section_and_an_older_one_is_not_the_latest(spark,
     assert "| 1 | METER | 0 | 0.00 | 2 | 74.00 | -2 | -74.00 |" in reports[4]["Biggest changes"]
     assert (reports[4]["Alerts"], reports[2]["Alerts"].count("- [")) == ("_No alerts._", 2)
     assert "passed" in reports[4]["Quality note"] and "failed" in reports[2]["Quality note"]
-    latest = spark.read.text(f"{day_by_day.root}/reports/latest", wholetext=True).first().value
+    (latest,) = spark.read.text(f"{day_by_day.root}/reports/latest/report", wholetext=True).first()
     assert [line[3:] for line in latest.splitlines() if line.startswith("## ")] == list(reports[4])
     assert all(text in latest for text in reports[4].values())
