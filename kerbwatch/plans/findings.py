@@ -61,7 +61,10 @@ class RunFindings:
 
 
 def summarise(
-    snapshots: DataFrame, dates: Sequence[date], wanted: Sequence[date], thresholds: AlertThresholds
+    snapshots: DataFrame,
+    dates: Sequence[date],
+    wanted: Sequence[date],
+    thresholds: AlertThresholds = AlertThresholds(),
 ) -> DataFrame:
     """Compute summary, checks and alerts of the ``wanted`` runs among the stored ``dates``."""
     calendar = calendar_of(snapshots.sparkSession, dates)

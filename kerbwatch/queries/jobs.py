@@ -1,13 +1,14 @@
-"""Whole jobs, each run into a new store."""
+"""Whole jobs, each run into a new store, and what they publish for people to read."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatch.plans import daily, history
+from kerbwatch.operators.anomalies import metric_anomalies
+from kerbwatch.operators.runs import on_dates, report_dates
+from kerbwatch.plans import daily, history, report
 from kerbwatch.plans.deliveries import run_paged_pulls, run_payload_files
-from kerbwatch.plans.findings import RunFindings
-from kerbwatch.plans.report import publish_report, report_sections
+from kerbwatch.plans.findings import RunFindings, summarise
 from kerbwatch.plans.runner import Runner
 from kerbwatch.queries.inputs import REPORT_DATE, DataFolder, empty_store, with_doubles
 from kerbwatch.queries.sources import RECORDED_PAGE_SIZE
@@ -66,11 +67,19 @@ def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     run = RunFindings.from_snapshot(
         store.snapshots.read(), REPORT_DATE, data.table("stored_snapshot"), data.stored_metrics()
     )
-    sections = report_sections(run)
-    publish_report(store, sections, REPORT_DATE)
+    sections = report.report_sections(run)
+    report.publish_report(store, sections, REPORT_DATE)
     return sections
 
 
+def status_note(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A few lines on the latest daily pull: key figures, anomalies and failed checks."""
+    data = DataFolder(spark, data_dir)
+    dates = report_dates(data.table("daily_pulls"))[-2:]
+    summary = summarise(data.daily_snapshots().where(on_dates(dates)), dates, dates[-1:])
+    return report.status_note(summary, metric_anomalies(data.all_metrics()))
+
+
 def _run_after_stored_state(spark: SparkSession, data_dir: str, choice: PullFilter) -> DataFrame:
     data, store = DataFolder(spark, data_dir), empty_store(spark, "daily")
     store.adopt(data.stored_metrics(), data.table("alert_history"))

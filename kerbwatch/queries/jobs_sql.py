@@ -1,9 +1,10 @@
 """The results of :mod:`kerbwatch.queries.jobs` in SQL."""
 
 from kerbwatch.queries.alerts_sql import run_alerts
-from kerbwatch.queries.anomalies_sql import run_anomalies, upserted
+from kerbwatch.queries.anomalies_sql import CURRENT_ANOMALIES, run_anomalies, upserted
 from kerbwatch.queries.cleaning_sql import RECORDS, SNAPSHOT_COLUMNS, first_copies, typed
-from kerbwatch.queries.comparison_sql import summaries
+from kerbwatch.queries.comparison_sql import RUN_SUMMARY, summaries
+from kerbwatch.queries.quality_sql import QUALITY_VERDICT
 from kerbwatch.queries.sources_sql import (
     PAGED_RECORDS,
     PARSED_FILES,
@@ -89,3 +90,20 @@ WITH pulled AS (
 )
 SELECT * FROM pulled UNION ALL SELECT * FROM stored ANTI JOIN pulled USING (issue_day)
 """
+
+STATUS_NOTE = f"""
+SELECT report_date, concat_ws(chr(10),
+    format('- Records pulled: {{:,}}', total_records_pulled),
+    format('- Open amount due: ${{:,.2f}}', total_open_amount_due),
+    format('- New since the previous run: {{:,}}', new_records_pulled),
+    format('- Net change in records: {{:,}}', net_record_change),
+    '- Quality checks passed: ' || checks_passed,
+    '- Quality checks failed: ' || checks_failed,
+    (SELECT concat('- Anomalies: ', count(*),
+                   string_agg(chr(10) || '- [' || severity || '] ' || reason, '' ORDER BY position))
+     FROM ({CURRENT_ANOMALIES})),
+    '- [FAIL] ' || replace(failed_checks, chr(10), chr(10) || '- [FAIL] ')
+) AS note
+FROM ({RUN_SUMMARY}) JOIN ({QUALITY_VERDICT}) USING (report_date, checks_passed, checks_failed)
+ORDER BY report_date DESC LIMIT 1
+"""

@@ -41,6 +41,7 @@ SQL = {
     jobs.paged_api_run: jobs_sql.PAGED_RUN_TOTALS,
     jobs.backfill: jobs_sql.BACKFILLED_HISTORY,
     jobs.replay_runs: comparison_sql.RUN_SUMMARY,
+    jobs.status_note: jobs_sql.STATUS_NOTE,
     sources.read_json_payload: sources_sql.PAYLOAD_RECORDS,
     sources.read_paged_api: sources_sql.PAGED_RECORDS,
     sources.pull_outcomes: sources_sql.PULL_OUTCOMES,
