@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbwatch.schemas import KEY, RAW_TICKET, TEXT
+from kerbwatch.schemas import KEY, RAW_TICKET, TEXT, schema_of
 
 FIELD_MAP = T.MapType(TEXT, TEXT)
 
@@ -16,15 +16,18 @@ def parse_objects(text: Column, element: T.DataType = RAW_TICKET) -> Column:
     """The objects of a JSON array, or null if ``text`` is anything else.
 
     ``element`` is a struct of text fields or :data:`FIELD_MAP`. On its own, ``from_json`` reads a
-    lone error object as one record of nulls and ignores whatever follows the array. Nesting the
-    text in an outer array, ahead of an end mark, makes the same single pass catch both.
+    lone error object as one record of nulls, ignores whatever follows the array, and skips over
+    some broken fields. Parsing the text inside an envelope, ahead of an end mark and beside a field
+    that reports corruption, makes the same single pass catch all three.
     """
-    nested = F.concat(F.lit("["), text, F.lit(f',[{{"{KEY}":"{_END_MARK}"}}]]'))
-    parsed = F.from_json(nested, T.ArrayType(T.ArrayType(element)), _STRICT)
+    wrapped = F.concat(F.lit('{"parts":['), text, F.lit(f',[{{"{KEY}":"{_END_MARK}"}}]]}}'))
+    envelope = schema_of(parts=T.ArrayType(T.ArrayType(element)), corrupt=TEXT)
+    parsed = F.from_json(wrapped, envelope, _STRICT | {"columnNameOfCorruptRecord": "corrupt"})
 
-    def payload(parts: Column) -> Column:
+    def payload(content: Column) -> Column:
+        parts = content["parts"]
         objects, mark = F.get(parts, 0), F.get(F.get(parts, 1), 0)
-        whole = (F.size(parts) == 2) & (mark[KEY] == _END_MARK)
+        whole = content["corrupt"].isNull() & (F.size(parts) == 2) & (mark[KEY] == _END_MARK)
         return F.when(whole & F.forall(objects, F.isnotnull), objects)
 
     # Passing the parse to a lambda binds it once, however often the checks refer to it.

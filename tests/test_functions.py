@@ -138,7 +138,7 @@ def test_only_one_array_of_objects_is_a_valid_payload(spark, element):
     sizes = {"[]": 0, " [ {} ]\n": 1, '[{"a": [1, {"b": null}]}, {"a": 2, "a": 3}]': 2}
     invalid = [None, "", "null", '{"error": true}', "<html>", '[{"a": 1}', '[{"a": 1},]', "[null]"]
     invalid += ['["{}"]', "[{}, 3]", "[[]]", "[{}] x", "[{}][{}]", "[],[]", "[]]", "[],[{}]]"]
-    invalid += ["[{'a': 1}]", '[{"a": NaN}]']
+    invalid += ["[{'a': 1}]", '[{"a": NaN}]', '[{"county": "unclosed\n, "a": 1}]']
     cases = sizes | dict.fromkeys(invalid)
     check(spark, lambda text: F.array_size(parse_objects(text, *element)), cases)
 
