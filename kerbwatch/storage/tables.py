@@ -18,6 +18,7 @@ FILE_FORMATS = ("csv", "parquet")
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

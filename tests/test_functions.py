@@ -1,5 +1,6 @@
 """Column functions on made-up text, much of it deliberately corrupted."""
 
+import json
 import random
 import re
 from datetime import datetime
@@ -143,6 +144,25 @@ def test_only_one_array_of_objects_is_a_valid_payload(spark, element):
     check(spark, lambda text: F.array_size(parse_objects(text, *element)), cases)
 
 
+def test_damaged_payloads_are_judged_as_pythons_parser_judges_them(spark):
+    def size(text):
+        try:
+            value = json.loads(text)
+        except ValueError:
+            return None
+        is_valid = isinstance(value, list) and all(isinstance(item, dict) for item in value)
+        return len(value) if is_valid else None
+
+    whole = json.dumps([{"county": "N\n", "a": [1, {"b": None}], "amount_due": -1.5}, {"t": True}])
+    damaged = {
+        whole[:at] + inserted + whole[at + lost :]
+        for at in range(len(whole) + 1)
+        for lost in range(4)
+        for inserted in ["", *'[]{}",:\\ 0e/\n\x00']
+    }
+    check(spark, lambda text: F.array_size(parse_objects(text)), {t: size(t) for t in damaged})
+
+
 def test_json_fields_become_text(spark):
     cases = {
         '[{"amount_due": 65}]': "65",

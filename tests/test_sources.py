@@ -1,6 +1,7 @@
 """Files, page logs and CSV history. The broken inputs are made up for the tests."""
 
 import json
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -69,6 +70,23 @@ def test_a_pull_is_walked_to_its_first_short_page_or_fails_whole(spark):
     assert set(values(walk.records().where("pull_id = 0"), "report_date")) == {day(0)}
 
 
+def test_random_page_logs_end_where_a_page_by_page_walk_ends(spark):
+    chance, log, expected = random.Random(12), [], []
+    for pull in range(400):
+        sizes = {}
+        for offset in chance.choices([0, 0, 2, 2, 4, 6, 1, -2], k=chance.randint(1, 12)):
+            size = sizes[offset] = chance.choice([2, 2, 2, 2, 3, 1, 0, None])
+            answer = (500, None) if size is None else (200, page(*"k" * size))
+            log.append((len(log), pull, MAY_6, offset, *answer))
+        offset = records = 0
+        while (sizes.get(offset) or 0) >= 2:
+            offset, records = offset + 2, records + sizes[offset]
+        last = sizes.get(offset)
+        expected.append((pull, offset, None if last is None else records + last))
+    outcomes = PageWalk(frame(spark, PAGE_LOG, log), page_size=2).outcomes()
+    assert rows(outcomes, "pull_id", "last_offset", "raw_records") == expected
+
+
 def test_csv_lines_are_split_strictly_and_typed_leniently(spark):
     lines = [
         ",".join(SNAPSHOT.names),

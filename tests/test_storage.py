@@ -2,6 +2,7 @@ import gzip
 import json
 from datetime import UTC, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -48,6 +49,13 @@ def test_snapshots_come_back_unchanged(spark, store, file_format):
     assert rows(store.latest_snapshot.read(file_format)) == rows(snapshot)
 
 
+def test_every_short_run_of_special_characters_survives_csv(spark, store):
+    texts = map("".join, product('a",\\\n\r #\x00', repeat=3))
+    snapshot = snapshot_of(spark, [ticket(text, issuing_agency=text) for text in texts])
+    store.latest_snapshot.overwrite(snapshot.repartition(5))
+    assert rows(store.latest_snapshot.read("csv")) == rows(snapshot)
+
+
 def test_tables_that_were_never_written_are_empty(store):
     tables = [store.raw, store.snapshots, store.issue_days, store.run_metrics, store.alert_log]
     assert all(table.read().isEmpty() for table in [*tables, *store.results.values()])
