@@ -52,3 +52,8 @@ def fits_broadcast(frame: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool
     """Whether the rows of ``frame`` measure at most ``limit_bytes``. Runs a job to find out."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
     return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit_bytes
+
+
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """One side of a join, marked for broadcast if it fits and for a shuffle if it does not."""
+    return F.broadcast(side) if fits_broadcast(side) else side.hint("merge")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.json_arrays import parse_objects
-from kerbwatch.operators.skew import fits_broadcast
+from kerbwatch.operators.skew import broadcast_if_small
 from kerbwatch.runtime import checkpointed
 from kerbwatch.schemas import PULL_OUTCOMES
 from kerbwatch.settings import DEFAULT_PAGE_SIZE
@@ -51,8 +51,7 @@ class PageWalk:
 
         All records of a pull have its first report date, even if it ran past midnight.
         """
-        walked = self._walked().select("request_id", "report_date")
-        walked = F.broadcast(walked) if fits_broadcast(self._answers) else walked.hint("merge")
+        walked = broadcast_if_small(self._walked().select("request_id", "report_date"))
         pages = self._log.drop("report_date").join(walked, "request_id")
         return array_records(pages.withColumn("ingest_seq", F.col("page_offset")), "response_body")
 

@@ -13,8 +13,9 @@ from kerbwatch.functions.evaluation import evaluated_once
 from kerbwatch.functions.json_arrays import element_texts, parse_objects
 from kerbwatch.functions.text import strip_to_null
 from kerbwatch.operators.cleaning import stamp
+from kerbwatch.operators.skew import broadcast_if_small
 from kerbwatch.schemas import PAYLOAD_FILES
-from kerbwatch.sources.errors import refuse_errors
+from kerbwatch.sources.errors import BrokenDelivery, refuse_errors
 
 
 def read_json_pull(spark: SparkSession, paths: Sequence[str], report_date: date) -> DataFrame:
@@ -27,16 +28,20 @@ def read_json_pull(spark: SparkSession, paths: Sequence[str], report_date: date)
 def read_payload_files(spark: SparkSession, paths: Sequence[str], report_date: date) -> DataFrame:
     """One row with the whole text of each file; ``file_id`` follows the order of the file names."""
     contents = spark.read.format("binaryFile").load(list(paths))
-    listing = spark.createDataFrame(
-        list(enumerate(sorted(contents.inputFiles()), start=1)), "file_id long, file_name string"
-    ).withColumn("location", _location(F.col("file_name")))
+    names = list(enumerate(sorted(contents.inputFiles()), start=1))
+    if not names:
+        raise BrokenDelivery(f"no files have been delivered to {', '.join(paths)}")
+    listing = spark.createDataFrame(names, "file_id long, file_name string").withColumn(
+        "location", _location(F.col("file_name"))
+    )
     texts = contents.select(
         _location(F.col("_metadata.file_path")).alias("location"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("payload_text"),
     )
     # A scan passes over files of zero bytes, but they are broken payloads and must be seen.
     empty = listing.join(texts.select("location"), "location", "left_anti")
-    files = texts.join(listing, "location").unionByName(empty, allowMissingColumns=True)
+    filled = texts.join(broadcast_if_small(listing), "location")
+    files = filled.unionByName(empty, allowMissingColumns=True)
     return stamp(files, report_date).select(*PAYLOAD_FILES.names)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.operators.cleaning import keep_first, typed_records
-from kerbwatch.operators.skew import fits_broadcast
+from kerbwatch.operators.skew import broadcast_if_small
 from kerbwatch.schemas import DAILY_TREND, DATE, KEY, LONG, MONEY, TEXT, schema_of
 from kerbwatch.storage.tables import Table, VersionedTable
 from kerbwatch.streaming.landing import StreamingJob
@@ -47,8 +47,7 @@ class DailyTrendStream(StreamingJob):
         earlier = self._counted.read(range(batch_id))
         if not batch_id:
             return earlier
-        keys = records.select(F.col(KEY).alias("wanted")).distinct()
-        keys = F.broadcast(keys) if fits_broadcast(keys) else keys.hint("merge")
+        keys = broadcast_if_small(records.select(F.col(KEY).alias("wanted")).distinct())
         return earlier.join(keys, F.col(KEY).eqNullSafe(F.col("wanted")), "left_semi")
 
 

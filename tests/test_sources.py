@@ -39,6 +39,11 @@ def test_every_invalid_file_is_named(spark, tmp_path, caplog):
         payloads.read_json_pull(spark, [str(tmp_path / "good"), str(tmp_path / "cut")], MAY_6)
 
 
+def test_a_folder_without_files_is_not_an_empty_pull(spark, tmp_path):
+    with pytest.raises(BrokenDelivery, match="no files"):
+        payloads.read_json_pull(spark, [str(tmp_path)], MAY_6)
+
+
 FULL, SHORT = page("a", "b"), page("c")
 WALKS = {
     "ends on a short page": ([(0, 200, FULL), (2, 200, SHORT)], "abc"),
