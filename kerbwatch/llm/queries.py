@@ -4,15 +4,37 @@
 with ``quality`` and ``toxic``, each 0 or 1. ``pages`` has ``page_id``, ``url`` and ``html``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.llm.columns import text_or_empty, word_count
 from kerbwatch.llm.mixing import plan_mix, rotating_weights
+from kerbwatch.llm.near_duplicates import near_duplicate_classes
+from kerbwatch.llm.packing import cut_pieces, pack
+from kerbwatch.llm.pii import made_up_annotations, train_redactor
+from kerbwatch.llm.pii.patterns import BASE_KINDS
+from kerbwatch.llm.quality_classifier import train_quality_classifier
+from kerbwatch.llm.quality_rules import learn_quality_rules
 from kerbwatch.llm.sharding import assign_shards, equal_shards, rendezvous_shard
+from kerbwatch.llm.tokenizing import with_token_ids
+from kerbwatch.llm.toxicity import train_toxicity_model
+from kerbwatch.llm.training import in_fold
 from kerbwatch.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, junk_outcomes
 from kerbwatch.runtime import checkpointed
 
+# For each model: into how many folds the ids fall, and the one whose labels it never sees.
+TOXICITY_HOLD_OUT = (3, 1)
+QUALITY_HOLD_OUT = (5, 0)
+# The scores from which a document counts as toxic, and as good.
+TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 1
+SEQUENCE_TOKENS = 2048
+
 SHARDS = 8
 SOURCE_WEIGHTS = (1, 2, 3)
 URL_RULES = (
@@ -29,6 +51,83 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_labels(
+    spark: SparkSession, data_dir: str, name: str, hold_out: tuple[int, int] | None = None
+) -> DataFrame:
+    """``doc_id`` and one column of ``labels`` as ``label``, without the rows of a held-out fold."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
+    return labels.where(~in_fold(*hold_out)) if hold_out else labels
+
+
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces to pack, with their ids and a checksum. The folder defaults to ``TOKENIZER_DIR``."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenized = with_token_ids(docs, path, END_ID).select("doc_id", "token_ids")
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return cut_pieces(tokenized, SEQUENCE_TOKENS).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "token_ids"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, with the nearest labelled examples as JSON evidence."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_toxicity_model(docs, read_labels(spark, data_dir, "toxic", TOXICITY_HOLD_OUT))
+    evidence = F.to_json("evidence").alias("evidence")
+    return model.score(docs).select(*_prediction(TOXICITY_HOLD_OUT, TOXIC_FROM), evidence)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_labels(spark, data_dir, "quality", QUALITY_HOLD_OUT)
+    scored = train_quality_classifier(docs, labels).score(docs)
+    return scored.select(*_prediction(QUALITY_HOLD_OUT, GOOD_FROM))
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word statistics, whether the quality rules keep it, and which rule decided."""
+    docs = read_table(spark, data_dir, "documents")
+    rules = learn_quality_rules(docs, read_labels(spark, data_dir, "quality"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return rules.judge(docs).select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the smallest id among its exact and near copies."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, as ``kind:start:end`` and without repeating it.
+
+    The counts and the digest cover the matches of the strict patterns, and ``spans`` adds what the
+    model found. No table marks real spans, so the model learns from made-up ones.
+    """
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")
+
+    redactor = train_redactor(made_up_annotations(spark))
+    base = F.filter("spans", lambda span: span.base)
+    return redactor.find(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"))
+    return pack(pieces.drop("token_ids"), SEQUENCE_TOKENS)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard among eight and its slot there, and its shard if a ninth were added.
 
@@ -62,3 +161,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed: by a rule, or else by how much junk its host serves."""
     pages = read_table(spark, data_dir, "pages")
     return judge_urls(pages.select("page_id", "url"), junk_outcomes(pages), URL_RULES).drop("url")
+
+
+def _prediction(hold_out: tuple[int, int], threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", in_fold(*hold_out).alias("held_out"), "score", predicted.alias("predicted")]
