@@ -1,31 +1,29 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from itertools import count
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.runtime import checkpointed
 
+LAST_LINKS = 100_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, last_links: int = LAST_LINKS) -> DataFrame:
     """Each ``node`` of the links between ``a`` and ``b``, with a node that names its ``component``.
 
-    In each round every node moves to the first of itself and its neighbours, and links within one
-    node vanish. The order is a hash that changes every other round: a star collapses in two rounds
+    In each pass every node moves to the first of itself and its neighbours, and links within one
+    node vanish. The order is a hash that changes every other pass: a star collapses in two passes
     and a chain in logarithmically many. Neighbours are reduced before the shuffle and joins have
-    stored sides, so adaptive execution can split the partition of a hub.
+    stored sides, so adaptive execution can split the partition of a hub. Once contraction has left
+    at most ``last_links`` links, a single union-find saves the remaining passes.
     """
     links = checkpointed(links.select("a", "b"))
     moves = []
-    for turn in count():
-        ends = links.toDF("node", "near").union(links.select("b", "a"))
-        own, near = (
-            F.struct(F.xxhash64(F.lit(turn // 2), name).alias("rank"), F.col(name).alias("id"))
-            for name in ("node", "near")
-        )
-        first = F.min(F.least(own, near))["id"].alias("component")
-        moves.append(checkpointed(ends.groupBy("node").agg(first)))
+    while not moves or links.count() > last_links:
+        moves.append(checkpointed(_first_neighbours(links, seed=len(moves) // 2)))
         links = checkpointed(
             links.join(moves[-1].toDF("a", "x"), "a")
             .join(moves[-1].toDF("b", "y"), "b")
@@ -33,11 +31,37 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
             .distinct()
         )
-        if links.isEmpty():
-            break
-    labels = moves.pop()
+    labels = links.coalesce(1).mapInArrow(_roots, links.schema).toDF("node", "component")
     for earlier in reversed(moves):
         labels = earlier.join(labels.toDF("component", "final"), "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return labels
+
+
+def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+
+    first = F.least(ranked("a"), ranked("b")).alias("first")
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), first)
+    return ends.groupBy("node").agg(F.min("first")["node"].alias("component"))
+
+
+def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the links by one from every node to the root of its component."""
+    parents = {}
+
+    def root(node: object) -> object:
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    schema = None
+    for batch in batches:
+        schema = batch.schema
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            parents[root(a)] = root(b)
+    if parents:
+        yield pa.record_batch([list(parents), [root(node) for node in parents]], schema)

@@ -2,7 +2,7 @@
 
 The mix is a run of blocks of equally many tokens, split evenly over shards. Sources win blocks as
 parties win seats, which gives each a whole number of blocks in every shard. A source's documents
-are then laid end to end in a seeded order, round after round, and its blocks are cut from that line.
+are then laid end to end in a seeded order, over and over, and its blocks are cut from that line.
 """
 
 from collections.abc import Sequence
@@ -161,9 +161,9 @@ def _selection() -> dict[str, Column]:
     """What the first ``allotted`` tokens of a source's line hold of the document at a position."""
     size, seats = F.col("size"), F.col("seats")
     line = F.greatest("source_size", F.lit(1))
-    rounds = F.call_function("div", F.col("allotted"), line)
+    epochs = F.call_function("div", F.col("allotted"), line)
     part = F.least(F.greatest(F.col("allotted") % line - F.col("position"), F.lit(0)), size)
-    copies = F.when(size > 0, rounds + (2 * part > size).cast("int")).otherwise(0).cast("int")
+    copies = F.when(size > 0, epochs + (2 * part > size).cast("int")).otherwise(0).cast("int")
 
     def shard_of(middle: Column, copy: Column) -> Column:
         token = copy * line + middle
@@ -174,7 +174,7 @@ def _selection() -> dict[str, Column]:
 
     middles = F.array_repeat(F.col("position") + F.shiftright(size, 1), copies)
     return {
-        "taken": rounds * size + part,
+        "taken": epochs * size + part,
         "quotas": F.transform(seats, quota),
         "shards": F.transform(middles, shard_of),
     }

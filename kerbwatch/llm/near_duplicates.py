@@ -120,18 +120,17 @@ def _text_classes(docs: DataFrame, members: DataFrame, settings: NearDuplicateSe
     links = trials.where("linked").select(F.col("key").alias("a"), F.col("pivot").alias("b"))
     components = connected_components(links.union(_stray_links(trials, sketches, settings)))
 
-    linked = checkpointed(texts.join(components.withColumnRenamed("node", "key"), "key"))
-    merged = checkpointed(
-        linked.groupBy("component").agg(F.min("claim").alias("best"), F.sum("rows").alias("all"))
+    placed = checkpointed(
+        texts.join(components.withColumnRenamed("node", "key"), "key", "left").select(
+            "claim", "rows", F.coalesce("component", "key").alias("component")
+        )
     )
-    grouped = linked.join(merged, "component").select("key", "best", "all")
-    return checkpointed(
-        texts.join(grouped, "key", "left").select(
-            "key",
-            F.coalesce("best", "claim").alias("keeper"),
-            F.coalesce("all", "rows").alias("class_size"),
+    classes = checkpointed(
+        placed.groupBy("component").agg(
+            F.min("claim").alias("keeper"), F.sum("rows").alias("class_size")
         )
     )
+    return placed.join(classes, "component").select("claim.key", "keeper", "class_size")
 
 
 def _sketch(chunk: WeightedChunk, settings: NearDuplicateSettings) -> pa.Table:

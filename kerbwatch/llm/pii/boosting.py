@@ -33,7 +33,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, rounds: int, depth: int, rate: float
+        cls, rows: np.ndarray, labels: np.ndarray, count: int, depth: int, rate: float
     ) -> "BoostedTrees":
         """Each tree takes a Newton step on the logistic loss, damped by ``rate``."""
         if not len(labels):
@@ -41,7 +41,7 @@ class BoostedTrees:
         edges = np.array([_bin_edges(values) for values in rows.T])
         bins = np.array([np.searchsorted(own, values) for own, values in zip(edges, rows.T)])
         margins, trees = np.zeros(len(labels)), []
-        for _ in range(rounds):
+        for _ in range(count):
             fitted = sigmoid(margins)
             trees.append(_grow(bins, edges, labels - fitted, fitted * (1 - fitted), depth, rate))
             margins += trees[-1].predict(rows)

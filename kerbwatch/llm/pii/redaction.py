@@ -44,7 +44,7 @@ class RedactorSettings:
     """
 
     max_candidates: int = 100_000
-    rounds: int = 60
+    trees: int = 60
     depth: int = 5
     learning_rate: float = 0.3
     min_probability: float = 0.5
@@ -128,7 +128,7 @@ def train_redactor(annotated: DataFrame, settings: RedactorSettings = RedactorSe
     labels, kinds = table["label"].to_numpy(), table["kind"].to_numpy()
     unseen = table["origin"].to_numpy() % _CALIBRATION_ONE_IN == 0
     trees = BoostedTrees.fit(
-        rows[~unseen], labels[~unseen], settings.rounds, settings.depth, settings.learning_rate
+        rows[~unseen], labels[~unseen], settings.trees, settings.depth, settings.learning_rate
     )
     margins, labels, kinds = trees.margins(rows[unseen])[:, None], labels[unseen], kinds[unseen]
     calibration = Calibration.fit(margins, labels)

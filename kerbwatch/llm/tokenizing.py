@@ -34,7 +34,7 @@ def with_token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFra
 class _Encoder:
     """Encodes each distinct word of a task once, where the tokenizer's definition allows it.
 
-    A plain byte-level tokenizer never joins a space to a visible character before it, so the ids of
+    A plain byte-level tokenizer never merges across the cuts of :func:`_word_starts`, so the ids of
     a text are those of its words one after the other. Any other tokenizer is given whole texts.
     """
 
@@ -68,8 +68,9 @@ class _Encoder:
         return sizes
 
     def _from_tokenizer(self, texts: pa.Array) -> pa.ListArray:
-        encode = self._tokenizer.encode
-        ids = (encode(text.as_py(), add_special_tokens=False).ids for text in texts)
+        # One text per call keeps the tokenizer from using more cores than the task has.
+        encode = self._tokenizer.encode_batch_fast
+        ids = (encode([text.as_py()], add_special_tokens=False)[0].ids for text in texts)
         return pa.array([np.array(own, np.uint32) for own in ids], _ID_LISTS)
 
     def _from_words(self, texts: pa.Array) -> pa.ListArray:
@@ -114,13 +115,15 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and model.get("type") == "BPE"
         and sum(len(token) == 1 for token in model["vocab"]) >= 256
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(
-            " " in added["content"] or added["lstrip"] or added["rstrip"]
-            for added in definition.get("added_tokens", ())
-        )
+        and all(map(_survives_cutting, definition.get("added_tokens", ())))
     )
 
 
+def _survives_cutting(added: dict) -> bool:
+    looks_around = added["lstrip"] or added["rstrip"] or added["single_word"]
+    return not (looks_around or _word_starts(np.frombuffer(added["content"].encode(), "u1")).any())
+
+
 def _content(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all strings, and the edges between them."""
     edges = offsets_of(pc.binary_length(strings).to_numpy())
@@ -129,14 +132,17 @@ def _content(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_starts(content: np.ndarray) -> np.ndarray:
-    """Which of the positions up to the end hold a space that follows a visible character.
+    """Mark white space after a visible character, and a stop or comma after a small letter.
 
     Printable ASCII and the two-byte characters from U+00C0 are known to be visible.
     """
     visible = (content > 0x20) & (content < 0x7F)
     visible[1:] |= (content[:-1] >= 0xC3) & (content[:-1] <= 0xDF)
+    letter = (content >= ord("a")) & (content <= ord("z"))
+    blank = (content == ord(" ")) | (content == ord("\n"))
+    mark = (content == ord(".")) | (content == ord(","))
     starts = np.zeros(len(content) + 1, bool)
-    starts[1:-1] = (content[1:] == 0x20) & visible[:-1]
+    starts[1:-1] = (blank[1:] & visible[:-1]) | (mark[1:] & letter[:-1])
     return starts
 
 

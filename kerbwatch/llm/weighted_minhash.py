@@ -4,7 +4,7 @@ import numpy as np
 
 from kerbwatch.llm.words import run_hashes, scrambled
 
-_FEATURES_PER_STEP = 256
+_FEATURES_PER_STEP = 128
 _UNIFORM_BITS = 21
 
 
