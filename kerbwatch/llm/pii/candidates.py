@@ -22,12 +22,8 @@ _GENERATORS = tuple(
         ),
         ("ip", r"\.[0-9]", r"(?<![0-9])(?=([0-9]{1,3}(?:\.[0-9]{1,3}){3})(?![0-9]))"),
         ("ip", r":[0-9A-Fa-f]*:", r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?!\w)"),
-        (
-            "iban",
-            r"[A-Z][A-Z][0-9][0-9]",
-            r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b",
-        ),
-        ("secret", r"[=:]", r"""[=:] ?["']?([^\s"',;=:]{6,256}+)"""),
+        ("secret", r"[=:]", r"""[=:] ?["']?([^\s"',;=:]{4,256}+)"""),
+        ("secret", r"[=:]", r"""[=:] ?["']?([^\s"',;=:]{3,255}\w)[.!?)]++(?!\S)"""),
         (
             "secret",
             r"[0-9]|[A-Z][A-Z][A-Z][A-Z]",
@@ -38,6 +34,8 @@ _GENERATORS = tuple(
 # A text without a match of this holds no candidate and no base span.
 ANY_CLUE = "|".join(clue.pattern for _, clue, _ in _GENERATORS)
 
+_ACCOUNT = re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?=((?: ?[A-Z0-9]){11,30}))")
+_SHORTEST_ACCOUNT = 15
 _DIGIT_GROUP = re.compile(r"[0-9][0-9]*")
 _GROUP_GAP = re.compile(r"\)?[ ./-]?\(?")
 _MOST_GROUPS = 7
@@ -77,6 +75,7 @@ def propose(text: str) -> Iterator[Span]:
     for kind, clue, pattern in _GENERATORS:
         if clue.search(text):
             yield from (Span(kind, *match.span(1)) for match in pattern.finditer(text))
+    yield from _accounts(text)
     yield from _numbers(text)
 
 
@@ -89,6 +88,14 @@ def describe(text: str, span: Span) -> list[float]:
     return [*kinds, _is_well_formed(span.kind, value), *_format(value), *context]
 
 
+def _accounts(text: str) -> Iterator[Span]:
+    """What begins like an international account number, up to each place where it could end."""
+    for match in _ACCOUNT.finditer(text):
+        for end in range(match.start() + _SHORTEST_ACCOUNT, match.end(1) + 1):
+            if text[end - 1] != " " and not text[end : end + 1].isalnum():
+                yield Span("iban", match.start(), end)
+
+
 def _numbers(text: str) -> Iterator[Span]:
     """Every run of neighbouring digit groups that has as many digits as some kind of number."""
     run: deque[re.Match] = deque(maxlen=_MOST_GROUPS)
