@@ -48,7 +48,8 @@ def cut_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
     """Cut each row's ``token_ids`` into full pieces of ``capacity`` ids and one of the rest.
 
     A piece has its own ``token_ids`` and their number ``length``, the number ``start`` of its
-    document's ids before it, and ``doc_tokens``, the number of all. A row without ids has no piece.
+    document's ids before it, and ``doc_tokens``, the number of all. It keeps the row's other
+    columns, but not the whole ``text``. A row without ids has no piece.
     """
     ids = F.col("ids")
     total = (F.length(ids) / ID_BYTES).cast("long")
@@ -63,7 +64,7 @@ def cut_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
         )
 
     starts = F.when(total > 0, F.sequence(F.lit(0), total - 1, F.lit(capacity)))
-    rows = boxed(tokenized, ids=F.col("token_ids"))
+    rows = boxed(tokenized.drop("text"), ids=F.col("token_ids"))
     others = F.col("row").withField("token_ids", F.lit(None)).alias("row")
     pieces = rows.select(others, F.inline(F.transform(starts, piece)))
     return unboxed(pieces, *pieces.columns[1:])

@@ -27,7 +27,7 @@ _GENERATORS = tuple(
         (
             "secret",
             r"[0-9]|[A-Z][A-Z][A-Z][A-Z]",
-            r"(?<![\w+/-])(?=[\w+/-]{16})(?![A-Z]?[a-z]++\b)([A-Za-z0-9_+/-]{16,256}+)(?!\w)",
+            r"(?<![\w+/-])(?=[\w+/-]{16})(?=.[a-z]*+[\w+/-])([A-Za-z0-9_+/-]{16,256}+)(?!\w)",
         ),
     )
 )
@@ -138,6 +138,7 @@ def _format(value: str) -> list[float]:
     groups = [len(group) for group in _DIGIT_GROUP.findall(value)] or [0]
     tally, size = Counter(value), len(value)
     classes = [_character_class(symbol) for symbol in value]
+    entropy = -sum(count / size * math.log2(count / size) for count in tally.values())
     return [
         size,
         sum(groups),
@@ -154,7 +155,7 @@ def _format(value: str) -> list[float]:
         sum(map(str.isupper, value)) / size,
         sum(map(str.islower, value)) / size,
         sum(one != other for one, other in pairwise(classes)) / size,
-        -sum(count / size * math.log2(count / size) for count in tally.values()),
+        entropy if any(map(str.isalpha, value)) else 0,
         bool(_HEX.fullmatch(value)),
         bool(_DATE.search(value)),
     ]

@@ -140,7 +140,9 @@ def _planted(random: Random) -> tuple[str | None, str, str]:
         lead = random.choice(_ASSIGNMENTS if kind == "secret" else _INTRODUCTIONS)
         return kind, lead.format(cue), value
     lead = random.choice(_INTRODUCTIONS).format(cue) if random.random() < 0.4 else ""
-    return (kind, lead, _with_check_digits(kind, value)) if personal else (None, lead, value)
+    if personal or (ambiguous and kind == "card" and passes_luhn(digits_of(value))):
+        return kind, lead, _with_check_digits(kind, value)
+    return None, lead, value
 
 
 def _filled(pattern: str, random: Random) -> str:

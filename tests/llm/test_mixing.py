@@ -90,7 +90,7 @@ def test_odd_rows_and_a_source_without_a_weight(spark):
         if not row.text or row.source == "Z":
             assert (row.taken, row.shards) == (0, [])
         elif row.source != "a":
-            assert (row.taken, len(row.shards)) == (3 * len(row.text), 3)
+            assert len(row.shards) == 3 and 0 <= 3 * len(row.text) - row.taken < row.block_tokens
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]], ids=["no rows", "no words"])

@@ -48,14 +48,16 @@ def test_a_piece_goes_to_the_emptiest_sequence_and_short_ones_share_new_ones():
 
 
 def test_odd_documents_can_be_read_back_from_their_sequences(spark, tokenizer_file):
-    packed = pack(cut_pieces(with_token_ids(odd_documents(spark), tokenizer_file, 1), 32), 32)
+    docs = odd_documents(spark).withColumn("opening", F.left("text", F.lit(60)))
+    packed = pack(cut_pieces(with_token_ids(docs, tokenizer_file, 1), 32), 32)
+    assert "text" not in packed.columns
     assembled = {row.sequence_id: row for row in assemble_sequences(packed, 32, 70_000).collect()}
     assert sorted(assembled) == list(range(len(assembled)))
     restored, used = defaultdict(list), Counter()
-    for piece in packed.withColumn("text", F.left("text", F.lit(60))).orderBy("start").collect():
+    for piece in packed.orderBy("start").collect():
         sequence = assembled[piece.sequence_id]
         assert piece.offset in sequence.offsets and all(piece[name] == name for name in CLASHING)
-        restored[piece[:3]] += numbers(sequence.token_ids)[piece.offset :][: piece.length]
+        restored[piece.doc_id, piece.opening, piece.source] += numbers(sequence.token_ids)[piece.offset :][: piece.length]
         used[piece.sequence_id] += piece.length
 
     tokenizer, expected = Tokenizer.from_file(tokenizer_file), defaultdict(list)

@@ -44,6 +44,8 @@ def test_reputation_passes_from_a_domain_to_its_hosts_and_needs_evidence(spark):
     history = [one for n in range(30) for one in seen(f"h{n}.site{n % 10}.org", 1, 19)]
     history += [one for n in range(6) for one in seen(f"h{n}.farm.co.uk", 19, 1)]
     history += seen("unlucky.org", 1, 0) + seen("spam.pages.io", 40, 0) + seen("spam.com", 40, 0)
+    history += [one for n in range(4) for one in seen(f"shop{n}.co.uk", 2, 38)]
+    history += [one for n in range(4) for one in seen(f"blog{n}.pages.io", 1, 19)]
     history += [(None, True)] * 50 + [("http://unlucky.org/", None)] * 50
     expected = {
         "http://new.farm.co.uk/": "block",
