@@ -49,14 +49,10 @@ class LinearModel:
     weights: np.ndarray
     bias: float
 
-    def margins(self, indicators: pa.ListArray) -> np.ndarray:
-        """The signed distance of each text. One without n-grams has that of the bias."""
-        features = indicators.flatten().to_numpy()
-        owners = pc.list_parent_indices(indicators).to_numpy()
-        ratios = self.ratios[features]
-        dots = np.bincount(owners, ratios * self.weights[features], len(indicators))
-        lengths = np.sqrt(np.bincount(owners, ratios * ratios, len(indicators)))
-        return dots / np.where(lengths > 0, lengths, 1) + self.bias
+    def margins(self, rows: np.ndarray) -> np.ndarray:
+        """The signed distance of each array of features. An empty one has that of the bias."""
+        dots = (_scaled(row, self.ratios) @ self.weights.take(row) for row in rows)
+        return np.fromiter(dots, np.float64, len(rows)) + self.bias
 
 
 @dataclass(frozen=True)
@@ -75,7 +71,7 @@ class QualityClassifier:
         return with_fields(docs, words.per_text(self._scores, "score double")("text"))
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        margins = self.linear.margins(ngram_indicators(texts))
+        margins = self.linear.margins(ngram_indicators(texts).to_numpy(zero_copy_only=False))
         return words.as_records(score=self.calibration(margins[:, None]))
 
 
@@ -95,12 +91,12 @@ def train_quality_classifier(
         F.size("indicators"),
         settings.max_indicators,
     )
-    vectors, good = examples["indicators"].combine_chunks(), examples["label"].to_numpy()
+    vectors, good = examples["indicators"].to_numpy(), examples["label"].to_numpy()
     margins = np.zeros(len(good))
     for fold in range(_CALIBRATION_FOLDS):
         unseen = np.arange(len(good)) % _CALIBRATION_FOLDS == fold
-        partial = fit_linear_model(vectors.filter(~unseen), good[~unseen], settings)
-        margins[unseen] = partial.margins(vectors.filter(unseen))
+        partial = fit_linear_model(vectors[~unseen], good[~unseen], settings)
+        margins[unseen] = partial.margins(vectors[unseen])
     calibration = Calibration.fit(margins[:, None], good)
     return QualityClassifier(fit_linear_model(vectors, good, settings), calibration)
 
@@ -130,12 +126,11 @@ def ngram_indicators(texts: pa.Array) -> pa.ListArray:
     return words.as_lists(feature.astype(np.int32), np.bincount(owner, minlength=len(texts)))
 
 
-def log_count_ratios(indicators: pa.ListArray, good: np.ndarray, smoothing: float) -> np.ndarray:
+def log_count_ratios(rows: np.ndarray, good: np.ndarray, smoothing: float) -> np.ndarray:
     """How much likelier each feature is in good examples than in bad ones; 0 if it is in none."""
-    in_good, in_bad = (
-        np.bincount(indicators.filter(side).flatten().to_numpy(), minlength=FEATURES)
-        for side in (good, ~good)
-    )
+    in_good, in_bad = np.zeros((2, FEATURES), np.int32)
+    for row, is_good in zip(rows, good):
+        (in_good if is_good else in_bad)[row] += 1
     seen = in_good + in_bad > 0
     pro, contra = in_good[seen] + smoothing, in_bad[seen] + smoothing
     ratios = np.zeros(FEATURES, np.float32)
@@ -143,13 +138,13 @@ def log_count_ratios(indicators: pa.ListArray, good: np.ndarray, smoothing: floa
     return ratios
 
 
-def fit_linear_model(
-    indicators: pa.ListArray, good: np.ndarray, settings: ClassifierSettings
-) -> LinearModel:
-    """Minimize the hinge loss by solving exactly for one example's dual variable at a time."""
-    ratios = log_count_ratios(indicators, good, settings.smoothing)
-    rows = [row.values.to_numpy() for row in indicators]
-    scaled = [ratios[row] / (np.linalg.norm(ratios[row]) or 1) for row in rows]
+def fit_linear_model(rows: np.ndarray, good: np.ndarray, settings: ClassifierSettings) -> LinearModel:
+    """Minimize the hinge loss by solving exactly for one example's dual variable at a time.
+
+    ``rows`` holds the array of features of each example.
+    """
+    ratios = log_count_ratios(rows, good, settings.smoothing)
+    scaled = [_scaled(row, ratios) for row in rows]
     # The bias is the weight of a feature that is always 1.
     curvatures = [float(values @ values) + 1 for values in scaled]
     signs = np.where(good, 1.0, -1.0).tolist()
@@ -169,3 +164,8 @@ def fit_linear_model(
         if worst <= settings.tolerance:
             break
     return LinearModel(ratios, weights, bias)
+
+
+def _scaled(row: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    values = ratios.take(row)
+    return values / (np.sqrt(values @ values) or 1)

@@ -7,6 +7,7 @@ order. A passage that a third of all texts share thus costs its bucket one entry
 """
 
 from collections.abc import Callable, Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -19,14 +20,15 @@ from kerbwatch.llm import words
 from kerbwatch.operators.ordering import first_row
 from kerbwatch.operators.skew import salt, shuffle_width
 
-# Bytes of text for one chunk, and for one bucket: about two million shingles.
-_CHUNK_BYTES = 3 << 20
-_BUCKET_BYTES = 12 << 20
+# Bytes of text for one chunk, and for one bucket: about a million shingles.
+_CHUNK_BYTES = 2 << 20
+_BUCKET_BYTES = 6 << 20
 # The leading bits of a hash choose its bucket, so only the others need to be sent there.
 _TAIL_BYTES = 5
 _TAIL_BITS = np.uint64(8 * _TAIL_BYTES)
 _HEAD_BITS = np.uint64(64 - 8 * _TAIL_BYTES)
-_REMEMBERED_KEYS = 500_000
+_REMEMBERED_KEYS = 200_000
+_ROWS_AT_ONCE = 1000
 
 
 class Shingles(NamedTuple):
@@ -123,7 +125,9 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             seen.clear()
         new = {key: row for row, key in enumerate(batch["key"].to_pylist()) if key not in seen}
         seen.update(new)
-        yield batch.take(pa.array(new.values(), pa.int32()))
+        for rows in batched(new.values(), _ROWS_AT_ONCE):
+            yield batch.take(pa.array(rows))
+        words.release_memory()
 
 
 def _questions(chunk: pa.Scalar, shingles: Shingles, buckets: int) -> pa.Table:

@@ -15,8 +15,8 @@ from kerbwatch.llm.words import as_lists, as_records, offsets_of, per_text
 
 ID_BYTES = 4
 
-_SLICE_BYTES = 4 << 20
-_REMEMBERED_BYTES = 16 << 20
+_SLICE_BYTES = 2 << 20
+_REMEMBERED_BYTES = 8 << 20
 _WORDS_PER_CALL = 256
 _ID_LISTS = pa.list_(pa.uint32())
 

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -63,15 +63,20 @@ def per_text(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = batch.fill_null("").cast(pa.string())
-            part = np.cumsum(pc.binary_length(texts).to_numpy()) // slice_bytes
+            part = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy()) // slice_bytes
             starts = np.flatnonzero(np.diff(part, prepend=-1))
-            for start, end in pairwise([*starts, len(texts)]):
-                yield function(texts[start:end])
+            for start, end in pairwise([*starts, len(batch)]):
+                yield function(batch[start:end].fill_null("").cast(pa.string()))
+            release_memory()
 
     return F.arrow_udf(apply, returns)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed, which a worker would otherwise hold through later jobs."""
+    pa.default_memory_pool().release_unused()
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -4,7 +4,6 @@ import random
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,7 +64,7 @@ def test_coordinate_descent_reaches_the_minimum_of_the_hinge_loss():
     chance = np.random.default_rng(15)
     present = chance.random((200, 12)) < 0.4
     good = present[:, :3].sum(axis=1) + chance.normal(0, 0.6, 200) > 1
-    indicators = pa.array([np.flatnonzero(row) for row in present], pa.list_(pa.int32()))
+    indicators = [np.flatnonzero(row) for row in present]
     exact = classifier.ClassifierSettings(tolerance=1e-4, max_epochs=3000)
     fitted = classifier.fit_linear_model(indicators, good, exact)
 
