@@ -1,8 +1,8 @@
 """Values that stray from a moving baseline of the values before them.
 
-Mean and variance come from whole-number sums over cents. A flat baseline therefore has a standard
-deviation of exactly 0, and a value that lies exactly on a threshold reaches it. All series are
-aggregates with one row per run or per day.
+Mean and variance come from whole-number sums over cents, and thresholds are compared in whole
+numbers too. At any size, a flat baseline therefore has a standard deviation of exactly 0, and a
+value on a threshold reaches it. All series are aggregates with one row per run or per day.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.evaluation import built_once
-from kerbwatch.functions.ratios import Ratio, signed_text
+from kerbwatch.functions import wide_numbers
+from kerbwatch.functions.evaluation import built_once, evaluated_once
+from kerbwatch.functions.ratios import Ratio, exact, signed_text
 from kerbwatch.operators.ordering import top_rows
 from kerbwatch.operators.runs import fill_steps, with_calendar
 from kerbwatch.operators.tallies import as_tally, tally
@@ -36,29 +37,21 @@ def score(series: DataFrame, keys: Sequence[str], order: str, rule: AnomalyRule)
     """
     earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(-rule.window, -1)
     cents, size, total = F.col("_cents"), F.col("_size"), F.col("_total")
-    sums = (
+    squares = (F.sum(F.col("_square")[index]) for index in range(wide_numbers.SQUARE_LENGTH))
+    # _gap is the distance from the mean and _spread the standard deviation, both times _size.
+    moments = (
         series.withColumn("_cents", (F.col("value").cast(TOTAL) * 100).cast("decimal(28,0)"))
-        .withColumn("_square", F.try_multiply(cents, cents))
+        .withColumn("_square", _square_of("_cents"))
         .withColumns(
             {
                 "_size": F.count("*").over(earlier).cast("int"),
                 "_total": F.sum(cents).over(earlier),
-                "_squares": F.try_sum("_square").over(earlier),
-                "_squared": F.count("_square").over(earlier),
-                "_rough_std": F.stddev_pop(cents.cast("double")).over(earlier),
+                "_squares": F.array(*(part.over(earlier) for part in squares)),
             }
         )
         .where(size >= rule.min_history)
-    )
-    # _gap is the distance from the mean and _spread the standard deviation, both times _size.
-    # Floating point takes over only where the squares need more than 38 digits.
-    scaled_variance = F.try_multiply(size, "_squares") - F.try_multiply(total, total)
-    exact_spread = F.when(F.col("_squared") == size, F.sqrt(scaled_variance))
-    moments = sums.withColumns(
-        {
-            "_gap": size * cents - total,
-            "_spread": F.coalesce(exact_spread, size * F.col("_rough_std")),
-        }
+        .withColumns({"_gap": size * cents - total, "_variance": _scaled_variance()})
+        .withColumn("_spread", _spread())
     )
     percent = _percent_change()
     return moments.withColumns(
@@ -74,7 +67,7 @@ def score(series: DataFrame, keys: Sequence[str], order: str, rule: AnomalyRule)
 
 def is_anomaly(rule: AnomalyRule, multiple: Decimal = Decimal(1)) -> Column:
     """Whether a row of :func:`score` reaches ``multiple`` times either threshold of ``rule``."""
-    unusual = F.abs("z_score") >= float(multiple * Decimal(str(rule.z_threshold)))
+    unusual = _z_score_reaches(multiple * Decimal(str(rule.z_threshold)))
     if rule.pct_threshold is None:
         return unusual
     return unusual | _percent_change().reaches(multiple * Decimal(str(rule.pct_threshold)))
@@ -182,6 +175,32 @@ def _scored_runs(run_metrics: DataFrame, rule: AnomalyRule, by: Sequence[str]) -
     return score(metric_series(dated, [*by, "report_date"]), [*by, "metric"], "report_date", rule)
 
 
+@built_once
+def _square_of(name: str) -> Column:
+    return wide_numbers.square(F.col(name))
+
+
+@built_once
+def _scaled_variance() -> Column:
+    scaled = F.col("_size"), F.col("_squares"), F.lit(1), _square_of("_total")
+    return evaluated_once(wide_numbers.difference(*scaled))
+
+
+@built_once
+def _spread() -> Column:
+    return F.sqrt(wide_numbers.to_double(F.col("_variance")))
+
+
+@built_once
+def _z_score_reaches(threshold: Decimal) -> Column:
+    """Compares the squared gap with the variance, so that no root has to be rounded."""
+    if threshold <= 0:
+        return F.lit(True)
+    above, below = (exact(part**2) for part in threshold.as_integer_ratio())
+    margin = wide_numbers.difference(below, _square_of("_gap"), above, F.col("_variance"))
+    return (F.col("_spread") > 0) & ~wide_numbers.is_negative(margin)
+
+
 def _z_score(scale: int = 1) -> Column:
     gap = (F.col("_gap") * scale).cast("double")
     return F.when(F.col("_spread") > 0, gap / F.col("_spread")).otherwise(0.0)
