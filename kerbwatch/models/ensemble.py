@@ -23,21 +23,23 @@ def anomaly_ensemble(
 
     ``threshold``  the run anomaly rule, against the directly preceding runs
     ``seasonal``   the z-score against earlier runs on the same weekday
-    ``isolation``  an isolation forest over the three metrics' percentage changes together
+    ``isolation``  an isolation forest over the three metrics' changes together, each against the
+                   median of the runs on both sides, so that even the first run is judged
 
-    The first two scores are multiples of the threshold, for the run's worst metric. Scores are not
-    comparable, so ``ensemble_score`` averages their percentiles among all scored runs. ``rank``
-    goes by ``votes`` and then by that score. ``leading_metric`` strayed furthest.
+    The first two scores are multiples of the threshold, for the run's worst metric, and 0 while a
+    run has too little history. Scores are not comparable, so ``ensemble_score`` averages their
+    percentiles among all runs. ``rank`` goes by ``votes`` and then by that score.
+    ``leading_metric`` strayed furthest.
     """
-    series = metric_series(checkpointed(run_metrics))
+    series = metric_series(checkpointed(run_metrics.where(F.col("report_date").isNotNull())))
     by_weekday = series.withColumn("weekday", F.weekday("report_date"))
     moving = _judged(series, ["metric"], rule, "threshold")
     z_score_only = replace(rule, pct_threshold=None)
     seasonal = _judged(by_weekday, ["metric", "weekday"], z_score_only, "seasonal")
-    runs = _per_run(moving.unionByName(seasonal))
+    runs = _per_run(moving.unionByName(seasonal).unionByName(_against_neighbours(series, rule)))
     # asinh keeps one enormous change from squeezing all the others into a corner.
     changes = [F.asinh(F.col(f"{metric}_change") / 100) for metric in RUN_METRIC_NAMES]
-    scored = isolation_scores(runs, ["report_date"], changes, forest)
+    scored = isolation_scores(runs, changes, forest)
     return _ranked(scored.withColumn("isolation_flag", F.col("isolation_score") >= OUTLIER_SCORE))
 
 
@@ -55,6 +57,20 @@ def _judged(series: DataFrame, keys: list[str], rule: AnomalyRule, detector: str
     )
 
 
+def _against_neighbours(series: DataFrame, rule: AnomalyRule) -> DataFrame:
+    in_order = Window.partitionBy("metric").orderBy("report_date")
+    usual = F.percentile("value", 0.5).over(in_order.rowsBetween(-rule.window, rule.window))
+    change = (F.col("value") - usual) / F.greatest(F.abs(usual), F.lit(1))
+    return series.withColumn("change", change).select(
+        "report_date",
+        "metric",
+        (F.col("change") * 100).alias("pct_change"),
+        F.lit("isolation").alias("detector"),
+        F.abs("change").alias("strength"),
+        F.lit(False).alias("flagged"),
+    )
+
+
 def _per_run(verdicts: DataFrame) -> DataFrame:
     def of(detector: str, value: Column, default: float | bool) -> Column:
         return F.coalesce(F.max(F.when(F.col("detector") == detector, value)), F.lit(default))
@@ -65,7 +81,7 @@ def _per_run(verdicts: DataFrame) -> DataFrame:
         figures.append(of(detector, F.col("flagged"), False).alias(f"{detector}_flag"))
     for metric in RUN_METRIC_NAMES:
         change = F.when(F.col("metric") == metric, F.col("pct_change"))
-        figures.append(of("threshold", change, 0.0).alias(f"{metric}_change"))
+        figures.append(of("isolation", change, 0.0).alias(f"{metric}_change"))
     return verdicts.groupBy("report_date").agg(*figures)
 
 

@@ -1,20 +1,20 @@
 """Outlier scores from an isolation forest (Liu, Ting and Zhou, 2008).
 
-Random cuts separate an outlier from the other points sooner than they separate a typical point. By
-design each tree grows on a small sample of fixed size, which also bounds the size of the model.
-Trees grow in parallel, and every point is then scored against all of them.
+Random cuts separate an outlier from the other points sooner than they separate a typical point. All
+trees grow together, a level at a time: one aggregation over every point gives each node its size
+and its ranges, and a cut is drawn within them. Only the number and depth of the trees bound the
+model, so no point is left out of the fit.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbwatch.operators.ordering import top_rows
 from kerbwatch.operators.tallies import dated, tally
 from kerbwatch.runtime import checkpointed, ship_with_tasks
 
@@ -24,7 +24,6 @@ ship_with_tasks(__name__)
 OUTLIER_SCORE = 0.65
 
 _DAY_MEASURES = ("records", "amount_due", "camera_records")
-_TREE = "tree_no int, features array<int>, cuts array<double>, path_lengths array<double>"
 
 
 @dataclass(frozen=True)
@@ -32,39 +31,39 @@ class ForestSettings:
     """The size of a forest. The same seed and points give the same scores on any cluster."""
 
     trees: int = 100
-    sample_size: int = 256
+    depth: int = 8
     seed: int = 0
 
 
+class _Level(NamedTuple):
+    """For each node of a level, tree after tree, the feature that it tests and its cut."""
+
+    features: np.ndarray
+    cuts: np.ndarray
+
+
 def isolation_scores(
-    points: DataFrame,
-    keys: Sequence[str],
-    features: Sequence[Column],
-    forest: ForestSettings = ForestSettings(),
+    points: DataFrame, features: Sequence[Column], forest: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Add ``isolation_score`` to ``points``, which ``keys`` identify. Features must not be null."""
+    """Add ``isolation_score`` to ``points``. Features must not be null."""
     points = checkpointed(points.withColumn("_point", F.array(*features).cast("array<double>")))
     point_count = points.count()
-    sample_size = min(forest.sample_size, point_count)
-    if sample_size < 2:
+    if point_count < 2:
         return points.withColumn("isolation_score", F.lit(0.5)).drop("_point")
-    depth = math.ceil(math.log2(sample_size))
-
-    def grow(key: tuple, sample: pd.DataFrame) -> pd.DataFrame:
-        random = np.random.default_rng([forest.seed, int(key[0])])
-        return pd.DataFrame([(key[0], *_grow_tree(np.stack(sample["_point"]), depth, random))])
 
-    samples = _draw_samples(points, keys, sample_size / point_count, sample_size, forest)
-    trees = sorted(samples.groupBy("tree_no").applyInPandas(grow, _TREE).collect())
-    model = points.sparkSession.sparkContext.broadcast(
-        [tuple(map(np.array, (tree.features, tree.cuts, tree.path_lengths))) for tree in trees]
-    )
+    random = np.random.default_rng(forest.seed)
+    levels, lengths = [], np.zeros(forest.trees)
+    for _ in range(forest.depth):
+        _, low, high = _survey(points, forest.trees, levels, len(features))
+        levels.append(_draw_cuts(low, high, random))
+        lengths = np.repeat(lengths + np.isfinite(levels[-1].cuts), 2)
+    sizes, *_ = _survey(points, forest.trees, levels, len(features))
+    lengths += _expected_path(sizes)
 
     @F.pandas_udf("double")
     def score(batch: pd.Series) -> pd.Series:
-        matrix = np.stack(batch)
-        lengths = sum(_path_lengths(matrix, *tree, depth) for tree in model.value)
-        return pd.Series(2.0 ** (-lengths / len(model.value) / _expected_path(sample_size)))
+        paths = lengths[_descend(np.stack(batch), forest.trees, levels)]
+        return pd.Series(2.0 ** (-paths.mean(axis=1) / _expected_path(point_count)))
 
     return points.withColumn("isolation_score", score("_point")).drop("_point")
 
@@ -90,62 +89,57 @@ def isolation_anomalies(
         for measure in _DAY_MEASURES
     }
     days = tally(dated(tickets), name, "issue_day").select(name, "issue_day", *_DAY_MEASURES)
-    scored = isolation_scores(
-        days.withColumns(ranges), [name, "issue_day"], [*map(standardised, _DAY_MEASURES)], forest
-    )
+    scored = isolation_scores(days.withColumns(ranges), [*map(standardised, _DAY_MEASURES)], forest)
     is_anomaly = F.col("isolation_score") >= OUTLIER_SCORE
     return scored.select(*days.columns, "isolation_score", is_anomaly.alias("is_anomaly"))
 
 
-def _draw_samples(
-    points: DataFrame, keys: Sequence[str], share: float, size: int, forest: ForestSettings
-) -> DataFrame:
-    """For each tree, the ``size`` points with the smallest hash: a uniform, repeatable sample."""
-    tree_no = F.explode(F.sequence(F.lit(1), F.lit(forest.trees)))
-    draw = F.xxhash64(F.lit(forest.seed), "tree_no", *keys) / 2.0**64 + 0.5
-    draws = points.withColumn("tree_no", tree_no).select("tree_no", "_point", draw.alias("draw"))
-    # Only draws near the bottom can be among the smallest. The margin is ten standard deviations.
-    contenders = draws.where(F.col("draw") <= share * (1 + 10 / math.sqrt(size) + 50 / size))
-    return top_rows(contenders, ["tree_no"], ["draw"], size).select("tree_no", "_point")
-
-
-def _grow_tree(sample: np.ndarray, depth: int, random: np.random.Generator) -> tuple:
-    """A complete tree in heap order. A node that cannot be cut sends everything left."""
-    inner_nodes = 2**depth - 1
-    features = np.zeros(inner_nodes, dtype=np.int32)
-    cuts = np.full(inner_nodes, np.inf)
-    path_lengths = np.zeros(inner_nodes + 1)
-    pending = [(0, 0, sample)]
-    while pending:
-        node, level, members = pending.pop()
-        low, high = members.min(axis=0), members.max(axis=0)
-        varying = np.flatnonzero(low < high)
-        if level == depth or not varying.size:
-            leftmost_leaf = ((node + 1) << (depth - level)) - 1
-            path_lengths[leftmost_leaf - inner_nodes] = level + _expected_path(len(members))
-            continue
-        feature = features[node] = varying[random.integers(varying.size)]
-        below_top = np.nextafter(high[feature], -np.inf)
-        cuts[node] = min(random.uniform(low[feature], high[feature]), below_top)
-        right = members[:, feature] > cuts[node]
-        pending.append((2 * node + 1, level + 1, members[~right]))
-        pending.append((2 * node + 2, level + 1, members[right]))
-    return features, cuts, path_lengths
-
-
-def _path_lengths(
-    matrix: np.ndarray, features: np.ndarray, cuts: np.ndarray, lengths: np.ndarray, depth: int
-) -> np.ndarray:
-    """Walk all rows of ``matrix`` down one tree at once."""
-    rows = np.arange(len(matrix))
-    nodes = np.zeros(len(matrix), dtype=np.int64)
-    for _ in range(depth):
-        nodes = 2 * nodes + 1 + (matrix[rows, features[nodes]] > cuts[nodes])
-    return lengths[nodes - len(cuts)]
-
-
-def _expected_path(size: int) -> float:
+def _descend(matrix: np.ndarray, trees: int, levels: list[_Level]) -> np.ndarray:
+    """For each point and tree, the node that the point reaches below ``levels``."""
+    rows, nodes = np.indices((len(matrix), trees))
+    for features, cuts in levels:
+        nodes = 2 * nodes + (matrix[rows, features[nodes]] > cuts[nodes])
+    return nodes
+
+
+def _survey(
+    points: DataFrame, trees: int, levels: list[_Level], width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each node below ``levels``: its size, and the lowest and highest value of each feature."""
+    totals = {"size": (0, "size")} | {
+        f"{end}_{feature}": (feature, end) for end in ("min", "max") for feature in range(width)
+    }
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            matrix = np.stack(batch["_point"])
+            visits = pd.DataFrame(np.repeat(matrix, trees, axis=0))
+            visits["node"] = _descend(matrix, trees, levels).ravel()
+            yield visits.groupby("node").agg(**totals).astype(float).reset_index()
+
+    merge = {"size": F.sum, "min": F.min, "max": F.max}
+    found = (
+        points.select("_point")
+        .mapInPandas(summarise, ", ".join(["node long", *(f"{name} double" for name in totals)]))
+        .groupBy("node")
+        .agg(*(merge[kind](name).alias(name) for name, (_, kind) in totals.items()))
+        .toArrow()
+        .to_pandas()
+    )
+    nodes = found.set_index("node").reindex(range(trees << len(levels)), fill_value=0).to_numpy()
+    return nodes[:, 0], nodes[:, 1 : 1 + width], nodes[:, 1 + width :]
+
+
+def _draw_cuts(low: np.ndarray, high: np.ndarray, random: np.random.Generator) -> _Level:
+    """Cut each node on a feature that varies in it. A node without one sends everything left."""
+    features = np.where(low < high, random.random(low.shape), -1).argmax(axis=1)
+    low, high = (end[np.arange(len(features)), features] for end in (low, high))
+    cuts = np.minimum(random.uniform(low, high), np.nextafter(high, -np.inf))
+    return _Level(features, np.where(low < high, cuts, np.inf))
+
+
+def _expected_path(size: np.ndarray | int) -> np.ndarray:
     """The mean number of random cuts that isolate one of ``size`` points."""
-    if size <= 2:
-        return size - 1.0
-    return 2 * (math.log(size - 1) + np.euler_gamma) - 2 * (size - 1) / size
+    many = np.maximum(size, 3)
+    estimate = 2 * (np.log(many - 1) + np.euler_gamma) - 2 * (many - 1) / many
+    return np.where(size > 2, estimate, size == 2)

@@ -5,12 +5,13 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kerbwatch.models import propensity
 from kerbwatch.models.baselines import robust_baselines
 from kerbwatch.models.ensemble import anomaly_ensemble
 from kerbwatch.models.forecast import daily_volume_forecast
-from kerbwatch.models.isolation import isolation_anomalies
+from kerbwatch.models.isolation import ForestSettings, isolation_anomalies, isolation_scores
 from kerbwatch.models.shifts import level_shifts
 from kerbwatch.operators.runs import run_calendar
 from kerbwatch.schemas import DATE, LONG, RUN_METRICS, TEXT, TOTAL, schema_of
@@ -163,3 +164,18 @@ def test_the_ensemble_ranks_a_spike_first_and_catches_a_weekday_that_looks_like_
     assert (suspects[day(150)].rank, suspects[day(150)].votes) == (1, 3)
     assert suspects[day(121)].detectors == "seasonal"
     assert rows(anomaly_ensemble(frame(spark, RUN_METRICS, runs[:7]))) == []
+
+
+def test_the_ensemble_lists_a_spike_among_the_first_runs(spark):
+    chance = random.Random(11)
+    sizes = [(1000 + chance.randint(-20, 20)) * (900 if n == 3 else 1) for n in range(60)]
+    runs = [(day(n), size, Decimal(size * 50), 0) for n, size in enumerate(sizes)]
+    suspects = anomaly_ensemble(frame(spark, RUN_METRICS, runs))
+    assert rows(suspects, "isolation_score", "report_date")[-1][1] == day(3)
+
+
+def test_every_point_shapes_the_forest(spark):
+    lone = (F.col("id") == 12_345).cast("int")
+    scored = isolation_scores(spark.range(50_000), [lone], ForestSettings(trees=3, depth=2))
+    (usual, _), (odd, count) = rows(scored.groupBy("isolation_score").count())
+    assert usual < 0.5 and odd > 0.95 and count == 1
