@@ -1,4 +1,6 @@
-"""Strict parsing of texts that should be one JSON array of objects."""
+"""Strict and lossless parsing of texts that should be one JSON array of objects."""
+
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,25 +11,33 @@ from kerbwatch.schemas import KEY, RAW_TICKET, TEXT, schema_of
 FIELD_MAP = T.MapType(TEXT, TEXT)
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of payload"
+# No payload can know this word, so none can imitate what is wrapped around it or put into it.
+_MARK = f"m{secrets.token_hex(16)}"
+
+# A JSON number with a fraction or an exponent, where a value may end.
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,\]}])"
+# Strings, punctuation, words and whole numbers: all that can lie between two such numbers.
+_OTHER_TOKENS = r'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+'
 
 
 def parse_objects(text: Column, element: T.DataType = RAW_TICKET) -> Column:
     """The objects of a JSON array, or null if ``text`` is anything else.
 
-    ``element`` is a struct of text fields or :data:`FIELD_MAP`. On its own, ``from_json`` reads a
-    lone error object as one record of nulls, ignores whatever follows the array, and skips over
-    some broken fields. Parsing the text inside an envelope, ahead of an end mark and beside a field
-    that reports corruption, makes the same single pass catch all three.
+    ``element`` is a struct of text fields or :data:`FIELD_MAP`. Read its values with
+    :func:`as_written`. On its own, ``from_json`` reads a lone error object as one record of nulls,
+    ignores whatever follows the array, and skips over some broken fields. Parsing the text inside
+    an envelope, ahead of an end mark and beside a field that reports corruption, makes the same
+    single pass catch all three.
     """
-    wrapped = F.concat(F.lit('{"parts":['), text, F.lit(f',[{{"{KEY}":"{_END_MARK}"}}]]}}'))
-    envelope = schema_of(parts=T.ArrayType(T.ArrayType(element)), corrupt=TEXT)
+    opening, closing = F.lit(f'{{"{_MARK}":['), F.lit(f',[{{"{KEY}":"{_MARK}"}}]]}}')
+    wrapped = F.concat(opening, _with_quoted_fractions(text), closing)
+    envelope = schema_of(**{_MARK: T.ArrayType(T.ArrayType(element))}, corrupt=TEXT)
     parsed = F.from_json(wrapped, envelope, _STRICT | {"columnNameOfCorruptRecord": "corrupt"})
 
     def payload(content: Column) -> Column:
-        parts = content["parts"]
+        parts = content[_MARK]
         objects, mark = F.get(parts, 0), F.get(F.get(parts, 1), 0)
-        whole = content["corrupt"].isNull() & (F.size(parts) == 2) & (mark[KEY] == _END_MARK)
+        whole = content["corrupt"].isNull() & (F.size(parts) == 2) & (mark[KEY] == _MARK)
         return F.when(whole & F.forall(objects, F.isnotnull), objects)
 
     # Passing the parse to a lambda binds it once, however often the checks refer to it.
@@ -35,5 +45,17 @@ def parse_objects(text: Column, element: T.DataType = RAW_TICKET) -> Column:
 
 
 def element_texts(text: Column) -> Column:
-    """The JSON text of each element of an array, with every field it has."""
-    return F.from_json(text, T.ArrayType(TEXT), _STRICT)
+    """The whole JSON text of each element of an array, to be read with :func:`as_written`."""
+    return F.from_json(_with_quoted_fractions(text), T.ArrayType(TEXT), _STRICT)
+
+
+def as_written(value: Column) -> Column:
+    """A parsed value in which every bare number has the digits that it was written with."""
+    restored = F.regexp_replace(value, f'"?{_MARK}([^"]*+)"?', "$1")
+    return F.when(value.contains(_MARK), restored).otherwise(value)
+
+
+def _with_quoted_fractions(text: Column) -> Column:
+    """Hide numbers in marked strings where the parser would pass them through a double."""
+    quoted = F.regexp_replace(text, rf"\G({_OTHER_TOKENS})({_FRACTION})", f'$1"{_MARK}$2"')
+    return F.when(text.rlike(rf"[:,\[]\s*+{_FRACTION}"), quoted).otherwise(text)

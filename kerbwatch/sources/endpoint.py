@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.operators.cleaning import stamp
-from kerbwatch.runtime import fresh_folder, ship_with_tasks
+from kerbwatch.runtime import checkpointed, fresh_folder, ship_with_tasks
 from kerbwatch.schemas import INT, PAGE_LOG, schema_of
 from kerbwatch.settings import CAMERA_VIOLATIONS, DEFAULT_PAGE_SIZE, PullFilter
 from kerbwatch.sources.errors import refuse_errors
@@ -101,7 +101,7 @@ def read_endpoint(
     log = fetch_pages(spark, endpoint, report_date, choice, camera_violations)
     walk = PageWalk(log, endpoint.page_size)
     refuse_errors(walk.failures(), "failed-pulls")
-    return walk.records()
+    return checkpointed(walk.records())
 
 
 def fetch_pages(

@@ -46,14 +46,16 @@ class PageWalk:
             .select(*PULL_OUTCOMES.names)
         )
 
-    def records(self) -> DataFrame:
+    def records(self, whole: bool = True) -> DataFrame:
         """The raw records of the complete pulls, arriving by offset. A failed pull gives none.
 
-        All records of a pull have its first report date, even if it ran past midnight.
+        All records of a pull have its first report date, even if it ran past midnight. Unless
+        ``whole``, they have the required fields only.
         """
         walked = broadcast_if_small(self._walked().select("request_id", "report_date"))
         pages = self._log.drop("report_date").join(walked, "request_id")
-        return array_records(pages.withColumn("ingest_seq", F.col("page_offset")), "response_body")
+        arriving = pages.withColumn("ingest_seq", F.col("page_offset"))
+        return array_records(arriving, "response_body", whole)
 
     def _walked(self) -> DataFrame:
         offset = F.col("page_offset")

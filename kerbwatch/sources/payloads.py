@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.evaluation import evaluated_once
-from kerbwatch.functions.json_arrays import element_texts, parse_objects
+from kerbwatch.functions.json_arrays import as_written, element_texts, parse_objects
 from kerbwatch.functions.text import strip_to_null
 from kerbwatch.operators.cleaning import stamp
 from kerbwatch.operators.skew import broadcast_if_small
-from kerbwatch.schemas import PAYLOAD_FILES
+from kerbwatch.runtime import checkpointed
+from kerbwatch.schemas import PAYLOAD_FILES, REQUIRED_FIELDS
 from kerbwatch.sources.errors import BrokenDelivery, refuse_errors
 
 
@@ -22,7 +23,7 @@ def read_json_pull(spark: SparkSession, paths: Sequence[str], report_date: date)
     """The raw records of the files at ``paths``. Raises ``BrokenDelivery`` if any is invalid."""
     files = read_payload_files(spark, paths, report_date)
     refuse_errors(invalid_files(files), "invalid-files")
-    return payload_records(files)
+    return checkpointed(payload_records(files))
 
 
 def read_payload_files(spark: SparkSession, paths: Sequence[str], report_date: date) -> DataFrame:
@@ -45,26 +46,29 @@ def read_payload_files(spark: SparkSession, paths: Sequence[str], report_date: d
     return stamp(files, report_date).select(*PAYLOAD_FILES.names)
 
 
-def array_records(texts: DataFrame, text_column: str) -> DataFrame:
+def array_records(texts: DataFrame, text_column: str, whole: bool = True) -> DataFrame:
     """One row per object in each valid JSON array; an invalid text gives no rows.
 
-    Beside the other columns of ``texts`` a row has its ``position`` from 0, the ten required fields
-    as text, and ``record_json``, the whole object. Catalyst skips the second parse that this last
-    column needs unless it is used.
+    Beside the other columns of ``texts`` a row has its ``position`` from 0 and the ten required
+    fields as text. If ``whole``, it also has ``record_json``, the object with all its fields, which
+    the archive needs and which costs a second parse.
     """
     others = [name for name in texts.columns if name != text_column]
-    text = F.col(text_column)
-    record_json = F.get("_objects", "position").alias("record_json")
-    return (
-        texts.withColumn("_objects", element_texts(text))
-        .select(*others, "_objects", F.posexplode(parse_objects(text)).alias("position", "_record"))
-        .select(*others, "position", "_record.*", record_json)
+    text, record = F.col(text_column), F.col("_record")
+    records, names = parse_objects(text), REQUIRED_FIELDS
+    if whole:
+        records = F.zip_with(
+            records, element_texts(text), lambda own, json: own.withField("record_json", json)
+        )
+        names = (*names, "record_json")
+    return texts.select(*others, F.posexplode(records).alias("position", "_record")).select(
+        *others, "position", *(as_written(record[name]).alias(name) for name in names)
     )
 
 
-def payload_records(files: DataFrame) -> DataFrame:
-    """The raw records of the valid files, arriving by ``file_id`` and then by position."""
-    return array_records(files.withColumn("ingest_seq", F.col("file_id")), "payload_text")
+def payload_records(files: DataFrame, whole: bool = True) -> DataFrame:
+    """The :func:`array_records` of the valid files, arriving by ``file_id`` and position."""
+    return array_records(files.withColumn("ingest_seq", F.col("file_id")), "payload_text", whole)
 
 
 def inspect_files(files: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.dates import MONTHS, parse_timestamp
-from kerbwatch.functions.json_arrays import FIELD_MAP, parse_objects
+from kerbwatch.functions.json_arrays import FIELD_MAP, as_written, parse_objects
 from kerbwatch.functions.money import amount_or_zero, parse_amount
 from kerbwatch.functions.ratios import Ratio
 from kerbwatch.functions.text import WHITE_SPACE, strip_to_null
@@ -140,6 +140,8 @@ def test_only_one_array_of_objects_is_a_valid_payload(spark, element):
     invalid = [None, "", "null", '{"error": true}', "<html>", '[{"a": 1}', '[{"a": 1},]', "[null]"]
     invalid += ['["{}"]', "[{}, 3]", "[[]]", "[{}] x", "[{}][{}]", "[],[]", "[]]", "[],[{}]]"]
     invalid += ["[{'a': 1}]", '[{"a": NaN}]', '[{"county": "unclosed\n, "a": 1}]']
+    invalid += ['],"parts":[[{"summons_number":"z"}]', "[{1.5: 2}]", '[{"a": 01.5}]', '[{"a": 1.}]']
+    invalid += ['[{"summons_number":"x"}],[{"summons_number":"end of payload"}]]} junk']
     cases = sizes | dict.fromkeys(invalid)
     check(spark, lambda text: F.array_size(parse_objects(text, *element)), cases)
 
@@ -171,5 +173,10 @@ def test_json_fields_become_text(spark):
         '[{"amount_due": "1", "amount_due": null}]': None,
         '[{"amount_due": {"cents": [1]}}]': '{"cents":[1]}',
         '[{"Amount_Due": "1"}]': None,
+        '[{"a": "\\\\", "amount_due": "x\\": 1.50, y", "b": 2.50}]': 'x": 1.50, y',
+        '[{"a": -7, "amount_due": [0.10, {"b": 1E-400}]}]': '[0.10,{"b":1E-400}]',
+        '[{"a": "' + "\\n" * 50_000 + '", "amount_due": 65.50 }]': "65.50",
     }
-    check(spark, lambda text: parse_objects(text)[0]["amount_due"], cases)
+    numbers = ("999999999999999.99", "1.00499999999999999999", "1e400", "-0.0", "1" + "0" * 30)
+    cases |= {f'[{{"amount_due":{number}}}]': number for number in numbers}
+    check(spark, lambda text: as_written(parse_objects(text)[0]["amount_due"]), cases)
