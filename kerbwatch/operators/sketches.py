@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbwatch.operators.runs import run_calendar, with_calendar
 from kerbwatch.operators.skew import shuffle_width
 from kerbwatch.runtime import checkpointed
 from kerbwatch.schemas import KEY
@@ -44,13 +45,14 @@ def snapshot_churn(records: DataFrame) -> DataFrame:
     theta sketch per run. Runs are grouped into bands of a fixed size and two bands meet in one
     task, so a sketch is shuffled once per band rather than once per pair.
     """
-    in_order = Window.orderBy("report_date")
-    all_runs = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sketches = checkpointed(
-        records.groupBy("report_date")
-        .agg(F.theta_sketch_agg(KEY, LG_SKETCH_SIZE).alias("sketch"))
-        .withColumn("band", F.ceil(F.row_number().over(in_order) / _RUNS_PER_BAND))
-        .withColumn("last_band", F.max("band").over(all_runs))
+    per_run = checkpointed(
+        records.groupBy("report_date").agg(F.theta_sketch_agg(KEY, LG_SKETCH_SIZE).alias("sketch"))
+    )
+    sketches = with_calendar(per_run, run_calendar(per_run)).withColumns(
+        {
+            "band": F.ceil(F.col("run_no") / _RUNS_PER_BAND),
+            "last_band": F.ceil(F.col("run_count") / _RUNS_PER_BAND),
+        }
     )
     bands = ["earlier_band", "later_band"]
 
