@@ -3,9 +3,10 @@
 import csv
 import math
 import os
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -130,6 +131,12 @@ def assert_matches_sql(result, sql, data_dir):
     assert_same_rows(result.collect(), expected)
 
 
+def plan_of(result, mode="simple"):
+    with redirect_stdout(StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def files_under(folder):
     """Every file below ``folder`` with the time of its last change."""
     paths = [os.path.join(parent, name) for parent, _, names in os.walk(folder) for name in names]
