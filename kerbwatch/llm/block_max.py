@@ -70,7 +70,7 @@ class BlockMaxIndex:
     def _scored(
         self, chosen: np.ndarray, segments: np.ndarray, factors: np.ndarray, blocks: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The vectors in the ``chosen`` blocks that the query's segments reach, with their scores."""
+        """The vectors in the ``chosen`` blocks that the query reaches, with their scores."""
         turns = np.full(self._blocks, -1)
         turns[chosen] = np.arange(len(chosen))
         wanted = turns[blocks] >= 0

@@ -84,7 +84,7 @@ def plan_mix(
 
 
 def mixed_documents(plan: DataFrame) -> DataFrame:
-    """The mix that a plan describes: a row for each whole copy of a document, with its ``shard``."""
+    """The planned mix: a row for each whole copy of a document, with its ``shard``."""
     return plan.withColumn("shard", F.explode("shards")).drop(*PLAN_COLUMNS)
 
 

@@ -4,10 +4,10 @@ Two texts are linked if they share a band of samples and their weighted Jaccard
 the threshold. A class is a connected component of links. Rare shingles weigh more than boilerplate,
 so texts are not linked merely because they fill in the same template.
 
-Equal texts are merged first. Each bucket of a band then elects a pivot and compares its members with
-that alone. Only members that fail this test are compared with their fellows, in tiles of bounded
-size that return no more links than they need to stay connected. No link is lost and no list of all
-pairs is made. The work is quadratic only in texts that share buckets without resembling the pivot.
+Equal texts are merged first. Each bucket of a band then elects a pivot and compares its members
+with that alone. Only members that fail this test are compared with their fellows, in tiles of
+bounded size that return no more links than they need to stay connected. No link is lost and no list
+of all pairs is made. The work is quadratic only in texts that share buckets but fail their pivot.
 """
 
 from dataclasses import dataclass
@@ -63,7 +63,7 @@ def near_duplicate_classes(
 
     Case and the kind of white space are ignored. A text with fewer words than a shingle is linked
     only to texts with the same words. A null text counts as empty, and a blank text is a copy only
-    of an equal one. Repeated rows and null ids each get a result row; a class with none but null ids
+    of an equal one. Repeated rows and null ids each get a result row; a class with only null ids
     has a null id. An empty table gives an empty result.
     """
     members = _members(docs)
@@ -98,8 +98,10 @@ def _members(docs: DataFrame) -> DataFrame:
     return checkpointed(docs.select("doc_id", _text_key().alias("key"), size.alias("bytes")))
 
 
-def _text_classes(docs: DataFrame, members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """For each distinct text's ``key``, the ``keeper`` of its class and the ``class_size`` in rows."""
+def _text_classes(
+    docs: DataFrame, members: DataFrame, settings: NearDuplicateSettings
+) -> DataFrame:
+    """For each text's ``key``, the ``keeper`` of its class and the ``class_size`` in rows."""
     claim = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key")
     texts = checkpointed(
         members.groupBy("key")
@@ -155,14 +157,14 @@ def _sketch(chunk: WeightedChunk, settings: NearDuplicateSettings) -> pa.Table:
         own = slice(starts[text], starts[text + 1])
         features = np.append(hashes[own], private)
         amounts = np.append(weights[own], np.float32(total[text] - shared[text]))
-        present = amounts > 0
-        bands[text] = band_hashes(features[present], amounts[present], settings.bands, settings.rows)
+        held = amounts > 0
+        bands[text] = band_hashes(features[held], amounts[held], settings.bands, settings.rows)
     leading_bits = ((hashes >> np.uint64(32)).astype(np.int64) - (1 << 31)).astype(np.int32)
     return pa.table(
         {
             "key": keys,
             "rarity": total / np.bincount(chunk.owners, minlength=texts)[possible],
-            "bands": words.as_lists(bands.view(np.int64).ravel(), np.full(len(keys), settings.bands)),
+            "bands": pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
             "vector": words.as_records(
                 total=total,
                 shared=shared,
@@ -286,7 +288,7 @@ class _Vectors:
         return self._features[own], self._weights[own]
 
     def similar(self, row: int, others: np.ndarray, threshold: float) -> np.ndarray:
-        """Those of ``others`` whose weighted Jaccard similarity to ``row`` reaches ``threshold``."""
+        """Those of ``others`` whose similarity to ``row`` reaches ``threshold``."""
         at_most = np.minimum(self._shared[row], self._shared[others])
         others = others[reaches(at_most, self.total[row], self.total[others], threshold)]
         sizes = self._sizes[others]

@@ -12,7 +12,7 @@ _LEAF_PENALTY = 1.0
 
 @dataclass(frozen=True)
 class Tree:
-    """A complete tree. Node ``i`` of a level leads to ``2 i + 1`` if above its cut, else to ``2 i``."""
+    """A complete tree. Node i of a level leads to 2i + 1 above its cut, and else to 2i."""
 
     features: list[np.ndarray]
     cuts: list[np.ndarray]

@@ -107,7 +107,7 @@ def made_up_annotations(spark: SparkSession, texts: int = 3000, seed: int = 0) -
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [annotated_text(Random(f"{seed}/{number}")) for number in batch["id"].to_pylist()]
+            made = [annotated_text(Random(f"{seed}/{n}")) for n in batch["id"].to_pylist()]
             content, spans = zip(*made)
             yield pa.record_batch({"text": content, "spans": pa.array(spans, pa.list_(span))})
 

@@ -106,7 +106,9 @@ class Redactor:
         return accepted
 
 
-def train_redactor(annotated: DataFrame, settings: RedactorSettings = RedactorSettings()) -> Redactor:
+def train_redactor(
+    annotated: DataFrame, settings: RedactorSettings = RedactorSettings()
+) -> Redactor:
     """Learn from each ``text`` and its ``spans``, structs of ``kind``, ``start`` and ``end``.
 
     A candidate is right if it equals an annotated span. Null texts and spans count as empty. A
@@ -163,12 +165,15 @@ def _threshold(probabilities: np.ndarray, labels: np.ndarray, settings: Redactor
 def _without_conflicts(
     candidates: dict[Span, float], base: Iterable[Span], length: int
 ) -> dict[Span, float]:
+    def precedence(span: Span) -> tuple:
+        return -candidates[span], span.start - span.end, span.reading_order()
+
     stretches = {(span.start, span.end) for span in base}
     inside_base, taken = np.zeros(length + 1, bool), np.zeros(length, bool)
     for start, end in stretches:
         inside_base[start + 1 : end] = True
     added = {}
-    for span in sorted(candidates, key=lambda s: (-candidates[s], s.start - s.end, s.start, s.kind)):
+    for span in sorted(candidates, key=precedence):
         _, start, end = span
         cuts_base = inside_base[start] or inside_base[end] or (start, end) in stretches
         if not cuts_base and not taken[start:end].any():

@@ -138,7 +138,9 @@ def log_count_ratios(rows: np.ndarray, good: np.ndarray, smoothing: float) -> np
     return ratios
 
 
-def fit_linear_model(rows: np.ndarray, good: np.ndarray, settings: ClassifierSettings) -> LinearModel:
+def fit_linear_model(
+    rows: np.ndarray, good: np.ndarray, settings: ClassifierSettings
+) -> LinearModel:
     """Minimize the hinge loss by solving exactly for one example's dual variable at a time.
 
     ``rows`` holds the array of features of each example.

@@ -102,10 +102,10 @@ class DecisionList:
     def judge(self, docs: DataFrame) -> DataFrame:
         """Add the text statistics, ``base_failed``, the verdict ``kept`` and the deciding ``rule``.
 
-        Ahead of the learned rules stands a base rule: a text of fewer than ``MIN_WORDS`` words, null
-        and empty ones included, or with over ``MAX_REPEAT_PERCENT`` of them in repeated windows is
-        never kept. Where several rules apply the first is named, and where none does ``rule`` is
-        null. Every row is judged, without a shuffle, and an empty table gives an empty result.
+        A base rule comes first: a text of fewer than ``MIN_WORDS`` words, null and empty ones
+        included, or with over ``MAX_REPEAT_PERCENT`` of them in repeated windows is never kept.
+        Where several rules apply the first is named, and where none does ``rule`` is null. Every
+        row is judged, repeated or not, without a shuffle. An empty table gives an empty result.
         """
         base_failed = (F.col("n_words") < MIN_WORDS) | (
             100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
@@ -117,7 +117,8 @@ class DecisionList:
 
         cases = F.when(base_failed, verdict(True, False, "base"))
         for rule in self.rules:
-            cases = cases.when(rule.expression(), verdict(False, not self.keep_by_default, str(rule)))
+            exception = verdict(False, not self.keep_by_default, str(rule))
+            cases = cases.when(rule.expression(), exception)
         default = verdict(False, self.keep_by_default, None)
         return with_fields(with_text_statistics(docs), cases.otherwise(default))
 
@@ -128,7 +129,7 @@ def learn_quality_rules(
     """Learn from the ``text`` of the documents that ``labels`` marks as good (1) or bad (0).
 
     :func:`~kerbwatch.llm.training.labelled_texts` says what becomes of null and repeated labels.
-    Without labels, or with one class, there are no rules; the default is then to keep, or that class.
+    With one class there are no rules and it is the default. Without labels the default is to keep.
     """
     sample = labelled_texts(docs, labels, settings.max_examples, settings.seed)
     measured = with_text_statistics(sample).select(

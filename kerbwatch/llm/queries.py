@@ -60,7 +60,7 @@ def read_labels(
 
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces to pack, with their ids and a checksum. The folder defaults to ``TOKENIZER_DIR``."""
+    """The pieces to pack, with ids and checksum. The folder defaults to ``TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     tokenized = with_token_ids(docs, path, END_ID).select("doc_id", "token_ids")
     checksum = F.crc32("token_ids").alias("ids_crc32")
@@ -86,7 +86,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word statistics, whether the quality rules keep it, and which rule decided."""
+    """Each document's word statistics, whether the rules keep it, and which rule decided."""
     docs = read_table(spark, data_dir, "documents")
     rules = learn_quality_rules(docs, read_labels(spark, data_dir, "quality"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

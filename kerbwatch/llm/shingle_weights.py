@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kerbwatch.llm import words
 from kerbwatch.operators.ordering import first_row
@@ -44,7 +43,7 @@ class Shingles(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> "Shingles":
-        """Every run of ``width`` words in lower case. A shorter text is one shingle, if not blank."""
+        """Every run of ``width`` words, in lower case. Fewer words make a single shingle."""
         tokens = words.split_words(texts)
         word_hashes = words.string_hashes(pc.utf8_lower(tokens.spellings))[tokens.codes]
         sizes = tokens.counts()

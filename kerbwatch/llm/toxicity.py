@@ -177,7 +177,7 @@ def train_toxicity_model(
 
 
 def select_terms(sample: DataFrame, settings: ToxicitySettings) -> pa.Array:
-    """The terms that occur in a significantly larger share of the toxic texts than of the others."""
+    """The terms found in a significantly larger share of the toxic texts than of the others."""
     tally = F.count_if("label").alias("pro"), F.count_if(~F.col("label")).alias("contra")
     toxic, clean = (F.lit(float(count)) for count in sample.agg(*tally).first())
     pro, contra = F.col("pro"), F.col("contra")

@@ -93,7 +93,7 @@ def host_reputation(
 ) -> DataFrame:
     """The posterior ``bad_rate`` of each ``site`` in ``outcomes``, and its ``bad_rate_bound``.
 
-    ``outcomes`` has ``url`` and a boolean ``bad``. A site is a host without user, port or final dot.
+    ``outcomes`` has ``url`` and a flag ``bad``. A site is a host without user, port or final dot.
     The bound is the posterior mean less the normal quantile times the posterior deviation. A null
     outcome, or one without a host, is no evidence, but its site is still rated by its ancestors.
     """
@@ -173,7 +173,7 @@ def _tally(sites: DataFrame, *levels: str) -> DataFrame:
 
 
 def _sibling_strength(nodes: DataFrame, parent: str) -> float:
-    """The beta-binomial strength that explains how far siblings differ, by the method of moments."""
+    """The beta-binomial strength that explains how far siblings differ, by matching moments."""
     pages, bad = F.col("pages").cast("double"), F.col("bad").cast("double")
     rate = F.sum(bad) / F.sum(pages)
     variance = rate * (1 - rate)

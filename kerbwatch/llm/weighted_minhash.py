@@ -46,8 +46,10 @@ def common_weights(
     return smaller * (features[places] == others)
 
 
-def reaches(common: np.ndarray, total: np.ndarray, other: np.ndarray, threshold: float) -> np.ndarray:
-    """Whether two sets of these total weights have a weighted Jaccard similarity of ``threshold``."""
+def reaches(
+    common: np.ndarray, total: np.ndarray, other: np.ndarray, threshold: float
+) -> np.ndarray:
+    """Whether the weighted Jaccard similarity of sets with these weights reaches ``threshold``."""
     return common >= (threshold - 1e-9) * (total + other - common)
 
 

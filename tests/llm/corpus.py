@@ -19,7 +19,8 @@ COMMON = ["the", "a", "is", "of", "and", "to"]
 
 def prose(chance, length):
     """``length`` random words, about a third of them very common."""
-    return " ".join(chance.choice(COMMON if chance.random() < 0.3 else WORDS) for _ in range(length))
+    stocks = (COMMON if chance.random() < 0.3 else WORDS for _ in range(length))
+    return " ".join(map(chance.choice, stocks))
 
 
 def edited(chance, text, changes):

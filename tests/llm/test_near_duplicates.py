@@ -57,7 +57,8 @@ def test_classes_are_those_of_comparing_all_pairs_even_in_tiny_tiles(spark):
     texts = families()
     expected = brute_force.duplicate_classes(texts)
     assert 130 < len(set(expected)) < len(set(texts)) - 40
-    found = near_duplicate_classes(documents(spark, texts), NearDuplicateSettings(lane_features=3000))
+    tiny_tiles = NearDuplicateSettings(lane_features=3000)
+    found = near_duplicate_classes(documents(spark, texts), tiny_tiles)
     assert rows(found) == list(enumerate(expected))
 
 

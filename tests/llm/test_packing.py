@@ -20,7 +20,8 @@ def numbers(token_ids):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_those_of_encoding_each_whole_text(spark, name):
     chance, path = random.Random(19), os.path.join(os.environ["TOKENIZER_DIR"], name)
-    pieces = [*"ab1.,'s  \n\té×\u00a0\u2003\x85日😀\x00", "'ll", " the", "<|endoftext|>", "...", "\r\n"]
+    pieces = [*"ab1.,'s  \n\té×\u00a0\u2003\x85日😀\x00"]
+    pieces += ["'ll", " the", "<|endoftext|>", "...", "\r\n"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 30))) for _ in range(2000)]
     tokenizer = Tokenizer.from_file(path)
     for text, ids in rows(with_token_ids(documents(spark, texts), path, 7), "text", "token_ids"):
@@ -57,7 +58,8 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark, tokenizer_fi
     for piece in packed.orderBy("start").collect():
         sequence = assembled[piece.sequence_id]
         assert piece.offset in sequence.offsets and all(piece[name] == name for name in CLASHING)
-        restored[piece.doc_id, piece.opening, piece.source] += numbers(sequence.token_ids)[piece.offset :][: piece.length]
+        own = numbers(sequence.token_ids)[piece.offset :][: piece.length]
+        restored[piece.doc_id, piece.opening, piece.source] += own
         used[piece.sequence_id] += piece.length
 
     tokenizer, expected = Tokenizer.from_file(tokenizer_file), defaultdict(list)

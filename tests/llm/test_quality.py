@@ -36,7 +36,8 @@ def corpus():
     chance = random.Random(14)
     marks = [int(chance.random() < 0.7) for _ in range(450)]
     texts = [prose(chance, chance.randint(60, 200)) for _ in marks]
-    return [text if good else chance.choice(SPOILERS)(text) for text, good in zip(texts, marks)], marks
+    texts = [text if good else chance.choice(SPOILERS)(text) for text, good in zip(texts, marks)]
+    return texts, marks
 
 
 def trained(spark, learn):
@@ -71,7 +72,8 @@ def test_coordinate_descent_reaches_the_minimum_of_the_hinge_loss():
     pro, contra = present[good].sum(axis=0) + 1, present[~good].sum(axis=0) + 1
     scaled = present * np.log(pro / pro.sum() / (contra / contra.sum()))
     scaled /= np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1e-12)
-    design, found = np.column_stack([scaled, np.ones(200)]), np.append(fitted.weights[:12], fitted.bias)
+    design = np.column_stack([scaled, np.ones(200)])
+    found = np.append(fitted.weights[:12], fitted.bias)
 
     def objective(weights):
         return weights @ weights / 2 + np.maximum(1 - (2 * good - 1) * (design @ weights), 0).sum()
@@ -90,7 +92,8 @@ def test_the_classifier_scores_odd_rows_by_their_text_alone(spark, model):
 
 def test_counts_equal_those_of_a_plain_reading(spark):
     chance = random.Random(16)
-    pieces = ["a", "b", "a b a", " ", " ", "\n", "\r\n", "\x0b", "\x1c", "\u00a0", "é#", "😀|", "\x85"]
+    pieces = ["a", "b", "a b a", " ", " ", "\n", "\r\n", "\x0b", "\x1c"]
+    pieces += ["\u00a0", "é#", "😀|", "\x85"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 40))) for _ in range(500)]
     texts += [text for _, text, _ in ODD_ROWS]
     found = rows(with_text_statistics(documents(spark, texts)), "doc_id", *COUNTS[:5])
@@ -118,8 +121,8 @@ def test_the_rules_judge_unseen_texts_and_name_their_reason(spark, rules):
 def test_the_base_rule_comes_first_and_its_limits_are_exact(spark, rules):
     half = WORDS[:15] * 2 + WORDS[15:45]
     texts = [" ".join(own) for own in (WORDS[:49], WORDS[:50], half, half[:-1])]
-    found = rows(quality_rules.DecisionList().judge(documents(spark, texts)), "doc_id", "base_failed")
-    assert [failed for _, failed in found] == [True, False, False, True]
+    found = quality_rules.DecisionList().judge(documents(spark, texts)).collect()
+    assert [row.base_failed for row in sorted(found)] == [True, False, False, True]
     odd = rules.judge(odd_documents(spark).withColumn("n_words", F.lit("old"))).collect()
     assert_odd_rows_survive(odd)
     assert all(row.base_failed and not row.kept for row in odd if row.n_words < 50)

@@ -15,7 +15,7 @@ import corpus_pipeline
 from kerbwatch.llm import queries
 from tests.llm import brute_force
 from tests.llm.corpus import documents, labels, odd_documents
-from tests.support import rows
+from tests.support import plan_of, rows
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +33,7 @@ def marks(data_dir, name):
 
 
 def without_python(result):
-    assert not re.search("Python|Pandas|Arrow", result._jdf.queryExecution().executedPlan().toString())
+    assert not re.search("Python|Pandas|Arrow", plan_of(result))
     return result.collect()
 
 
@@ -101,14 +101,16 @@ def test_source_mix(spark, data_dir, stored):
         sizes[row["source"]] += len(brute_force.words(row["text"]))
     targets = brute_force.mix_targets(sizes, {s: 1 + n % 3 for n, s in enumerate(sorted(sizes))})
     for row in without_python(queries.source_mix(spark, data_dir)):
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         taken[row.source] += row.taken
     assert taken == pytest.approx(targets, abs=1)
 
 
 def test_quality_rule_verdicts(spark, data_dir, texts):
     found, truth = rows(queries.quality_rule_verdicts(spark, data_dir)), marks(data_dir, "quality")
-    assert [row[:6] for row in found] == [(n, *brute_force.text_counts(texts[n])) for n in sorted(texts)]
+    expected = [(n, *brute_force.text_counts(texts[n])) for n in sorted(texts)]
+    assert [row[:6] for row in found] == expected
     judged = [row[7] == truth[row[0]] for row in found if row[0] in truth and not row[6]]
     assert np.mean(judged) > 0.95 and not any(row[6] and row[7] for row in found)
 
@@ -126,7 +128,8 @@ def test_url_verdicts(spark, data_dir):
 def test_near_duplicates(spark, data_dir, texts):
     ids = sorted(texts)
     classes = brute_force.duplicate_classes([texts[n] for n in ids])
-    assert rows(queries.near_duplicates(spark, data_dir)) == [(n, ids[c]) for n, c in zip(ids, classes)]
+    expected = [(doc_id, ids[first]) for doc_id, first in zip(ids, classes)]
+    assert rows(queries.near_duplicates(spark, data_dir)) == expected
 
 
 def test_personal_data(spark, data_dir, texts):
@@ -135,7 +138,8 @@ def test_personal_data(spark, data_dir, texts):
     for doc_id, *counts, digest, spans in found:
         base = brute_force.strict_spans(texts[doc_id])
         listed = [f"{kind}:{start}:{end}" for kind, start, end in base]
-        assert counts == [sum(s[0] == kind for s in base) for kind in ("email", "ip", "card", "phone")]
+        kinds = Counter(kind for kind, *_ in base)
+        assert counts == [kinds[kind] for kind in ("email", "ip", "card", "phone")]
         assert digest == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in spans.split(",") if span in listed] == listed
 

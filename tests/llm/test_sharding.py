@@ -34,7 +34,7 @@ def test_a_change_to_one_shard_moves_keys_only_into_or_out_of_it(spark):
 
 
 def test_a_hot_key_is_numbered_by_many_tasks_and_partitioning_changes_no_slot(spark):
-    records = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"), "id")
+    records = spark.range(3000).selectExpr("if(id % 3 > 0, id, NULL) AS doc_id", "id")
     expected = rows(assign_shards(records, equal_shards(2)))
     wide = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
     with settings(spark, wide):
