@@ -4,14 +4,17 @@ import argparse
 import os
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbwatch.operators.alerts import alert_digest, alert_rows
+from kerbwatch.operators.alerts import alert_digest
 from kerbwatch.operators.cleaning import typed_records
+from kerbwatch.operators.filters import filter_records
+from kerbwatch.operators.runs import with_following_runs
 from kerbwatch.plans import daily, history
 from kerbwatch.plans.dashboard import refresh_dashboard
 from kerbwatch.plans.findings import RunFindings
@@ -59,18 +62,19 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _daily(runner: Runner, options: argparse.Namespace) -> None:
     """Pull, clean, check, compare, analyse and alert, then publish the report."""
-    store, choice = runner.store, _choice(options)
-    daily.run_daily(runner, _source(runner, options, choice), options.report_date, choice)
-    run = RunFindings.from_store(store, options.report_date)
     if webhook := os.environ.get(WEBHOOK_VARIABLE, "").strip():
-        post_digests(webhook, alert_digest(alert_rows(run.summary)))
-    print(report_on(store, run, runner.settings.anomaly_rule))
+        runner = replace(runner, notify=lambda alerts: post_digests(webhook, alert_digest(alerts)))
+    limit = options.limit
+    if limit is None and options.endpoint and not options.paginate:
+        limit = DEFAULT_ROW_LIMIT
+    choice = _choice(options, limit)
+    daily.run_daily(runner, _source(runner, options, choice), options.report_date, choice)
+    _report(runner, options)
 
 
 def _report(runner: Runner, options: argparse.Namespace) -> None:
-    """Publish the report of a run that was finished by another command."""
-    run = RunFindings.from_store(runner.store, options.report_date)
-    print(report_on(runner.store, run, runner.settings.anomaly_rule))
+    """Publish the report of any finished run."""
+    _publish_report(runner, options.report_date)
 
 
 def _backfill(runner: Runner, options: argparse.Namespace) -> None:
@@ -80,14 +84,15 @@ def _backfill(runner: Runner, options: argparse.Namespace) -> None:
 
 
 def _replay(runner: Runner, options: argparse.Namespace) -> None:
-    """Rebuild all runs from the store's raw archive, for instance under new rules."""
-    history.replay(runner, runner.store.raw.read())
+    """Redo runs from the store's raw archive, for instance under new rules."""
+    _report_on_newest(runner, history.replay_archive(runner, options.report_date))
 
 
 def _catch_up(runner: Runner, options: argparse.Namespace) -> None:
     """Run the dates of a table of pulls that are not finished yet."""
     finished = history.catch_up(runner, runner.store.spark.read.parquet(options.pulls))
     print(f"Finished {len(finished)} run(s).")
+    _report_on_newest(runner, finished)
 
 
 def _merge(runner: Runner, options: argparse.Namespace) -> None:
@@ -99,7 +104,11 @@ def _merge(runner: Runner, options: argparse.Namespace) -> None:
 def _watch(runner: Runner, options: argparse.Namespace) -> None:
     """Run the daily job on pulls as they land in a folder."""
     stream = read_landed(runner.store.spark, options.landing, DATED_PULLS, options.files_per_batch)
-    IncrementalRuns(runner).start(stream, options.interval).awaitTermination()
+    job = IncrementalRuns(runner, partial(_report_on_newest, runner))
+    if options.interval:
+        job.follow(stream, options.interval)
+    else:
+        job.drain(stream)
 
 
 def _dashboard(runner: Runner, options: argparse.Namespace) -> None:
@@ -110,7 +119,9 @@ def _dashboard(runner: Runner, options: argparse.Namespace) -> None:
     else:
         choice = F.struct(F.lit(1), F.lit(options.violation), F.lit(options.county))
         selections = spark.range(1).select(F.inline(F.array(choice.cast(SELECTIONS))))
-    refresh_dashboard(runner.store, selections)["overview"].read().show()
+    latest, cameras = runner.store.latest_snapshot.read(), runner.settings.camera_violations
+    snapshot = filter_records(latest, _choice(options), cameras)
+    refresh_dashboard(runner.store, selections, snapshot)["overview"].read().show()
 
 
 def _adopt(runner: Runner, options: argparse.Namespace) -> None:
@@ -126,10 +137,18 @@ def _adopt(runner: Runner, options: argparse.Namespace) -> None:
     runner.store.adopt(metrics, alerts, read_snapshot_csv(spark, options.snapshot))
 
 
-def _choice(options: argparse.Namespace) -> PullFilter:
-    limit = options.limit
-    if limit is None and options.endpoint and not options.paginate:
-        limit = DEFAULT_ROW_LIMIT
+def _publish_report(runner: Runner, report_date: date) -> None:
+    run = RunFindings.from_store(runner.store, report_date)
+    print(report_on(runner.store, run, runner.settings.anomaly_rule))
+
+
+def _report_on_newest(runner: Runner, dates: list[date]) -> None:
+    """Report on the last of ``dates``, and on the run after it, whose comparison has changed."""
+    for report_date in with_following_runs(dates[-1:], runner.store.finished_dates()):
+        _publish_report(runner, report_date)
+
+
+def _choice(options: argparse.Namespace, limit: int | None = None) -> PullFilter:
     return PullFilter(
         options.open_only, options.camera_only, options.start_date, options.end_date, limit
     )
@@ -160,8 +179,21 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("daily", _daily, _pull_options())
     run.add_argument("--paginate", action="store_true", help="read the endpoint to its end")
-    command("backfill", _backfill, _pull_options()).set_defaults(paginate=True)
-    command("replay", _replay)
+    run.add_argument(
+        "--limit",
+        type=int,
+        nargs="?",
+        const=DEFAULT_ROW_LIMIT,
+        help="only this many of the newest records; %(const)s if no number follows",
+    )
+    command("backfill", _backfill, _pull_options())
+    command("replay", _replay).add_argument(
+        "--report-date",
+        type=date.fromisoformat,
+        action="append",
+        default=[],
+        help="may be repeated; by default every archived date",
+    )
     report = command("report", _report)
     report.add_argument("--report-date", type=date.fromisoformat, default=date.today())
     for on_pulls in (command("catch-up", _catch_up), command("merge", _merge)):
@@ -170,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--landing", required=True, help="folder in which Parquet pulls land")
     watch.add_argument("--interval", help="such as '5 minutes'; without it, stop when caught up")
     watch.add_argument("--files-per-batch", type=int)
-    dashboard = command("dashboard", _dashboard)
+    dashboard = command("dashboard", _dashboard, _filter_options())
     dashboard.add_argument("--selections", help="Parquet table of selections")
     dashboard.add_argument("--violation", action="append", default=[], help="may be repeated")
     dashboard.add_argument("--county", action="append", default=[], help="may be repeated")
@@ -193,24 +225,22 @@ def _common() -> argparse.ArgumentParser:
     return parser
 
 
-def _pull_options() -> argparse.ArgumentParser:
+def _filter_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
+    parser.add_argument("--open-only", action="store_true", help="only balances above 0")
+    parser.add_argument("--camera-only", action="store_true", help="only camera tickets")
+    parser.add_argument("--start-date", type=date.fromisoformat, help="first issue day")
+    parser.add_argument("--end-date", type=date.fromisoformat, help="last issue day")
+    return parser
+
+
+def _pull_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False, parents=[_filter_options()])
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--input-file", nargs="+", help="JSON array files, or folders of them")
     source.add_argument("--input-table", help="Parquet table of raw records with ingest_seq")
     source.add_argument("--endpoint", help="URL of a SODA-style JSON endpoint")
     parser.add_argument("--report-date", type=date.fromisoformat, default=date.today())
-    parser.add_argument("--open-only", action="store_true", help="only balances above 0")
-    parser.add_argument("--camera-only", action="store_true", help="only camera tickets")
-    parser.add_argument("--start-date", type=date.fromisoformat, help="first issue day")
-    parser.add_argument("--end-date", type=date.fromisoformat, help="last issue day")
-    parser.add_argument(
-        "--limit",
-        type=int,
-        nargs="?",
-        const=DEFAULT_ROW_LIMIT,
-        help="only this many of the newest records; %(const)s if no number follows",
-    )
     parser.add_argument("--page-size", type=int, default=DEFAULT_PAGE_SIZE)
     parser.add_argument("--timeout", type=float, default=Endpoint.timeout, help="seconds")
     return parser

@@ -17,6 +17,8 @@ from kerbwatch.schemas import KEY
 FACETS = ("violation", "county")
 PREVIEW_ROWS = 500
 
+_MOST_PUSHED_NAMES = 1000
+
 
 def facet_values(tickets: DataFrame) -> DataFrame:
     """The names that each filter offers, numbered in alphabetical order."""
@@ -35,6 +37,24 @@ def filter_facets(
     return tickets
 
 
+def within_selections(tickets: DataFrame, selections: DataFrame) -> DataFrame:
+    """``tickets`` narrowed at the scan, by each facet that all ``selections`` restrict.
+
+    No row that a selection matches is lost. With very many names, nothing is narrowed.
+    """
+    choices = F.create_map(F.lit("violation"), "violations", F.lit("county"), "counties")
+    named = (
+        selections.select(F.explode(choices).alias("facet", "names"))
+        .select("facet", F.explode_outer("names").alias("name"))
+        .distinct()
+        .take(_MOST_PUSHED_NAMES + 1)
+    )
+    if len(named) > _MOST_PUSHED_NAMES:
+        return tickets
+    lists = ([name for own, name in named if own == facet] for facet in FACETS)
+    return filter_facets(tickets, *([] if None in names else names for names in lists))
+
+
 def match_selections(
     tickets: DataFrame, selections: DataFrame, broadcast_bytes: int = skew.BROADCAST_BYTES
 ) -> DataFrame:

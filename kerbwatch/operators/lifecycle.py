@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from kerbwatch.operators.cleaning import arrival_order
 from kerbwatch.operators.ordering import first_row
 from kerbwatch.operators.runs import on_dates, with_calendar
+from kerbwatch.operators.skew import broadcast_if_small
+from kerbwatch.runtime import checkpointed
 from kerbwatch.schemas import KEY, SNAPSHOT, TICKET_FIELDS
 
 
@@ -121,16 +123,19 @@ def reporting_lag(
 def last_known_state(target: DataFrame, records: DataFrame, latest_pull: date | None) -> DataFrame:
     """Upsert typed ``records`` into ``target`` by key; rows without a key are left out.
 
-    A pulled record beats a stored one, a later pull an earlier one, and within a pull the first
-    copy wins. That is one order, so deduplication and merge share one shuffle.
+    ``target`` holds no key twice. A pulled record beats a stored one, a later pull an earlier one,
+    and within a pull the first copy wins. The pulled keys are broadcast if they measure little
+    enough, and the target then passes through without a shuffle.
     """
-    arrival = arrival_order(records)
-    pulled = records.select(*SNAPSHOT.names, *arrival, F.lit(True).alias("pulled"))
-    stored = target.select(*SNAPSHOT.names, F.lit(False).alias("pulled"))
-    both = pulled.unionByName(stored, allowMissingColumns=True).where(F.col(KEY).isNotNull())
-    winners = first_row(both, [KEY], [F.desc("pulled"), F.desc("report_date"), *arrival])
-    in_latest_pull = F.col("pulled") & on_dates([latest_pull] if latest_pull else [])
-    return winners.select(*SNAPSHOT.names, in_latest_pull.alias("in_latest_pull"))
+    keyed, newest_first = F.col(KEY).isNotNull(), [F.desc("report_date"), *arrival_order(records)]
+    in_latest_pull = on_dates([latest_pull] if latest_pull else [])
+    pulled = checkpointed(
+        first_row(records.where(keyed), [KEY], newest_first).select(
+            *SNAPSHOT.names, in_latest_pull.alias("in_latest_pull")
+        )
+    )
+    untouched = target.where(keyed).join(broadcast_if_small(pulled.select(KEY)), KEY, "left_anti")
+    return pulled.union(untouched.select(*SNAPSHOT.names, F.lit(False)))
 
 
 def _keyed(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:

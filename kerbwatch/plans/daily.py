@@ -50,8 +50,10 @@ def backfill(
     """Reload the issue dates of ``choice`` and replace the stored days that the pull contains.
 
     A range is only part of the source, so it is not a run: the latest snapshot, the run metrics and
-    the alert log stay as they are.
+    the alert log stay as they are. A row limit is refused, since days are replaced whole.
     """
+    if choice.limit is not None:
+        raise ValueError("a backfill takes no row limit: it would cut the stored days short")
     cameras = runner.settings.camera_violations
     pull = select_pull(source, choice, cameras)
     runner.store.issue_days.replace_days(clean_snapshot(pull, report_date or date.today(), cameras))

@@ -24,11 +24,17 @@ def dashboard_panels(
     """
     if snapshot is None:
         snapshot = store.latest_snapshot.read()
-    selected, filter_lists, preview = run_together(
-        store.spark,
-        lambda: checkpointed(facets.selection_tally(snapshot, selections)),
-        lambda: facets.facet_values(snapshot),
-        lambda: facets.snapshot_preview(snapshot, selections),
+
+    def narrow() -> list[DataFrame]:
+        chosen = facets.within_selections(snapshot, selections)
+        return run_together(
+            store.spark,
+            lambda: checkpointed(facets.selection_tally(chosen, selections)),
+            lambda: facets.snapshot_preview(chosen, selections),
+        )
+
+    (selected, preview), filter_lists = run_together(
+        store.spark, narrow, lambda: facets.facet_values(snapshot)
     )
     by = ["selection_id"]
     stored = {name: table.read() for name, table in store.results.items()}

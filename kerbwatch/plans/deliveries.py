@@ -33,10 +33,11 @@ def run_payload_files(runner: Runner, files: DataFrame) -> DataFrame:
         store.spark, lambda: report_dates(files), lambda: checkpointed(invalid_files(files))
     )
     complete = sorted(set(dates) - set(report_dates(invalid)))
+    records = payload_records(files.where(on_dates(complete)))
     run_together(
         store.spark,
         lambda: store.invalid_files.replace(dates, invalid),
-        lambda: runner.run(payload_records(files.where(on_dates(complete))), complete),
+        lambda: runner.run(checkpointed(records), complete),
     )
     status = F.when(on_dates(complete), "ok").otherwise("failed")
     summaries = store.summaries().where(on_dates(complete))
@@ -52,9 +53,9 @@ def run_paged_pulls(
 ) -> DataFrame:
     """Run every complete pull of a page log on its own, with no earlier state.
 
-    Each table under ``root`` gets a folder ``pull_id=<id>`` per pull, and ``root/pull_outcomes``
-    names the page on which each failed pull broke. Returns each pull with its ``status`` and, where
-    that is ``ok``, its stored totals.
+    ``root`` belongs to this log. Its folder ``pull_id=<id>`` holds all tables of one pull, and
+    ``pull_outcomes`` names the page on which each failed pull broke. Returns each pull with its
+    ``status`` and, where that is ``ok``, its stored totals.
     """
     spark, walk = log.sparkSession, PageWalk(log, page_size)
     outputs = RunOutputs(spark, root, by=("pull_id",))
@@ -74,16 +75,15 @@ def run_paged_pulls(
 def _run_separately(
     outputs: RunOutputs, runs: DataFrame, pulls: DataFrame, settings: RunSettings
 ) -> None:
-    """Write the outputs of all ``runs`` at once. Only their ids, one per folder, are collected."""
-    spark, by = outputs.spark, outputs.by
-    ids = [row[0] for row in runs.select(*by).collect()]
+    """Write the outputs of all ``runs`` at once."""
+    spark, by, pulls = outputs.spark, outputs.by, checkpointed(pulls)
     cleaned = clean_snapshots(pulls, settings.camera_violations, by)
     run_together(
         spark,
-        lambda: outputs.raw.overwrite(pulls, ids),
-        lambda: outputs.snapshots.overwrite(cleaned, ids),
+        lambda: outputs.raw.overwrite(pulls),
+        lambda: outputs.snapshots.overwrite(cleaned),
     )
-    snapshots, results = outputs.snapshots.read(ids), ResultWriter(outputs, ids)
+    snapshots, results = outputs.snapshots.read(), ResultWriter(outputs)
 
     def summarise() -> None:
         summaries = checkpointed(first_run_summaries(snapshots, runs, by))
@@ -94,6 +94,6 @@ def _run_separately(
         spark,
         summarise,
         lambda: results.trends(snapshots),
-        lambda: outputs.snapshots.export_csv(ids),
-        lambda: outputs.latest_snapshot.overwrite(snapshots, ids),
+        outputs.snapshots.export_csv,
+        lambda: outputs.latest_snapshot.overwrite(snapshots),
     )

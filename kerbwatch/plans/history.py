@@ -1,11 +1,13 @@
 """Jobs over a whole history of pulls: rebuilding it, and completing it after a stop."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from kerbwatch.operators.runs import counts_per_run, on_dates, report_dates
 from kerbwatch.plans.runner import Runner
+from kerbwatch.schemas import RAW_TICKET
 from kerbwatch.storage.store import ReportStore
 
 
@@ -19,6 +21,21 @@ def replay(runner: Runner, pulls: DataFrame) -> None:
     runner.publish(dates)
 
 
+def replay_archive(runner: Runner, dates: Sequence[date] = ()) -> list[date]:
+    """Redo ``dates``, by default all, from the store's own archive, and return them.
+
+    No other date is read from the archive, and only the run after each has its comparison redone.
+    """
+    archive = runner.store.raw
+    archived = archive.dates()
+    if unknown := set(dates) - set(archived):
+        raise ValueError(f"the archive has nothing for {min(unknown)}")
+    dates = sorted(set(dates)) or archived
+    runner.ingest(archive.read(dates, RAW_TICKET), dates, archive=False)
+    runner.publish(dates)
+    return dates
+
+
 def catch_up(runner: Runner, pulls: DataFrame) -> list[date]:
     """Run the dates of ``pulls`` that the store has not finished, and return them.
 

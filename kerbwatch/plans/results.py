@@ -1,6 +1,5 @@
 """Publishing the summary and the nine analytics tables."""
 
-from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -28,14 +27,10 @@ _TOP_SERIES = {"violation_time_series": "violation", "agency_daily_trend": "issu
 
 
 class ResultWriter:
-    """Overwrites result tables as CSV and Parquet. Empty tables are written too.
+    """Overwrites result tables as CSV and Parquet. Empty tables are written too."""
 
-    For outputs that keep unrelated runs apart, ``runs`` names the ones being written.
-    """
-
-    def __init__(self, outputs: RunOutputs, runs: Sequence[int] = ()) -> None:
+    def __init__(self, outputs: RunOutputs) -> None:
         self._outputs = outputs
-        self._runs = runs
 
     def trends(self, snapshot: DataFrame) -> None:
         """The seven trend tables of a stored snapshot, from three narrow scans of it."""
@@ -76,12 +71,12 @@ class ResultWriter:
 
     def _per_run(self, small: DataFrame) -> DataFrame:
         """Bring a run's few rows per day together: roll-ups then need no shuffle, and one file."""
-        tasks = min(len(self._runs), shuffle_width(small))
-        return small.repartition(tasks, *self._outputs.by) if tasks > 1 else small.coalesce(1)
+        by = self._outputs.by
+        return small.repartition(shuffle_width(small), *by) if by else small.coalesce(1)
 
     def _write(self, table: str, frame: DataFrame, order: Order) -> None:
         in_order = frame.sortWithinPartitions(*self._outputs.by, *order)
-        self._outputs.results[table].overwrite(in_order, self._runs)
+        self._outputs.results[table].overwrite(in_order)
 
 
 def result_inventory(outputs: RunOutputs) -> DataFrame:

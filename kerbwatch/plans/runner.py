@@ -4,7 +4,7 @@ A daily run, a replay of years and a streaming batch all go through :class:`Runn
 over dates, so the number of Spark jobs is the same for one run as for a thousand.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -16,7 +16,7 @@ from kerbwatch.operators.runs import on_dates, with_following_runs, with_precedi
 from kerbwatch.operators.totals import run_metrics
 from kerbwatch.plans.findings import preceded_by, summarise
 from kerbwatch.plans.results import ResultWriter
-from kerbwatch.runtime import run_together
+from kerbwatch.runtime import checkpointed, run_together
 from kerbwatch.settings import RunSettings
 from kerbwatch.storage.store import ReportStore
 
@@ -27,11 +27,13 @@ class Runner:
 
     Every step can be repeated, and a run counts as finished only after its last write. A job that
     stops anywhere can therefore be started again, and a half-written run is never compared with.
+    ``notify`` is handed the alerts that a run adds to the log, so it sees none of them twice.
     """
 
     store: ReportStore
     settings: RunSettings = RunSettings()
     now: datetime | None = None
+    notify: Callable[[DataFrame], object] | None = None
 
     def run(
         self, pulls: DataFrame, dates: Sequence[date], previous: DataFrame | None = None
@@ -42,14 +44,28 @@ class Runner:
 
     def ingest(self, pulls: DataFrame, dates: Sequence[date], archive: bool = True) -> None:
         """Store the raw records and the snapshots of ``dates``, which are then unfinished."""
+        snapshots = clean_snapshots(pulls, self.settings.camera_violations)
+        self.replace_snapshots(snapshots, dates, pulls if archive else None)
+
+    def replace_snapshots(
+        self, snapshots: DataFrame, dates: Sequence[date], pulls: DataFrame | None = None
+    ) -> None:
+        """Store the cleaned ``snapshots`` of ``dates``, and archive their ``pulls`` if given.
+
+        What replaces a stored snapshot is computed in full first. A rerun on unusable input thus
+        fails while the earlier run still stands.
+        """
         if not dates:
             return
         store = self.store
-        if set(dates) & set(store.finished_dates()):
+        was_finished = set(dates) & set(store.finished_dates())
+        if was_finished or store.snapshots.parquet.locations(dates):
+            snapshots = checkpointed(snapshots)
+            store.issue_days.note_vacated(store.snapshots.read(dates), snapshots)
+        if was_finished:
             store.finished_runs.replace(dates)
-        snapshots = clean_snapshots(pulls, self.settings.camera_violations)
         steps = [lambda: store.snapshots.overwrite(snapshots, dates)]
-        if archive:
+        if pulls is not None:
             steps.append(lambda: store.raw.overwrite(pulls, dates))
         run_together(store.spark, *steps)
 
@@ -85,6 +101,7 @@ class Runner:
             self.store.issue_days.replace_days(snapshots)
         else:
             self.store.issue_days.apply_runs(snapshots, dates)
+        self.store.issue_days.restore_vacated(dates, lambda: self.store.snapshots.read(history))
 
     def _summarise(
         self, affected: list[date], history: list[date], previous: DataFrame | None
@@ -102,7 +119,9 @@ class Runner:
             results.history(store.run_metrics.read(), self.settings.anomaly_rule)
 
         def raise_alerts() -> None:
-            store.alert_log.append(alert_rows(summaries), self.now)
+            fresh = store.alert_log.append(alert_rows(summaries), self.now)
+            if self.notify:
+                self.notify(fresh)
             store.alert_log.export_csv()
 
         steps = [update_history, raise_alerts]

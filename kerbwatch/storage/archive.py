@@ -1,15 +1,16 @@
 """The raw archive: every record as it arrived, so that any run can be replayed."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbwatch.operators.cleaning import arrival_order
-from kerbwatch.schemas import DATE, INT, LONG, RAW_RECORD, schema_of
+from kerbwatch.schemas import DATE, INT, LONG, RAW_RECORD, TEXT, schema_of
 from kerbwatch.storage import folders
-from kerbwatch.storage.tables import Table, empty_frame
+from kerbwatch.storage.tables import Place, Table, empty_frame
 
 # The fastest gzip level shrinks repetitive JSON about sevenfold, and any tool can read it.
 _COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
@@ -20,52 +21,54 @@ class RawArchive:
     """Compressed JSON Lines in one folder per report date.
 
     A line reads ``{"report_date": ..., "ingest_seq": ..., "record": {...}}``. The record keeps all
-    its fields, known or not, and cannot clash with the bookkeeping around it. ``by`` names
-    whole-number columns that get a level of folders above the dates.
+    its fields, known or not, and cannot clash with the bookkeeping around it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, by: tuple[str, ...] = ()) -> None:
-        self._spark = spark
-        self._path = path
-        self._by = by
-        self._levels = (*by, "report_date")
+    def __init__(self, place: Place) -> None:
+        self._spark = place.spark
+        self._place = place
 
-    def overwrite(self, pulls: DataFrame, partitions: Sequence = ()) -> None:
-        """Replace the folders that ``pulls`` has records for, and those of ``partitions``."""
-        self._write(pulls, self._levels, partitions)
+    def overwrite(self, pulls: DataFrame, dates: Sequence[date] = ()) -> None:
+        """Replace the folders that ``pulls`` has records for, and those of ``dates``."""
+        self._write(pulls, self._table(), dates)
 
     def add_delivery(self, pulls: DataFrame, delivery: int) -> None:
         """Add records to their dates. Adding the same ``delivery`` again replaces it."""
         columns = {"record_json": self._record(pulls), "delivery": F.lit(delivery)}
-        self._write(pulls.withColumns(columns), (*self._levels, "delivery"), ())
+        self._write(pulls.withColumns(columns), self._table("delivery"), ())
+
+    def dates(self) -> list[date]:
+        """The archived report dates, oldest first, from the names of their folders."""
+        pattern = f"{self._table().path}/{'*/*/' * len(self._place.by)}report_date=*"
+        found = folders.matching(self._spark, pattern)
+        return sorted({date.fromisoformat(path.rpartition("=")[2]) for path in found})
 
     def read(
         self, partitions: Sequence | None = None, record: StructType = RAW_RECORD
     ) -> DataFrame:
         """The pulls in ``partitions``, by default all, with the fields that ``record`` declares."""
-        line = schema_of(schema_of(**dict.fromkeys(self._by, LONG)), _HEADER, record=record)
-        wanted = [self._path]
-        if partitions is not None:
-            wanted = [f"{self._path}/{self._levels[0]}={value}" for value in partitions]
-        paths = folders.existing(self._spark, wanted)
-        if paths:
+        by = self._place.by
+        line = schema_of(schema_of(**dict.fromkeys(by, LONG)), _HEADER, record=record)
+        if paths := self._table().locations(partitions):
             # Dates that came in deliveries have one more level of folders than the others.
             lines = self._spark.read.json(paths, line, recursiveFileLookup=True)
         else:
             lines = empty_frame(self._spark, line)
-        return lines.select(*self._by, *_HEADER.names, "record.*")
+        return lines.select(*by, *_HEADER.names, "record.*")
+
+    def _table(self, *deeper: str) -> Table:
+        schema = schema_of(report_date=DATE, **dict.fromkeys(deeper, LONG), line=TEXT)
+        return self._place.table(schema, "text", ("report_date", *deeper), **_COMPRESSION)
 
     def _record(self, pulls: DataFrame) -> Column:
         """The record's own JSON text if it came with one, else all columns that describe it."""
         if "record_json" in pulls.columns:
-            return F.col("record_json")
-        bookkeeping = {*self._levels, *arrival_order(pulls)}
+            return F.coalesce("record_json", F.raise_error("a record has no JSON text to archive"))
+        bookkeeping = {*self._place.by, "report_date", *arrival_order(pulls)}
         return F.to_json(F.struct(*(f"`{c}`" for c in pulls.columns if c not in bookkeeping)))
 
-    def _write(self, pulls: DataFrame, levels: tuple[str, ...], partitions: Sequence) -> None:
-        header = F.to_json(F.struct(*self._levels, *arrival_order(pulls)))
+    def _write(self, pulls: DataFrame, table: Table, dates: Sequence[date]) -> None:
+        header = F.to_json(F.struct(*self._place.by, "report_date", *arrival_order(pulls)))
         opening = F.replace(header, F.lit("}"), F.lit(',"record":'))
         line = F.concat(opening, self._record(pulls), F.lit("}"))
-        lines = pulls.select(*levels, line.alias("line"))
-        table = Table(self._spark, self._path, lines.schema, "text", levels, _COMPRESSION)
-        table.overwrite(lines, partitions)
+        table.overwrite(pulls.select(*table.partition_by, line.alias("line")), dates)

@@ -1,5 +1,7 @@
 """Looking at folders through Hadoop's file system layer, with the session's own credentials."""
 
+from itertools import islice
+
 from pyspark.sql import SparkSession
 
 
@@ -32,13 +34,11 @@ def existing(spark: SparkSession, paths: list[str]) -> list[str]:
     return [path for path in paths if file_system.exists(hadoop_path(path))]
 
 
-def files_below(spark: SparkSession, path: str) -> set[str]:
-    """The paths of all files in the existing folder ``path`` and its subfolders."""
-    file_system, location = _resolve(spark, path)
-    listing, files = file_system.listFiles(location, True), set()
-    while listing.hasNext():
-        files.add(listing.next().getPath().toString())
-    return files
+def matching(spark: SparkSession, pattern: str, most: int | None = None) -> list[str]:
+    """The paths that fit a glob ``pattern``, or the first ``most`` of them."""
+    file_system, location = _resolve(spark, pattern)
+    found = islice(file_system.globStatus(location) or (), most)
+    return [status.getPath().toString() for status in found]
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

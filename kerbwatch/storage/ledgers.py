@@ -1,37 +1,44 @@
-"""The tables that grow by a few rows with every run, and are small enough for one file."""
+"""The tables that grow with every run."""
 
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from kerbwatch.operators.alerts import alert_log_rows
 from kerbwatch.operators.runs import on_dates, upsert_runs
 from kerbwatch.runtime import checkpointed
 from kerbwatch.schemas import ALERT_LOG
-from kerbwatch.storage.tables import Export, VersionedTable
+from kerbwatch.storage.tables import Export, Place, VersionedTable
 
 _ALERT_IDENTITY = ["report_date", "alert_type", "message"]
 
 
-class RunLedger(VersionedTable):
-    """A table that is keyed by report date. Each change takes effect whole or not at all."""
+class DatedLedger(VersionedTable):
+    """A table whose rows belong to report dates. Each change takes effect whole or not at all."""
+
+    def replace(self, dates: Sequence[date], rows: DataFrame | None = None) -> None:
+        """Drop all rows of ``dates`` and add ``rows``, if there are any."""
+        kept = self.read().where(~on_dates(dates))
+        self.publish(kept if rows is None else kept.unionByName(rows))
+
+
+class RunLedger(DatedLedger):
+    """A ledger with a few rows per date, which the calendar keeps small enough for one file."""
 
     def upsert(self, runs: DataFrame) -> None:
         """Insert one row per date, replacing the stored row of that date."""
         self.publish(upsert_runs(self.read(), runs.select(*self.schema.names)))
 
-    def replace(self, dates: Sequence[date], rows: DataFrame | None = None) -> None:
-        """Drop all rows of ``dates`` and add ``rows``, if there are any."""
-        kept = self.read().where(~on_dates(dates))
-        self.publish(kept if rows is None else kept.unionByName(rows).coalesce(1))
+    def publish(self, frame: DataFrame) -> None:
+        super().publish(frame.coalesce(1))
 
 
 class AlertLog:
     """Every alert that was ever raised. The Parquet copy only grows; the CSV copy mirrors it."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._copies = Export(spark, path, ALERT_LOG)
+    def __init__(self, place: Place) -> None:
+        self._copies = Export(place, ALERT_LOG)
 
     def read(self, file_format: str = "parquet") -> DataFrame:
         """All logged alerts."""

@@ -1,6 +1,6 @@
 """The stored forms of snapshots: by report date, by issue day, and merged by summons."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,51 +9,52 @@ from pyspark.sql import functions as F
 from kerbwatch.operators.lifecycle import last_known_state
 from kerbwatch.operators.runs import on_dates
 from kerbwatch.operators.skew import shuffle_width
+from kerbwatch.runtime import checkpointed
 from kerbwatch.schemas import (
     CURRENT_STATE,
     DATE,
     ISSUE_DAY_HISTORY,
     KEY,
-    LONG,
     SNAPSHOT,
     TICKET_FIELDS,
     schema_of,
 )
-from kerbwatch.storage.tables import Table, VersionedTable
+from kerbwatch.storage.ledgers import RunLedger
+from kerbwatch.storage.tables import Place, Table, VersionedTable
 
 # Cleaning leaves every task with rows of every date. Beyond this many dates the resulting files get
 # so small that another shuffle is the lesser cost.
 _MOST_FOLDERS_PER_TASK = 32
+_RUN_DAYS = schema_of(report_date=DATE, issue_day=DATE)
 
 
 class DatedSnapshots:
-    """One folder per report date. Jobs read the Parquet copy; the CSV copy is for people.
+    """One folder per report date. Jobs read the Parquet copy; the CSV copy is for people."""
 
-    ``by`` names whole-number columns that get a level of folders above the dates.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, by: tuple[str, ...] = ()) -> None:
-        schema = schema_of(schema_of(**dict.fromkeys(by, LONG)), SNAPSHOT)
-        self.parquet = Table(spark, f"{path}/parquet", schema, "parquet", (*by, "report_date"))
+    def __init__(self, place: Place) -> None:
+        self._by = place.by
+        self.parquet = place.copy(SNAPSHOT, "parquet", ("report_date",))
         # A partition column is left out of the files, but a CSV file should stand on its own.
-        self.csv = Table(
-            spark, f"{path}/csv", schema_of(schema, run_date=DATE), "csv", (*by, "run_date")
-        )
+        self.csv = place.copy(schema_of(SNAPSHOT, run_date=DATE), "csv", ("run_date",))
+
+    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
+        """The snapshots of ``dates``, by default all."""
+        return self.parquet.read(dates)
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
-        """The snapshots in ``partitions``, by default all."""
-        return self.parquet.read(partitions)
+    def overwrite(self, snapshots: DataFrame, dates: Sequence[date] = ()) -> None:
+        """Replace the Parquet folders that get rows. Those of other ``dates`` end up empty.
 
-    def overwrite(self, snapshots: DataFrame, partitions: Sequence) -> None:
-        """Replace the Parquet folders of ``partitions``; one without rows ends up empty."""
-        if len(partitions) > _MOST_FOLDERS_PER_TASK:
-            snapshots = snapshots.hint("rebalance", *self.parquet.partition_by)
-        self.parquet.overwrite(snapshots, partitions)
+        Within a file the newest tickets come first, so a filter on the issue date skips row groups.
+        """
+        levels = self.parquet.partition_by
+        if self._by or len(dates) > _MOST_FOLDERS_PER_TASK:
+            snapshots = snapshots.hint("rebalance", *levels)
+        self.parquet.overwrite(snapshots.sortWithinPartitions(*levels, F.desc("issue_date")), dates)
 
-    def export_csv(self, partitions: Sequence) -> None:
-        """Copy stored snapshots to CSV."""
-        stored = self.read(partitions)
-        self.csv.overwrite(stored.withColumn("run_date", F.col("report_date")), partitions)
+    def export_csv(self, dates: Sequence[date] | None = None) -> None:
+        """Copy the stored snapshots of ``dates``, by default all, to CSV."""
+        stored = self.read(dates)
+        self.csv.overwrite(stored.withColumn("run_date", F.col("report_date")), dates or ())
 
 
 class IssueDayHistory:
@@ -61,38 +62,62 @@ class IssueDayHistory:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = Table(spark, path, ISSUE_DAY_HISTORY, partition_by=("issue_day",))
+        self._vacated = RunLedger(spark, f"{path}_vacated", _RUN_DAYS)
 
     def read(self) -> DataFrame:
         """All stored tickets. A filter on ``issue_day`` prunes folders."""
         return self._table.read()
 
     def replace_days(self, snapshot: DataFrame) -> None:
-        """Replace whole each day that ``snapshot`` has tickets on. Undated ones are skipped.
-
-        Ranges of day and key gather a day into few files, yet spread a huge day over many tasks.
-        Their number is fixed because opening hundreds of files is slow even when they are small.
-        """
-        tickets = _with_day(snapshot)
-        spread = F.coalesce(KEY, F.xxhash64(*TICKET_FIELDS).cast("string"))
-        ranges = tickets.repartitionByRange(shuffle_width(tickets), "issue_day", spread)
-        self._table.overwrite(ranges)
+        """Replace whole each day that ``snapshot`` has tickets on. Undated ones are skipped."""
+        self._write(_with_day(snapshot))
 
     def apply_runs(self, snapshots: DataFrame, dates: Sequence[date]) -> None:
         """Write the runs of ``dates`` as if one by one, oldest first, but each day only once.
 
         ``snapshots`` may also hold later runs that are already written. Their days are left alone.
         """
-        tickets = _with_day(snapshots)
-        newest = tickets.groupBy("issue_day").agg(F.max("report_date").alias("report_date"))
-        fresh, one_row_per_day = tickets.where(on_dates(dates)), F.broadcast(newest)
-        self.replace_days(fresh.join(one_row_per_day, newest.columns, "left_semi"))
+        self._write(_of_newest_runs(_with_day(snapshots)).where(on_dates(dates)))
+
+    def note_vacated(self, old: DataFrame, new: DataFrame) -> None:
+        """Before runs are redone, remember the days that only their ``old`` snapshots have."""
+        before, after = (_with_day(side).select(*_RUN_DAYS.names).distinct() for side in (old, new))
+        self._vacated.publish(self._vacated.read().union(before).subtract(after))
+
+    def restore_vacated(self, dates: Sequence[date], runs: Callable[[], DataFrame]) -> None:
+        """Give each day that redone ``dates`` have left to the newest of all ``runs`` that has it.
+
+        A day that no run has is emptied, and one that something else has written since is kept.
+        """
+        if not self._vacated.exists():
+            return
+        vacated = self._vacated.read().where(on_dates(dates))
+        if not (doubtful := _days(vacated)):
+            return
+        stored = self.read().where(F.col("issue_day").isin(doubtful))
+        if stale := _days(stored.select(*_RUN_DAYS.names).distinct().intersect(vacated)):
+            tickets = _with_day(runs()).where(F.col("issue_day").isin(stale))
+            self._write(_of_newest_runs(checkpointed(tickets)), stale)
+        self._vacated.replace(dates)
+
+    def _write(self, tickets: DataFrame, days: Sequence[date] = ()) -> None:
+        """Ranges of day and key gather a day into few files, yet spread a huge day over many tasks.
+
+        Their number is fixed because opening hundreds of files is slow even when they are small.
+        """
+        spread = F.coalesce(KEY, F.xxhash64(*TICKET_FIELDS).cast("string"))
+        ranges = tickets.repartitionByRange(shuffle_width(tickets), "issue_day", spread)
+        self._table.overwrite(ranges, days)
 
 
 class CurrentState(VersionedTable):
-    """The last known state of every summons, for sources whose pulls hold only part of them."""
+    """The last known state of every summons, for sources whose pulls hold only part of them.
+
+    The version in force and the one before it are kept.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, CURRENT_STATE)
+        super().__init__(spark, path, CURRENT_STATE, kept=2)
 
     def start_from(self, snapshot: DataFrame) -> None:
         """Begin with the rows of a stored snapshot."""
@@ -107,3 +132,12 @@ class CurrentState(VersionedTable):
 def _with_day(snapshot: DataFrame) -> DataFrame:
     dated = snapshot.where(F.col("issue_date").isNotNull())
     return dated.withColumn("issue_day", F.col("issue_date").cast("date"))
+
+
+def _of_newest_runs(tickets: DataFrame) -> DataFrame:
+    one_row_per_day = tickets.groupBy("issue_day").agg(F.max("report_date").alias("report_date"))
+    return tickets.join(F.broadcast(one_row_per_day), _RUN_DAYS.names, "left_semi")
+
+
+def _days(frame: DataFrame) -> list[date]:
+    return [row.issue_day for row in frame.select("issue_day").distinct().collect()]

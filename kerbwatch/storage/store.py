@@ -1,6 +1,7 @@
 """The layout of an output folder."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,30 +10,28 @@ from kerbwatch import schemas
 from kerbwatch.operators.runs import report_dates
 from kerbwatch.runtime import run_together
 from kerbwatch.storage.archive import RawArchive
-from kerbwatch.storage.ledgers import AlertLog, RunLedger
+from kerbwatch.storage.ledgers import AlertLog, DatedLedger, RunLedger
 from kerbwatch.storage.snapshots import CurrentState, DatedSnapshots, IssueDayHistory
-from kerbwatch.storage.tables import Export, VersionedTable
+from kerbwatch.storage.tables import Export, Place, VersionedExport, VersionedTable
 
 
 class RunOutputs:
     """What any run publishes, with or without a history.
 
-    ``by`` names whole-number columns that tell unrelated runs apart. Each table then has a folder
-    of its own for every such run, and one Spark job writes them all.
+    ``by`` names a whole-number column that tells unrelated runs apart. Each such run then has a
+    folder of its own under ``root``, and one Spark job per table writes them all.
     """
 
     def __init__(self, spark: SparkSession, root: str, by: tuple[str, ...] = ()) -> None:
-        scope = schemas.schema_of(**dict.fromkeys(by, schemas.LONG))
+        place = partial(Place, spark, root, by=by)
         self.spark = spark
         self.root = root
         self.by = by
-        self.raw = RawArchive(spark, f"{root}/raw", by)
-        self.snapshots = DatedSnapshots(spark, f"{root}/snapshots", by)
-        self.latest_snapshot = Export(
-            spark, f"{root}/latest_snapshot", schemas.schema_of(scope, schemas.SNAPSHOT), by
-        )
+        self.raw = RawArchive(place("raw"))
+        self.snapshots = DatedSnapshots(place("snapshots"))
+        self.latest_snapshot = Export(place("latest_snapshot"), schemas.SNAPSHOT)
         self.results = {
-            name: Export(spark, f"{root}/results/{name}", schemas.schema_of(scope, schema), by)
+            name: Export(place(f"results/{name}"), schema)
             for name, schema in schemas.RESULT_TABLES.items()
         }
 
@@ -45,12 +44,13 @@ class ReportStore(RunOutputs):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
+        self.latest_snapshot = VersionedExport(spark, f"{root}/latest_snapshot", schemas.SNAPSHOT)
         self.issue_days = IssueDayHistory(spark, f"{root}/issue_days")
         self.current_state = CurrentState(spark, f"{root}/current_state")
         self.run_metrics = RunLedger(spark, f"{root}/run_metrics", schemas.RUN_METRICS)
         self.finished_runs = RunLedger(spark, f"{root}/finished_runs", schemas.FINISHED_RUNS)
-        self.invalid_files = RunLedger(spark, f"{root}/invalid_files", schemas.INVALID_FILES)
-        self.alert_log = AlertLog(spark, f"{root}/alert_log")
+        self.invalid_files = DatedLedger(spark, f"{root}/invalid_files", schemas.INVALID_FILES)
+        self.alert_log = AlertLog(Place(spark, root, "alert_log"))
         self._adopted_snapshot = VersionedTable(spark, f"{root}/adopted_snapshot", schemas.SNAPSHOT)
 
     def adopt(

@@ -1,15 +1,18 @@
 """Tables with a declared schema. One that has never been written reads as empty."""
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbwatch.runtime import run_together
+from kerbwatch.schemas import LONG, schema_of
 from kerbwatch.storage import folders
 
 FILE_FORMATS = ("csv", "parquet")
@@ -35,7 +38,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of files, with a level of subfolders for each column of ``partition_by``."""
+    """A folder of files, with a level of subfolders for each column of ``partition_by``.
+
+    Tables can share ``path`` and its first level of subfolders. Each then has its own ``labels``,
+    which become further levels ``name=value`` right below the first.
+    """
 
     spark: SparkSession
     path: str
@@ -43,38 +50,48 @@ class Table:
     file_format: str = "parquet"
     partition_by: tuple[str, ...] = ()
     write_options: Mapping[str, str] = field(default_factory=dict)
+    labels: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         """Whether the table has been written."""
-        return folders.exists(self.spark, self.path)
+        return bool(self.locations())
+
+    def locations(self, partitions: Iterable | None = None) -> list[str]:
+        """Paths or patterns for all that is stored, or for values of the first partition column."""
+        if partitions is not None:
+            return folders.existing(self.spark, [*map(self.partition_path, partitions)])
+        if self.labels:
+            pattern = self._folder("*")
+            return [pattern] if folders.matching(self.spark, pattern, most=1) else []
+        return folders.existing(self.spark, [self.path])
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """All rows, or those with the given values of the first partition column.
 
         Naming the partitions saves listing the files of a long history.
         """
-        wanted = [self.path] if partitions is None else [*map(self.partition_path, partitions)]
-        paths = folders.existing(self.spark, wanted)
+        paths = self.locations(partitions)
         if not paths:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.options(**_READ_OPTIONS.get(self.file_format, {}))
-        if partitions is not None:
+        if paths != [self.path]:
             reader = reader.option("basePath", self.path)
         return reader.load(paths, self.file_format, self.schema).select(*self.schema.names)
 
     def overwrite(self, frame: DataFrame, partitions: Iterable = ()) -> None:
         """Replace the table or, if it is partitioned, the partitions that ``frame`` has rows for.
 
-        Spark leaves a partition alone when it gets no rows. ``partitions`` names those that must
-        end up empty in that case, such as the date of a rerun that found nothing.
+        Spark leaves a partition alone when it gets no rows. In a table with one level of folders,
+        ``partitions`` names those that must end up empty in that case, such as the date of a rerun
+        that found nothing. A marker put there beforehand shows which were not replaced.
         """
-        stored = folders.existing(self.spark, [*map(self.partition_path, partitions)])
-        before = {path: folders.files_below(self.spark, path) for path in stored}
+        marker = f"_REPLACING-{uuid.uuid4().hex}"
+        markers = [f"{path}/{marker}" for path in self.locations(partitions)]
+        for path in markers:
+            folders.create_marker(self.spark, path)
         self._writer(frame).save(self.path, mode="overwrite", partitionOverwriteMode="DYNAMIC")
-        for path, files in before.items():
-            # Every write names its files afresh, so the same names mean that no row came.
-            if folders.files_below(self.spark, path) == files:
-                self._overwrite_with_nothing(path)
+        for path in folders.existing(self.spark, markers):
+            self._overwrite_with_nothing(path.removesuffix(f"/{marker}"))
 
     def append(self, frame: DataFrame) -> None:
         """Add the rows of ``frame``; no stored file is touched."""
@@ -84,76 +101,161 @@ class Table:
         """The folder for a value of the first partition column."""
         if type(value) not in (date, int):
             raise TypeError(f"a partition is named by a date or a whole number, not by {value!r}")
-        return f"{self.path}/{self.partition_by[0]}={value}"
+        return self._folder(value)
+
+    def _folder(self, value: object) -> str:
+        levels = {self.partition_by[0]: value, **self.labels}
+        return "/".join([self.path, *(f"{name}={text}" for name, text in levels.items())])
 
     def _overwrite_with_nothing(self, partition_path: str) -> None:
-        first, *deeper = self.partition_by
-        writer = empty_frame(self.spark, self.schema).drop(first).write
-        writer = writer.option("partitionOverwriteMode", "STATIC")
-        writer.save(partition_path, self.file_format, "overwrite", deeper or None)
+        writer = empty_frame(self.spark, self.schema).drop(*self.partition_by).write
+        writer.save(partition_path, self.file_format, "overwrite")
 
     def _writer(self, frame: DataFrame) -> DataFrameWriter:
-        writer = frame.to(self.schema).write.format(self.file_format)
+        rows = frame.to(self.schema)
+        if self.labels:
+            rows = rows.withColumns({name: F.lit(text) for name, text in self.labels.items()})
+        writer = rows.write.format(self.file_format)
         writer = writer.options(**_WRITE_OPTIONS.get(self.file_format, {}), **self.write_options)
-        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
+        levels = (*self.partition_by[:1], *self.labels, *self.partition_by[1:])
+        return writer.partitionBy(*levels) if levels else writer
+
+
+@dataclass(frozen=True)
+class Place:
+    """Where a table of an output folder lies: in ``<root>/<name>``.
+
+    ``by`` names a whole-number column that tells unrelated runs apart. Each run then has a top
+    folder with all its tables, and this one lies in ``<root>/<by>=<id>/table=<name>``.
+    """
+
+    spark: SparkSession
+    root: str
+    name: str
+    by: tuple[str, ...] = ()
+
+    def table(
+        self, schema: StructType, file_format: str, levels: tuple[str, ...] = (), **options: str
+    ) -> Table:
+        """The table, whose rows have the column ``by`` ahead of those of ``schema``."""
+        schema = schema_of(schema_of(**dict.fromkeys(self.by, LONG)), schema)
+        levels = (*self.by, *levels)
+        if self.by:
+            labels = {"table": self.name.rpartition("/")[2]}
+            return Table(self.spark, self.root, schema, file_format, levels, options, labels)
+        return Table(self.spark, f"{self.root}/{self.name}", schema, file_format, levels, options)
+
+    def copy(self, schema: StructType, file_format: str, levels: tuple[str, ...] = ()) -> Table:
+        """One of several copies of the table, in a subfolder named after its format."""
+        table = self.table(schema, file_format, levels)
+        if self.by:
+            return replace(table, labels={**table.labels, "format": file_format})
+        return replace(table, path=f"{table.path}/{file_format}")
 
 
 class Export:
-    """A table that is published twice, under ``<path>/csv`` and ``<path>/parquet``."""
+    """A table that is published twice, as CSV and as Parquet."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: tuple[str, ...] = ()
-    ) -> None:
-        self._spark = spark
-        self.csv = Table(spark, f"{path}/csv", schema, "csv", partition_by)
-        self.parquet = Table(spark, f"{path}/parquet", schema, "parquet", partition_by)
+    def __init__(self, place: Place, schema: StructType) -> None:
+        self._spark = place.spark
+        self.csv = place.copy(schema, "csv")
+        self.parquet = place.copy(schema, "parquet")
 
     def read(self, file_format: str = "parquet") -> DataFrame:
         """The copy in ``file_format``."""
         return {"csv": self.csv, "parquet": self.parquet}[file_format].read()
 
-    def overwrite(self, frame: DataFrame, partitions: Sequence = ()) -> None:
+    def overwrite(self, frame: DataFrame) -> None:
         """Write both copies at once. ``frame`` is read twice, so it should be cheap to read."""
         copies = (self.csv, self.parquet)
-        run_together(self._spark, *(partial(copy.overwrite, frame, partitions) for copy in copies))
+        run_together(self._spark, *(partial(copy.overwrite, frame) for copy in copies))
 
 
 @dataclass(frozen=True)
-class VersionedTable:
-    """A Parquet table that is replaced in one step, and may be computed from its own last state.
+class Versions:
+    """Numbered folders under ``path`` that take turns at holding something that is replaced whole.
 
-    Each write goes to a new numbered folder, which counts once its marker file exists. A write that
-    stops halfway leaves the previous version in force. Earlier versions are never removed.
+    A version counts once its folder has a marker file, and the marker with the highest number is in
+    force. A write that stops halfway thus changes nothing. When there are ``kept`` folders, the
+    next version overwrites the oldest, so a reader has ``kept - 1`` further writes to finish in.
     """
 
     spark: SparkSession
     path: str
-    schema: StructType
+    kept: int
+
+    def current(self) -> str | None:
+        """The name of the folder in force."""
+        completed = self._completed()
+        return max(completed, key=completed.get, default=None)
+
+    def publish(self, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill the folder of the name that it is given, and put that in force."""
+        completed = self._completed()
+        names = [f"v{number:06d}" for number in range(1, max(self.kept, 2) + 1)]
+        oldest = min(names, key=lambda name: completed.get(name, 0))
+        write(oldest)
+        number = max(completed.values(), default=0) + 1
+        folders.create_marker(self.spark, f"{self.path}/{oldest}/_COMPLETE-{number}")
+
+    def _completed(self) -> dict[str, int]:
+        """A marker without a number of its own has that of its folder."""
+        markers = folders.matching(self.spark, f"{self.path}/v*/_COMPLETE*")
+        found = filter(None, (re.search(r"/(v(\d+))/_COMPLETE-?(\d*)$", path) for path in markers))
+        return {name: number for number, name in sorted((int(m[3] or m[2]), m[1]) for m in found)}
+
+
+class VersionedTable:
+    """A Parquet table that is replaced in one step, and may be computed from its own last state."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, kept: int = 8) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self._versions = Versions(spark, path, kept)
 
     def exists(self) -> bool:
         """Whether a version has been completed."""
-        return self._current() is not None
+        return self._versions.current() is not None
 
     def read(self) -> DataFrame:
         """The newest complete version."""
-        current = self._current()
-        return current.read() if current else empty_frame(self.spark, self.schema)
+        current = self._versions.current()
+        return self._version(current).read() if current else empty_frame(self.spark, self.schema)
 
     def publish(self, frame: DataFrame) -> None:
         """Make ``frame`` the newest version."""
-        version = self._version(max(self._numbers(), default=0) + 1)
-        version.append(frame)
-        folders.create_marker(self.spark, f"{version.path}/_COMPLETE")
-
-    def _numbers(self) -> list[int]:
-        names = folders.children(self.spark, self.path)
-        return [int(name[1:]) for name in names if re.fullmatch(r"v\d+", name)]
-
-    def _version(self, number: int) -> Table:
-        return Table(self.spark, f"{self.path}/v{number:06d}", self.schema)
-
-    def _current(self) -> Table | None:
-        for version in map(self._version, sorted(self._numbers(), reverse=True)):
-            if folders.exists(self.spark, f"{version.path}/_COMPLETE"):
-                return version
-        return None
+        self._versions.publish(lambda name: self._version(name).overwrite(frame))
+
+    def _version(self, name: str) -> Table:
+        return Table(self.spark, f"{self.path}/{name}", self.schema)
+
+
+class VersionedExport:
+    """An :class:`Export` whose two copies are replaced together and in one step."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self._schema = schema
+        self._versions = Versions(spark, path, kept=2)
+
+    @property
+    def csv(self) -> Table:
+        return self._current().csv
+
+    @property
+    def parquet(self) -> Table:
+        return self._current().parquet
+
+    def read(self, file_format: str = "parquet") -> DataFrame:
+        """The newest complete copy in ``file_format``."""
+        return self._current().read(file_format)
+
+    def overwrite(self, frame: DataFrame) -> None:
+        """Write both copies beside those in force, and then switch to them."""
+        self._versions.publish(lambda name: self._version(name).overwrite(frame))
+
+    def _current(self) -> Export:
+        return self._version(self._versions.current() or "unwritten")
+
+    def _version(self, name: str) -> Export:
+        return Export(Place(self._versions.spark, self._versions.path, name), self._schema)

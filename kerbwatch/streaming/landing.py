@@ -1,10 +1,12 @@
 """Reading a landing folder as a stream, and running a job on it."""
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbwatch.storage.folders import is_file
@@ -36,12 +38,22 @@ class StreamingJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date. After a stop, the last batch may be applied again."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Look for new data every ``interval``; without one, take what has landed and end."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.select(*self._columns).writeStream.foreachBatch(self.apply)
-        return writer.trigger(**trigger).option("checkpointLocation", self._checkpoint).start()
+    def caught_up(self) -> None:
+        """Called once all that has landed is applied, for work too costly to do for each batch."""
 
     def drain(self, stream: DataFrame) -> None:
         """Process all that has landed, then return."""
-        self.start(stream).awaitTermination()
+        writer = stream.select(*self._columns).writeStream.foreachBatch(self.apply)
+        query = writer.trigger(availableNow=True).start(checkpointLocation=self._checkpoint)
+        query.awaitTermination()
+        self.caught_up()
+
+    def follow(self, stream: DataFrame, interval: str) -> NoReturn:
+        """Drain the stream again and again, with a pause such as ``5 minutes`` in between."""
+        later = F.timestamp_seconds(F.lit(0)) + F.lit(interval).try_cast("interval")
+        (milliseconds,) = stream.sparkSession.range(1).select(F.unix_millis(later)).first()
+        if milliseconds is None or milliseconds < 0:
+            raise ValueError(f"{interval!r} is not an interval")
+        while True:
+            self.drain(stream)
+            time.sleep(milliseconds / 1000)

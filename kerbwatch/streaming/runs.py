@@ -1,23 +1,20 @@
 """Jobs on a stream of dated pulls.
 
-The records of a date may be spread over batches, and an old date may land after newer ones. Each
-batch therefore redoes just the dates it has records for, from all that has landed for them.
+The records of a date may be spread over batches, and an old date may land after newer ones. A batch
+works out which first copies it changes, so its shuffles grow with the batch and not with the date.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kerbwatch.operators.alerts import change_alerts, run_changes
 from kerbwatch.operators.anomalies import metric_anomalies
-from kerbwatch.operators.cleaning import keep_first, typed_records
+from kerbwatch.operators.cleaning import typed_records
 from kerbwatch.operators.runs import on_dates, report_dates, with_following_runs
-from kerbwatch.operators.totals import kpis, run_metrics
 from kerbwatch.plans.runner import Runner
-from kerbwatch.runtime import run_together
 from kerbwatch.schemas import (
     ALERTS,
     ANOMALIES,
@@ -30,8 +27,8 @@ from kerbwatch.schemas import (
 )
 from kerbwatch.settings import RunSettings
 from kerbwatch.storage.ledgers import RunLedger
-from kerbwatch.storage.snapshots import DatedSnapshots
-from kerbwatch.storage.tables import Table, VersionedTable
+from kerbwatch.storage.tables import VersionedTable
+from kerbwatch.streaming.changes import FirstCopies, RunningTotals
 from kerbwatch.streaming.landing import StreamingJob
 
 _ARRIVAL = ("ingest_seq", "report_date")
@@ -40,49 +37,45 @@ _METRIC_COLUMNS = (KEY, "amount_due", "is_camera_violation", "report_date")
 
 
 class IncrementalRuns(StreamingJob):
-    """The whole daily job on pulls as they land. A late date also corrects the run after it."""
+    """The whole daily job on pulls as they land. A late date also corrects the run after it.
 
-    def __init__(self, runner: Runner) -> None:
-        super().__init__(f"{runner.store.root}/checkpoint")
-        self._runner = runner
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        archive, dates = self._runner.store.raw, report_dates(batch)
-        # After a stop the archive may hold this batch already; its records are then mere repeats.
-        so_far = archive.read(dates, RAW_TICKET).unionByName(batch, allowMissingColumns=True)
-        self._runner.ingest(so_far, dates, archive=False)
-        archive.add_delivery(batch, batch_id)
-        self._runner.publish(dates)
-
-
-class LandedRecords:
-    """The typed ``columns`` of all records so far, by report date and batch.
-
-    Tables are rebuilt from this log rather than from themselves, so a stop in the middle of
-    replacing one loses nothing.
+    A batch only archives and cleans its records. The dates that changed are run once, when the
+    stream has caught up, and are then handed to ``finished``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: Sequence[str], settings: RunSettings
+        self, runner: Runner, finished: Callable[[list[date]], object] | None = None
     ) -> None:
-        fields = StructType([SNAPSHOT[name] for name in columns])
-        schema = schema_of(fields, ingest_seq=LONG, batch_id=LONG)
-        self._table = Table(spark, path, schema, partition_by=("report_date", "batch_id"))
-        self._settings = settings
+        spark, root = runner.store.spark, runner.store.root
+        super().__init__(f"{root}/checkpoint")
+        self._runner = runner
+        self._finished = finished
+        self._cleaned = FirstCopies(spark, f"{root}/first_copies", SNAPSHOT.names)
+        self._published = VersionedTable(spark, f"{root}/published_batch", schema_of(id=LONG))
 
-    def add(self, batch: DataFrame, batch_id: int) -> list[date]:
-        """Log a batch of raw records and return its report dates."""
-        typed = typed_records(batch, self._settings.camera_violations)
-        dates, _ = run_together(
-            self._table.spark,
-            lambda: report_dates(batch),
-            lambda: self._table.overwrite(typed.withColumn("batch_id", F.lit(batch_id))),
-        )
-        return dates
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        archive, dates = self._runner.store.raw, report_dates(batch)
+        seen = report_dates(self._cleaned.changes(dates).where(F.col("batch_id") < batch_id))
+        # A date that is new to the stream starts from what other jobs have archived for it. After a
+        # stop that may be this batch itself, whose records are then mere repeats.
+        inherited = archive.read(sorted(set(dates) - set(seen)), RAW_TICKET)
+        records = inherited.unionByName(batch, allowMissingColumns=True)
+        cameras = self._runner.settings.camera_violations
+        self._cleaned.add(typed_records(records, cameras), batch_id, dates)
+        archive.add_delivery(batch, batch_id)
 
-    def snapshots(self, dates: Sequence[date]) -> DataFrame:
-        """The snapshots of ``dates`` as far as they have landed."""
-        return keep_first(self._table.read(dates))
+    def caught_up(self) -> None:
+        published = self._published.read().first()
+        waiting = self._cleaned.changes().where(F.col("batch_id") > (published or [-1])[0])
+        last_batches = dict(waiting.groupBy("report_date").agg(F.max("batch_id")).collect())
+        if not last_batches:
+            return
+        dates, last = sorted(last_batches), max(last_batches.values())
+        self._runner.replace_snapshots(self._cleaned.read(dates), dates)
+        self._runner.publish(dates)
+        if self._finished:
+            self._finished(dates)
+        self._published.publish(waiting.sparkSession.range(last, last + 1, numPartitions=1))
 
 
 class SnapshotStream(StreamingJob):
@@ -92,12 +85,12 @@ class SnapshotStream(StreamingJob):
         self, spark: SparkSession, root: str, settings: RunSettings = RunSettings()
     ) -> None:
         super().__init__(f"{root}/checkpoint", (*_ARRIVAL, *RAW_TICKET.names))
-        self._landed = LandedRecords(spark, f"{root}/landed", SNAPSHOT.names, settings)
-        self.snapshots = DatedSnapshots(spark, f"{root}/snapshots")
+        self._settings = settings
+        self.snapshots = FirstCopies(spark, f"{root}/snapshots", SNAPSHOT.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dates = self._landed.add(batch, batch_id)
-        self.snapshots.overwrite(self._landed.snapshots(dates), dates)
+        records = typed_records(batch, self._settings.camera_violations)
+        self.snapshots.add(records, batch_id, report_dates(batch))
 
 
 class RunMetricsStream(StreamingJob):
@@ -108,18 +101,24 @@ class RunMetricsStream(StreamingJob):
     ) -> None:
         super().__init__(f"{root}/checkpoint", (*_ARRIVAL, *_METRIC_FIELDS))
         self._settings = settings
-        self._landed = LandedRecords(spark, f"{root}/landed", _METRIC_COLUMNS, settings)
-        self.run_metrics = RunLedger(spark, f"{root}/run_metrics", RUN_METRICS)
+        self._counted = FirstCopies(spark, f"{root}/first_copies", _METRIC_COLUMNS)
+        self.run_metrics = RunningTotals(spark, f"{root}/run_metrics", RUN_METRICS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dates = self._landed.add(batch, batch_id)
-        if dates:
-            totals = kpis(self._landed.snapshots(dates), ["report_date"])
-            self.run_metrics.upsert(run_metrics(totals))
-            self.metrics_changed(dates)
+        if not (dates := report_dates(batch)):
+            return
+        records, sign = typed_records(batch, self._settings.camera_violations), F.col("sign")
+        amounts = self._counted.add(records, batch_id, dates).select(
+            "report_date",
+            sign.alias("records"),
+            (sign * F.col("amount_due")).alias("total_amount_due"),
+            F.when(F.col("is_camera_violation"), sign).otherwise(0).alias("camera_records"),
+        )
+        self.run_metrics.add(amounts, batch_id)
+        self.metrics_changed(dates)
 
     def metrics_changed(self, dates: list[date]) -> None:
-        """Called once the metrics of ``dates`` have been replaced."""
+        """Called once the metrics of ``dates`` have changed."""
 
 
 class AlertStream(RunMetricsStream):

@@ -3,91 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbwatch.operators.cleaning import keep_first, typed_records
-from kerbwatch.operators.skew import broadcast_if_small
-from kerbwatch.schemas import DAILY_TREND, DATE, KEY, LONG, MONEY, TEXT, schema_of
-from kerbwatch.storage.tables import Table, VersionedTable
+from kerbwatch.operators.cleaning import typed_records
+from kerbwatch.schemas import DAILY_TREND, KEY
+from kerbwatch.streaming.changes import FirstCopies, RunningTotals
 from kerbwatch.streaming.landing import StreamingJob
 
-_RAW_COLUMNS = ("ingest_seq", KEY, "issue_date", "amount_due", "payment_amount")
-_TICKET = schema_of(issue_day=DATE, amount_due=MONEY, payments=MONEY)
-_COUNTED = schema_of(
-    summons_number=TEXT, ingest_seq=LONG, ticket=_TICKET, displaced=_TICKET, batch_id=LONG
-)
-_CHANGES = schema_of(DAILY_TREND, records=LONG, batch_id=LONG)
+_FIELDS = (KEY, "issue_date", "amount_due", "payment_amount")
 
 
 class DailyTrendStream(StreamingJob):
     """Keeps ``trend`` equal to the daily trend of all records so far, each summons counted once.
 
-    A batch writes only what it changes: the records that now count, each with the one it displaces,
-    and from those the difference per day. Earlier records are looked up by key, never rewritten.
+    A record that now counts is added to its day, and the one it displaces is taken from its own.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(f"{root}/checkpoint", _RAW_COLUMNS)
-        self._counted = Table(spark, f"{root}/counted", _COUNTED, partition_by=("batch_id",))
-        self._changes = Table(spark, f"{root}/changes", _CHANGES, partition_by=("batch_id",))
-        self.trend = VersionedTable(spark, f"{root}/trend", DAILY_TREND)
+        super().__init__(f"{root}/checkpoint", ("ingest_seq", *_FIELDS))
+        self._counted = FirstCopies(spark, f"{root}/first_copies", _FIELDS)
+        self.trend = RunningTotals(spark, f"{root}/trend", DAILY_TREND)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        this_batch = F.lit(batch_id)
-        records = _typed(batch)
-        counting = _now_counting(records, self._rivals(records, batch_id))
-        self._counted.overwrite(counting.withColumn("batch_id", this_batch))
-        changes = _day_changes(self._counted.read([batch_id]))
-        self._changes.overwrite(changes.withColumn("batch_id", this_batch))
-        self.trend.publish(_summed_by_day(self._changes.read()).where(F.col("records") > 0))
-
-    def _rivals(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """What earlier batches counted for the keys of ``records``.
-
-        The keys of a small batch are broadcast, so the long history is scanned but not shuffled.
-        """
-        earlier = self._counted.read(range(batch_id))
-        if not batch_id:
-            return earlier
-        keys = broadcast_if_small(records.select(F.col(KEY).alias("wanted")).distinct())
-        return earlier.join(keys, F.col(KEY).eqNullSafe(F.col("wanted")), "left_semi")
-
-
-def _typed(batch: DataFrame) -> DataFrame:
-    ticket = F.struct(
-        F.col("issue_date").cast("date").alias("issue_day"),
-        "amount_due",
-        F.col("payment_amount").alias("payments"),
-    )
-    return typed_records(batch).select(KEY, "ingest_seq", ticket.alias("ticket"))
-
-
-def _now_counting(records: DataFrame, rivals: DataFrame) -> DataFrame:
-    """The ``records`` that arrived before every other copy of their key so far."""
-    new, old = keep_first(records, by=()).alias("new"), keep_first(rivals, by=()).alias("old")
-    standing = F.col("old.ingest_seq")
-    return (
-        new.join(old, F.col(f"new.{KEY}").eqNullSafe(F.col(f"old.{KEY}")), "left")
-        .where(standing.isNull() | (F.col("new.ingest_seq") < standing))
-        .select("new.*", F.col("old.ticket").alias("displaced"))
-    )
-
-
-def _day_changes(counted: DataFrame) -> DataFrame:
-    """Add each record that now counts to its day, and take the displaced one from its own."""
-    moves = F.array(
-        F.struct(F.lit(1).alias("sign"), "ticket"),
-        F.struct(F.lit(-1).alias("sign"), F.col("displaced").alias("ticket")),
-    )
-    sign = F.col("sign")
-    signed = counted.select(KEY, F.inline(moves)).select(
-        "ticket.issue_day",
-        sign.alias("records"),
-        F.when(F.col(KEY).isNotNull(), sign).otherwise(0).alias("violations_count"),
-        (sign * F.col("ticket.amount_due")).alias("amount_due"),
-        (sign * F.col("ticket.payments")).alias("payments"),
-    )
-    return _summed_by_day(signed.where(F.col("issue_day").isNotNull()))
-
-
-def _summed_by_day(changes: DataFrame) -> DataFrame:
-    measures = ("records", "violations_count", "amount_due", "payments")
-    return changes.groupBy("issue_day").agg(*(F.sum(name).alias(name) for name in measures))
+        changes, sign = self._counted.add(typed_records(batch), batch_id, None), F.col("sign")
+        amounts = changes.where(F.col("issue_date").isNotNull()).select(
+            F.col("issue_date").cast("date").alias("issue_day"),
+            sign.alias("records"),
+            F.when(F.col(KEY).isNotNull(), sign).otherwise(0).alias("violations_count"),
+            (sign * F.col("amount_due")).alias("amount_due"),
+            (sign * F.col("payment_amount")).alias("payments"),
+        )
+        self.trend.add(amounts, batch_id)

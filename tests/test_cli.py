@@ -17,6 +17,11 @@ def kerbwatch(spark, store, monkeypatch):
     return run
 
 
+def camera_split(tmp_path, edition):
+    (split,) = (tmp_path / f"store/reports/{edition}/camera_split").glob("*.csv")
+    return split.read_text()
+
+
 def test_moving_over_from_csv_files(kerbwatch, store, tmp_path, capsys):
     files = {
         "pull.json": json.dumps(sample_records()),
@@ -60,13 +65,15 @@ def test_catching_up_and_replaying_under_other_camera_types(kerbwatch, store, tm
     write_parquet(str(table), DATED_PULLS, numbered(on(1, raw("a")) + on(2, raw("b"))))
     assert kerbwatch("catch-up", "--pulls", table) == 0
     assert values(store.summaries(), "total_camera_violations") == [0, 0]
+    assert "Camera,0,0.0" in camera_split(tmp_path, "latest")
     assert kerbwatch("replay", "--camera-violation", "METER") == 0
     assert values(store.summaries(), "total_camera_violations") == [1, 1]
+    assert "Camera,1,100.0" in camera_split(tmp_path, "latest")
 
+    assert kerbwatch("replay", "--report-date", day(3)) == 1
     assert kerbwatch("report", "--report-date", day(3)) == 1
     assert kerbwatch("report", "--report-date", day(1)) == 0
-    (split,) = (tmp_path / "store/reports").glob("*/camera_split/*.csv")
-    assert split.parts[-3] == "2026-05-01" and "Camera,1,100.0" in split.read_text()
+    assert "Camera,1,100.0" in camera_split(tmp_path, day(1))
 
 
 def test_watching_a_folder_and_merging_its_pulls(kerbwatch, store, tmp_path):
@@ -74,6 +81,7 @@ def test_watching_a_folder_and_merging_its_pulls(kerbwatch, store, tmp_path):
     write_parquet(str(tmp_path / "landing" / "first.parquet"), DATED_PULLS, records)
     assert kerbwatch("watch", "--landing", tmp_path / "landing") == 0
     assert store.finished_dates() == [day(1), day(2)]
+    assert camera_split(tmp_path, "latest") == camera_split(tmp_path, day(2))
     assert kerbwatch("merge", "--pulls", tmp_path / "landing") == 0
     assert rows(store.current_state.read(), KEY, "amount_due") == [("a", 5), ("b", 0)]
 

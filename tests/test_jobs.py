@@ -5,6 +5,8 @@ from datetime import UTC, datetime
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from kerbwatch.plans import daily, history
 from kerbwatch.plans.dashboard import refresh_dashboard
@@ -144,6 +146,45 @@ def test_a_rerun_that_stops_makes_its_date_unfinished_and_an_empty_one_clears_it
     assert all(table.read().isEmpty() for table in emptied)
 
 
+def test_a_rerun_on_unusable_input_leaves_the_finished_run_standing(spark, day_by_day):
+    source, written = pulls(spark, RUNS[2]).repartition(2), files_under(day_by_day.root)
+    unreadable = F.when(F.col(KEY) == "c", F.raise_error("unreadable")).otherwise(F.col(KEY))
+    for unusable in (source.drop("ingest_seq"), source.withColumn(KEY, unreadable)):
+        with pytest.raises(PySparkException):
+            daily.run_daily(Runner(day_by_day), unusable, day(2))
+    assert files_under(day_by_day.root) == written
+
+
+def test_days_that_a_rerun_no_longer_has_go_back_to_the_run_before_or_are_emptied(spark, store):
+    told = []
+    runner = Runner(store, notify=lambda alerts: told.append(alerts.count()))
+    mistaken = on(2, raw("c", "50", "2026-04-02"), raw("d", "50", "2026-04-09"))
+    runner.run(pulls(spark, on(1, *RUNS[1]) + mistaken), [day(1), day(2)])
+    corrected = [raw("c", "50", "2026-04-03"), raw("d", "50", "2026-04-03")]
+    daily.run_daily(runner, pulls(spark, corrected), day(2))
+    stored = rows(store.issue_days.read(), KEY, F.day("issue_day"))
+    assert stored == [("a", 1), ("b", 2), ("c", 3), ("d", 3)]
+    assert told == [3, 0]
+
+
+def test_replaying_one_date_reads_and_rewrites_no_other_snapshot(day_by_day):
+    def others():
+        files = files_under(day_by_day.root)
+        return {p: t for p, t in files.items() if "_date=" in p and f"={day(2)}" not in p}
+
+    before = others(), contents(day_by_day)
+    assert history.replay_archive(Runner(day_by_day), [day(2)]) == [day(2)]
+    assert (others(), contents(day_by_day)) == before
+    with pytest.raises(ValueError, match="nothing for 2026-05-03"):
+        history.replay_archive(Runner(day_by_day), [day(3)])
+
+
+def test_a_backfill_refuses_a_row_limit(spark, store):
+    with pytest.raises(ValueError, match="no row limit"):
+        daily.backfill(Runner(store), pulls(spark, RUNS[4]), PullFilter(limit=1))
+    assert not files_under(store.root)
+
+
 def test_a_backfill_writes_nothing_but_its_issue_days(spark, store):
     source = pulls(spark, [raw("a", "1", "2026-04-01"), raw("a", "2", "2026-05-01"), raw("a", "3")])
     daily.backfill(Runner(store), source, PullFilter(start_date=day(1)), day(9))
@@ -165,7 +206,7 @@ def test_a_broken_file_fails_only_its_own_date(spark, store):
     assert not any(f"={day(2)}" in path for path in files_under(store.root))
 
 
-def test_each_complete_pull_gets_its_own_folders(spark, tmp_path):
+def test_each_complete_pull_gets_its_own_folder(spark, tmp_path):
     bodies = [json.dumps(RUNS[1]), json.dumps(RUNS[4]), None]
     log = frame(spark, PAGE_LOG, [(n, n, day(1), 0, 200, body) for n, body in enumerate(bodies)])
     outcome = run_paged_pulls(log, str(tmp_path), page_size=10)
@@ -174,8 +215,12 @@ def test_each_complete_pull_gets_its_own_folders(spark, tmp_path):
         (1, "ok", 2, 75),
         (2, "failed", None, None),
     ]
-    assert (tmp_path / "results/monthly_trend/csv/pull_id=1").is_dir()
-    assert not list(tmp_path.rglob("pull_id=2"))
+    assert {path.name for path in tmp_path.iterdir()} == {"pull_id=0", "pull_id=1", "pull_outcomes"}
+    run = tmp_path / "pull_id=1"
+    assert (run / "table=monthly_trend/format=csv").is_dir()
+    assert spark.read.text(str(run / f"table=raw/report_date={day(1)}")).count() == 2
+    latest = spark.read.parquet(str(run / "table=latest_snapshot/format=parquet"))
+    assert values(latest, KEY) == ["d", "e"]
 
 
 def test_the_dashboard_filters_the_snapshot_but_not_the_trends(spark, day_by_day):

@@ -2,15 +2,14 @@
 
 import re
 from collections import Counter
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbwatch.operators.cleaning import duplicate_audit, typed_records
-from kerbwatch.operators.facets import filter_facets
+from kerbwatch.operators.facets import within_selections
 from kerbwatch.operators.filters import filter_records
+from kerbwatch.operators.lifecycle import last_known_state
 from kerbwatch.queries import (
     anomalies,
     cleaning,
@@ -23,20 +22,16 @@ from kerbwatch.queries import (
     trends,
 )
 from kerbwatch.queries.inputs import DataFolder
+from kerbwatch.schemas import SELECTIONS
 from kerbwatch.settings import PullFilter
-from tests.support import day, pulls, raw, settings, snapshot_of, ticket
+from kerbwatch.sources.payloads import payload_records
+from tests.support import day, frame, plan_of, pulls, raw, settings, snapshot_of, ticket
 
 NO_REPLANNING = {"spark.sql.adaptive.enabled": "false"}
 # The JVM leaves methods above this many bytes to its interpreter, several times slower.
 LARGEST_COMPILED_METHOD = 8000
 
 
-def plan_of(result, mode="simple"):
-    with redirect_stdout(StringIO()) as printed:
-        result.explain(mode)
-    return printed.getvalue()
-
-
 def name_of(query):
     return getattr(query, "__name__", None)
 
@@ -57,8 +52,10 @@ def test_a_ranking_reads_only_its_own_columns(spark, data_dir):
 def test_filters_on_a_stored_snapshot_reach_the_scan(spark, data_dir):
     snapshot = DataFolder(spark, data_dir).table("stored_snapshot")
     chosen = filter_records(snapshot, PullFilter(open_only=True, start_date=day(1)))
-    plan = plan_of(filter_facets(chosen, counties=["N", "S"]), "formatted")
+    selections = frame(spark, SELECTIONS, [(1, ["A"], ["N"]), (2, [], ["S", "N"])])
+    plan = plan_of(within_selections(chosen, selections), "formatted")
     (pushed,) = re.findall(r"PushedFilters: .*", plan)
+    assert "violation" not in pushed
     for condition in ("GreaterThan(amount_due", "GreaterThanOrEqual(issue_date", "In(county"):
         assert condition in pushed
 
@@ -67,6 +64,20 @@ def test_json_is_parsed_once(spark, data_dir):
     assert plan_of(sources.read_json_payload(spark, data_dir)).count("from_json") == 1
 
 
+def test_no_file_is_carried_along_with_each_of_its_records(spark, data_dir):
+    plan = plan_of(payload_records(DataFolder(spark, data_dir).table("payload_files")), "formatted")
+    (carried,) = re.findall(r"Arguments: posexplode.*, \[(.*)\], false", plan)
+    names = set(re.findall(r"(\w+)#", carried))
+    assert names == {"file_id", "report_date", "file_name", "ingest_seq"}
+
+
+def test_a_small_pull_is_merged_without_shuffling_the_target(spark, data_dir):
+    target = DataFolder(spark, data_dir).table("stored_snapshot")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(last_known_state(target, typed_records(pulls(spark, [raw("a")])), None))
+    assert re.findall(r"\w*Exchange", plan) == ["BroadcastExchange"]
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -1,6 +1,7 @@
 """Every ready-made query that has SQL beside it gives what DuckDB gives for that SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbwatch.queries import (
     alerts,
@@ -31,7 +32,7 @@ from kerbwatch.queries import (
     trends_sql,
 )
 from kerbwatch.runtime import run_together
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows
 
 SQL = {
     jobs.daily_run: jobs_sql.FULL_RUN_OUTCOME,
@@ -137,3 +138,16 @@ def test_on_sample_and_awkward_tables(spark, data_dir, awkward_dir, query):
         lambda: check(data_dir),
         lambda: check(awkward_dir),
     )
+
+
+def test_row_limits_cut_a_pull_that_exceeds_them(spark, tmp_path):
+    issued = F.timestamp_seconds(F.col("id") * 7919 % 50_021).cast("string")
+    spark.range(50_021).select(
+        F.col("id").alias("ingest_seq"),
+        F.col("id").cast("string").alias("summons_number"),
+        issued.alias("issue_date"),
+    ).write.parquet(str(tmp_path / "violation_records.parquet"))
+    newest_first = sorted(range(50_021), key=lambda n: -(n * 7919 % 50_021))
+    latest = rows(sources.read_latest_n(spark, str(tmp_path)), "position", "ingest_seq")
+    assert latest == list(enumerate(newest_first[:10_000], start=1))
+    assert jobs.bounded_run(spark, str(tmp_path)).first().total_records_pulled == 50_000

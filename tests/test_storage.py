@@ -14,12 +14,15 @@ from kerbwatch.schemas import (
     ALERTS,
     DATED_PULLS,
     KEY,
+    LONG,
     PAYLOAD_FILES,
     RUN_METRICS,
     SNAPSHOT,
+    schema_of,
 )
+from kerbwatch.settings import DEFAULT_PAGE_SIZE
 from kerbwatch.sources.payloads import payload_records
-from kerbwatch.storage.tables import FILE_FORMATS
+from kerbwatch.storage.tables import FILE_FORMATS, VersionedTable
 from tests.support import (
     MAY_6,
     day,
@@ -93,6 +96,40 @@ def test_records_of_indented_json_files_are_archived_one_per_line(spark, store):
     assert rows(store.raw.read(), "ingest_seq", "position", KEY) == expected
 
 
+def test_a_full_page_is_archived_whole_and_numbers_keep_their_digits(spark, store):
+    record = '{"summons_number":"%d","amount_due":1.00499999999999999999,"extra":[1e400]}'
+    records = [record % n for n in range(DEFAULT_PAGE_SIZE)]
+    files = frame(spark, PAYLOAD_FILES, [(1, MAY_6, "page.json", f"[{','.join(records)}]")])
+    store.raw.overwrite(payload_records(files))
+    lines = values(spark.read.text(f"{store.root}/raw"), "value")
+    assert sorted(line.partition('"record":')[2][:-1] for line in lines) == sorted(records)
+
+
+def test_a_record_without_its_text_is_not_dropped_from_the_archive_silently(spark, store):
+    pull = pulls(spark, [raw("a")]).withColumn("record_json", F.col("county")).repartition(1)
+    with pytest.raises(SparkRuntimeException, match="no JSON text"):
+        store.raw.overwrite(pull)
+
+
+def test_a_write_that_stops_leaves_the_old_latest_snapshot_readable(spark, store):
+    store.latest_snapshot.overwrite(snapshot_of(spark, [ticket("a")]))
+    failing = F.when(F.col(KEY) == "b", F.raise_error("stopped")).otherwise(F.col(KEY))
+    broken = snapshot_of(spark, [ticket("b")]).repartition(2).withColumn(KEY, failing)
+    for _ in range(2):
+        with pytest.raises(SparkRuntimeException, match="stopped"):
+            store.latest_snapshot.overwrite(broken)
+    assert [values(store.latest_snapshot.read(form), KEY) for form in FILE_FORMATS] == [["a"]] * 2
+
+
+def test_versions_take_turns_in_a_fixed_number_of_folders(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "v000002"))
+    (tmp_path / "v000002" / "_COMPLETE").touch()
+    table = VersionedTable(spark, str(tmp_path), schema_of(id=LONG), kept=2)
+    for _ in range(5):
+        table.publish(table.read().select((F.col("id") + 1).alias("id")))
+    assert rows(table.read()) == [(5,)] and len(list(tmp_path.iterdir())) == 2
+
+
 def test_a_rerun_replaces_its_report_date_even_with_nothing(spark, store):
     dates = [day(1), day(2), day(3)]
     first = [ticket(key, report_date=report_date) for key in "ab" for report_date in dates]

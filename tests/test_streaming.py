@@ -2,6 +2,7 @@
 
 import os
 from contextlib import contextmanager
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,6 +17,8 @@ from kerbwatch.operators.trends import daily_trend
 from kerbwatch.plans.runner import Runner
 from kerbwatch.schemas import DATED_PULLS, KEY, PAYLOAD_FILES
 from kerbwatch.settings import AnomalyRule, RunSettings
+from kerbwatch.storage.snapshots import IssueDayHistory
+from kerbwatch.streaming import landing
 from kerbwatch.streaming.landing import read_landed
 from kerbwatch.streaming.payloads import PayloadIngest
 from kerbwatch.streaming.runs import AlertStream, AnomalyStream, IncrementalRuns, SnapshotStream
@@ -25,7 +28,7 @@ from tests.support import day, frame, numbered, on, raw, rows, values, write_par
 # Day 2 lands last, day 3 in halves, and the first copy of "a" on day 1 after the second.
 RECORDS = numbered(
     [
-        *on(1, raw("a", "10"), raw(" a", "900"), raw(None, "10")),
+        *on(1, raw("a", "10"), raw(" a", "900", "2026-04-02"), raw(None, "10")),
         *on(2, raw("a", "10"), raw("b", "10"), raw("c", "10", "1971-01-01"), raw("d", "10")),
         *on(3, raw("a", "10", "2094-01-01"), raw("b", "10"), raw("c", "10"), raw("", "10")),
         *on(5, raw("a", "10"), raw("b", "10"), raw("c", "10"), raw("d", "10")),
@@ -90,11 +93,44 @@ def test_incremental_runs(spark, store, tmp_path, snapshots, metrics):
     assert rows(store.finished_runs.read()) == rows(summaries)
     assert rows(store.snapshots.read()) == rows(snapshots)
     assert rows(store.run_metrics.read()) == rows(metrics)
+    in_one_go = IssueDayHistory(spark, str(tmp_path / "in one go"))
+    in_one_go.apply_runs(snapshots, store.finished_dates())
+    assert rows(store.issue_days.read()) == rows(in_one_go.read())
     assert values(store.raw.read(), "ingest_seq") == [record["ingest_seq"] for record in RECORDS]
     logged = rows(store.alert_log.read().drop("timestamp_utc"))
     assert logged and len(logged) == len(set(logged))
 
 
+def test_a_date_in_many_batches_is_run_once_and_keeps_what_was_archived_before(
+    spark, store, tmp_path
+):
+    archived, *landed = numbered([raw(key) for key in "abcd"])
+    store.raw.overwrite(frame(spark, DATED_PULLS, [archived]))
+    for number, record in enumerate(landed):
+        write_parquet(str(tmp_path / "landing" / f"{number}.parquet"), DATED_PULLS, [record])
+    runs = []
+    for _ in range(2):
+        stream = read_landed(spark, str(tmp_path / "landing"), DATED_PULLS, files_per_batch=1)
+        IncrementalRuns(Runner(store), runs.append).drain(stream)
+    assert runs == [[day(6)]]
+    assert values(store.snapshots.read(), KEY) == values(store.raw.read(), KEY) == list("abcd")
+
+
+def test_following_a_folder_pauses_between_drains(spark, tmp_path, monkeypatch):
+    def stop(seconds):
+        raise InterruptedError(seconds)
+
+    job = SnapshotStream(spark, str(tmp_path / "job"))
+    write_parquet(str(tmp_path / "landing" / "0.parquet"), DATED_PULLS, RECORDS[:1])
+    stream = read_landed(spark, str(tmp_path / "landing"), DATED_PULLS)
+    monkeypatch.setattr(landing, "time", SimpleNamespace(sleep=stop))
+    with pytest.raises(ValueError, match="not an interval"):
+        job.follow(stream, "soon")
+    with pytest.raises(InterruptedError, match="300"):
+        job.follow(stream, "5 minutes")
+    assert values(job.snapshots.read(), KEY) == ["a"]
+
+
 def test_snapshots(spark, tmp_path, snapshots):
     job = SnapshotStream(spark, str(tmp_path / "job"))
     stream_through(spark, job, tmp_path, DELIVERIES + [[]])
