@@ -54,10 +54,10 @@ def isolation_scores(
     random = np.random.default_rng(forest.seed)
     levels, lengths = [], np.zeros(forest.trees)
     for _ in range(forest.depth):
-        _, low, high = _survey(points, forest.trees, levels, len(features))
+        _, low, high = _measure_nodes(points, forest.trees, levels, len(features))
         levels.append(_draw_cuts(low, high, random))
         lengths = np.repeat(lengths + np.isfinite(levels[-1].cuts), 2)
-    sizes, *_ = _survey(points, forest.trees, levels, len(features))
+    sizes, *_ = _measure_nodes(points, forest.trees, levels, len(features))
     lengths += _expected_path(sizes)
 
     @F.pandas_udf("double")
@@ -102,7 +102,7 @@ def _descend(matrix: np.ndarray, trees: int, levels: list[_Level]) -> np.ndarray
     return nodes
 
 
-def _survey(
+def _measure_nodes(
     points: DataFrame, trees: int, levels: list[_Level], width: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of each node below ``levels``: its size, and the lowest and highest value of each feature."""

@@ -13,10 +13,12 @@ from kerbwatch.functions.evaluation import evaluated_once
 from kerbwatch.functions.json_arrays import as_written, element_texts, parse_objects
 from kerbwatch.functions.text import strip_to_null
 from kerbwatch.operators.cleaning import stamp
+from kerbwatch.operators.ordering import number_rows
 from kerbwatch.operators.skew import broadcast_if_small
 from kerbwatch.runtime import checkpointed
 from kerbwatch.schemas import PAYLOAD_FILES, REQUIRED_FIELDS
 from kerbwatch.sources.errors import BrokenDelivery, refuse_errors
+from kerbwatch.storage import folders
 
 
 def read_json_pull(spark: SparkSession, paths: Sequence[str], report_date: date) -> DataFrame:
@@ -29,20 +31,21 @@ def read_json_pull(spark: SparkSession, paths: Sequence[str], report_date: date)
 def read_payload_files(spark: SparkSession, paths: Sequence[str], report_date: date) -> DataFrame:
     """One row with the whole text of each file; ``file_id`` follows the order of the file names."""
     contents = spark.read.format("binaryFile").load(list(paths))
-    names = list(enumerate(sorted(contents.inputFiles()), start=1))
-    if not names:
+    delivered = folders.file_count(contents)
+    if not delivered:
         raise BrokenDelivery(f"no files have been delivered to {', '.join(paths)}")
-    listing = spark.createDataFrame(names, "file_id long, file_name string").withColumn(
-        "location", _location(F.col("file_name"))
-    )
     texts = contents.select(
-        _location(F.col("_metadata.file_path")).alias("location"),
+        _location(F.col("_metadata.file_path")).alias("file_name"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("payload_text"),
     )
-    # A scan passes over files of zero bytes, but they are broken payloads and must be seen.
-    empty = listing.join(texts.select("location"), "location", "left_anti")
-    filled = texts.join(broadcast_if_small(listing), "location")
-    files = filled.unionByName(empty, allowMissingColumns=True)
+    if texts.count() < delivered:
+        # A scan passes over files of zero bytes, but they are broken payloads and must be named.
+        listed = spark.createDataFrame(contents.inputFiles(), "string")
+        names = listed.select(_location(F.col("value")).alias("file_name"))
+        empty = names.subtract(texts.select("file_name"))
+        texts = texts.unionByName(empty, allowMissingColumns=True)
+    numbers = number_rows(texts.select("file_name"), [], ["file_name"], "file_id")
+    files = texts.join(broadcast_if_small(checkpointed(numbers)), "file_name")
     return stamp(files, report_date).select(*PAYLOAD_FILES.names)
 
 

@@ -2,7 +2,7 @@
 
 from itertools import islice
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -41,6 +41,11 @@ def matching(spark: SparkSession, pattern: str, most: int | None = None) -> list
     return [status.getPath().toString() for status in found]
 
 
+def file_count(scan: DataFrame) -> int:
+    """How many files Spark has listed for ``scan``, without fetching their names."""
+    return len(scan._jdf.inputFiles())
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It is an error if ``path`` exists."""
     file_system, location = _resolve(spark, path)

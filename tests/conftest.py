@@ -6,6 +6,8 @@ from kerbwatch.runtime import session_builder
 from kerbwatch.storage.store import ReportStore
 from tests.awkward_data import write_awkward_folder
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,6 +17,8 @@ def spark():
         .master("local[*,2]")
         .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.driver.memory", "4g")
+        # The tests are too short for the optimizing compiler to earn back what it costs.
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

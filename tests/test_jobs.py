@@ -16,9 +16,9 @@ from kerbwatch.plans.report import publish_report, report_sections
 from kerbwatch.plans.runner import Runner
 from kerbwatch.runtime import run_together
 from kerbwatch.schemas import KEY, PAGE_LOG, PAYLOAD_FILES, SELECTIONS
-from kerbwatch.settings import PullFilter
+from kerbwatch.settings import DEFAULT_PAGE_SIZE, PullFilter
 from kerbwatch.storage.ledgers import AlertLog
-from kerbwatch.storage.store import ReportStore
+from kerbwatch.storage.store import ReportStore, RunOutputs
 from tests.support import BUS_LANE, day, files_under, frame, on, pulls, raw, rows, values
 
 NOW = datetime(2026, 5, 9, 6, tzinfo=UTC)
@@ -223,6 +223,21 @@ def test_each_complete_pull_gets_its_own_folder(spark, tmp_path):
     assert values(latest, KEY) == ["d", "e"]
 
 
+def test_both_json_jobs_archive_a_page_of_the_default_size_completely(spark, store, tmp_path):
+    page = json.dumps([raw(str(n)) for n in range(DEFAULT_PAGE_SIZE)])
+    requests = [(1, 7, day(1), 0, 200, page), (2, 7, day(1), DEFAULT_PAGE_SIZE, 200, "[]")]
+    paged = RunOutputs(spark, str(tmp_path / "paged"), by=("pull_id",))
+    files = frame(spark, PAYLOAD_FILES, [(1, day(1), "page.json", page)])
+    run_together(
+        spark,
+        lambda: run_payload_files(Runner(store), files),
+        lambda: run_paged_pulls(frame(spark, PAGE_LOG, requests), paged.root),
+    )
+    for outputs in (store, paged):
+        assert values(outputs.raw.read(), "position") == list(range(DEFAULT_PAGE_SIZE))
+        assert outputs.raw.dates() == [day(1)]
+
+
 def test_the_dashboard_filters_the_snapshot_but_not_the_trends(spark, day_by_day):
     panels = refresh_dashboard(day_by_day, frame(spark, SELECTIONS, [(1, [BUS_LANE], [])]))
     assert rows(panels["overview"].read()) == [(1, 1, 70, 1)]
