@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from kerbwatch.llm import words
 from kerbwatch.llm.block_max import BlockMaxIndex
 from kerbwatch.llm.columns import with_fields
+from kerbwatch.llm.shingle_weights import Shingles
 from kerbwatch.llm.training import Calibration, collect_examples, labelled_texts
+from kerbwatch.operators.skew import broadcast_if_small
 from kerbwatch.runtime import checkpointed
 
 _STEM_LENGTHS = (4, 6)
@@ -28,6 +30,9 @@ _LONGEST_TERM = 64
 # A vote weighs 1 / (distance + _NEAREST), less what that is at the largest distance.
 _NEAREST = 0.2
 _PRIOR_VOTES = 0.5
+# Examples that agree in one of this many pairs of min-hashes are taken for copies.
+_COPY_BANDS = 4
+_SHINGLE_WORDS = 5
 
 _COUNTS = "terms array<int>, counts array<int>, words long"
 _SCORES = "score double, evidence array<struct<example: string, toxic: boolean, cosine: double>>"
@@ -37,16 +42,20 @@ _SCORES = "score double, evidence array<struct<example: string, toxic: boolean,
 class ToxicitySettings:
     """The sample is at most ``max_examples`` texts with ``max_postings`` terms between them.
 
-    The vocabulary is at most ``max_terms`` terms whose G statistic reaches ``min_association``.
-    ``neighbours`` examples vote, and the nearest ``evidence`` of them are reported.
+    The vocabulary is at most ``max_terms`` terms that are ``min_lift`` times as common in toxic
+    texts as in others, with a G statistic of ``min_association``.
+    ``neighbours`` examples vote, and the nearest ``evidence`` of them are reported. The votes are
+    calibrated on at most ``calibration_examples`` of the sample.
     """
 
     max_examples: int = 30_000
     max_postings: int = 2_000_000
     max_terms: int = 20_000
+    min_lift: float = 3.0
     min_association: float = 20.0
     neighbours: int = 15
     evidence: int = 3
+    calibration_examples: int = 10_000
     seed: int = 0
 
 
@@ -153,11 +162,12 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Index the documents that ``labels`` marks as toxic (1) or not (0), and calibrate their votes.
 
-    Each example is scored by the others for the calibration.
+    Near copies count as one example, and an example is scored by the others for the calibration.
     :func:`~kerbwatch.llm.training.labelled_texts` says what becomes of null and repeated labels.
     Without any label every score is one half, and without a telling term it is the base rate.
     """
-    sample = checkpointed(labelled_texts(docs, labels, settings.max_examples, settings.seed))
+    drawn = checkpointed(labelled_texts(docs, labels, settings.max_examples, settings.seed))
+    sample = _without_near_copies(drawn)
     vocabulary = select_terms(sample, settings)
     counted = words.per_text(partial(count_terms, vocabulary=vocabulary), _COUNTS)("text")
     idf = _inverse_frequencies(docs, counted["terms"], len(vocabulary))
@@ -172,12 +182,13 @@ def train_toxicity_model(
     index = BlockMaxIndex(vectors.owners, vectors.terms, vectors.weights, len(vocabulary))
     ids = examples["doc_id"].combine_chunks()
     model = ToxicityModel(settings, vocabulary, idf, index, ids, toxic)
-    signals = model.signals(known, model.neighbours(known, are_examples=True))
-    return replace(model, calibration=Calibration.fit(signals, toxic))
+    first = known[: settings.calibration_examples]
+    signals = model.signals(first, model.neighbours(first, are_examples=True))
+    return replace(model, calibration=Calibration.fit(signals, toxic[: len(first)]))
 
 
 def select_terms(sample: DataFrame, settings: ToxicitySettings) -> pa.Array:
-    """The terms found in a significantly larger share of the toxic texts than of the others."""
+    """The terms found in a far larger share of the toxic texts than of the others."""
     tally = F.count_if("label").alias("pro"), F.count_if(~F.col("label")).alias("contra")
     toxic, clean = (F.lit(float(count)) for count in sample.agg(*tally).first())
     pro, contra = F.col("pro"), F.col("contra")
@@ -193,7 +204,8 @@ def select_terms(sample: DataFrame, settings: ToxicitySettings) -> pa.Array:
         sample.select("label", F.explode(terms).alias("term"))
         .groupBy("term")
         .agg(*tally)
-        .where((pro * clean > contra * toxic) & (association >= settings.min_association))
+        .where(pro * clean >= settings.min_lift * contra * toxic)
+        .where(association >= settings.min_association)
         .where(F.length("term") <= _LONGEST_TERM)
         .orderBy(association.desc(), "term")
         .limit(settings.max_terms)
@@ -213,6 +225,25 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array) -> pa.StructArray:
     )
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """One text of each group, or every word of a much-copied insult would look toxic itself."""
+    bands = F.explode(words.per_text(_copy_bands, "array<long>")("text"))
+    seats = checkpointed(sample.select("draw", bands.alias("band")))
+    leaders = checkpointed(seats.groupBy("band").agg(F.min("draw").alias("leader")))
+    copies = seats.join(leaders, "band").where(F.col("draw") != F.col("leader")).select("draw")
+    return sample.join(broadcast_if_small(checkpointed(copies)), "draw", "anti")
+
+
+def _copy_bands(texts: pa.Array) -> pa.ListArray:
+    shingles = Shingles.of(texts, _SHINGLE_WORDS)
+    sizes = np.bincount(shingles.owners, minlength=len(texts))
+    hashes, starts = shingles.hashes[shingles.codes], words.offsets_of(sizes)[:-1][sizes > 0]
+    salts = np.arange(2 * _COPY_BANDS, dtype=np.uint64)
+    minima = np.array([np.minimum.reduceat(words.scrambled(hashes + n), starts) for n in salts])
+    bands = (minima[::2] ^ minima[1::2]).T.ravel().view(np.int64)
+    return words.as_lists(bands, _COPY_BANDS * (sizes > 0))
+
+
 def _plain_words(texts: pa.Array) -> words.Tokens:
     tokens = words.split_words(texts)
     return tokens.respelt(pc.split_pattern_regex(pc.utf8_lower(tokens.spellings), r"[^\pL\pM\pN]+"))

@@ -9,7 +9,14 @@ import pytest
 
 from kerbwatch.llm.block_max import BlockMaxIndex
 from kerbwatch.llm.toxicity import train_toxicity_model
-from tests.llm.corpus import assert_odd_rows_survive, documents, labels, odd_documents, prose
+from tests.llm.corpus import (
+    assert_odd_rows_survive,
+    documents,
+    edited,
+    labels,
+    odd_documents,
+    prose,
+)
 from tests.support import rows, values
 
 INSULTS = ["grmph", "Snarfle", "blerg!", "zonk,", "krudd", "FLUMMOX"]
@@ -89,6 +96,15 @@ def test_odd_rows_are_clean_and_abuse_at_the_end_of_a_long_text_is_found(spark,
     assert model.score(documents(spark, [late])).first().score > 0.7
 
 
+def test_the_other_words_of_a_much_copied_insult_do_not_enter_the_vocabulary(spark, model):
+    (texts, marks), chance = corpus(), random.Random(23)
+    original = prose(chance, 400) + " grmph zonk"
+    texts = texts[:TRAINED] + [edited(chance, original, 2) for _ in range(80)]
+    known = labels(spark, enumerate(marks[:TRAINED] + [1] * 80))
+    vocabulary = train_toxicity_model(documents(spark, texts), known).vocabulary
+    assert set(vocabulary.to_pylist()) == set(model.vocabulary.to_pylist())
+
+
 def test_without_labels_or_documents_nothing_is_known(spark):
     blank = train_toxicity_model(documents(spark, []), labels(spark, [(1, 1)]))
     assert values(blank.score(documents(spark, ["grmph", None])), "score") == [0.5, 0.5]
