@@ -6,7 +6,6 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +13,10 @@ from pyspark.sql import functions as F
 from kerbwatch.operators.alerts import alert_digest
 from kerbwatch.operators.cleaning import typed_records
 from kerbwatch.operators.filters import filter_records
-from kerbwatch.operators.runs import with_following_runs
-from kerbwatch.plans import daily, history
+from kerbwatch.plans import daily, history, takeover
 from kerbwatch.plans.dashboard import refresh_dashboard
-from kerbwatch.plans.findings import RunFindings
 from kerbwatch.plans.notify import post_digests
-from kerbwatch.plans.report import report_on
+from kerbwatch.plans.report import publish_due_reports
 from kerbwatch.plans.runner import Runner
 from kerbwatch.runtime import session_builder
 from kerbwatch.schemas import ALERT_LOG, DATED_PULLS, SELECTIONS
@@ -31,14 +28,18 @@ from kerbwatch.settings import (
     PullFilter,
     RunSettings,
 )
-from kerbwatch.sources.csv_history import read_run_history_csv, read_snapshot_csv
+from kerbwatch.sources.csv_history import (
+    read_run_history_csv,
+    read_snapshot_csv,
+    read_snapshot_lines,
+)
 from kerbwatch.sources.endpoint import Endpoint, read_endpoint
 from kerbwatch.sources.payloads import read_json_pull
 from kerbwatch.storage import folders
 from kerbwatch.storage.store import ReportStore
 from kerbwatch.storage.tables import Table, empty_frame
 from kerbwatch.streaming.landing import read_landed
-from kerbwatch.streaming.runs import IncrementalRuns
+from kerbwatch.streaming.runs import ReportedRuns
 
 # Secrets come from the environment, which keeps them out of process listings.
 APP_TOKEN_VARIABLE = "KERBWATCH_APP_TOKEN"
@@ -69,12 +70,15 @@ def _daily(runner: Runner, options: argparse.Namespace) -> None:
         limit = DEFAULT_ROW_LIMIT
     choice = _choice(options, limit)
     daily.run_daily(runner, _source(runner, options, choice), options.report_date, choice)
-    _report(runner, options)
+    _publish_reports(runner, options.report_date)
 
 
 def _report(runner: Runner, options: argparse.Namespace) -> None:
-    """Publish the report of any finished run."""
-    _publish_report(runner, options.report_date)
+    """Publish the report of any finished run again, and all that are missing or stale."""
+    if options.report_date not in runner.store.finished_dates():
+        raise ValueError(f"the run of {options.report_date} has not finished")
+    runner.store.reports.mark_stale([options.report_date])
+    _publish_reports(runner, options.report_date)
 
 
 def _backfill(runner: Runner, options: argparse.Namespace) -> None:
@@ -85,14 +89,15 @@ def _backfill(runner: Runner, options: argparse.Namespace) -> None:
 
 def _replay(runner: Runner, options: argparse.Namespace) -> None:
     """Redo runs from the store's raw archive, for instance under new rules."""
-    _report_on_newest(runner, history.replay_archive(runner, options.report_date))
+    reported = history.rerun(runner, options.report_date)
+    print(f"Published {len(reported)} report(s).")
 
 
 def _catch_up(runner: Runner, options: argparse.Namespace) -> None:
     """Run the dates of a table of pulls that are not finished yet."""
     finished = history.catch_up(runner, runner.store.spark.read.parquet(options.pulls))
     print(f"Finished {len(finished)} run(s).")
-    _report_on_newest(runner, finished)
+    _publish_reports(runner, max(finished, default=None))
 
 
 def _merge(runner: Runner, options: argparse.Namespace) -> None:
@@ -104,7 +109,7 @@ def _merge(runner: Runner, options: argparse.Namespace) -> None:
 def _watch(runner: Runner, options: argparse.Namespace) -> None:
     """Run the daily job on pulls as they land in a folder."""
     stream = read_landed(runner.store.spark, options.landing, DATED_PULLS, options.files_per_batch)
-    job = IncrementalRuns(runner, partial(_report_on_newest, runner))
+    job = ReportedRuns(runner)
     if options.interval:
         job.follow(stream, options.interval)
     else:
@@ -125,27 +130,40 @@ def _dashboard(runner: Runner, options: argparse.Namespace) -> None:
 
 
 def _adopt(runner: Runner, options: argparse.Namespace) -> None:
-    """Start a new store from the CSV files in which an earlier system kept its state."""
+    """Start a new store from an earlier system's last CSV snapshot, run metrics and alert log."""
     spark = runner.store.spark
-    for path in (options.run_metrics, options.alert_log, options.snapshot):
+    metrics, alerts = _earlier_ledgers(spark, options, [options.snapshot])
+    runner.store.adopt(metrics, alerts, read_snapshot_csv(spark, options.snapshot))
+
+
+def _import(runner: Runner, options: argparse.Namespace) -> None:
+    """Take over an earlier system's whole CSV history, and show how its totals agree."""
+    store = runner.store
+    metrics, alerts = _earlier_ledgers(store.spark, options, options.snapshots)
+    lines = read_snapshot_lines(store.spark, options.snapshots)
+    takeover.import_history(store, lines, metrics, alerts)
+    print(f"Set {store.rejected_lines.read().count()} line(s) aside.")
+    takeover.reconcile(store).dropna(subset="snapshot_rows").orderBy(F.desc("report_date")).show()
+
+
+def _earlier_ledgers(
+    spark: SparkSession, options: argparse.Namespace, snapshots: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The run metrics and the alert log to take over, once every named path is known to exist."""
+    for path in (options.run_metrics, options.alert_log, *snapshots):
         if path and not folders.exists(spark, path):
             raise ValueError(f"{path} does not exist")
     alerts = empty_frame(spark, ALERT_LOG)
     if options.alert_log:
         alerts = Table(spark, options.alert_log, ALERT_LOG, "csv").read()
-    metrics = read_run_history_csv(spark, options.run_metrics)
-    runner.store.adopt(metrics, alerts, read_snapshot_csv(spark, options.snapshot))
-
-
-def _publish_report(runner: Runner, report_date: date) -> None:
-    run = RunFindings.from_store(runner.store, report_date)
-    print(report_on(runner.store, run, runner.settings.anomaly_rule))
+    return read_run_history_csv(spark, options.run_metrics), alerts
 
 
-def _report_on_newest(runner: Runner, dates: list[date]) -> None:
-    """Report on the last of ``dates``, and on the run after it, whose comparison has changed."""
-    for report_date in with_following_runs(dates[-1:], runner.store.finished_dates()):
-        _publish_report(runner, report_date)
+def _publish_reports(runner: Runner, shown: date | None) -> None:
+    """Publish the reports that are due, and print the status note of the run of ``shown``."""
+    publish_due_reports(runner.store, runner.settings.anomaly_rule)
+    if shown:
+        print(runner.store.reports.text("status", shown))
 
 
 def _choice(options: argparse.Namespace, limit: int | None = None) -> PullFilter:
@@ -207,9 +225,12 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--violation", action="append", default=[], help="may be repeated")
     dashboard.add_argument("--county", action="append", default=[], help="may be repeated")
     adopt = command("adopt", _adopt)
-    adopt.add_argument("--run-metrics", required=True, help="CSV file")
     adopt.add_argument("--snapshot", required=True, help="CSV file with the last snapshot")
-    adopt.add_argument("--alert-log", help="CSV file, if any alert was ever raised")
+    whole = command("import", _import)
+    whole.add_argument("--snapshots", required=True, nargs="+", help="CSV files, or their folders")
+    for taking_over in (adopt, whole):
+        taking_over.add_argument("--run-metrics", required=True, help="CSV file")
+        taking_over.add_argument("--alert-log", help="CSV file, if any alert was ever raised")
     return parser
 
 

@@ -115,12 +115,35 @@ def recent_anomalies(anomalies: DataFrame, shown: int = 20, reported: int = 10)
     )
 
 
+def anomalies_up_to(anomalies: DataFrame, runs: DataFrame, shown: int = 10) -> DataFrame:
+    """For each date of ``runs``, the last ``shown`` anomalies ``found_on`` that date or before it.
+
+    Each run takes over the list of the anomaly before it, so runs and anomalies are never paired.
+    """
+    finding = F.struct(F.col("report_date").alias("found_on"), *ANOMALIES.names[1:])
+    last_few = Window.orderBy(*listing_order()).rowsBetween(1 - shown, 0)
+    lists = anomalies.withColumn("recent", F.collect_list(finding).over(last_few))
+    # A run has no severity, which puts it after the anomalies of its own date.
+    so_far = Window.orderBy(*listing_order()).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        lists.unionByName(runs.select("report_date"), allowMissingColumns=True)
+        .withColumn("recent", F.last("recent", ignorenulls=True).over(so_far))
+        .where(F.col("severity").isNull())
+        .select("report_date", F.posexplode("recent").alias("index", "finding"))
+        .select("report_date", (F.col("index") + 1).alias("position"), "finding.*")
+    )
+
+
 def current_anomalies(anomalies: DataFrame, runs: DataFrame, shown: int = 3) -> DataFrame:
-    """The first ``shown`` findings on the latest date of ``runs``, each with that date's count."""
+    """The :func:`first_anomalies` of the latest date of ``runs``."""
     latest = runs.agg(F.max("report_date").alias("report_date"))
-    found = anomalies.join(F.broadcast(latest), "report_date").withColumn(
-        "anomaly_count", F.count("*").over(Window.partitionBy("report_date"))
-    )
+    return first_anomalies(anomalies.join(F.broadcast(latest), "report_date"), shown)
+
+
+def first_anomalies(anomalies: DataFrame, shown: int = 3) -> DataFrame:
+    """The first ``shown`` findings of every date, each with that date's count."""
+    count = F.count("*").over(Window.partitionBy("report_date"))
+    found = anomalies.withColumn("anomaly_count", count)
     return top_rows(found, ["report_date"], listing_order(), shown, "position").select(
         "report_date", "position", "anomaly_count", "metric", "severity", "reason"
     )

@@ -1,27 +1,58 @@
-"""Short result tables as Markdown. Only give these the rows that are meant to be read."""
+"""Short result tables as sections of Markdown, for any number of report dates at once.
+
+Only give these the rows that are meant to be read: those of one date end up in one text.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbwatch.functions.printing import count_text, dollar_text
+from kerbwatch.schemas import REPORT_SECTIONS
+
+_TOTALS = ("violations_count", "amount_due")
+
+
+@dataclass(frozen=True)
+class Section:
+    """``texts`` has a row for each date with something to show; the others read ``if_empty``."""
+
+    texts: DataFrame
+    if_empty: str
 
 
 def lines(
-    rows: DataFrame, line: Column, order: str, if_empty: str, heading: str | None = None
-) -> DataFrame:
-    """One row whose ``markdown`` is ``heading`` and the ``line`` of every row, or ``if_empty``."""
-    ordered = F.sort_array(F.collect_list(F.struct(order, line.alias("line"))))["line"]
-    text = F.concat_ws("\n", F.lit(heading).cast("string"), ordered)
-    return rows.agg(F.when(F.count("*") > 0, text).otherwise(if_empty).alias("markdown"))
+    rows: DataFrame, line: Column, order: str, entry: str, if_empty: str, heading: str | None = None
+) -> Section:
+    """Per date, ``heading`` and the ``line`` of every row. The column ``entry`` names a row."""
+    name = F.col(entry).cast("string").alias("entry")
+    listed = F.sort_array(F.collect_list(F.struct(order, name, line.alias("line"))))
+    totals = [
+        (F.sum(total) if total in rows.columns else F.lit(None))
+        .cast(REPORT_SECTIONS[total].dataType)
+        .alias(total)
+        for total in _TOTALS
+    ]
+    texts = rows.groupBy("report_date").agg(
+        F.count("*").alias("entry_count"),
+        F.array_join(listed["entry"], "|", "").alias("entries"),
+        *totals,
+        F.concat_ws("\n", F.lit(heading).cast("string"), listed["line"]).alias("body"),
+    )
+    return Section(texts, if_empty)
 
 
-def table(rows: DataFrame, if_empty: str) -> DataFrame:
-    """As :func:`lines`, for a table that is sorted by its first column."""
-    titles = " | ".join(name.replace("_", " ").capitalize() for name in rows.columns)
-    heading = f"| {titles} |\n|{' --- |' * len(rows.columns)}"
-    line = F.format_string("| %s |", F.concat_ws(" | ", *map(_cell, rows.schema)))
-    return lines(rows, line, rows.columns[0], if_empty, heading)
+def table(rows: DataFrame, entry: str, if_empty: str) -> Section:
+    """As :func:`lines`, for a table of all columns but the date, sorted by the first of them."""
+    shown = rows.drop("report_date").schema
+    titles = " | ".join(name.replace("_", " ").capitalize() for name in shown.names)
+    heading = f"| {titles} |\n|{' --- |' * len(shown)}"
+    line = F.format_string("| %s |", F.concat_ws(" | ", *map(_cell, shown)))
+    return lines(rows, line, shown.names[0], entry, if_empty, heading)
 
 
 def figure(row: DataFrame, column: str, label: str) -> Column:
@@ -31,6 +62,34 @@ def figure(row: DataFrame, column: str, label: str) -> Column:
     return F.concat(F.lit(f"- {label}: "), printed(F.col(column)))
 
 
+def numbered(runs: DataFrame, sections: Mapping[str, Section], titles: Sequence[str]) -> DataFrame:
+    """A row for each date of ``runs`` and each of ``sections``, numbered by place in ``titles``."""
+    outline = [
+        F.struct(
+            F.lit(titles.index(title) + 1).alias("section_no"),
+            F.lit(title).alias("section"),
+            F.lit(section.if_empty).alias("if_empty"),
+        )
+        for title, section in sections.items()
+    ]
+    texts = [part.texts.withColumn("section", F.lit(title)) for title, part in sections.items()]
+    return (
+        runs.select("report_date", F.inline(F.array(*outline)))
+        .join(reduce(DataFrame.union, texts), ["report_date", "section"], "left")
+        .withColumn("entry_count", F.zeroifnull("entry_count"))
+        .withColumn("body", F.coalesce("body", "if_empty"))
+        .select(*REPORT_SECTIONS.names)
+    )
+
+
+def documents(sections: DataFrame, title: Column) -> DataFrame:
+    """Per date, its :func:`numbered` sections under ``title`` as one ``text``."""
+    chapter = F.concat(F.lit("## "), "section", F.lit("\n\n"), "body").alias("chapter")
+    chapters = F.sort_array(F.collect_list(F.struct("section_no", chapter)))["chapter"]
+    text = F.concat_ws("\n\n", F.concat(F.lit("# "), title), chapters)
+    return sections.groupBy("report_date").agg(text.alias("text"))
+
+
 def _cell(field: T.StructField) -> Column:
     if isinstance(field.dataType, T.NumericType):
         text = F.format_number(field.name, 0 if isinstance(field.dataType, T.IntegralType) else 2)

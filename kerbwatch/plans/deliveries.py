@@ -18,6 +18,7 @@ from kerbwatch.schemas import KPIS, PULL_OUTCOMES
 from kerbwatch.settings import DEFAULT_PAGE_SIZE, RunSettings
 from kerbwatch.sources.pages import PageWalk
 from kerbwatch.sources.payloads import invalid_files, payload_records
+from kerbwatch.storage.snapshots import newest_first
 from kerbwatch.storage.store import RunOutputs
 from kerbwatch.storage.tables import Table
 
@@ -95,5 +96,5 @@ def _run_separately(
         summarise,
         lambda: results.trends(snapshots),
         outputs.snapshots.export_csv,
-        lambda: outputs.latest_snapshot.overwrite(snapshots),
+        lambda: outputs.latest_snapshot.overwrite(newest_first(snapshots, by)),
     )

@@ -1,4 +1,4 @@
-"""What is known about one run: its snapshot beside the previous one, its summary and its past."""
+"""What is known about runs: each snapshot beside the previous one, its summary and its past."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from kerbwatch.operators.alerts import with_alerts
 from kerbwatch.operators.cleaning import stamp
 from kerbwatch.operators.comparison import key_churn
-from kerbwatch.operators.runs import calendar_of, on_dates, upsert_runs
+from kerbwatch.operators.runs import calendar_of, on_dates, upsert_runs, with_preceding_runs
 from kerbwatch.operators.summary import run_summaries
 from kerbwatch.operators.totals import run_metrics
 from kerbwatch.runtime import checkpointed
@@ -20,29 +20,31 @@ from kerbwatch.storage.store import ReportStore
 
 @dataclass(frozen=True)
 class RunFindings:
-    """The inputs of a run's report.
+    """The inputs of the reports on the runs of ``dates``.
 
-    ``dates`` ends with the run's own date, after the previous run's if there is one. ``snapshots``
-    holds the tickets of both. ``summary`` is the run's row with its ``checks`` and ``alerts``,
-    and ``history`` the run metrics with this run's among them.
+    ``compared`` adds the date of the run before each, and ``snapshots`` holds the tickets of all
+    those. ``summary`` has each run's row with its ``checks`` and ``alerts``, and ``history`` the
+    run metrics with theirs among them.
     """
 
     dates: list[date]
+    compared: list[date]
     snapshots: DataFrame
     summary: DataFrame
     history: DataFrame
 
     @classmethod
-    def from_store(cls, store: ReportStore, report_date: date) -> "RunFindings":
-        """Load a finished run."""
-        dates = [day for day in store.finished_dates() if day <= report_date][-2:]
-        if report_date not in dates:
-            raise ValueError(f"the run of {report_date} has not finished")
-        snapshots, previous = store.snapshots.read(dates), store.adopted_snapshot()
-        if previous is not None and len(dates) == 1:
-            snapshots, dates = preceded_by(previous, snapshots, dates)
-        summary = store.finished_runs.read().where(on_dates([report_date]))
-        return cls(dates, snapshots, summary, store.run_metrics.read())
+    def from_store(cls, store: ReportStore, dates: Sequence[date]) -> "RunFindings":
+        """Load one or more finished runs."""
+        finished = store.finished_dates()
+        if unfinished := set(dates) - set(finished):
+            raise ValueError(f"the run of {min(unfinished)} has not finished")
+        compared = with_preceding_runs(dates, finished)
+        snapshots, previous = store.snapshots.read(compared), store.adopted_snapshot()
+        if previous is not None and finished[0] in dates:
+            snapshots, compared = preceded_by(previous, snapshots, compared)
+        summary = store.finished_runs.read().where(on_dates(dates))
+        return cls(sorted(dates), compared, snapshots, summary, store.run_metrics.read())
 
     @classmethod
     def from_snapshot(
@@ -57,7 +59,7 @@ class RunFindings:
         snapshots, dates = preceded_by(previous, snapshot, [report_date])
         summary = summarise(snapshots, dates, [report_date], thresholds)
         with_this_run = checkpointed(upsert_runs(history, run_metrics(summary)))
-        return cls(dates, snapshots, summary, with_this_run)
+        return cls([report_date], dates, snapshots, summary, with_this_run)
 
 
 def summarise(

@@ -1,4 +1,4 @@
-"""Jobs over a whole history of pulls: rebuilding it, and completing it after a stop."""
+"""Jobs over a history of pulls: rebuilding it, correcting it, and completing it after a stop."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from kerbwatch.operators.runs import counts_per_run, on_dates, report_dates
+from kerbwatch.plans.report import publish_due_reports
 from kerbwatch.plans.runner import Runner
 from kerbwatch.schemas import RAW_TICKET
 from kerbwatch.storage.store import ReportStore
@@ -36,6 +37,12 @@ def replay_archive(runner: Runner, dates: Sequence[date] = ()) -> list[date]:
     return dates
 
 
+def rerun(runner: Runner, dates: Sequence[date] = ()) -> list[date]:
+    """:func:`replay_archive`, and then the reports that it changes. Returns the reports' dates."""
+    replay_archive(runner, dates)
+    return publish_due_reports(runner.store, runner.settings.anomaly_rule)
+
+
 def catch_up(runner: Runner, pulls: DataFrame) -> list[date]:
     """Run the dates of ``pulls`` that the store has not finished, and return them.
 
@@ -47,6 +54,16 @@ def catch_up(runner: Runner, pulls: DataFrame) -> list[date]:
     return pending
 
 
+def run_overview(store: ReportStore) -> DataFrame:
+    """Each finished run's summary, with its rows by issue day, its anomalies and logged alerts."""
+    counts = counts_per_run(
+        issue_day_rows=store.issue_days.read(),
+        anomaly_count=store.results["daily_metric_anomalies"].read(),
+        alert_rows=store.alert_log.read(),
+    )
+    return store.summaries().join(counts, "report_date", "left").fillna(0, counts.columns[1:])
+
+
 def audit(store: ReportStore) -> DataFrame:
     """What each stored table holds for every report date, to spot lost or repeated rows.
 

@@ -1,31 +1,49 @@
 """The daily report and its short status note as Markdown, and the data behind its charts.
 
 Every section is a top-N table or a series per weekday or month, so the report stays a few pages
-long whatever the size of the snapshot. Its text is put together by Spark expressions.
+long whatever the size of the snapshot. Its text is put together by Spark expressions, and the
+reports of a thousand dates take as many Spark jobs as that of one.
 """
 
+from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.operators import markdown, rankings, trends
 from kerbwatch.operators.alerts import alert_line, alert_rows
-from kerbwatch.operators.anomalies import current_anomalies, metric_anomalies, recent_anomalies
-from kerbwatch.operators.cleaning import stamp
+from kerbwatch.operators.anomalies import anomalies_up_to, first_anomalies, metric_anomalies
 from kerbwatch.operators.comparison import biggest_movers
 from kerbwatch.operators.quality import failure_lines
-from kerbwatch.operators.runs import calendar_of, on_dates
+from kerbwatch.operators.runs import calendar_of, on_dates, report_dates
 from kerbwatch.operators.tallies import tally
 from kerbwatch.operators.totals import camera_split
 from kerbwatch.plans.findings import RunFindings
 from kerbwatch.runtime import checkpointed, run_together
+from kerbwatch.schemas import NAMES
 from kerbwatch.settings import AnomalyRule
+from kerbwatch.storage.reports import Reports
 from kerbwatch.storage.store import ReportStore
-from kerbwatch.storage.tables import Table
 
+SECTION_TITLES = (
+    "Summary",
+    "Top violation types",
+    "Top counties by amount due",
+    "County breakdown",
+    "Agency breakdown",
+    "Recent issue days",
+    "Weekday pattern",
+    "Monthly trend",
+    "Recent anomalies",
+    "Biggest changes",
+    "Quality checks",
+    "Alerts",
+    "Quality note",
+)
 _NO_DATA = "_No data._"
+_PER_RUN = ("report_date",)
 
 # The summary's figures in the order of the report, with their labels.
 _FIGURES = {
@@ -56,48 +74,64 @@ _STATUS_FIGURES = (
 )
 
 
-def report_on(store: ReportStore, run: RunFindings, rule: AnomalyRule = AnomalyRule()) -> str:
-    """Publish a run's report, the data of its charts and its status note; returns the note."""
-    report_date = run.dates[-1]
-    snapshot = run.snapshots.where(on_dates([report_date]))
-    note = checkpointed(status_note(run.summary, metric_anomalies(run.history, rule)))
-    run_together(
+def publish_due_reports(store: ReportStore, rule: AnomalyRule = AnomalyRule()) -> list[date]:
+    """Give every finished run an up-to-date report, and return the dates that got a new one.
+
+    Snapshots are read only for reports that are missing or whose run was redone. A later report is
+    published again only if its list of anomalies has changed, and keeps its other sections.
+    """
+    finished = store.finished_dates()
+    if not (due := store.reports.due(finished)):
+        return []
+    later = sorted({day for day in finished if day > due[0]} - set(due))
+    return publish_reports(store, RunFindings.from_store(store, due), rule, later)
+
+
+def publish_reports(
+    store: ReportStore,
+    runs: RunFindings,
+    rule: AnomalyRule = AnomalyRule(),
+    later: Sequence[date] = (),
+) -> list[date]:
+    """Publish the report, status note and chart data of each of ``runs``; returns the dates.
+
+    The stored reports of the dates ``later`` are revised too if their anomalies have changed.
+    A section's row has the number of its entries, their names joined by ``|``, its ``body`` and,
+    for a ranking or trend, the tickets and the amount due that its entries add up to.
+    """
+    names, days, anomalies = run_together(
         store.spark,
-        lambda: publish_report(store, report_sections(run, rule), report_date),
-        lambda: _publish(store, report_date, "status", note.select("note"), "text"),
-        lambda: _publish(store, report_date, "bar_charts", rankings.chart_rankings(snapshot)),
-        lambda: _publish(store, report_date, "camera_split", camera_split(snapshot)),
+        lambda: checkpointed(tally(runs.snapshots, *_PER_RUN, *NAMES)),
+        lambda: checkpointed(tally(_reported(runs.snapshots, runs), *_PER_RUN, "issue_day")),
+        lambda: checkpointed(metric_anomalies(runs.history, rule)),
     )
-    return note.first().note
-
-
-def report_sections(run: RunFindings, rule: AnomalyRule = AnomalyRule()) -> DataFrame:
-    """One row per section: ``report_date``, ``section_no``, ``section`` and its ``markdown``."""
-    spark = run.snapshots.sparkSession
-    sections = _sections(run, rule)
-
-    def finished(number: int, title: str) -> DataFrame:
-        heading = [F.lit(number).alias("section_no"), F.lit(title).alias("section")]
-        return checkpointed(sections[title].select(*heading, "markdown"))
-
-    steps = [partial(finished, number, title) for number, title in enumerate(sections, start=1)]
-    report = reduce(DataFrame.union, run_together(spark, *steps))
-    return stamp(report, run.dates[-1]).select("report_date", *report.columns)
-
-
-def publish_report(store: ReportStore, sections: DataFrame, report_date: date) -> None:
-    """Write :func:`report_sections` as one document, dated and as the latest."""
-    chapter = F.concat(F.lit("\n## "), "section", F.lit("\n\n"), "markdown")
-    title = f"# Parking and camera tickets: report of {report_date}"
-    document = markdown.lines(sections, chapter, "section_no", _NO_DATA, heading=title)
-    _publish(store, report_date, "report", document, "text")
+    summary, names_now = runs.summary, _reported(names, runs)
+    parts = _verdicts(summary) | _tables(runs, names, days) | _anomaly_list(summary, anomalies)
+    sections, revised = markdown.numbered(summary, parts, SECTION_TITLES), []
+    if later:
+        revised, revised_sections = _with_new_anomalies(store, later, anomalies)
+        sections = sections.union(revised_sections)
+        summary = summary.unionByName(store.finished_runs.read().where(on_dates(revised)))
+    sections = checkpointed(sections)
+    title = F.concat(F.lit("Parking and camera tickets: report of "), "report_date")
+    texts = {
+        "report": markdown.documents(sections, title),
+        "status": status_note(summary, anomalies),
+    }
+    charts = {
+        "bar_charts": rankings.chart_rankings(names_now, _PER_RUN),
+        "camera_split": camera_split(names_now, _PER_RUN),
+    }
+    newest_run = max([*store.finished_dates(), *runs.dates])
+    store.reports.publish(Reports(runs.dates, revised, sections, texts, charts), newest_run)
+    return sorted([*runs.dates, *revised])
 
 
 def status_note(summary: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """A few lines on one run for a status page: key figures, anomalies and failed checks."""
+    """A few lines on each run for a status page: key figures, anomalies and failed checks."""
     finding = F.struct("position", F.format_string("- [%s] %s", "severity", "reason").alias("line"))
     findings = (
-        current_anomalies(anomalies, summary)
+        first_anomalies(anomalies)
         .groupBy("report_date", "anomaly_count")
         .agg(F.sort_array(F.collect_list(finding))["line"].alias("findings"))
     )
@@ -111,50 +145,57 @@ def status_note(summary: DataFrame, anomalies: DataFrame) -> DataFrame:
     return summary.join(findings, "report_date", "left").select("report_date", note.alias("note"))
 
 
-def _publish(
-    store: ReportStore, report_date: date, name: str, content: DataFrame, file_format: str = "csv"
-) -> None:
-    """Write to ``reports/<date>/<name>`` and, unless there is a later run, ``reports/latest``."""
-    editions = [report_date.isoformat()]
-    if report_date >= max(store.finished_dates(), default=report_date):
-        editions.append("latest")
-    content = checkpointed(content)
-    for edition in editions:
-        path = f"{store.root}/reports/{edition}/{name}"
-        Table(store.spark, path, content.schema, file_format).overwrite(content)
-
-
-def _sections(run: RunFindings, rule: AnomalyRule) -> dict[str, DataFrame]:
-    """Each section's title, in order, with the one row that holds its text."""
-    spark, report_date, summary = run.snapshots.sparkSession, run.dates[-1], run.summary
-    reported = on_dates([report_date])
-    snapshot = run.snapshots.where(reported)
-    violations, counties, days = run_together(
-        spark,
-        lambda: checkpointed(tally(run.snapshots, "report_date", "violation")),
-        lambda: checkpointed(tally(snapshot, "county")),
-        lambda: checkpointed(tally(snapshot, "issue_day")),
-    )
-    movers = biggest_movers(violations, calendar_of(spark, run.dates))
-    so_far = run.history.where(F.col("report_date") <= report_date.isoformat())
-    anomalies = recent_anomalies(metric_anomalies(so_far, rule), shown=10)
-    figures = [markdown.figure(summary, name, label) for name, label in _FIGURES.items()]
-    quality_note = F.when(F.col("checks_failed") == 0, "All quality checks passed.").otherwise(
+def _reported(frame: DataFrame, runs: RunFindings) -> DataFrame:
+    return frame.where(on_dates(runs.dates))
+
+
+def _verdicts(summary: DataFrame) -> dict[str, markdown.Section]:
+    """The sections that follow from the summary alone."""
+    items = F.array(*(markdown.figure(summary, name, label) for name, label in _FIGURES.items()))
+    named = F.posexplode(F.map_from_arrays(F.lit(list(_FIGURES)), items))
+    figures = summary.select("report_date", named.alias("position", "figure", "item"))
+    passed = F.col("checks_failed") == 0
+    verdicts = summary.withColumn("verdict", F.when(passed, "PASS").otherwise("FAIL"))
+    note = F.when(passed, "All quality checks passed.").otherwise(
         "At least one quality check failed. Read its details before passing these figures on."
     )
-    table = partial(markdown.table, if_empty=_NO_DATA)
+    checks, alerts = summary.select("report_date", F.inline("checks")), alert_rows(summary)
+    return {
+        "Summary": markdown.lines(figures, F.col("item"), "position", "figure", _NO_DATA),
+        "Quality checks": markdown.table(checks, "check_name", _NO_DATA),
+        "Alerts": markdown.lines(alerts, alert_line(), "rule_no", "alert_type", "_No alerts._"),
+        "Quality note": markdown.lines(verdicts, note, "verdict", "verdict", _NO_DATA),
+    }
+
+
+def _tables(runs: RunFindings, names: DataFrame, days: DataFrame) -> dict[str, markdown.Section]:
+    """The rankings and trends, from the tallies by the three names and by issue day."""
+    now, table = _reported(names, runs), partial(markdown.table, if_empty=_NO_DATA)
+    movers = biggest_movers(names, calendar_of(names.sparkSession, runs.compared))
     return {
-        "Summary": summary.select(F.concat_ws("\n", *figures).alias("markdown")),
-        "Top violation types": table(rankings.top_violations(violations.where(reported))),
-        "Top counties by amount due": table(rankings.top_counties(counties)),
-        "County breakdown": table(rankings.top_counties(counties, 10)),
-        "Agency breakdown": table(rankings.top_agencies(snapshot)),
-        "Recent issue days": table(trends.recent_daily_trend(days)),
-        "Weekday pattern": table(trends.weekday_trend(days)),
-        "Monthly trend": table(trends.monthly_trend(days)),
-        "Recent anomalies": markdown.table(anomalies.drop("in_report"), "_No anomalies._"),
-        "Biggest changes": table(movers.where(reported).drop("report_date")),
-        "Quality checks": table(summary.select(F.inline("checks"))),
-        "Alerts": markdown.lines(alert_rows(summary), alert_line(), "rule_no", "_No alerts._"),
-        "Quality note": summary.select(quality_note.alias("markdown")),
+        "Top violation types": table(rankings.top_violations(now, by=_PER_RUN), "violation"),
+        "Top counties by amount due": table(rankings.top_counties(now, by=_PER_RUN), "county"),
+        "County breakdown": table(rankings.top_counties(now, 10, _PER_RUN), "county"),
+        "Agency breakdown": table(rankings.top_agencies(now, by=_PER_RUN), "issuing_agency"),
+        "Recent issue days": table(trends.recent_daily_trend(days, by=_PER_RUN), "issue_day"),
+        "Weekday pattern": table(trends.weekday_trend(days, _PER_RUN), "weekday"),
+        "Monthly trend": table(trends.monthly_trend(days, _PER_RUN), "issue_month"),
+        "Biggest changes": table(_reported(movers, runs), "violation"),
     }
+
+
+def _anomaly_list(runs: DataFrame, anomalies: DataFrame) -> dict[str, markdown.Section]:
+    recent = anomalies_up_to(anomalies, runs)
+    return {"Recent anomalies": markdown.table(recent, "metric", "_No anomalies._")}
+
+
+def _with_new_anomalies(
+    store: ReportStore, dates: Sequence[date], anomalies: DataFrame
+) -> tuple[list[date], DataFrame]:
+    """Those of ``dates`` whose stored report lists other anomalies, and their mended sections."""
+    runs, stored = calendar_of(store.spark, dates), store.reports.sections(dates)
+    lists = markdown.numbered(runs, _anomaly_list(runs, anomalies), SECTION_TITLES)
+    changed = checkpointed(lists.subtract(stored))
+    revised = report_dates(changed)
+    kept = stored.where(on_dates(revised)).join(changed, ["report_date", "section_no"], "left_anti")
+    return revised, changed.unionByName(kept)

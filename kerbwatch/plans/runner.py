@@ -18,6 +18,7 @@ from kerbwatch.plans.findings import preceded_by, summarise
 from kerbwatch.plans.results import ResultWriter
 from kerbwatch.runtime import checkpointed, run_together
 from kerbwatch.settings import RunSettings
+from kerbwatch.storage.snapshots import newest_first
 from kerbwatch.storage.store import ReportStore
 
 
@@ -86,10 +87,11 @@ class Runner:
             lambda: self._summarise(affected, history, previous),
             lambda: store.snapshots.export_csv(dates),
             lambda: self._store_issue_days(dates, history),
+            lambda: store.reports.mark_stale(affected),
         ]
         if history[-1] in dates:
             latest = store.snapshots.read(history[-1:])
-            steps.append(lambda: store.latest_snapshot.overwrite(latest))
+            steps.append(lambda: store.latest_snapshot.overwrite(newest_first(latest)))
             steps.append(lambda: ResultWriter(store).trends(latest))
         summaries, *_ = run_together(store.spark, *steps)
         store.finished_runs.replace(affected, summaries)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch.operators.anomalies import metric_anomalies
 from kerbwatch.operators.runs import on_dates, report_dates
-from kerbwatch.plans import daily, history, report
+from kerbwatch.plans import daily, history, report, takeover
 from kerbwatch.plans.deliveries import run_paged_pulls, run_payload_files
 from kerbwatch.plans.findings import RunFindings, summarise
 from kerbwatch.plans.runner import Runner
@@ -60,16 +60,23 @@ def replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(store.summaries())
 
 
+def import_csv_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over the CSV history; returns, per date, how its snapshot and its run metrics agree."""
+    data, store = DataFolder(spark, data_dir), empty_store(spark, "import")
+    lines, alerts = data.table("snapshot_lines"), data.table("alert_history")
+    takeover.import_history(store, lines, data.stored_metrics(), alerts)
+    return with_doubles(takeover.reconcile(store))
+
+
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the full pull's report, dated and as the latest; returns its named sections."""
+    """Publish the full pull's report, dated and as the latest; returns the stored sections."""
     data, store = DataFolder(spark, data_dir), empty_store(spark, "report")
     store.snapshots.overwrite(data.snapshot(), [REPORT_DATE])
     run = RunFindings.from_snapshot(
         store.snapshots.read(), REPORT_DATE, data.table("stored_snapshot"), data.stored_metrics()
     )
-    sections = report.report_sections(run)
-    report.publish_report(store, sections, REPORT_DATE)
-    return sections
+    report.publish_reports(store, run)
+    return with_doubles(store.reports.editions())
 
 
 def status_note(spark: SparkSession, data_dir: str) -> DataFrame:

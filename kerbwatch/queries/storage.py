@@ -10,6 +10,7 @@ from kerbwatch.plans.findings import RunFindings
 from kerbwatch.plans.results import ResultWriter, result_inventory
 from kerbwatch.queries.inputs import REPORT_DATE, DataFolder, empty_store, with_doubles
 from kerbwatch.runtime import run_together
+from kerbwatch.storage.snapshots import newest_first
 from kerbwatch.storage.tables import FILE_FORMATS
 
 
@@ -31,7 +32,7 @@ def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(
         spark,
         lambda: store.snapshots.export_csv(dates),
-        lambda: store.latest_snapshot.overwrite(store.snapshots.read(dates)),
+        lambda: store.latest_snapshot.overwrite(newest_first(store.snapshots.read(dates))),
     )
     copies = [
         store.latest_snapshot.read(file_format).select(F.lit(file_format).alias("file_format"), "*")

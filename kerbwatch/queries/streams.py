@@ -6,7 +6,13 @@ from kerbwatch.plans.runner import Runner
 from kerbwatch.queries.inputs import DataFolder, empty_store, with_doubles
 from kerbwatch.runtime import fresh_folder
 from kerbwatch.streaming.payloads import PayloadIngest
-from kerbwatch.streaming.runs import AlertStream, AnomalyStream, IncrementalRuns, SnapshotStream
+from kerbwatch.streaming.runs import (
+    AlertStream,
+    AnomalyStream,
+    IncrementalRuns,
+    ReportedRuns,
+    SnapshotStream,
+)
 from kerbwatch.streaming.trend import DailyTrendStream
 
 
@@ -17,6 +23,13 @@ def incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(store.summaries())
 
 
+def recurring_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report on the daily pulls as they land; returns the sections of every stored edition."""
+    store = empty_store(spark, "recurring")
+    ReportedRuns(Runner(store)).drain(DataFolder(spark, data_dir).stream("daily_pulls"))
+    return with_doubles(store.reports.editions())
+
+
 def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the JSON files as they land; returns each file's status and stored records."""
     job = PayloadIngest(spark, fresh_folder(spark, "payload-stream"))

@@ -56,6 +56,7 @@ SELECTIONS = schema_of(selection_id=LONG, violations=T.ArrayType(TEXT), counties
 # Verdicts on inputs
 
 INVALID_FILES = schema_of(file_id=LONG, report_date=DATE, file_name=TEXT, error=TEXT)
+REJECTED_LINES = schema_of(SNAPSHOT_LINES, error=TEXT)
 PULL_OUTCOMES = schema_of(
     pull_id=LONG,
     report_date=DATE,
@@ -135,3 +136,8 @@ RESULT_TABLES = {
     "daily_run_metrics": RUN_METRICS,
     "daily_metric_anomalies": ANOMALIES,
 }
+REPORT_SECTIONS = schema_of(
+    schema_of(report_date=DATE, section_no=INT, section=TEXT, entry_count=LONG, entries=TEXT),
+    _VOLUME,
+    body=TEXT,
+)

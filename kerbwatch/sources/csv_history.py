@@ -1,6 +1,6 @@
 """Snapshots and run metrics that were kept as CSV without declared types."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from kerbwatch.schemas import (
     RUN_METRIC_NAMES,
     RUN_METRICS,
     SNAPSHOT,
+    SNAPSHOT_LINES,
     TEXT,
     schema_of,
 )
@@ -26,6 +27,7 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
 _RECORD = rf"^(?:{_FIELD})(?:,(?:{_FIELD})){{{len(SNAPSHOT) - 1}}}(?:\r?\n|\r)?\z"
 # A comma and the field after it, capturing the field without its enclosing quotes.
 _CONTENT = r',"?((?<=")(?:[^"]++|"")*+|[^",\r\n]*+)"?'
+_HEADER = rf'^("?){KEY}\1(?:,|\R?\z)'
 
 
 def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
@@ -35,18 +37,48 @@ def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
     pad a cut-off line with nulls and accept an unclosed quote, so the fields are matched strictly.
     """
     line = F.col("csv_line")
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CONTENT)).alias("fields")
-    is_header = line.startswith(f"{KEY},") | line.startswith(f'"{KEY}",')
-    unescaped = {
-        name: F.when(F.col(name) != "", F.replace(name, F.lit('""'), F.lit('"')))
-        for name in (KEY, *NAMES)
+    return _typed_lines(lines.where(line.rlike(_RECORD) & ~line.rlike(_HEADER)), line, ["line_id"])
+
+
+def judge_snapshot_lines(lines: DataFrame) -> DataFrame:
+    """As :func:`parse_snapshot_lines`, but a malformed or undated line stays, with an ``error``.
+
+    Only such lines keep their ``file_name`` and ``csv_line``. Headers and blank lines are dropped.
+    """
+    line, is_record = F.col("csv_line"), F.col("is_record")
+    content = lines.where(line.rlike(r"\S") & ~line.rlike(_HEADER))
+    marked = content.withColumn("is_record", line.rlike(_RECORD))
+    error = F.when(~is_record, f"not {len(SNAPSHOT)} well-formed fields").when(
+        F.col("report_date").isNull(), "no readable report date"
+    )
+    evidence = {
+        name: F.when(F.col("error").isNotNull(), F.col(name)) for name in ("file_name", "csv_line")
     }
-    texts = (
-        lines.where(line.rlike(_RECORD) & ~is_header)
-        .select("line_id", fields)
-        .select("line_id", *(F.get("fields", i).alias(n) for i, n in enumerate(SNAPSHOT.names)))
+    typed = _typed_lines(marked, F.when(is_record, line), [*SNAPSHOT_LINES.names, "is_record"])
+    return typed.withColumn("error", error).withColumns(evidence).drop("is_record")
+
+
+def read_snapshot_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The records of CSV snapshot files as ``line_id``, ``file_name`` and ``csv_line``.
+
+    A record may span lines, so a file is never split and the ids follow its order. A record with
+    the wrong number of fields keeps its text; the others are quoted only where they need it.
+    """
+    as_text = schema_of(**dict.fromkeys(SNAPSHOT.names, TEXT), malformed=TEXT)
+    records = spark.read.csv(
+        list(paths), as_text, escape='"', multiLine=True, columnNameOfCorruptRecord="malformed"
+    )
+
+    def field(name: str) -> Column:
+        text = F.coalesce(name, F.lit(""))
+        quoted = F.format_string('"%s"', F.replace(text, F.lit('"'), F.lit('""')))
+        return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+
+    return records.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.coalesce("malformed", F.concat_ws(",", *map(field, SNAPSHOT.names))).alias("csv_line"),
     )
-    return _typed_snapshot(texts.withColumns(unescaped), parse_stored_timestamp)
 
 
 def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -81,6 +113,18 @@ def read_run_history_csv(spark: SparkSession, path: str) -> DataFrame:
     return parse_run_history(lines.withColumn("line_no", F.monotonically_increasing_id()))
 
 
+def _typed_lines(lines: DataFrame, record: Column, kept: Sequence[str]) -> DataFrame:
+    """The columns ``kept`` and the typed fields of ``record``, which is well-formed or null."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CONTENT)).alias("fields")
+    unescaped = {
+        name: F.when(F.col(name) != "", F.replace(name, F.lit('""'), F.lit('"')))
+        for name in (KEY, *NAMES)
+    }
+    named = [F.get("fields", index).alias(name) for index, name in enumerate(SNAPSHOT.names)]
+    texts = lines.select(*kept, fields).select(*kept, *named)
+    return _typed_snapshot(texts.withColumns(unescaped), parse_stored_timestamp)
+
+
 def _typed_snapshot(texts: DataFrame, parse_issue_date: Callable[[Column], Column]) -> DataFrame:
     flag = F.lower(strip(F.col("is_camera_violation")))
     return texts.withColumns(

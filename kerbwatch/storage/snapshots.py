@@ -28,6 +28,16 @@ _MOST_FOLDERS_PER_TASK = 32
 _RUN_DAYS = schema_of(report_date=DATE, issue_day=DATE)
 
 
+def newest_first(snapshots: DataFrame, levels: Sequence[str] = ()) -> DataFrame:
+    """Sort the rows of each file to be written under the folder ``levels``, without a shuffle.
+
+    The newest tickets come first, then the lower key, with nulls last. A filter on the issue date
+    can thus skip row groups.
+    """
+    order = [F.desc_nulls_last("issue_date"), F.asc_nulls_last(KEY)]
+    return snapshots.sortWithinPartitions(*levels, *order)
+
+
 class DatedSnapshots:
     """One folder per report date. Jobs read the Parquet copy; the CSV copy is for people."""
 
@@ -42,19 +52,16 @@ class DatedSnapshots:
         return self.parquet.read(dates)
 
     def overwrite(self, snapshots: DataFrame, dates: Sequence[date] = ()) -> None:
-        """Replace the Parquet folders that get rows. Those of other ``dates`` end up empty.
-
-        Within a file the newest tickets come first, so a filter on the issue date skips row groups.
-        """
+        """Replace the Parquet folders that get rows. Those of other ``dates`` end up empty."""
         levels = self.parquet.partition_by
         if self._by or len(dates) > _MOST_FOLDERS_PER_TASK:
             snapshots = snapshots.hint("rebalance", *levels)
-        self.parquet.overwrite(snapshots.sortWithinPartitions(*levels, F.desc("issue_date")), dates)
+        self.parquet.overwrite(newest_first(snapshots, levels), dates)
 
     def export_csv(self, dates: Sequence[date] | None = None) -> None:
         """Copy the stored snapshots of ``dates``, by default all, to CSV."""
-        stored = self.read(dates)
-        self.csv.overwrite(stored.withColumn("run_date", F.col("report_date")), dates or ())
+        stored = self.read(dates).withColumn("run_date", F.col("report_date"))
+        self.csv.overwrite(newest_first(stored, self.csv.partition_by), dates or ())
 
 
 class IssueDayHistory:

@@ -11,8 +11,9 @@ from kerbwatch.operators.runs import report_dates
 from kerbwatch.runtime import run_together
 from kerbwatch.storage.archive import RawArchive
 from kerbwatch.storage.ledgers import AlertLog, DatedLedger, RunLedger
+from kerbwatch.storage.reports import ReportShelf
 from kerbwatch.storage.snapshots import CurrentState, DatedSnapshots, IssueDayHistory
-from kerbwatch.storage.tables import Export, Place, VersionedExport, VersionedTable
+from kerbwatch.storage.tables import Export, Place, Table, VersionedExport, VersionedTable
 
 
 class RunOutputs:
@@ -50,7 +51,9 @@ class ReportStore(RunOutputs):
         self.run_metrics = RunLedger(spark, f"{root}/run_metrics", schemas.RUN_METRICS)
         self.finished_runs = RunLedger(spark, f"{root}/finished_runs", schemas.FINISHED_RUNS)
         self.invalid_files = DatedLedger(spark, f"{root}/invalid_files", schemas.INVALID_FILES)
+        self.rejected_lines = Table(spark, f"{root}/rejected_lines", schemas.REJECTED_LINES)
         self.alert_log = AlertLog(Place(spark, root, "alert_log"))
+        self.reports = ReportShelf(spark, f"{root}/reports")
         self._adopted_snapshot = VersionedTable(spark, f"{root}/adopted_snapshot", schemas.SNAPSHOT)
 
     def adopt(

@@ -4,7 +4,6 @@ The records of a date may be spread over batches, and an old date may land after
 works out which first copies it changes, so its shuffles grow with the batch and not with the date.
 """
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from kerbwatch.operators.alerts import change_alerts, run_changes
 from kerbwatch.operators.anomalies import metric_anomalies
 from kerbwatch.operators.cleaning import typed_records
 from kerbwatch.operators.runs import on_dates, report_dates, with_following_runs
+from kerbwatch.plans.report import publish_due_reports
 from kerbwatch.plans.runner import Runner
 from kerbwatch.schemas import (
     ALERTS,
@@ -40,16 +40,13 @@ class IncrementalRuns(StreamingJob):
     """The whole daily job on pulls as they land. A late date also corrects the run after it.
 
     A batch only archives and cleans its records. The dates that changed are run once, when the
-    stream has caught up, and are then handed to ``finished``.
+    stream has caught up.
     """
 
-    def __init__(
-        self, runner: Runner, finished: Callable[[list[date]], object] | None = None
-    ) -> None:
+    def __init__(self, runner: Runner) -> None:
         spark, root = runner.store.spark, runner.store.root
         super().__init__(f"{root}/checkpoint")
         self._runner = runner
-        self._finished = finished
         self._cleaned = FirstCopies(spark, f"{root}/first_copies", SNAPSHOT.names)
         self._published = VersionedTable(spark, f"{root}/published_batch", schema_of(id=LONG))
 
@@ -73,11 +70,17 @@ class IncrementalRuns(StreamingJob):
         dates, last = sorted(last_batches), max(last_batches.values())
         self._runner.replace_snapshots(self._cleaned.read(dates), dates)
         self._runner.publish(dates)
-        if self._finished:
-            self._finished(dates)
         self._published.publish(waiting.sparkSession.range(last, last + 1, numPartitions=1))
 
 
+class ReportedRuns(IncrementalRuns):
+    """:class:`IncrementalRuns` that also keeps every date's report, and the latest one, current."""
+
+    def caught_up(self) -> None:
+        super().caught_up()
+        publish_due_reports(self._runner.store, self._runner.settings.anomaly_rule)
+
+
 class SnapshotStream(StreamingJob):
     """Keeps ``snapshots``, one folder per report date, equal to cleaning each date in one go."""
 

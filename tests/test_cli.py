@@ -18,7 +18,8 @@ def kerbwatch(spark, store, monkeypatch):
 
 
 def camera_split(tmp_path, edition):
-    (split,) = (tmp_path / f"store/reports/{edition}/camera_split").glob("*.csv")
+    parts = "latest/" if edition == "latest" else f"report_date={edition}/part="
+    (split,) = (tmp_path / f"store/reports/{parts}camera_split").glob("*.csv")
     return split.read_text()
 
 

@@ -12,7 +12,7 @@ from kerbwatch.plans import daily, history
 from kerbwatch.plans.dashboard import refresh_dashboard
 from kerbwatch.plans.deliveries import run_paged_pulls, run_payload_files
 from kerbwatch.plans.findings import RunFindings
-from kerbwatch.plans.report import publish_report, report_sections
+from kerbwatch.plans.report import publish_reports
 from kerbwatch.plans.runner import Runner
 from kerbwatch.runtime import run_together
 from kerbwatch.schemas import KEY, PAGE_LOG, PAYLOAD_FILES, SELECTIONS
@@ -250,9 +250,8 @@ def test_the_dashboard_filters_the_snapshot_but_not_the_trends(spark, day_by_day
 def test_the_report_has_every_section_and_an_older_one_is_not_the_latest(spark, day_by_day):
     reports = {}
     for n in (4, 2):
-        sections = report_sections(RunFindings.from_store(day_by_day, day(n)))
-        publish_report(day_by_day, sections, day(n))
-        reports[n] = {row[2]: row[3] for row in rows(sections)}
+        publish_reports(day_by_day, RunFindings.from_store(day_by_day, [day(n)]))
+        reports[n] = {row[2]: row[-1] for row in rows(day_by_day.reports.sections([day(n)]))}
     assert len(reports[4]) == 13
     assert "- Open amount due: $75.00\n" in reports[4]["Summary"]
     assert reports[4]["Top violation types"].splitlines()[2:] == [

@@ -115,7 +115,7 @@ def test_the_ensemble_lists_every_run_that_the_threshold_rule_flags(spark, folde
 
 
 def test_the_report_states_the_figures_of_the_run(spark, folder):
-    report = dict(rows(jobs.daily_report(spark, folder), "section", "markdown"))
+    report = dict(rows(jobs.daily_report(spark, folder), "section", "body"))
     columns, (outcome,) = run_sql(FULL_RUN_OUTCOME, folder)
     run = dict(zip(columns, outcome))
     assert f"- New since the previous run: {run['new_records_pulled']:,}\n" in report["Summary"]

@@ -52,6 +52,17 @@ def stopping_after_its_writes(job):
     job.apply = apply
 
 
+def recording_runner(store, runs):
+    """A runner that adds to ``runs`` each list of dates that it finishes."""
+
+    class Recording(Runner):
+        def publish(self, dates):
+            super().publish(dates)
+            runs.append(dates)
+
+    return Recording(store)
+
+
 def stream_through(spark, job, folder, deliveries, schema=DATED_PULLS, watched=None):
     """Land ``deliveries`` one per batch, with a crash in the second.
 
@@ -111,7 +122,7 @@ def test_a_date_in_many_batches_is_run_once_and_keeps_what_was_archived_before(
     runs = []
     for _ in range(2):
         stream = read_landed(spark, str(tmp_path / "landing"), DATED_PULLS, files_per_batch=1)
-        IncrementalRuns(Runner(store), runs.append).drain(stream)
+        IncrementalRuns(recording_runner(store, runs)).drain(stream)
     assert runs == [[day(6)]]
     assert values(store.snapshots.read(), KEY) == values(store.raw.read(), KEY) == list("abcd")
 
