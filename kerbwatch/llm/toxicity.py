@@ -6,6 +6,7 @@ vocabulary is therefore the terms that the labels tie to toxicity, chosen by a l
 test. Document frequencies come from the whole corpus.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -27,6 +28,7 @@ from kerbwatch.runtime import checkpointed
 
 _STEM_LENGTHS = (4, 6)
 _LONGEST_TERM = 64
+_FEWEST_TEXTS = 2
 # A vote weighs 1 / (distance + _NEAREST), less what that is at the largest distance.
 _NEAREST = 0.2
 _PRIOR_VOTES = 0.5
@@ -43,7 +45,7 @@ class ToxicitySettings:
     """The sample is at most ``max_examples`` texts with ``max_postings`` terms between them.
 
     The vocabulary is at most ``max_terms`` terms that are ``min_lift`` times as common in toxic
-    texts as in others, with a G statistic of ``min_association``.
+    texts as in others, with a G statistic of ``min_association``; see :func:`select_terms`.
     ``neighbours`` examples vote, and the nearest ``evidence`` of them are reported. The votes are
     calibrated on at most ``calibration_examples`` of the sample.
     """
@@ -188,29 +190,33 @@ def train_toxicity_model(
 
 
 def select_terms(sample: DataFrame, settings: ToxicitySettings) -> pa.Array:
-    """The terms found in a far larger share of the toxic texts than of the others."""
-    tally = F.count_if("label").alias("pro"), F.count_if(~F.col("label")).alias("contra")
-    toxic, clean = (F.lit(float(count)) for count in sample.agg(*tally).first())
-    pro, contra = F.col("pro"), F.col("contra")
+    """The terms found in a far larger share of the toxic texts than of the others.
 
-    def disorder(one: Column, other: Column) -> Column:
-        whole, *parts = (n * F.log(F.greatest(n, F.lit(1))) for n in (one + other, one, other))
-        return whole - sum(parts)
-
-    unexplained = disorder(pro, contra) + disorder(toxic - pro, clean - contra)
-    association = 2 * (disorder(toxic, clean) - unexplained)
-    terms = words.per_text(_distinct_terms, "array<string>")("text")
-    chosen = (
-        sample.select("label", F.explode(terms).alias("term"))
-        .groupBy("term")
-        .agg(*tally)
-        .where(pro * clean >= settings.min_lift * contra * toxic)
-        .where(association >= settings.min_association)
-        .where(F.length("term") <= _LONGEST_TERM)
-        .orderBy(association.desc(), "term")
-        .limit(settings.max_terms)
+    A rare kind of abuse is drowned out by the common kinds. The toxic texts that have none of the
+    chosen terms are therefore compared with the clean ones again, by themselves. There a term needs
+    a G statistic of twice the logarithm of the number of texts, since more texts offer more flukes.
+    """
+    label, terms = F.col("label"), words.per_text(_distinct_terms, "array<string>")("text")
+    tally = F.count_if(label).alias("pro"), F.count_if(~label).alias("contra")
+
+    def tallies(texts: DataFrame) -> DataFrame:
+        found = texts.select(label, F.explode(terms).alias("term")).groupBy("term").agg(*tally)
+        return found.where((F.col("pro") >= _FEWEST_TEXTS) & (F.length("term") <= _LONGEST_TERM))
+
+    toxic, clean = sample.agg(*tally).first()
+    counts = checkpointed(tallies(sample))
+    common = _telling_terms(counts, toxic, clean, settings)
+    hits = words.per_text(partial(count_terms, vocabulary=common), _COUNTS)("text")["terms"]
+    unexplained = checkpointed(sample.where(label).where(F.size(hits) == 0))
+    if (left := unexplained.count()) < _FEWEST_TEXTS:
+        return common
+    second_pass = replace(
+        settings,
+        max_terms=settings.max_terms - len(common),
+        min_association=2 * math.log(left + clean),
     )
-    return pa.array([row.term for row in chosen.collect()], pa.string())
+    recounted = tallies(unexplained).drop("contra").join(counts.drop("pro"), "term")
+    return pa.concat_arrays([common, _telling_terms(recounted, left, clean, second_pass)])
 
 
 def count_terms(texts: pa.Array, vocabulary: pa.Array) -> pa.StructArray:
@@ -225,6 +231,27 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array) -> pa.StructArray:
     )
 
 
+def _telling_terms(
+    counts: DataFrame, toxic: int, clean: int, settings: ToxicitySettings
+) -> pa.Array:
+    """The best terms, each of which is in ``pro`` of the toxic texts and ``contra`` of the rest."""
+    pro, contra = F.col("pro"), F.col("contra")
+
+    def disorder(one: Column, other: Column) -> Column:
+        whole, *parts = (n * F.log(F.greatest(n, F.lit(1))) for n in (one + other, one, other))
+        return whole - sum(parts)
+
+    remaining = disorder(pro, contra) + disorder(toxic - pro, clean - contra)
+    association = 2 * (disorder(F.lit(toxic), F.lit(clean)) - remaining)
+    chosen = (
+        counts.where(pro * clean >= settings.min_lift * contra * toxic)
+        .where(association >= settings.min_association)
+        .orderBy(association.desc(), "term")
+        .limit(settings.max_terms)
+    )
+    return pa.array([row.term for row in chosen.collect()], pa.string())
+
+
 def _without_near_copies(sample: DataFrame) -> DataFrame:
     """One text of each group, or every word of a much-copied insult would look toxic itself."""
     bands = F.explode(words.per_text(_copy_bands, "array<long>")("text"))

@@ -105,6 +105,16 @@ def test_the_other_words_of_a_much_copied_insult_do_not_enter_the_vocabulary(spa
     assert set(vocabulary.to_pylist()) == set(model.vocabulary.to_pylist())
 
 
+def test_a_rare_kind_of_abuse_is_learned_beside_a_common_one(spark):
+    (texts, marks), chance = corpus(), random.Random(29)
+    rare = [f"{prose(chance, 100)} vexil quorp vexil" for _ in range(10)]
+    docs = documents(spark, texts[:TRAINED] + rare)
+    model = train_toxicity_model(docs, labels(spark, enumerate(marks[:TRAINED] + [1] * 5)))
+    assert min(values(model.score(documents(spark, rare[5:])), "score")) > 0.7
+    clean = [text for text, mark in zip(texts[TRAINED:], marks[TRAINED:]) if not mark]
+    assert max(values(model.score(documents(spark, clean)), "score")) < 0.7
+
+
 def test_without_labels_or_documents_nothing_is_known(spark):
     blank = train_toxicity_model(documents(spark, []), labels(spark, [(1, 1)]))
     assert values(blank.score(documents(spark, ["grmph", None])), "score") == [0.5, 0.5]
