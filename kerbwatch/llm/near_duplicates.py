@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kerbwatch.llm import words
 from kerbwatch.llm.columns import boxed, text_or_empty, unboxed
 from kerbwatch.llm.components import connected_components
-from kerbwatch.llm.shingle_weights import WeightedChunk, map_weighted_chunks
+from kerbwatch.llm.shingle_weights import WeightedChunk, inverse_frequency, map_weighted_chunks
 from kerbwatch.llm.weighted_minhash import band_hashes, common_weights, reaches
 from kerbwatch.operators.ordering import first_row
 from kerbwatch.operators.skew import broadcast_if_small, every_salt, salt
@@ -42,6 +42,11 @@ class NearDuplicateSettings:
 
     Banding misses a pair of similarity s with probability ``(1 - s ** rows) ** bands``: by default
     one in 14,000 at the threshold. One side of a tile holds about ``lane_features`` shingles.
+
+    Near copies make their own shingles common, while their edits stay rare. Under the textbook IDF,
+    which an ``idf_smoothing`` of 0 gives, the edits of a large group weigh ever more as the corpus
+    grows, and the most copied texts are the ones that escape. By default, a shingle in a third of
+    all texts keeps half the weight of a unique one at any size.
     """
 
     shingle_words: int = 5
@@ -49,11 +54,14 @@ class NearDuplicateSettings:
     bands: int = 24
     rows: int = 5
     lane_features: int = 150_000
+    idf_smoothing: float = 0.05
 
     def __post_init__(self) -> None:
         counts = self.shingle_words, self.bands, self.rows, self.lane_features
         if min(counts) < 1 or not 0 < self.threshold <= 1:
             raise ValueError("counts must be at least 1, and a threshold lies in (0, 1]")
+        if not 0 <= self.idf_smoothing <= 1:
+            raise ValueError("the smoothing is a share from 0 to 1")
 
 
 def near_duplicate_classes(
@@ -115,8 +123,9 @@ def _text_classes(
     count, size = texts.agg(F.count("*"), F.sum("bytes")).first()
     keyed = docs.select(_text_key().alias("key"), text_or_empty("text").alias("text"))
     sketch = partial(_sketch, settings=settings)
+    idf = partial(inverse_frequency, texts=count, smoothing=settings.idf_smoothing)
     sketches = checkpointed(
-        map_weighted_chunks(keyed, count, size or 0, settings.shingle_words, sketch, _SKETCH)
+        map_weighted_chunks(keyed, size or 0, settings.shingle_words, idf, sketch, _SKETCH)
     )
     trials = checkpointed(_pivot_trials(sketches, settings.threshold))
     links = trials.where("linked").select(F.col("key").alias("a"), F.col("pivot").alias("b"))

@@ -66,23 +66,29 @@ class WeightedChunk(NamedTuple):
     shared: np.ndarray
 
 
-def inverse_frequency(frequency: np.ndarray | int, texts: int) -> np.ndarray:
-    """The smoothed IDF of a shingle that ``frequency`` of the ``texts`` contain."""
-    return np.float32(1 + np.log((1 + texts) / (1 + frequency)))
+def inverse_frequency(frequency: np.ndarray, texts: int, smoothing: float) -> np.ndarray:
+    """The smoothed IDF of a shingle that ``frequency`` of the ``texts`` contain.
+
+    The corpus is imagined to have further texts that contain every shingle: one, and the share
+    ``smoothing`` of its size.
+    """
+    imagined = np.float64(1 + smoothing * texts)
+    return np.float32(1 + np.log((imagined + texts) / (imagined + frequency)))
 
 
 def map_weighted_chunks(
     keyed: DataFrame,
-    texts: int,
     text_bytes: int,
     width: int,
+    idf: Callable[[np.ndarray], np.ndarray],
     function: Callable[[WeightedChunk], pa.Table],
     schema: str,
 ) -> DataFrame:
     """Apply ``function`` to each chunk of the distinct texts, with weights ``(1 + ln tf) * idf``.
 
-    ``keyed`` has ``text`` and a ``key`` that identifies it. ``texts`` and ``text_bytes`` are the
-    number and size of the distinct texts. Texts are shuffled once and read twice.
+    ``keyed`` has ``text`` and a ``key`` that identifies it. ``text_bytes`` is the size of the
+    distinct texts, and ``idf`` is given the number of them that have each shingle. Texts are
+    shuffled once and read twice.
     """
     chunks = max(2 * shuffle_width(keyed), text_bytes // _CHUNK_BYTES)
     buckets = min(max(shuffle_width(keyed), text_bytes // _BUCKET_BYTES), 1 << int(_HEAD_BITS))
@@ -94,15 +100,11 @@ def map_weighted_chunks(
     def ask(chunk: pa.Table) -> pa.Table:
         return _questions(chunk["chunk"][0], in_order(chunk)[1], buckets)
 
-    def answer(questions: pa.Table) -> pa.Table:
-        return _answers(questions, texts)
-
     def weigh(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         keys, (hashes, owners, codes, counts) = in_order(chunk)
-        idf = pc.list_flatten(answers.sort_by("bucket")["idf"]).to_numpy()[codes]
-        weights = (1 + np.log(counts, dtype=np.float32)) * idf
-        shared = idf < (inverse_frequency(1, texts) + inverse_frequency(2, texts)) / 2
-        return function(WeightedChunk(keys, owners, hashes[codes], weights, shared))
+        frequencies = pc.list_flatten(answers.sort_by("bucket")["frequencies"]).to_numpy()
+        weights = (1 + np.log(counts, dtype=np.float32)) * idf(frequencies)[codes]
+        return function(WeightedChunk(keys, owners, hashes[codes], weights, frequencies[codes] > 1))
 
     thinned = keyed.select("key", "text").mapInArrow(_without_repeats, "key binary, text string")
     dealt = thinned.withColumn("chunk", salt(["key"], chunks)).repartition("chunk")
@@ -111,7 +113,7 @@ def map_weighted_chunks(
         distinct.groupBy("chunk")
         .applyInArrow(ask, "asker int, bucket int, tails binary, counts array<int>")
         .groupBy("bucket")
-        .applyInArrow(answer, "asker int, bucket int, idf array<float>")
+        .applyInArrow(_answers, "asker int, bucket int, frequencies array<float>")
     )
     return distinct.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(weigh, schema)
 
@@ -144,12 +146,12 @@ def _questions(chunk: pa.Scalar, shingles: Shingles, buckets: int) -> pa.Table:
     )
 
 
-def _answers(questions: pa.Table, texts: int) -> pa.Table:
+def _answers(questions: pa.Table) -> pa.Table:
     counts = pc.list_flatten(questions["counts"]).to_numpy()
     packed = np.frombuffer(b"".join(questions["tails"].to_pylist()), np.uint8)
     tails = np.zeros((len(counts), 8), np.uint8)
     tails[:, :_TAIL_BYTES] = packed.reshape(-1, _TAIL_BYTES)
     _, shingle = np.unique(tails.view("<u8").ravel(), return_inverse=True)
-    idf = inverse_frequency(np.bincount(shingle, counts), texts)[shingle]
-    lists = words.as_lists(idf, pc.list_value_length(questions["counts"]).to_numpy())
-    return questions.select(["asker", "bucket"]).append_column("idf", lists)
+    frequencies = np.bincount(shingle, counts).astype(np.float32)[shingle]
+    lists = words.as_lists(frequencies, pc.list_value_length(questions["counts"]).to_numpy())
+    return questions.select(["asker", "bucket"]).append_column("frequencies", lists)

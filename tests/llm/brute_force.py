@@ -40,7 +40,7 @@ def sainte_lague(votes, house):
     return seats
 
 
-def weighted_shingles(texts, width=5):
+def weighted_shingles(texts, width=5, smoothing=0.05):
     """The TF-IDF vector of each distinct text."""
     counts = {}
     for text in set(texts):
@@ -48,9 +48,11 @@ def weighted_shingles(texts, width=5):
         starts = range(max(len(found) - width + 1, bool(found)))
         counts[text] = Counter(tuple(found[at : at + width]) for at in starts)
     frequency = Counter(shingle for own in counts.values() for shingle in own)
+    imagined = 1 + smoothing * len(counts)
 
     def weight(shingle, count):
-        return (1 + math.log(count)) * (1 + math.log((1 + len(counts)) / (1 + frequency[shingle])))
+        rarity = (imagined + len(counts)) / (imagined + frequency[shingle])
+        return (1 + math.log(count)) * (1 + math.log(rarity))
 
     return {text: {s: weight(s, n) for s, n in own.items()} for text, own in counts.items()}
 

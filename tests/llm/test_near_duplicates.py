@@ -11,6 +11,7 @@ from kerbwatch.llm.near_duplicates import (
     drop_near_duplicates,
     near_duplicate_classes,
 )
+from kerbwatch.llm.shingle_weights import inverse_frequency
 from kerbwatch.llm.weighted_minhash import consistent_samples
 from tests.llm import brute_force
 from tests.llm.corpus import (
@@ -62,6 +63,22 @@ def test_classes_are_those_of_comparing_all_pairs_even_in_tiny_tiles(spark):
     assert rows(found) == list(enumerate(expected))
 
 
+def test_near_copies_that_make_up_a_third_of_the_corpus_form_one_class(spark):
+    chance = random.Random(21)
+    original = prose(chance, 80)
+    copies = [original, *(edited(chance, original, 1) for _ in range(299))]
+    others = [prose(chance, 80) for _ in range(600)]
+    found = near_duplicate_classes(documents(spark, copies + others))
+    assert rows(found) == [(n, 0 if n < len(copies) else n) for n in range(900)]
+
+
+@pytest.mark.parametrize("texts", [10**3, 10**6, 10**11])
+def test_common_shingles_weigh_the_same_against_unique_ones_at_any_size(texts):
+    frequencies = np.float32([1, texts / 3, texts])
+    weights = inverse_frequency(frequencies, texts, NearDuplicateSettings().idf_smoothing)
+    assert weights / weights[0] == pytest.approx([1, 0.5, 0.25], abs=0.01)
+
+
 def test_one_whole_row_of_each_class_stays_although_tasks_die(spark):
     def die_on_the_first_attempt(batches):
         yield from batches
