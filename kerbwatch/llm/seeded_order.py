@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbwatch.operators.skew import shuffle_width
+from kerbwatch.operators.skew import HOT_GROUP_ROWS, broadcast_if_small, shuffle_width
 from kerbwatch.runtime import checkpointed
 
 _LANES_PER_PARTITION = 4
+_LANE = ["group", "lane"]
+# A rough count of distinct rows is enough to see that most of a lane is repeats.
+_ROUGHLY = 0.2
+_COPIES_PER_PART = 1000
 
 
 class SeededOrder:
@@ -15,20 +19,24 @@ class SeededOrder:
     ``rows`` has the columns ``row`` (the content), ``group`` (never null) and ``size``. The leading
     bits of the hash cut each group into lanes. A lane is summed up by itself and shifted by the
     lanes before it, so a group is spread over all tasks and the number of lanes has no effect on
-    the result. Rows that are equal in every column lie next to each other.
+    the result.
+
+    Rows that are equal in every column lie next to each other, and no hash can part them. Where
+    they crowd a lane they are placed as one row with a count, which many tasks then unfold.
     """
 
     def __init__(self, rows: DataFrame, seed: int) -> None:
         lane_bits = (_LANES_PER_PARTITION * shuffle_width(rows) - 1).bit_length()
         drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), F.col("row").cast("string")))
         self._rows = drawn.withColumn("lane", F.shiftright("draw", 64 - lane_bits))
+        crowded = F.count("*") > HOT_GROUP_ROWS + 2 * F.approx_count_distinct("draw", _ROUGHLY)
         self._lanes = checkpointed(
-            self._rows.groupBy("group", "lane").agg(F.sum("size").alias("lane_size"))
+            self._rows.groupBy(_LANE).agg(F.sum("size").alias("total"), crowded.alias("crowded"))
         )
 
     def totals(self) -> DataFrame:
         """``group`` and the ``total`` of its sizes."""
-        return self._lanes.groupBy("group").agg(F.sum("lane_size").alias("total"))
+        return self._lanes.groupBy("group").agg(F.sum("total").alias("total"))
 
     def placed(self, facts: DataFrame | None = None) -> DataFrame:
         """The rows with ``position``, the total size of the rows before them in their group.
@@ -36,20 +44,46 @@ class SeededOrder:
         ``facts`` has one row for every ``group``. Its columns reach the rows by way of the lanes,
         which saves a join on a key that may be hot.
         """
-        lanes_so_far = Window.partitionBy("group").orderBy("lane")
-        lanes = self._lanes.withColumn(
-            "lane_start", F.sum("lane_size").over(lanes_so_far) - F.col("lane_size")
+        singly = self._rows.withColumn("copies", F.lit(1))
+        crowded = self._lanes.where("crowded").select(_LANE)
+        if crowded.isEmpty():
+            return self._positioned(singly, facts).drop("draw", "copies")
+        crowded = broadcast_if_small(crowded)
+        folded = (
+            self._rows.join(crowded, _LANE, "semi")
+            .groupBy(self._rows.columns)
+            .agg(F.count("*").alias("copies"))
         )
+        spacious = self._positioned(singly.join(crowded, _LANE, "anti"), facts)
+        unfolded = _unfolded(self._positioned(folded, facts))
+        return spacious.unionByName(unfolded).drop("draw", "copies")
+
+    def _positioned(self, rows: DataFrame, facts: DataFrame | None) -> DataFrame:
+        """The ``rows`` of whole lanes, each with the position of the first of its ``copies``."""
+        lanes_so_far = Window.partitionBy("group").orderBy("lane")
+        lane_start = F.sum("total").over(lanes_so_far) - F.col("total")
+        lanes = self._lanes.select(*_LANE, lane_start.alias("lane_start"))
         if facts is not None:
             lanes = lanes.join(facts, "group")
         rows_so_far = (
-            Window.partitionBy("group", "lane")
+            Window.partitionBy(_LANE)
             .orderBy("draw")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        position = F.col("lane_start") + F.sum("size").over(rows_so_far) - F.col("size")
-        return (
-            self._rows.join(lanes, ["group", "lane"])
-            .withColumn("position", position)
-            .drop("draw", "lane", "lane_size", "lane_start")
-        )
+        extent = F.col("size") * F.col("copies")
+        position = F.col("lane_start") + F.sum(extent).over(rows_so_far) - extent
+        return rows.join(lanes, _LANE).withColumn("position", position).drop("lane", "lane_start")
+
+
+def _unfolded(folded: DataFrame) -> DataFrame:
+    """A row for each of the ``copies``, one after the other from ``position``."""
+    first, copies = F.col("first_copy"), F.col("copies")
+    firsts = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_PART))
+    part = F.sequence(first, F.least(first + _COPIES_PER_PART, copies) - 1)
+    return (
+        folded.withColumn("first_copy", F.explode(firsts))
+        .repartition(shuffle_width(folded), "draw", "first_copy")
+        .withColumn("copy", F.explode(part))
+        .withColumn("position", F.col("position") + F.col("copy") * F.col("size"))
+        .drop("first_copy", "copy")
+    )
