@@ -12,9 +12,12 @@ A tally can be tallied again by fewer columns. Operators built on :func:`tally`
 snapshot or any tally that has their columns, and a job can scan its tickets once for many tables.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbwatch.runtime import checkpointed
 from kerbwatch.schemas import KEY, TOTAL
 
 _COUNTS = ("records", "violations_count", "camera_records")
@@ -30,6 +33,23 @@ def tally(tickets: DataFrame, *keys: Column | str) -> DataFrame:
     return as_tally(tickets).groupBy(*keys).agg(*measure_sums())
 
 
+def tallies_by_each(
+    tickets: DataFrame, keys: Sequence[str], details: Sequence[str]
+) -> dict[str, DataFrame]:
+    """For each of ``details``, the stored tally by it and ``keys``, all from a single scan."""
+    groupings = [[*keys, detail] for detail in details]
+    own_detail = F.coalesce(*(F.when(F.grouping(detail) == 0, detail) for detail in details))
+    stacked = checkpointed(
+        as_tally(tickets)
+        .groupingSets(groupings, *keys, *details)
+        .agg(own_detail.alias("detail"), *measure_sums())
+    )
+    return {
+        detail: stacked.where(F.col("detail") == detail).select(*keys, detail, *_COUNTS, *_SUMS)
+        for detail in details
+    }
+
+
 def measure_sums() -> list[Column]:
     """The aggregates that add up a tally's measures."""
     counts = [F.sum(name).alias(name) for name in _COUNTS]

@@ -9,7 +9,7 @@ from kerbwatch.operators import trends
 from kerbwatch.operators.anomalies import listing_order, metric_anomalies
 from kerbwatch.operators.ordering import Order
 from kerbwatch.operators.skew import shuffle_width
-from kerbwatch.operators.tallies import dated, tally
+from kerbwatch.operators.tallies import dated, tallies_by_each
 from kerbwatch.runtime import checkpointed, run_together
 from kerbwatch.settings import AnomalyRule
 from kerbwatch.storage.store import RunOutputs
@@ -33,11 +33,12 @@ class ResultWriter:
         self._outputs = outputs
 
     def trends(self, snapshot: DataFrame) -> None:
-        """The seven trend tables of a stored snapshot, from three narrow scans of it."""
+        """The seven trend tables of a stored snapshot, from one scan of it."""
         by = self._outputs.by
+        days = tallies_by_each(snapshot, [*by, "issue_day"], ["issue_hour", *_TOP_SERIES.values()])
 
         def time_trends() -> None:
-            hours = self._gathered(tally(dated(snapshot), *by, "issue_day", "issue_hour"))
+            hours = self._per_run(dated(days["issue_hour"]))
             writes = [
                 partial(self._write, table, trend(hours, by), [column])
                 for table, (trend, column) in _TIME_TRENDS.items()
@@ -46,7 +47,7 @@ class ResultWriter:
 
         def top_series(table: str, name: str) -> None:
             order = [F.asc_nulls_last("issue_day"), F.desc("violations_count"), name]
-            self._write(table, self._gathered(trends.top_series(snapshot, name, by=by)), order)
+            self._write(table, self._gathered(trends.top_series(days[name], name, by=by)), order)
 
         series = [partial(top_series, table, name) for table, name in _TOP_SERIES.items()]
         run_together(self._outputs.spark, time_trends, *series)

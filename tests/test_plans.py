@@ -10,6 +10,7 @@ from kerbwatch.operators.cleaning import duplicate_audit, typed_records
 from kerbwatch.operators.facets import within_selections
 from kerbwatch.operators.filters import filter_records
 from kerbwatch.operators.lifecycle import last_known_state
+from kerbwatch.plans.results import ResultWriter
 from kerbwatch.queries import (
     anomalies,
     cleaning,
@@ -60,6 +61,19 @@ def test_filters_on_a_stored_snapshot_reach_the_scan(spark, data_dir):
         assert condition in pushed
 
 
+def test_the_seven_trend_tables_read_each_ticket_once(spark, store):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    snapshot = snapshot_of(spark, [ticket(str(n)) for n in range(50)])
+    ResultWriter(store).trends(snapshot.mapInArrow(counted, snapshot.schema))
+    assert read.value == 50
+
+
 def test_json_is_parsed_once(spark, data_dir):
     assert plan_of(sources.read_json_payload(spark, data_dir)).count("from_json") == 1
 
