@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
 but the last return the columns that they were given. Null texts, null ids, repeated rows and an
-empty table pass through each stage as its operator describes.
+empty table pass through each stage as its operator describes. A stage that hands texts to Python
+first calls :func:`~kerbwatch.runtime.use_small_batches` on the session.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,12 @@ from kerbwatch.llm.near_duplicates import drop_near_duplicates
 from kerbwatch.llm.packing import pack
 from kerbwatch.llm.pii import made_up_annotations, train_redactor
 from kerbwatch.llm.quality_classifier import train_quality_classifier
-from kerbwatch.runtime import fresh_folder
+from kerbwatch.runtime import fresh_folder, use_small_batches
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on ``labels`` rejects. Without labels, everything stays."""
+    use_small_batches(spark)
     labels = queries.read_labels(spark, sf_dir, "quality", queries.QUALITY_HOLD_OUT)
     scored = train_quality_classifier(docs, labels).score(boxed(docs, text=F.col("text")))
     return unboxed(scored.where(F.col("score") >= queries.GOOD_FROM))
@@ -27,11 +29,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep the document with the smallest id."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags. Every row stays, and ``n_chars`` follows a changed text."""
+    use_small_batches(spark)
     found = train_redactor(made_up_annotations(spark)).find(boxed(docs, text=F.col("text")))
     row = F.col("row").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
@@ -50,6 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence."""
+    use_small_batches(spark)
     return pack(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
 
 

@@ -22,6 +22,8 @@ from kerbwatch.operators.skew import salt, shuffle_width
 # Bytes of text for one chunk, and for one bucket: about a million shingles.
 _CHUNK_BYTES = 2 << 20
 _BUCKET_BYTES = 6 << 20
+# Finding equal hashes takes many times their size, so a bucket does it for one part at a time.
+_BUCKET_PARTS = 16
 # The leading bits of a hash choose its bucket, so only the others need to be sent there.
 _TAIL_BYTES = 5
 _TAIL_BITS = np.uint64(8 * _TAIL_BYTES)
@@ -95,7 +97,9 @@ def map_weighted_chunks(
 
     def in_order(chunk: pa.Table) -> tuple[pa.Array, Shingles]:
         chunk = chunk.sort_by("key")
-        return chunk["key"].combine_chunks(), Shingles.of(chunk["text"].combine_chunks(), width)
+        shingles = Shingles.of(chunk["text"].combine_chunks(), width)
+        words.release_memory()
+        return chunk["key"].combine_chunks(), shingles
 
     def ask(chunk: pa.Table) -> pa.Table:
         return _questions(chunk["chunk"][0], in_order(chunk)[1], buckets)
@@ -149,9 +153,20 @@ def _questions(chunk: pa.Scalar, shingles: Shingles, buckets: int) -> pa.Table:
 def _answers(questions: pa.Table) -> pa.Table:
     counts = pc.list_flatten(questions["counts"]).to_numpy()
     packed = np.frombuffer(b"".join(questions["tails"].to_pylist()), np.uint8)
-    tails = np.zeros((len(counts), 8), np.uint8)
-    tails[:, :_TAIL_BYTES] = packed.reshape(-1, _TAIL_BYTES)
-    _, shingle = np.unique(tails.view("<u8").ravel(), return_inverse=True)
-    frequencies = np.bincount(shingle, counts).astype(np.float32)[shingle]
+    tails = packed.reshape(-1, _TAIL_BYTES)
+    parts = tails[:, 0] % _BUCKET_PARTS
+    frequencies = np.empty(len(counts), np.float32)
+    for part in range(_BUCKET_PARTS):
+        own = np.flatnonzero(parts == part)
+        frequencies[own] = _totals(tails[own], counts[own])
     lists = words.as_lists(frequencies, pc.list_value_length(questions["counts"]).to_numpy())
+    words.release_memory()
     return questions.select(["asker", "bucket"]).append_column("frequencies", lists)
+
+
+def _totals(tails: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each row of ``tails``, the sum of the ``counts`` of all rows that equal it."""
+    padded = np.zeros((len(tails), 8), np.uint8)
+    padded[:, :_TAIL_BYTES] = tails
+    _, shingle = np.unique(padded.view("<u8").ravel(), return_inverse=True)
+    return np.bincount(shingle, counts)[shingle]
