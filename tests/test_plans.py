@@ -10,7 +10,9 @@ from kerbwatch.operators.cleaning import duplicate_audit, typed_records
 from kerbwatch.operators.facets import within_selections
 from kerbwatch.operators.filters import filter_records
 from kerbwatch.operators.lifecycle import last_known_state
+from kerbwatch.operators.tallies import tally
 from kerbwatch.plans.results import ResultWriter
+from kerbwatch.plans.runner import Runner
 from kerbwatch.queries import (
     anomalies,
     cleaning,
@@ -23,7 +25,7 @@ from kerbwatch.queries import (
     trends,
 )
 from kerbwatch.queries.inputs import DataFolder
-from kerbwatch.schemas import SELECTIONS
+from kerbwatch.schemas import SELECTIONS, SNAPSHOT
 from kerbwatch.settings import PullFilter
 from kerbwatch.sources.payloads import payload_records
 from tests.support import day, frame, plan_of, pulls, raw, settings, snapshot_of, ticket
@@ -74,6 +76,23 @@ def test_the_seven_trend_tables_read_each_ticket_once(spark, store):
     assert read.value == 50
 
 
+def test_a_run_reads_its_snapshot_once_for_each_thing_made_from_it(spark, store, monkeypatch):
+    read, stored = spark.sparkContext.accumulator(0), store.snapshots.read
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(
+        store.snapshots, "read", lambda dates: stored(dates).mapInArrow(counted, SNAPSHOT)
+    )
+    Runner(store).run(pulls(spark, [raw(str(n)) for n in range(50)]), [day(6)])
+    made = ["dated CSV", "latest CSV", "latest Parquet", "issue days", "trends", "totals", "churn"]
+    assert read.value == 50 * len(made)
+    assert store.issue_days.read().count() == 50
+
+
 def test_json_is_parsed_once(spark, data_dir):
     assert plan_of(sources.read_json_payload(spark, data_dir)).count("from_json") == 1
 
@@ -146,3 +165,15 @@ def test_the_copies_of_a_hot_key_are_compared_in_many_tasks(spark):
 def test_a_hot_issue_day_is_written_by_many_tasks(spark, store):
     store.issue_days.replace_days(snapshot_of(spark, [ticket(str(n)) for n in range(4000)]))
     assert len(store.issue_days.read().inputFiles()) == 8
+
+
+def test_days_of_known_size_keep_to_few_files_and_a_hot_one_is_split_evenly(spark, store):
+    hot = [ticket(str(n) if n % 2 else None, n, day(10)) for n in range(2000)]
+    quiet = [ticket(f"q{n}", 0, day(11 + n % 20)) for n in range(2000)]
+    undated = [ticket(f"u{n}", 0, None) for n in range(2000)]
+    snapshot = snapshot_of(spark, hot + quiet + undated)
+    store.issue_days.replace_days(snapshot, tally(snapshot, "issue_day"))
+    files = store.issue_days.read().groupBy("issue_day", F.input_file_name()).count().collect()
+    per_day = Counter(row.issue_day for row in files)
+    assert per_day.pop(day(10)) == 4 and list(per_day.values()) == [1] * 20
+    assert max(row["count"] for row in files) < 600

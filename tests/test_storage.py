@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from kerbwatch.operators.cleaning import typed_records
+from kerbwatch.operators.tallies import tally
 from kerbwatch.schemas import (
     ALERT_LOG,
     ALERTS,
@@ -151,6 +152,18 @@ def test_a_run_replaces_the_issue_days_it_has_and_leaves_the_rest(spark, store):
     assert rows(store.issue_days.read(), "issue_day", KEY) == [(ancient.date(), "a"), (day(2), "a")]
 
 
+@pytest.mark.parametrize("tallied", [7, 1, 0], ids=["whole", "partial", "empty"])
+def test_a_tally_of_the_days_never_changes_which_tickets_are_stored(spark, store, tallied):
+    kept = [ticket("a", 1, datetime(1, 1, 1, 9)), ticket("", 2, datetime.max)]
+    kept += [ticket("b", 3, day(2)), ticket(None, 4, day(2), None)] * 2
+    for tickets in ([*kept, ticket("undated", 5, None)], []):
+        sizes = tally(snapshot_of(spark, tickets[:tallied]), "issue_day", "issue_hour")
+        store.issue_days.replace_days(snapshot_of(spark, tickets), sizes)
+        stored = store.issue_days.read()
+        assert rows(stored, *SNAPSHOT.names) == rows(snapshot_of(spark, kept))
+        assert all(row.issue_day == row.issue_date.date() for row in stored.collect())
+
+
 def test_a_merge_that_stops_leaves_the_old_state_readable(spark, store):
     state = store.current_state
     state.start_from(snapshot_of(spark, [ticket("a", 1), ticket("b", 2)]))
