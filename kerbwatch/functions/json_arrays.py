Search each JSON page for bare fractions once, not three times

Symptom: paged_api_run spent about a third of its CPU turning page bodies into records.
Evidence: The search that protects the digits of bare numbers costs about as much as a parse, and it ran before each of the three parses. On 22,397 pages, counting records took 6.7 CPU seconds and reading them 11.8.
Fix: The two parses that read records share one search. Counting reads no values, so it searches only a page that the parser has refused. Numbers keep their digits as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1179 -> 852 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3706 -> 2846 s, shuffle 4.28 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 2.95 GB, longest task 38 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1176 -> 1135 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -20,7 +20,7 @@ _FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,
 _OTHER_TOKENS = r'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+'
 
 
-def parse_objects(text: Column, element: T.DataType = RAW_TICKET) -> Column:
+def parse_objects(text: Column, element: T.DataType = RAW_TICKET, quote: bool = True) -> Column:
     """The objects of a JSON array, or null if ``text`` is anything else.
 
     ``element`` is a struct of text fields or :data:`FIELD_MAP`. Read its values with
@@ -28,9 +28,12 @@ def parse_objects(text: Column, element: T.DataType = RAW_TICKET) -> Column:
     ignores whatever follows the array, and skips over some broken fields. Parsing the text inside
     an envelope, ahead of an end mark and beside a field that reports corruption, makes the same
     single pass catch all three.
+
+    ``quote`` applies :func:`with_quoted_fractions` first. Turn it off where that has been done, or
+    where no value is read.
     """
     opening, closing = F.lit(f'{{"{_MARK}":['), F.lit(f',[{{"{KEY}":"{_MARK}"}}]]}}')
-    wrapped = F.concat(opening, _with_quoted_fractions(text), closing)
+    wrapped = F.concat(opening, with_quoted_fractions(text) if quote else text, closing)
     envelope = schema_of(**{_MARK: T.ArrayType(T.ArrayType(element))}, corrupt=TEXT)
     parsed = F.from_json(wrapped, envelope, _STRICT | {"columnNameOfCorruptRecord": "corrupt"})
 
@@ -44,9 +47,21 @@ def parse_objects(text: Column, element: T.DataType = RAW_TICKET) -> Column:
     return F.get(F.transform(F.array(parsed), payload), 0)
 
 
-def element_texts(text: Column) -> Column:
-    """The whole JSON text of each element of an array, to be read with :func:`as_written`."""
-    return F.from_json(_with_quoted_fractions(text), T.ArrayType(TEXT), _STRICT)
+def count_objects(text: Column) -> Column:
+    """How many objects :func:`parse_objects` finds in ``text``, or null if it is not valid.
+
+    Quoting changes a count only where a fraction is too long for the parser, so only a text that
+    has been refused is searched for them.
+    """
+    return F.array_size(F.coalesce(parse_objects(text, quote=False), parse_objects(text)))
+
+
+def element_texts(text: Column, quote: bool = True) -> Column:
+    """The whole JSON text of each element of an array, to be read with :func:`as_written`.
+
+    ``quote`` is as in :func:`parse_objects`.
+    """
+    return F.from_json(with_quoted_fractions(text) if quote else text, T.ArrayType(TEXT), _STRICT)
 
 
 def as_written(value: Column) -> Column:
@@ -55,7 +70,10 @@ def as_written(value: Column) -> Column:
     return F.when(value.contains(_MARK), restored).otherwise(value)
 
 
-def _with_quoted_fractions(text: Column) -> Column:
-    """Hide numbers in marked strings where the parser would pass them through a double."""
+def with_quoted_fractions(text: Column) -> Column:
+    """Hide numbers in marked strings where the parser would pass them through a double.
+
+    Searching a text for them costs about as much as parsing it, even if it has none.
+    """
     quoted = F.regexp_replace(text, rf"\G({_OTHER_TOKENS})({_FRACTION})", f'$1"{_MARK}$2"')
     return F.when(text.rlike(rf"[:,\[]\s*+{_FRACTION}"), quoted).otherwise(text)

@@ -9,7 +9,7 @@ the bodies nor all pages of a pull ever meet in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.json_arrays import parse_objects
+from kerbwatch.functions.json_arrays import count_objects
 from kerbwatch.operators.skew import broadcast_if_small
 from kerbwatch.runtime import checkpointed
 from kerbwatch.schemas import PULL_OUTCOMES
@@ -66,7 +66,7 @@ class PageWalk:
 def final_answers(log: DataFrame) -> DataFrame:
     """The last request for each pull and offset, with its ``record_count``; null if it failed."""
     succeeded = F.col("http_status") < 400
-    record_count = F.when(succeeded, F.array_size(parse_objects(F.col("response_body"))))
+    record_count = F.when(succeeded, count_objects(F.col("response_body")))
     return log.groupBy("pull_id", "page_offset").agg(
         F.min("report_date").alias("report_date"),
         F.max_by("http_status", "request_id").alias("http_status"),

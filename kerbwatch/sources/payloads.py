@@ -10,7 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.evaluation import evaluated_once
-from kerbwatch.functions.json_arrays import as_written, element_texts, parse_objects
+from kerbwatch.functions.json_arrays import (
+    as_written,
+    element_texts,
+    parse_objects,
+    with_quoted_fractions,
+)
 from kerbwatch.functions.text import strip_to_null
 from kerbwatch.operators.cleaning import stamp
 from kerbwatch.operators.ordering import number_rows
@@ -58,13 +63,13 @@ def array_records(texts: DataFrame, text_column: str, whole: bool = True) -> Dat
     """
     others = [name for name in texts.columns if name != text_column]
     text, record = F.col(text_column), F.col("_record")
-    records, names = parse_objects(text), REQUIRED_FIELDS
+    quoted = texts.withColumn(text_column, with_quoted_fractions(text))
+    records, names = parse_objects(text, quote=False), REQUIRED_FIELDS
     if whole:
-        records = F.zip_with(
-            records, element_texts(text), lambda own, json: own.withField("record_json", json)
-        )
+        objects = element_texts(text, quote=False)
+        records = F.zip_with(records, objects, lambda own, json: own.withField("record_json", json))
         names = (*names, "record_json")
-    return texts.select(*others, F.posexplode(records).alias("position", "_record")).select(
+    return quoted.select(*others, F.posexplode(records).alias("position", "_record")).select(
         *others, "position", *(as_written(record[name]).alias(name) for name in names)
     )
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.dates import MONTHS, parse_timestamp
-from kerbwatch.functions.json_arrays import FIELD_MAP, as_written, parse_objects
+from kerbwatch.functions.json_arrays import FIELD_MAP, as_written, count_objects, parse_objects
 from kerbwatch.functions.money import amount_or_zero, parse_amount
 from kerbwatch.functions.ratios import Ratio
 from kerbwatch.functions.text import WHITE_SPACE, strip_to_null
@@ -144,6 +144,7 @@ def test_only_one_array_of_objects_is_a_valid_payload(spark, element):
     invalid += ['[{"summons_number":"x"}],[{"summons_number":"end of payload"}]]} junk']
     cases = sizes | dict.fromkeys(invalid)
     check(spark, lambda text: F.array_size(parse_objects(text, *element)), cases)
+    check(spark, count_objects, cases)
 
 
 def test_damaged_payloads_are_judged_as_pythons_parser_judges_them(spark):
@@ -163,6 +164,7 @@ def test_damaged_payloads_are_judged_as_pythons_parser_judges_them(spark):
         for inserted in ["", *'[]{}",:\\ 0e/\n\x00']
     }
     check(spark, lambda text: F.array_size(parse_objects(text)), {t: size(t) for t in damaged})
+    check(spark, count_objects, {t: size(t) for t in damaged})
 
 
 def test_json_fields_become_text(spark):

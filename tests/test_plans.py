@@ -27,6 +27,7 @@ from kerbwatch.queries import (
 from kerbwatch.queries.inputs import DataFolder
 from kerbwatch.schemas import SELECTIONS, SNAPSHOT
 from kerbwatch.settings import PullFilter
+from kerbwatch.sources.pages import PageWalk, final_answers
 from kerbwatch.sources.payloads import payload_records
 from tests.support import day, frame, plan_of, pulls, raw, settings, snapshot_of, ticket
 
@@ -97,6 +98,13 @@ def test_json_is_parsed_once(spark, data_dir):
     assert plan_of(sources.read_json_payload(spark, data_dir)).count("from_json") == 1
 
 
+def test_a_valid_page_is_searched_for_fractions_once(spark, data_dir):
+    log = DataFolder(spark, data_dir).table("api_pages")
+    first_count_attempt = plan_of(final_answers(log)).split("from_json")[1]
+    assert "response_body" in first_count_attempt and "RLIKE" not in first_count_attempt
+    assert plan_of(PageWalk(log).records()).count("RLIKE") == 1
+
+
 def test_no_file_is_carried_along_with_each_of_its_records(spark, data_dir):
     plan = plan_of(payload_records(DataFolder(spark, data_dir).table("payload_files")), "formatted")
     (carried,) = re.findall(r"Arguments: posexplode.*, \[(.*)\], false", plan)

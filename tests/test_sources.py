@@ -75,6 +75,19 @@ def test_a_pull_is_walked_to_its_first_short_page_or_fails_whole(spark):
     assert set(values(walk.records().where("pull_id = 0"), "report_date")) == {day(0)}
 
 
+def test_odd_pages_are_counted_as_they_are_read_and_numbers_keep_their_digits(spark):
+    amounts = ["65.50", "1e400", "1e-999999999999", "0." + "1" * 2000, "[0.10]"]
+    records = {f'{{"{KEY}":null,"amount_due":{amount}}}': amount for amount in amounts}
+    records["{}"] = None
+    bodies = [f"[{record},{record}]" for record in records] + ["[]", "", None, '[{"a":1.5}']
+    log = [(n, n, MAY_6, 0, 200, body) for n, body in enumerate(bodies)]
+    walk = PageWalk(frame(spark, PAGE_LOG, log).repartition(2), page_size=3)
+    counts = [count for _, count in rows(walk.outcomes(), "pull_id", "raw_records")]
+    assert counts == [2] * len(records) + [0, None, None, None]
+    expected = [(n, None, *record) for n, record in enumerate(records.items()) for _ in range(2)]
+    assert rows(walk.records(), "pull_id", KEY, "record_json", "amount_due") == expected
+
+
 def test_random_page_logs_end_where_a_page_by_page_walk_ends(spark):
     chance, log, expected = random.Random(12), [], []
     for pull in range(400):
